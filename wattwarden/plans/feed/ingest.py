@@ -1,0 +1,72 @@
+"""Loading schemaless reading documents, one JSON object per line, into a typed table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattwarden.functions.numbers import or_else, without_nan
+from wattwarden.plans.feed.readings import load_kw
+from wattwarden.session import materialize
+from wattwarden.sources import files
+from wattwarden.sources.outputs import Output, Table
+
+DOCUMENT_SCHEMA = (
+    "reading_id bigint, meterId string, currentLoad string, status string, lat double, lng double, "
+    "timestamp timestamp, received_at timestamp"
+)
+# The document store's field names, and ours.
+FIELD_NAMES = {"meterId": "meter_id", "currentLoad": "current_load", "timestamp": "ts"}
+
+ACCEPTED = Table("readings")
+QUARANTINE = Table("quarantine")
+
+UNREADABLE = "unreadable"
+
+
+def parse_documents(lines: DataFrame) -> DataFrame:
+    """Type the JSON lines in ``value``, giving each that can't be used a ``reject_reason``.
+
+    A line that is no document of the expected types, or that has no id, is ``unreadable``: it keeps
+    its text in ``raw_line`` and gives up its id, so that a repaired copy can still be loaded later.
+    """
+    options = {"columnNameOfCorruptRecord": "broken"}
+    fields = (
+        lines.where(F.trim("value") != "")
+        .select("value", F.from_json("value", f"{DOCUMENT_SCHEMA}, broken string", options).alias("document"))
+        .select("value", "document.*")
+        .withColumnsRenamed(FIELD_NAMES)
+        .select("*", load_kw())
+    )
+    unreadable = F.col("broken").isNotNull() | F.isnull("reading_id")
+    reason = F.when(unreadable, UNREADABLE).when(F.isnull("meter_id"), "no_meter").when(F.isnull("ts"), "no_time")
+    return fields.select(
+        F.when(~unreadable, F.col("reading_id")).alias("reading_id"),
+        "meter_id",
+        "ts",
+        "status",
+        or_else("load_kw", 0.0).alias("load_kw"),
+        F.isnull("load_kw").alias("load_defaulted"),
+        without_nan("lat").alias("lat"),
+        without_nan("lng").alias("lng"),
+        "current_load",
+        "received_at",
+        reason.alias("reject_reason"),
+        F.when(unreadable, F.col("value")).alias("raw_line"),
+    )
+
+
+def run_document_ingest(spark: SparkSession, input_path: str, output_path: str) -> Output:
+    """Append JSON reading documents to a table, quarantining bad ones; known documents add nothing."""
+    files.require(spark, input_path, "reading documents")
+    documents = parse_documents(spark.read.text(input_path)).distinct()
+    output = Output(spark, output_path)
+    if output.has(ACCEPTED):
+        identity = F.coalesce(F.col("reading_id").cast("string"), F.sha2("raw_line", 256))
+        known = output.read(ACCEPTED).unionByName(output.read(QUARANTINE), allowMissingColumns=True)
+        documents = documents.join(known.select(identity.alias("known")), identity == F.col("known"), "left_anti")
+    documents = materialize(documents)
+    with output.commit() as commit:
+        commit.append(ACCEPTED, documents.where(F.isnull("reject_reason")).drop("reject_reason", "raw_line"))
+        commit.append(QUARANTINE, documents.where(F.col("reject_reason").isNotNull()))
+    return output
