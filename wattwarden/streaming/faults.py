@@ -1,0 +1,49 @@
+"""Tracking fault reports live, from pending to resolved to acknowledged.
+
+A late action can change everything after it: it may even turn an accepted report into a refused one.
+The job therefore keeps the actions in a table and replays the meters that a batch touches, with the
+same skew-proof replay as the batch desk. No meter's history ever has to fit in one state entry.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattwarden.catalog import query
+from wattwarden.operators.skew import lookup
+from wattwarden.plans.desk.lifecycle import desk_actions, report_states
+from wattwarden.session import materialize, scratch_folder
+from wattwarden.sources.outputs import Commit, Output, Table
+from wattwarden.sources.tables import ACTIONS
+from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_batches, stream_table
+
+ACTION_LOG = Table("actions")
+REPORTS = Table("reports", key=("report_id",))
+
+
+def start_lifecycle(spark: SparkSession, actions_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
+    """Keep the state of every fault report, correcting it when an action arrives late."""
+    output = Output(spark, output_path)
+
+    def replay_touched_meters(batch: DataFrame, commit: Commit) -> None:
+        history = commit.append(ACTION_LOG, batch)
+        if output.has(ACTION_LOG):
+            touched = history.select("meter_id").distinct()
+            earlier = lookup(output.read(ACTION_LOG), touched, "meter_id", spread_by="action_id", how="inner")
+            history = materialize(history.unionByName(earlier))
+        commit.upsert(REPORTS, report_states(history))
+
+    actions = desk_actions(stream_table(spark, ACTIONS, actions_path, pace))
+    return start_batches(actions, output, pace, "append", replay_touched_meters)
+
+
+def accepted_reports(output: Output) -> DataFrame:
+    """The live fault table: the reports that were not refused."""
+    return output.read(REPORTS).where(F.col("status").isNotNull())
+
+
+@query
+def stream_fault_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every accepted fault report stands once all actions have arrived."""
+    return accepted_reports(start_lifecycle(spark, ACTIONS.path_in(data_dir), scratch_folder(spark, "faults")).wait())
