@@ -115,9 +115,10 @@ def run_refresh(spark: SparkSession, reads_path: str, statements_path: str, outp
 def _import_statements(statements: DataFrame, output: Output) -> None:
     kept = in_force(statements)
     reason = F.when(F.isnull("ts"), "undated").otherwise("superseded")
+    others = statements.join(kept, "usage_id", "left_anti").withColumn("reason", reason)
     with output.commit() as commit:
         commit.replace(MONTHLY_STATEMENTS, kept.drop("ts", "usage_id").withColumn("outcome", F.lit("kept")))
-        commit.replace(SET_ASIDE_STATEMENTS, statements.join(kept, "usage_id", "left_anti").withColumn("reason", reason))
+        commit.replace(SET_ASIDE_STATEMENTS, others)
 
 
 def _is_high_risk() -> Column:

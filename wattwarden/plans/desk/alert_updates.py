@@ -41,11 +41,8 @@ def with_address(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
 def lacking_alerts(readings: DataFrame, alerts: DataFrame, zones: DataFrame) -> DataFrame:
     """An alert for every incident in the feed that has none; repeats and retries raise just one."""
-    incidents = (
-        alarming(attributable(readings))
-        .groupBy(*_INCIDENT)
-        .agg(F.min("reading_id").alias("reading_id"), *(F.min_by(axis, "reading_id").alias(axis) for axis in ("lat", "lng")))
-    )
+    of_first_reading = (F.min_by(name, "reading_id").alias(name) for name in ("reading_id", "lat", "lng"))
+    incidents = alarming(attributable(readings)).groupBy(*_INCIDENT).agg(*of_first_reading)
     unalerted = incidents.join(alerts.select(*_INCIDENT).distinct(), _INCIDENT, "left_anti")
     return as_alerts(with_address(unalerted, zones))
 
@@ -117,5 +114,6 @@ def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def alert_read_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The read state of every alert after the operators' marks have been applied."""
-    output = run_read_merge(spark, ALERTS.path_in(data_dir), ACTIONS.path_in(data_dir), scratch_folder(spark, "alerts"))
-    return output.read(ALERT_TABLE).select("alert_id", "meter_id", "status", "ts", "is_read", "first_read_at", "changed")
+    inputs = (ALERTS.path_in(data_dir), ACTIONS.path_in(data_dir))
+    alerts = run_read_merge(spark, *inputs, scratch_folder(spark, "alerts")).read(ALERT_TABLE)
+    return alerts.select("alert_id", "meter_id", "status", "ts", "is_read", "first_read_at", "changed")

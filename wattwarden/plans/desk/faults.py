@@ -10,7 +10,14 @@ from wattwarden.functions.display import UNKNOWN, fault_type_text, or_dash, shor
 from wattwarden.functions.numbers import or_else
 from wattwarden.functions.rules import ARCHIVE, PENDING, REPORT, RESOLVED, measured_fault_type, reported_fault_type
 from wattwarden.functions.times import MICROS_PER_HOUR, micros_between
-from wattwarden.operators.ordered import newest_first, oldest_first, ordered_scan, position, previous, with_list_position
+from wattwarden.operators.ordered import (
+    newest_first,
+    oldest_first,
+    ordered_scan,
+    position,
+    previous,
+    with_list_position,
+)
 from wattwarden.operators.quantiles import quantiles_of_counts
 from wattwarden.operators.skew import lookup
 from wattwarden.plans.feed.readings import attributable, each_once, load_kw
@@ -58,10 +65,11 @@ def archived_meters(actions: DataFrame) -> DataFrame:
 
 def resolved_groups(faults: DataFrame, actions: DataFrame) -> DataFrame:
     """One row per unarchived meter with resolved faults, numbered most recently resolved first."""
+    latest = F.max(F.struct("resolved_at", "fault_id", "fault_type"))
     groups = (
         _resolved(faults)
         .groupBy("meter_id")
-        .agg(F.count("*").alias("report_count"), F.max(F.struct("resolved_at", "fault_id", "fault_type")).alias("latest"))
+        .agg(F.count("*").alias("report_count"), latest.alias("latest"))
         .join(archived_meters(actions), "meter_id", "left_anti")
         .select(
             "meter_id",
@@ -153,8 +161,8 @@ def run_archiving(spark: SparkSession, actions_path: str, faults_path: str, outp
     resolved = FAULTS.read(spark, faults_path).where(F.col("status") == RESOLVED).groupBy("meter_id").count()
     output = Output(spark, output_path)
     if output.has(ARCHIVE_MARKERS):
-        earlier = output.read(ARCHIVE_MARKERS).select("meter_id", F.col("archived_at").alias("earlier"))
-        archived = archived.join(earlier, "meter_id", "left").withColumn("archived_at", F.greatest("archived_at", "earlier"))
+        both = archived.union(output.read(ARCHIVE_MARKERS).select(*archived.columns))
+        archived = both.groupBy("meter_id").agg(F.max("archived_at").alias("archived_at"))
     markers = archived.join(resolved, "meter_id", "left").select(
         "meter_id", F.lit(True).alias("archived"), "archived_at", or_else("count", 0).alias("hidden_reports")
     )

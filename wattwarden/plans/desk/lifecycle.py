@@ -13,8 +13,9 @@ histories of any length:
 * Something is pending if the stored pending faults outnumber the resolves so far, or if the last
   report or resolve was a report.
 * Faults close in the order they opened, so the n-th opening and n-th closing share *ticket* n.
-* Ticket n is marked by the first acknowledge that comes after its closing, after the one that marked
-  ticket n - 1, and after those that older stored faults used up. Unrolled, that is a running maximum.
+* A ticket is marked by the first acknowledge that comes after its closing, after the one that marked
+  the ticket before it, and after those that older stored faults used up. Unrolled, that is a running
+  maximum over the tickets.
 """
 
 from __future__ import annotations
@@ -48,23 +49,24 @@ REFUSED_REPORTS = Table("refused_reports")
 
 # A meter's history lists its stored faults, then those added by earlier merges, then the actions.
 _STORED_PHASE, _ADDED_PHASE, _ACTION_PHASE = range(3)
+_EVENT = ("meter_id", "phase", "ts", "event_id", "kind")
+
+# A fault stored as pending and yet acknowledged takes a resolve, but no acknowledge.
+_PENDING_BUT_MARKED = "Pending, marked"
 
 
 def desk_actions(actions: DataFrame) -> DataFrame:
     """Each report, resolve and acknowledge that names a meter, once, from a table or a stream."""
     relevant = actions.where(F.col("meter_id").isNotNull() & F.col("kind").isin(REPORT, RESOLVE, ACKNOWLEDGE))
     relevant = relevant.select("action_id", "meter_id", "ts", "kind", "report_text")
-    return relevant.dropDuplicates(["action_id"]) if relevant.isStreaming else relevant.distinct()
+    distinct = relevant.dropDuplicates(["action_id"]) if relevant.isStreaming else relevant.distinct()
+    return distinct.withColumn("fault_type", reported_fault_type(F.col("report_text")))
 
 
 def action_outcomes(actions: DataFrame) -> DataFrame:
     """Replay stored `desk_actions` from an empty desk: whether each applied, and to which report."""
-    events = _replay(_action_events(actions))
-    tickets = _tickets(events)
-    acknowledges = events.where(_is(ACKNOWLEDGE)).select("meter_id", F.col("acks").alias("ack_no"), "event_id")
-    effects = tickets.join(acknowledges, ["meter_id", "ack_no"], "left").select(
-        F.explode(F.array_compact(F.array("fault_id", "closed_by", "event_id"))).alias("action_id"),
-        F.col("fault_id").alias("report_id"),
+    effects = _accepted_reports(actions).select(
+        F.explode(F.array_compact(F.array("report_id", "resolve_id", "acknowledge_id"))).alias("action_id"), "report_id"
     )
     return actions.join(effects, "action_id", "left").select(
         "action_id", "meter_id", "kind", F.col("report_id").isNotNull().alias("applied"), "report_id"
@@ -73,26 +75,16 @@ def action_outcomes(actions: DataFrame) -> DataFrame:
 
 def report_states(actions: DataFrame) -> DataFrame:
     """Replay stored `desk_actions` from an empty desk: where each report stands; null status if refused."""
-    tickets = _tickets(_replay(_action_events(actions))).withColumnRenamed("fault_id", "action_id")
-    return (
-        actions.where(_is(REPORT))
-        .join(tickets.drop("meter_id"), "action_id", "left")
-        .select(
-            F.col("action_id").alias("report_id"),
-            "meter_id",
-            F.col("ts").alias("reported_at"),
-            reported_fault_type(F.col("report_text")).alias("fault_type"),
-            F.when(F.col("closed_at").isNotNull(), RESOLVED).when(F.col("ticket").isNotNull(), PENDING).alias("status"),
-            F.col("closed_at").alias("resolved_at"),
-            F.col("acknowledged").alias("consumer_ack"),
-        )
+    reports = actions.where(_is(REPORT)).select(
+        F.col("action_id").alias("report_id"), "meter_id", F.col("ts").alias("reported_at"), "fault_type"
     )
+    return reports.join(_accepted_reports(actions), "report_id", "left")
 
 
 def apply_actions(faults: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply stored `desk_actions` to a fault table: its changed and new rows, and the refused reports."""
     events = _replay(_fault_events(faults).unionByName(_action_events(actions)))
-    tickets = _tickets(events)
+    tickets = materialize(_tickets(events))
 
     # Acknowledges that no ticket used go to the faults that were already resolved, oldest first.
     used = tickets.groupBy("meter_id").agg(F.count_if("acknowledged").alias("acks_used"))
@@ -148,13 +140,12 @@ def _fault_phase() -> Column:
 def _fault_events(faults: DataFrame) -> DataFrame:
     """The faults that an action could still change, as events whose kind is their status."""
     unfinished = F.col("meter_id").isNotNull() & ((F.col("status") == PENDING) | awaits_acknowledgement())
-    return faults.where(unfinished).select(
-        "meter_id", _fault_phase().alias("phase"), "ts", F.col("fault_id").alias("event_id"), F.col("status").alias("kind")
-    )
+    kind = F.when(F.col("consumer_ack"), _PENDING_BUT_MARKED).otherwise(F.col("status"))
+    return faults.where(unfinished).select("meter_id", _fault_phase(), "ts", "fault_id", kind).toDF(*_EVENT)
 
 
 def _action_events(actions: DataFrame) -> DataFrame:
-    return actions.select("meter_id", F.lit(_ACTION_PHASE).alias("phase"), "ts", F.col("action_id").alias("event_id"), "kind")
+    return actions.select("meter_id", F.lit(_ACTION_PHASE), "ts", "action_id", "kind").toDF(*_EVENT)
 
 
 def _as_faults(reports: DataFrame) -> DataFrame:
@@ -164,7 +155,7 @@ def _as_faults(reports: DataFrame) -> DataFrame:
         "meter_id",
         "ts",
         F.lit(PENDING).alias("status"),
-        reported_fault_type(F.col("report_text")).alias("fault_type"),
+        "fault_type",
         F.col("report_text").alias("description"),
         F.lit(_ACTION_PHASE).alias("phase"),
     )
@@ -172,25 +163,28 @@ def _as_faults(reports: DataFrame) -> DataFrame:
 
 def _replay(events: DataFrame) -> DataFrame:
     """Every event with whether it ``opens`` or ``closes`` a fault, and the running counts at its place."""
+    stored_pending = _is(PENDING, _PENDING_BUT_MARKED)
     earlier_resolves = F.col("resolves") - _is(RESOLVE).cast("int")
     was_pending = (F.col("stored_pending") > earlier_resolves) | F.col("last_move").eqNullSafe(REPORT)
-    opens = _is(PENDING) | (_is(REPORT) & ~was_pending)
+    opens = stored_pending | (_is(REPORT) & ~was_pending)
     closes = _is(RESOLVE) & was_pending
     replayed = ordered_scan(
         events,
         ["meter_id"],
         [F.col("phase"), oldest_first("ts"), F.col("event_id")],
         {
-            "stored_pending": running_count(_is(PENDING)),
+            "stored_pending": running_count(stored_pending),
             "unmarked": running_count(_is(RESOLVED)),
             "resolves": running_count(_is(RESOLVE)),
             "last_move": previous(F.when(_is(REPORT, RESOLVE), F.col("kind"))),
             "acks": running_count(_is(ACKNOWLEDGE)),
             "all_acks": group_total(_is(ACKNOWLEDGE).cast("int")),
         },
-        {"closings": running_count(closes), "openings": running_count(opens)},
-        # How many acknowledges went to no ticket before the current one.
-        {"acks_elsewhere": running_max(F.when(closes, F.col("acks") - F.col("closings") + 1))},
+        {
+            "openings": running_count(opens),
+            "closings": running_count(closes),
+            "marks_needed": running_count(opens & ~_is(_PENDING_BUT_MARKED)),
+        },
     )
     return materialize(replayed.withColumns({"opens": opens, "closes": closes}))
 
@@ -198,27 +192,58 @@ def _replay(events: DataFrame) -> DataFrame:
 def _tickets(events: DataFrame) -> DataFrame:
     """One row per fault that was ever pending: its closing, and the number of the acknowledge it needs."""
     openings = events.where("opens").select(
-        "meter_id", F.col("openings").alias("ticket"), "phase", F.col("event_id").alias("fault_id"), "unmarked", "all_acks"
+        "meter_id",
+        F.col("openings").alias("ticket"),
+        "phase",
+        F.col("event_id").alias("fault_id"),
+        F.when(~_is(_PENDING_BUT_MARKED), F.col("marks_needed")).alias("turn"),
+        "unmarked",
+        "all_acks",
     )
     closings = events.where("closes").select(
         "meter_id",
         F.col("closings").alias("ticket"),
         F.col("event_id").alias("closed_by"),
         F.col("ts").alias("closed_at"),
-        "acks_elsewhere",
+        "acks",
+    )
+    # How many acknowledges came too early for this ticket and for all before it.
+    too_early = running_max(F.col("acks") - F.col("turn") + 1)
+    tickets = ordered_scan(
+        openings.join(closings, ["meter_id", "ticket"], "left"),
+        ["meter_id"],
+        [F.col("ticket")],
+        {"too_early": too_early},
+        sample_of=openings,
     )
-    ack_no = F.when(F.col("closed_at").isNotNull(), F.col("ticket") + F.greatest("unmarked", "acks_elsewhere"))
+    ack_no = F.when(F.col("closed_at").isNotNull(), F.col("turn") + F.greatest("unmarked", "too_early"))
+    return tickets.withColumns({"ack_no": ack_no, "acknowledged": or_else(ack_no <= F.col("all_acks"), False)})
+
+
+def _accepted_reports(actions: DataFrame) -> DataFrame:
+    """The reports that an empty desk accepts, with the actions that resolved and acknowledged them."""
+    events = _replay(_action_events(actions))
+    acknowledges = events.where(_is(ACKNOWLEDGE)).select("meter_id", F.col("acks").alias("ack_no"), "event_id", "ts")
     return (
-        openings.join(closings, ["meter_id", "ticket"], "left")
-        .withColumn("ack_no", ack_no)
-        .withColumn("acknowledged", or_else(F.col("ack_no") <= F.col("all_acks"), False))
+        _tickets(events)
+        .join(acknowledges, ["meter_id", "ack_no"], "left")
+        .select(
+            F.col("fault_id").alias("report_id"),
+            F.when(F.isnull("closed_at"), PENDING).otherwise(RESOLVED).alias("status"),
+            F.col("closed_at").alias("resolved_at"),
+            F.col("acknowledged").alias("consumer_ack"),
+            F.col("closed_by").alias("resolve_id"),
+            F.col("event_id").alias("acknowledge_id"),
+            F.col("ts").alias("acknowledged_at"),
+        )
     )
 
 
 @query
 def fault_action_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fault action takes effect when the log is replayed from an empty desk, and on what."""
-    return action_outcomes(materialize(desk_actions(ACTIONS.load(spark, data_dir)).drop("report_text")))
+    actions = desk_actions(ACTIONS.load(spark, data_dir)).drop("report_text", "fault_type")
+    return action_outcomes(materialize(actions))
 
 
 @query

@@ -2,10 +2,11 @@
 WITH RECURSIVE stored AS (
     SELECT *, -row_number() OVER (PARTITION BY meter_id ORDER BY ts DESC NULLS LAST, fault_id DESC) AS age FROM faults
 ),
-desk(meter_id, step, target, pending, unmarked) AS (
+desk(meter_id, step, target, pending, unmarked, marked_early) AS (
     SELECT meter_id, 0::BIGINT, NULL::BIGINT,
            coalesce(list(age ORDER BY age) FILTER (status = 'Pending'), []),
-           coalesce(list(age ORDER BY age) FILTER (status = 'Resolved' AND consumer_ack IS NOT TRUE), [])
+           coalesce(list(age ORDER BY age) FILTER (status = 'Resolved' AND consumer_ack IS NOT TRUE), []),
+           coalesce(list(age) FILTER (status = 'Pending' AND consumer_ack), [])
     FROM (SELECT DISTINCT meter_id FROM fault_actions) LEFT JOIN stored USING (meter_id)
     GROUP BY meter_id
     UNION ALL
@@ -14,8 +15,10 @@ desk(meter_id, step, target, pending, unmarked) AS (
                      WHEN 'resolve' THEN pending[1] ELSE unmarked[1] END,
            CASE WHEN kind = 'report' AND len(pending) = 0 THEN [a.step]
                 WHEN kind = 'resolve' THEN pending[2:] ELSE pending END,
-           CASE kind WHEN 'resolve' THEN list_sort(unmarked || pending[1:1])
-                     WHEN 'acknowledge' THEN unmarked[2:] ELSE unmarked END
+           CASE WHEN kind = 'resolve' AND NOT list_contains(marked_early, pending[1])
+                    THEN list_sort(list_append(unmarked, pending[1]))
+                WHEN kind = 'acknowledge' THEN unmarked[2:] ELSE unmarked END,
+           marked_early
     FROM desk d JOIN fault_actions a ON a.meter_id = d.meter_id AND a.step = d.step + 1
 ),
 effects AS (SELECT a.*, target AS age FROM desk JOIN fault_actions a USING (meter_id, step) WHERE target IS NOT NULL)

@@ -37,6 +37,7 @@ def audit(readings: DataFrame, meters: DataFrame) -> DataFrame:
         *(F.count_if(name).alias(name) for name in defects),
     )
     nameless = F.isnull("meter_id")
+    counts = ("delivered_rows", "readings", "no_meter", "unregistered", *defects)
     return (
         per_meter.join(meters.select("meter_id", F.lit(True).alias("registered")), "meter_id", "left")
         .withColumns(
@@ -46,7 +47,7 @@ def audit(readings: DataFrame, meters: DataFrame) -> DataFrame:
             }
         )
         .groupBy("received_date")
-        .agg(*(F.sum(name).alias(name) for name in ("delivered_rows", "readings", "no_meter", "unregistered", *defects)))
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
 
 

@@ -57,6 +57,7 @@ def daily_matrix(daily: DataFrame, days: Sequence[date]) -> DataFrame:
     """One row per meter whose ``kwh`` has an entry, null if unknown, for each of the ascending days."""
     calendar = F.lit(list(days)).cast("array<date>")
     known = F.map_from_entries(F.collect_list(F.struct("reading_date", "kwh")))
+    every_day = F.map_zip_with(F.map_from_arrays(calendar, calendar), "known", lambda day, _, kwh: kwh)
     return (
         daily.groupBy("meter_id")
         .agg(known.alias("known"))
@@ -64,7 +65,7 @@ def daily_matrix(daily: DataFrame, days: Sequence[date]) -> DataFrame:
             "meter_id",
             F.array_min(calendar).alias("first_day"),
             F.array_max(calendar).alias("last_day"),
-            F.map_values(F.map_zip_with(F.map_from_arrays(calendar, calendar), "known", lambda day, _, kwh: kwh)).alias("kwh"),
+            F.sort_array(F.map_entries(every_day)).value.alias("kwh"),
         )
         .withColumn("missing_days", F.size(F.filter("kwh", F.isnull)))
     )

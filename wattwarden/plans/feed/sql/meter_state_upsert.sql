@@ -4,7 +4,7 @@ WITH history AS (
         SELECT meter_id, ts, reading_id, coalesce(load_kw, 0) AS load_kw, status, lat, lng, delta_units
         FROM metered_readings
         UNION ALL
-        SELECT meter_id, ts, NULL, nullif(current_load, 'NaN'::DOUBLE), status, lat, lng, NULL FROM meters
+        SELECT meter_id, ts, NULL, if(isnan(current_load), NULL, current_load), status, lat, lng, NULL FROM meters
     )
 ),
 folded AS (
@@ -15,7 +15,7 @@ folded AS (
     FROM history
     GROUP BY meter_id
 )
-SELECT meter_id, current_load, coalesce(total::DOUBLE, nullif(units, 'NaN'::DOUBLE)) AS units,
+SELECT meter_id, current_load, coalesce(total::DOUBLE, if(isnan(units), NULL, units)) AS units,
        coalesce(trunc(total * 35)::BIGINT, bill_est) AS bill_est, status, area, city, lat, lng, ts
 FROM (
     SELECT f.*, units, bill_est, area, city,

@@ -41,6 +41,7 @@ def run_status_training(spark: SparkSession, readings_path: str, model_path: str
     forest = forests.fit_forest(
         train_rows(rows).select("*", forests.class_number("status", STATUSES)),
         features,
+        ["reading_id"],
         classes=len(STATUSES),
         trees=5,
         max_depth=8,

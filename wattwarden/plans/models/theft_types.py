@@ -48,8 +48,15 @@ def run_type_training(spark: SparkSession, input_path: str, model_path: str, *,
     split = split_rule(export.labels(), "cons_no", seed=seed).alias("split_name")
     variants = with_variants(export.series(), seed).select("cons_no", "theft_type", split, "kwh")
     rows = materialize(with_shape(variants))
-    examples = train_rows(rows).select("shape", forests.class_number("theft_type", THEFT_TYPES))
-    forest = forests.fit_forest(examples, F.col("shape"), classes=len(THEFT_TYPES), trees=20, max_depth=8, seed=seed)
+    forest = forests.fit_forest(
+        train_rows(rows).select("*", forests.class_number("theft_type", THEFT_TYPES)),
+        F.col("shape"),
+        ["cons_no", "theft_type"],
+        classes=len(THEFT_TYPES),
+        trees=20,
+        max_depth=8,
+        seed=seed,
+    )
     with Output(spark, model_path).commit() as commit:
         forests.save_forest(forest, commit)
     return forests.with_probabilities(rows, forest, F.col("shape")).select(

@@ -19,7 +19,7 @@ from wattwarden.functions.numbers import or_else, parse_number
 from wattwarden.functions.rules import theft_label
 from wattwarden.session import materialize
 from wattwarden.sources import files
-from wattwarden.sources.outputs import CSV_OPTIONS, data_folders
+from wattwarden.sources.outputs import CSV_OPTIONS, locate
 
 # The per-consumer features that an enriched export carries after its days.
 FEATURES = (
@@ -32,6 +32,7 @@ FEATURES = (
     "missing_day_count",
 )
 _NOT_DAYS = {"cons_no", "flag", "theft_type", *FEATURES}
+_BYTES_PER_CORE = 32 << 20
 
 # Day column names: d_2023_10_01, 2023-10-01 and 2023/10/1, or month first as in 10/1/2023.
 _DAY_NAMES = (
@@ -123,7 +124,8 @@ def read_export(spark: SparkSession, path: str, *, multiline: bool = False) -> E
     line breaks within quoted values, at the price that a file can no longer be split between tasks.
     """
     files.require(spark, path, "consumption export")
-    folders = data_folders(spark, path)
+    output, table = locate(spark, path)
+    folders = output.folders(table) or [path]
     if is_parquet(spark, folders[0]):
         return Export.of(spark.read.parquet(*folders))
     options = csv_read_options(multiline)
@@ -156,8 +158,10 @@ def _day_of(name: str) -> date:
 
 
 def _on_every_core(raw: DataFrame) -> DataFrame:
-    """Spread an export that comes in fewer pieces than there are cores: parsing outweighs reading."""
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.isStreaming or len(raw.inputFiles()) >= cores:
+    """Spread an export of a few small files, which would leave most cores idle while it is parsed."""
+    if raw.isStreaming:
         return raw
-    return raw.repartition(cores, "cons_no")
+    spark, paths = raw.sparkSession, raw.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _BYTES_PER_CORE
+    return raw.repartition(cores, "cons_no") if is_small else raw

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -23,12 +25,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of one of a DataFrame's ``inputFiles``."""
+    system, location = _resolve(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it is missing."""
     system, location = _resolve(spark, folder)
     if not system.isDirectory(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # Fetched as one text, "{path,path}": a long-running stream leaves too many entries to ask for each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{system.makeQualified(location)}/")[1:])
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -2,8 +2,9 @@
 
 A job writes each table of a run into a new sub-folder and then drops one empty marker::
 
-    <output>/bills/00000002-5f3a9c1e.full/part-*.parquet      replaces what came before
-    <output>/alerts/00000002-5f3a9c1e.more/part-*.parquet     adds to it
+    <output>/bills/00000002-5f3a9c1e.full/            replaces what came before
+    <output>/alerts/00000002-5f3a9c1e.more/           adds to it
+    <output>/meters/00000002-5f3a9c1e.by.meter_id/    replaces the earlier rows of the same key
     <output>/_commits/00000002-5f3a9c1e
 
 Readers ignore sub-folders without a marker, so a job that stops half way leaves the earlier tables
@@ -30,15 +31,16 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# After this many upserts a keyed table is written whole again, which bounds the versions of a key.
+# After this many upserts a table is written whole again, which bounds the versions of a key.
 MAX_UPSERTS = 16
 
-_COMMITS, _FULL, _MORE = "_commits", ".full", ".more"
+_COMMITS, _FULL, _MORE, _BY = "_commits", ".full", ".more", ".by."
+_NUMBER_DIGITS = 8
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of an output. With a ``key``, a later row replaces an earlier one of the same key."""
+    """A table of an output. One that takes upserts has a ``key`` of columns that are never null."""
 
     name: str
     key: tuple[str, ...] = ()
@@ -54,7 +56,7 @@ class Output:
     def last_commit(self) -> int:
         """The number of the latest finished commit; -1 if there is none."""
         commits = self._commits()
-        return int(commits[-1].partition("-")[0]) if commits else -1
+        return int(commits[-1][:_NUMBER_DIGITS]) if commits else -1
 
     def has(self, table: Table) -> bool:
         """Whether any finished commit wrote the table."""
@@ -84,19 +86,19 @@ class Output:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a Parquet table as of now; later commits don't change the DataFrame."""
-        folders = self.require(table)
-        rows = self.spark.read.parquet(*folders)
-        if not table.key or len(folders) == 1:
-            return rows
-        # Folder names begin with the zero-padded commit number.
-        commit = F.substring_index(F.col("_metadata.file_path"), "/", -2).substr(1, 8)
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_commit"))
-        return (
-            rows.withColumn("_commit", commit)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_commit", "_age")
-        )
+        oldest, *later = folders = self.require(table)
+        reader = self.spark.read.schema(self.spark.read.parquet(oldest).schema)
+        key = max(map(_key_of, later), default=None)
+        if not key:
+            return reader.parquet(*folders)
+        # Only the changes are ranked by age; the bulk of the table merely passes an anti join.
+        commit = F.substring_index(F.col("_metadata.file_path"), "/", -2).substr(1, _NUMBER_DIGITS)
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_commit")))
+        changes = reader.parquet(*later)
+        unchanged = reader.parquet(oldest).join(changes, key, "left_anti").select(*changes.columns)
+        if len(later) > 1:
+            changes = changes.withColumn("_commit", commit).withColumn("_age", age).where("_age = 1")
+        return unchanged.union(changes.select(*unchanged.columns))
 
     def start_with(self, table: Table, rows: DataFrame) -> None:
         """Give a table its first rows, unless it has been written before."""
@@ -108,7 +110,7 @@ class Output:
     def commit(self, number: int | None = None) -> Iterator[Commit]:
         """Write tables in the block; they all become visible when it ends without an error."""
         number = self.last_commit() + 1 if number is None else number
-        commit = Commit(self, f"{number:08d}-{uuid.uuid4().hex[:8]}")
+        commit = Commit(self, f"{number:0{_NUMBER_DIGITS}d}-{uuid.uuid4().hex[:8]}")
         yield commit
         if self.last_commit() >= number:
             raise RuntimeError(f"Another job has written to {self.path} in the meantime")
@@ -127,7 +129,7 @@ class Commit:
 
     def folder(self, table: Table) -> str:
         """A new folder that replaces the table, for things that write themselves, such as models."""
-        return self._folder(table, _FULL)
+        return self._folder(table.name, _FULL)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -139,7 +141,7 @@ class Commit:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(rows, self._folder(table, _MORE))
+        return self._write(rows, self._folder(table.name, _MORE))
 
     def append_unseen(self, table: Table, rows: DataFrame, row_id: str) -> DataFrame:
         """Add those ``rows`` whose id the table doesn't hold yet."""
@@ -147,24 +149,29 @@ class Commit:
             rows = rows.join(self.output.read(table), row_id, "left_anti")
         return self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, at most one per key, writing only them most of the time."""
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Insert or replace ``rows``, at most one per key. Most of the time only they are written."""
         if len(self.output.folders(table)) < MAX_UPSERTS:
-            self.append(table, rows)
-            return
-        changed = self._write(rows, self._folder(Table(f"_{table.name}_changes"), _FULL))
+            return self._write(rows, self._folder(table.name, _BY + ".".join(table.key)))
+        changed = self._write(rows, self._folder(f"_changes/{table.name}", _MORE))
         unchanged = self.output.read(table).join(changed, list(table.key), "left_anti")
         self.replace(table, changed.unionByName(unchanged))
+        return changed
 
-    def _folder(self, table: Table, kind: str) -> str:
-        return f"{self.output.path}/{table.name}/{self.name}{kind}"
+    def _folder(self, table_name: str, kind: str) -> str:
+        return f"{self.output.path}/{table_name}/{self.name}{kind}"
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
         rows.write.parquet(folder)
         return self.output.spark.read.schema(rows.schema).parquet(folder)
 
 
-def data_folders(spark: SparkSession, path: str) -> list[str]:
-    """The current folders of ``<output>/<table>``; any other path stands for itself."""
+def locate(spark: SparkSession, path: str) -> tuple[Output, Table]:
+    """Take a path as ``<output>/<table>``; `Output.has` tells whether it is one."""
     parent, _, name = path.rstrip("/").rpartition("/")
-    return Output(spark, parent or ".").folders(Table(name)) or [path]
+    return Output(spark, parent or "."), Table(name)
+
+
+def _key_of(folder: str) -> list[str]:
+    _, is_upsert, key = folder.rpartition("/")[2].partition(_BY)
+    return key.split(".") if is_upsert else []

@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wattwarden.sources import files
-from wattwarden.sources.outputs import data_folders
+from wattwarden.sources.outputs import locate
 
 
 @dataclass(frozen=True)
@@ -22,9 +23,12 @@ class StoredTable:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read the table from its own path."""
+        """Read the table from its own path, which may be ``<output>/<table>`` of a job that updates it."""
         files.require(spark, path, f"{self.name} table")
-        return spark.read.schema(self.schema).parquet(*data_folders(spark, path))
+        output, table = locate(spark, path)
+        if output.has(table):
+            return output.read(table).to(StructType.fromDDL(self.schema))
+        return spark.read.schema(self.schema).parquet(path)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a data folder."""

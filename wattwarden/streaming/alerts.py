@@ -13,7 +13,15 @@ from wattwarden.plans.feed.readings import each_once
 from wattwarden.session import scratch_folder
 from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import ACTIONS, ALERTS, READINGS, ZONES
-from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_appends, start_batches, stream_table
+from wattwarden.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    Running,
+    start_appends,
+    start_batches,
+    stream_readings,
+    stream_table,
+)
 
 RAISED_ALERTS = Table("alerts")
 ALERT_COUNTERS = Table("alert_counters")
@@ -42,7 +50,7 @@ def start_alerts(
     spark: SparkSession, readings_path: str, zones_path: str, output_path: str, pace: Pace = CATCH_UP
 ) -> Running:
     """Raise one alert, with its address, for every theft or fault reading."""
-    readings = alarming(stream_table(spark, READINGS, readings_path, pace))
+    readings = alarming(stream_readings(spark, readings_path, pace))
     alerts = as_alerts(each_once(readings, "meter_id", "status", "ts", "lat", "lng"))
     addressed = with_address(alerts, ZONES.read(spark, zones_path))
     return start_appends({RAISED_ALERTS: addressed}, Output(spark, output_path), pace)
@@ -52,15 +60,16 @@ def start_counters(
     spark: SparkSession, alerts_path: str, actions_path: str, output_path: str, pace: Pace = CATCH_UP
 ) -> Running:
     """Publish how many alerts there are, were opened and are unread, per status, after every batch."""
-    steps = counter_steps(stream_table(spark, ALERTS, alerts_path, pace), stream_table(spark, ACTIONS, actions_path, pace))
+    alerts, actions = stream_table(spark, ALERTS, alerts_path, pace), stream_table(spark, ACTIONS, actions_path, pace)
     output = Output(spark, output_path)
 
     def add_up(batch: DataFrame, commit: Commit) -> None:
         if output.has(ALERT_COUNTERS):
             batch = batch.unionByName(output.read(ALERT_COUNTERS))
-        commit.replace(ALERT_COUNTERS, batch.groupBy("status_group").agg(*(F.sum(name).alias(name) for name in _COUNTERS)))
+        totals = batch.groupBy("status_group").agg(*(F.sum(name).alias(name) for name in _COUNTERS))
+        commit.replace(ALERT_COUNTERS, totals)
 
-    return start_batches(steps, output, pace, "append", add_up)
+    return start_batches(counter_steps(alerts, actions), output, pace, "append", add_up)
 
 
 @query

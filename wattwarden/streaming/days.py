@@ -13,7 +13,15 @@ from wattwarden.plans.feed.readings import load_kw
 from wattwarden.session import scratch_folder
 from wattwarden.sources.outputs import Output, Table
 from wattwarden.sources.tables import READINGS
-from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_appends, start_upserts, stream_table
+from wattwarden.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    Running,
+    start_appends,
+    start_upserts,
+    stream_readings,
+    stream_table,
+)
 
 GRACE_DAYS = 1
 
@@ -50,7 +58,7 @@ def late_readings(readings: DataFrame) -> DataFrame:
 
 def start_daily_load(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Keep each meter's energy per UTC day, correcting a day whenever a late reading arrives."""
-    days = daily_energy(stream_table(spark, READINGS, readings_path, pace))
+    days = daily_energy(stream_readings(spark, readings_path, pace))
     return start_upserts(days, Output(spark, output_path), DAILY_LOAD, pace)
 
 
@@ -100,5 +108,6 @@ def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's final energy for the days that the feed has closed."""
     # The files of a stored table are in no order of receipt, so they have to come as one batch.
-    job = start_closed_days(spark, READINGS.path_in(data_dir), scratch_folder(spark, "days"), Pace(bytes_per_batch=None))
+    all_at_once = Pace(bytes_per_batch=None)
+    job = start_closed_days(spark, READINGS.path_in(data_dir), scratch_folder(spark, "days"), all_at_once)
     return job.wait().read(CLOSED_DAYS)

@@ -10,11 +10,11 @@ from wattwarden.functions.energy import UNITS
 from wattwarden.functions.rules import THEFT
 from wattwarden.plans.desk.alert_updates import alarming, as_alerts
 from wattwarden.plans.feed.meter_state import METER_STATE, initial_state, merge_readings, mergeable
-from wattwarden.plans.feed.readings import attributable
+from wattwarden.plans.feed.readings import attributable, first_arrivals
 from wattwarden.session import scratch_folder
 from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import METERS, READINGS
-from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_appends, start_batches, stream_table
+from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_appends, start_batches, stream_readings
 
 STORED_READINGS = Table("readings")
 READING_LOGS = Table("logs")
@@ -26,7 +26,7 @@ READING_CONTENT = ["meter_id", "ts", "status", "current_load"]
 
 def start_dedup_ingest(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Store the feed without redeliveries and retried writes, however far apart they arrive."""
-    unique = attributable(stream_table(spark, READINGS, readings_path, pace)).dropDuplicates(READING_CONTENT)
+    unique = first_arrivals(attributable(stream_readings(spark, readings_path, pace)), READING_CONTENT, "*")
     return start_appends({STORED_READINGS: unique}, Output(spark, output_path), pace)
 
 
@@ -34,7 +34,7 @@ def start_fanout(
     spark: SparkSession, readings_path: str, meters_path: str, output_path: str, pace: Pace = CATCH_UP
 ) -> Running:
     """Store and log each reading, raise its alert and update its meter, all in one commit per batch."""
-    readings = mergeable(stream_table(spark, READINGS, readings_path, pace))
+    readings = mergeable(stream_readings(spark, readings_path, pace))
     output = Output(spark, output_path)
     output.start_with(METER_STATE, initial_state(METERS.read(spark, meters_path)))
 

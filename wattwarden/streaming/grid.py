@@ -11,7 +11,7 @@ from wattwarden.plans.feed.scorecards import grid_figures, status_counts, with_c
 from wattwarden.session import scratch_folder
 from wattwarden.sources.outputs import Output, Table
 from wattwarden.sources.tables import READINGS, ZONES
-from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_batches, start_upserts, stream_table
+from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_batches, start_upserts, stream_readings
 
 SCORECARD = Table("scorecard")
 CITY_HOURS = Table("city_hours", key=("city", "hour_start"))
@@ -19,7 +19,7 @@ CITY_HOURS = Table("city_hours", key=("city", "hour_start"))
 
 def start_scorecard(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Publish the grid's status breakdown, efficiency and estimated loss after every batch."""
-    figures = grid_figures(stream_table(spark, READINGS, readings_path, pace))
+    figures = grid_figures(stream_readings(spark, readings_path, pace))
     output = Output(spark, output_path)
     return start_batches(figures, output, pace, "complete", lambda batch, commit: commit.replace(SCORECARD, batch))
 
@@ -28,7 +28,7 @@ def start_city_hours(
     spark: SparkSession, readings_path: str, zones_path: str, output_path: str, pace: Pace = CATCH_UP
 ) -> Running:
     """Keep status counts per city and UTC hour; a late reading corrects its own hour."""
-    dated = stream_table(spark, READINGS, readings_path, pace).where(F.col("ts").isNotNull())
+    dated = stream_readings(spark, readings_path, pace).where(F.col("ts").isNotNull())
     hours = (
         each_once(with_city(dated, ZONES.read(spark, zones_path)), "city", "ts", "status")
         .groupBy("city", F.window("ts", "1 hour").alias("hour_start"))

@@ -14,7 +14,7 @@ from wattwarden.plans.feed.readings import attributable, load_kw, meter_loads
 from wattwarden.session import scratch_folder
 from wattwarden.sources.outputs import Output, Table
 from wattwarden.sources.tables import LOGS, READINGS
-from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_upserts, stream_table
+from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_upserts, stream_readings, stream_table
 
 METER_UNITS = Table("meter_units", key=("meter_id",))
 LATEST_READINGS = Table("latest_readings", key=("meter_id",))
@@ -25,7 +25,7 @@ def start_units(spark: SparkSession, readings_path: str, output_path: str, pace:
     """Keep every meter's cumulative units and bill estimate, starting from the opening balance."""
     units = (F.sum(reading_units(F.col("load_kw"))) + OPENING_UNITS).try_cast(UNITS)
     totals = (
-        meter_loads(stream_table(spark, READINGS, readings_path, pace))
+        meter_loads(stream_readings(spark, readings_path, pace))
         .groupBy("meter_id")
         .agg(F.count("*").alias("readings"), F.max("ts").alias("last_ts"), units.alias("units"))
         .withColumn("bill_est", flat_estimate(F.col("units")))
@@ -36,7 +36,7 @@ def start_units(spark: SparkSession, readings_path: str, output_path: str, pace:
 def start_latest(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Keep every meter's latest reading by its own clock. A maximum ignores copies, so no ids are kept."""
     latest = (
-        attributable(stream_table(spark, READINGS, readings_path, pace))
+        attributable(stream_readings(spark, readings_path, pace))
         .groupBy("meter_id")
         .agg(F.max(F.struct("ts", "reading_id", "status", "current_load", "lat", "lng")).alias("reading"))
         .select("meter_id", "reading.*")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from wattwarden.sources import files
 from wattwarden.sources.outputs import Commit, Output, Table
-from wattwarden.sources.tables import StoredTable
+from wattwarden.sources.tables import READINGS, StoredTable
 
 # State grows with the feed, so it is kept off the heap. A session's own values take precedence.
 STATE_SETTINGS = {
@@ -30,11 +30,16 @@ class Pace:
     It looks for new ones ``every`` interval, such as ``"7 seconds"``; by default it works off those
     that are there and ends. Batches are limited by files or else by bytes, which keeps a backlog, and
     a burst of copies of one row, from arriving all at once.
+
+    By default reading ids are remembered for good, so files may come in any order. ``forget_after``,
+    such as ``"7 days"``, bounds that state. It is a promise that no file lags further than that behind
+    the newest ``received_at``; readings that do are ignored.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
     bytes_per_batch: int | None = 16 << 30
+    forget_after: str | None = None
 
 
 CATCH_UP = Pace()
@@ -72,6 +77,12 @@ def stream_table(spark: SparkSession, table: StoredTable, path: str, pace: Pace)
     return stream_files(spark, path, table.schema, pace, "parquet")
 
 
+def stream_readings(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """The feed as a stream, with the watermark that lets `each_once` forget ids if the pace asks for it."""
+    readings = stream_table(spark, READINGS, path, pace)
+    return readings.withWatermark("received_at", pace.forget_after) if pace.forget_after else readings
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: StructType | str, pace: Pace, file_format: str, **options: object
 ) -> DataFrame:
