@@ -30,8 +30,13 @@ def reading_units(load_kw: Column) -> Column:
 
     A missing load adds nothing, and so does one of 10^12 kW or more, which no register could hold.
     """
-    exact = energy_kwh(load_kw.try_cast("decimal(30,18)"))
-    return or_else(F.bround(exact, 4), 0).cast(UNITS)
+    exact = F.bround(energy_kwh(load_kw.try_cast("decimal(30,18)")), 4)
+    # A load of whole milliwatts, as nearly all are, gives the same from doubles at a third of the cost.
+    milliwatts = F.rint(load_kw * 1e6)
+    steps = F.rint(milliwatts * READING_SECONDS / (100 * SECONDS_PER_HOUR))
+    quick = steps.cast("bigint").cast("decimal(12,0)") * _exact("0.0001")
+    is_whole = (milliwatts / 1e6 == load_kw) & (F.abs(load_kw) < 1e6)
+    return F.when(is_whole, quick).otherwise(or_else(exact, 0)).cast(UNITS)
 
 
 def opening_units(stored_units: Column) -> Column:

@@ -11,6 +11,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattwarden.session import is_broadcast_in_joins
+
 # A table is thought of as slices of equal size; a key that fills more than one slice is hot.
 ROWS_PER_SLICE = 1_000_000
 MIN_SLICES_PER_PARTITION = 4
@@ -50,10 +52,13 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has one row per key, salting the keys that are hot.
 
-    The facts of a hot key, null included, are dealt out by the hash of ``spread_by``, and its
-    dimension row is repeated for each share. Neither side has to be small. ``how`` is ``left``,
-    ``inner`` or ``left_anti``. ``sample_of`` may name a cheaper table with the same keys as the facts.
+    A dimension small enough for Spark to broadcast needs no help. Otherwise the facts of a hot key,
+    null included, are dealt out by the hash of ``spread_by``, and its dimension row is repeated for
+    each share. ``how`` is ``left``, ``inner`` or ``left_anti``. ``sample_of`` may name a cheaper table
+    with the same keys as the facts.
     """
+    if is_broadcast_in_joins(dimension):
+        return facts.join(dimension, on, how)
     sample = Counter(key for (key,) in sample_slices(sample_of or facts, key_hash([on])))
     hot = {key: seen for key, seen in sample.items() if seen > SAMPLES_PER_SLICE}
     if not hot:

@@ -6,10 +6,12 @@ array keeps plans small however many days there are, and per-consumer work free
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wattwarden.functions.numbers import or_else, parse_number
 from wattwarden.functions.rules import theft_label
-from wattwarden.session import materialize
+from wattwarden.session import estimated_bytes, materialize
 from wattwarden.sources import files
 from wattwarden.sources.outputs import CSV_OPTIONS, locate
 
@@ -31,8 +33,11 @@ FEATURES = (
     "zero_day_count",
     "missing_day_count",
 )
-_NOT_DAYS = {"cons_no", "flag", "theft_type", *FEATURES}
-_BYTES_PER_CORE = 32 << 20
+_DESCRIPTIVE = ("cons_no", "flag", "theft_type")
+_NOT_DAYS = {*_DESCRIPTIVE, *FEATURES}
+
+_SMALL_EXPORT_BYTES = 1 << 30
+_MAX_STRIPS = 16
 
 # Day column names: d_2023_10_01, 2023-10-01 and 2023/10/1, or month first as in 10/1/2023.
 _DAY_NAMES = (
@@ -43,11 +48,16 @@ _DAY_NAMES = (
 
 @dataclass(frozen=True)
 class Export:
-    """A wide export as it was read, with its day columns in date order."""
+    """A wide export as it was read, with its day columns in date order.
+
+    A small Parquet export is often one row group, which only one task can read. Such an export is
+    read in several ``strips`` of columns side by side.
+    """
 
     wide: DataFrame
     days: tuple[date, ...]
     day_columns: tuple[str, ...]
+    strips: int = 1
 
     @classmethod
     def of(cls, wide: DataFrame) -> Export:
@@ -78,15 +88,38 @@ class Export:
         """``cons_no`` and ``label`` alone; no day column is read."""
         return self.wide.select(self._identity(), label_column())
 
-    def series(self, fill: float | None = None, keep: Sequence[Column] = ()) -> DataFrame:
+    def series(self, fill: float | None = None) -> DataFrame:
         """``cons_no``, ``label`` and ``kwh``; cells that are no finite number are null or ``fill``."""
-        cells = ", ".join(f"cast(`{name}` as string)" for name in self.day_columns)
-        raw = self.wide.select(self._identity(), label_column(), F.expr(f"array({cells}) AS kwh"), *keep)
-
-        def parse(cell: Column) -> Column:
-            return parse_number(cell) if fill is None else or_else(parse_number(cell), fill)
-
-        return _on_every_core(raw).withColumn("kwh", F.transform("kwh", parse))
+        return self.packed().select(self._identity(), label_column(), parsed_cells(fill))
+
+    def packed(self) -> DataFrame:
+        """The export with its day columns, as text and in date order, in the one array ``cells``."""
+        others = [name for name in self.wide.columns if name.lower() in _DESCRIPTIVE]
+        texts = [f"cast(`{name}` AS string)" for name in self.day_columns]
+        if self.strips == 1:
+            return self.wide.selectExpr(*others, f"array({', '.join(texts)}) AS cells")
+        width = math.ceil(len(texts) / self.strips)
+        strips = (
+            self.wide.selectExpr(
+                "_metadata.row_index",
+                "xxhash64(_metadata.file_path) AS file",
+                *others,
+                f"struct({first}, array({', '.join(texts[first : first + width])}) AS cells) AS strip",
+            )
+            for first in range(0, len(texts), width)
+        )
+        return (
+            reduce(DataFrame.union, strips)
+            .repartition(self.strips, "row_index")
+            .groupBy("row_index", "file", *others)
+            .agg(F.flatten(F.sort_array(F.collect_list("strip")).cells).alias("cells"))
+            .drop("row_index", "file")
+        )
+
+    def unpacked_columns(self) -> list[str]:
+        """SQL expressions that turn a `packed` row back into the columns that were read."""
+        places = {name: f"cells[{index}] AS `{name}`" for index, name in enumerate(self.day_columns)}
+        return [places.get(name, name) for name in self.wide.columns if name.lower() not in FEATURES]
 
     def day_at(self, index: Column | str) -> Column:
         """The date of the series entry at a zero-based index."""
@@ -106,6 +139,15 @@ def label_column() -> Column:
     return theft_label(F.col("flag").cast("string")).alias("label")
 
 
+def parsed_cells(fill: float | None = None) -> Column:
+    """``kwh`` of a packed row."""
+
+    def parse(cell: Column) -> Column:
+        return parse_number(cell) if fill is None else or_else(parse_number(cell), fill)
+
+    return F.transform("cells", parse).alias("kwh")
+
+
 def export_path_in(data_dir: str) -> str:
     """Where a data folder keeps the consumption export."""
     return f"{data_dir}/consumption_wide.parquet"
@@ -127,7 +169,10 @@ def read_export(spark: SparkSession, path: str, *, multiline: bool = False) -> E
     output, table = locate(spark, path)
     folders = output.folders(table) or [path]
     if is_parquet(spark, folders[0]):
-        return Export.of(spark.read.parquet(*folders))
+        export = Export.of(spark.read.parquet(*folders))
+        cores = spark.sparkContext.defaultParallelism
+        is_small = estimated_bytes(export.wide) < _SMALL_EXPORT_BYTES and len(export.wide.inputFiles()) < cores
+        return replace(export, strips=min(cores, _MAX_STRIPS)) if is_small else export
     options = csv_read_options(multiline)
     header = spark.read.options(**options).csv(folders).columns
     schema = StructType([StructField(name, StringType()) for name in header])
@@ -155,13 +200,3 @@ def _day_of(name: str) -> date:
         if found := pattern.fullmatch(name):
             return date(int(found["year"]), int(found["month"]), int(found["day"]))
     raise ValueError(f"Column {name!r} of the consumption export is not named after a day")
-
-
-def _on_every_core(raw: DataFrame) -> DataFrame:
-    """Spread an export of a few small files, which would leave most cores idle while it is parsed."""
-    if raw.isStreaming:
-        return raw
-    spark, paths = raw.sparkSession, raw.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    is_small = len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _BYTES_PER_CORE
-    return raw.repartition(cores, "cons_no") if is_small else raw

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
 
@@ -25,12 +23,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of one of a DataFrame's ``inputFiles``."""
-    system, location = _resolve(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it is missing."""
     system, location = _resolve(spark, folder)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wattwarden.catalog import query
 from wattwarden.plans.models.preprocessing import split_series, train_rows
 from wattwarden.plans.models.theft import TheftModel
 from wattwarden.session import scratch_folder
-from wattwarden.sources.exports import csv_read_options, export_path_in, is_parquet, load_export, read_export
+from wattwarden.sources.exports import Export, csv_read_options, export_path_in, is_parquet, load_export, read_export
 from wattwarden.sources.outputs import Output, Table
 from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_appends, stream_files
 
@@ -30,7 +28,7 @@ def start_scoring(
         arriving = stream_files(spark, input_path, export.wide.schema, pace, "parquet")
     else:
         arriving = stream_files(spark, input_path, export.wide.schema, pace, "csv", **csv_read_options())
-    scores = model.score(replace(export, wide=arriving).series(fill=0.0), export.days)
+    scores = model.score(Export.of(arriving).series(fill=0.0), export.days)
     return start_appends({THEFT_SCORES: scores}, Output(spark, output_path), pace)
 
 
