@@ -37,11 +37,13 @@ def _type_name(kind: pa.DataType) -> str:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    def exact_part(row: tuple) -> list[str]:
-        kept = (value for value in row if not isinstance(value, float | list))
-        return [repr(value.timestamp() if isinstance(value, datetime) else value) for value in kept]
+    inexact = [pa.types.is_floating(field.type) or pa.types.is_list(field.type) for field in table.schema]
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=exact_part)
+    def exact_values_first(row: tuple) -> list[str]:
+        values = sorted(zip(inexact, row), key=lambda pair: pair[0])
+        return [repr(value.timestamp() if isinstance(value, datetime) else value) for _, value in values]
+
+    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=exact_values_first)
 
 
 def _close(got: object, wanted: object) -> bool:

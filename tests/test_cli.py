@@ -48,7 +48,7 @@ def test_a_stream_works_off_its_files(spark, tmp_path):
         readings = write_table(tmp_path, READINGS, [dict(reading_id=number, meter_id="m", ts=at())])
     paths = ["--readings-path", readings, "--output-path", str(tmp_path)]
     assert cli.main(["stream-latest", *paths, "--files-per-batch", "1"]) == 0
-    assert Output(spark, str(tmp_path)).last_commit() == 2
+    assert Output(spark, str(tmp_path)).last_commit() == 1
 
 
 def test_a_missing_input_ends_with_one_plain_line(tmp_path, capsys):

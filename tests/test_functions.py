@@ -94,6 +94,11 @@ def test_counters_are_padded_but_never_cut(check):
     check(display.counter_text, "bigint", [(0, "00"), (7, "07"), (1234, "1234")])
 
 
+def test_decimals_round_by_the_binary_value(check):
+    cases = [(2.675, "2.67"), (0.125, "0.13"), (-0.125, "-0.13"), (1234.5, "1234.50"), (0.0, "0.00")]
+    check(lambda value: display.decimal_text(value, 2), "double", cases)
+
+
 def test_high_load_wins_in_a_report(check):
     cases = [("NO LOAD, HIGH LOAD", "HIGH_LOAD"), ("NO LOAD", "NO_LOAD"), ("no load", "POWER_FAULT")]
     check(rules.reported_fault_type, "string", [*cases, (None, "POWER_FAULT")])

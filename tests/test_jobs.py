@@ -12,12 +12,12 @@ import pytest
 from tests.tables import at, rows_of, write_table
 from wattwarden.plans.billing import statements, tariff
 from wattwarden.plans.consumption import anomaly, features, ingest, profile, variants
-from wattwarden.plans.desk import alert_updates, faults, lifecycle
+from wattwarden.plans.desk import alert_updates, faults, lifecycle, portal
 from wattwarden.plans.feed import documents, loads, meter_state
 from wattwarden.sources import files
 from wattwarden.sources.exports import FEATURES, export_path_in, read_export
 from wattwarden.sources.outputs import Output
-from wattwarden.sources.tables import ACTIONS, ALERTS, FAULTS, METERS, READINGS, REGISTER_READS, STATEMENTS, ZONES
+from wattwarden.sources.tables import ACTIONS, ALERTS, FAULTS, LOGS, METERS, READINGS, REGISTER_READS, STATEMENTS, ZONES
 
 MERGES = [
     (meter_state.run_state_upsert, [METERS, READINGS], [meter_state.METER_STATE]),
@@ -188,6 +188,16 @@ def test_the_feed_export_can_be_scanned(spark, small_dir, tmp_path):
     assert anomaly.run_scan(spark, path, length=3).count() == 3
 
 
+def test_card_texts(spark, tmp_path):
+    meters = [dict(meter_id="a", current_load=4.5, units=1234.25, bill_est=43198), dict(meter_id="b", units=math.nan)]
+    write_table(tmp_path, METERS, meters)
+    write_table(tmp_path, LOGS, [dict(log_id=1, meter_id="a", load_value=7.0), dict(log_id=2, meter_id="a")])
+    assert rows_of(portal.meter_card_texts(spark, str(tmp_path))) == [
+        ("a", "4.50 kW", "1234.3", "Rs. 43198", "02", "3.5kW"),
+        ("b", "0.00 kW", "0.0", "Rs. 0", "00", "0.0kW"),
+    ]
+
+
 def test_chart_data(spark, small_dir, tmp_path):
     output = profile.run_chart_data(spark, export_path_in(small_dir), str(tmp_path / "new" / "folder"))
     labels = rows_of(output.read(profile.LABEL_COUNTS))

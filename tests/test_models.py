@@ -126,6 +126,17 @@ def test_deeper_forests_fit_the_train_rows_better(spark, sample_dir):
     assert (checks.overfit == (checks.train_accuracy - checks.test_accuracy > 0.1)).all()
 
 
+def test_the_threshold_sweep_counts_held_out_consumers(spark, sample_dir, trained):
+    held_out = table_of(trained[0].where("split_name = 'test'"))
+    sweep = table_of(theft.theft_threshold_sweep(spark, sample_dir))
+    assert len(sweep) == 9
+    for line in sweep.itertuples():
+        inspected = held_out.label[held_out.theft_probability > line.threshold]
+        assert (line.tp, line.fp + line.tp) == (inspected.sum(), len(inspected))
+        assert line.tn + line.fn == len(held_out) - len(inspected)
+        assert line.recall_score == inspected.sum() / held_out.label.sum()
+
+
 def test_the_feature_classifier(spark, sample_dir, tmp_path):
     scores = theft.run_feature_training(spark, export_path_in(sample_dir), str(tmp_path))
     assert_separates_held_out_theft(table_of(scores))

@@ -8,7 +8,7 @@ import pytest
 
 from tests.tables import rows_of
 from wattwarden import session
-from wattwarden.sources import outputs
+from wattwarden.sources import files, outputs
 from wattwarden.sources.exports import read_export
 from wattwarden.sources.outputs import Output, Table
 from wattwarden.sources.tables import METERS
@@ -127,6 +127,14 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert stored.count() == 3
 
 
+def test_a_block_removes_its_own_scratch_folders_only(spark):
+    before = session.scratch_folder(spark, "test")
+    with session.short_lived_scratch():
+        within = session.scratch_folder(spark, "test")
+        assert files.exists(spark, within)
+    assert files.exists(spark, before) and not files.exists(spark, within)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -39,3 +39,21 @@ def test_awkward_data_with_shuffled_joins(spark, awkward_dir, no_broadcasts, nam
 @pytest.mark.parametrize("name", ON_METER_TABLES)
 def test_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("dataset_profile_report", 1),
+        ("anomaly_summary", 1),
+        ("scan_confusion_rates", 3),
+        ("scan_classification_report", 4),
+        ("feature_summary", 7),
+        ("load_profile_report", 182),
+        ("anomaly_scan", 0),
+        ("repeated_anomaly_scan", 0),
+        ("minority_neighbours", 0),
+    ],
+)
+def test_an_export_without_consumers_keeps_the_fixed_rows_of_a_report(spark, empty_dir, name, rows):
+    assert len(STATED[name](spark, empty_dir).collect()) == rows

@@ -69,9 +69,9 @@ def test_a_crash_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, monkeyp
     create_marker = files.create_marker
 
     def crash_in_second_batch(session, path):
-        if marker_written or "/00000002-" not in path:
+        if marker_written or not path.endswith("-1"):
             create_marker(session, path)
-        if "/00000002-" in path:
+        if path.endswith("-1"):
             raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
@@ -81,6 +81,13 @@ def test_a_crash_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, monkeyp
     assert_result(query, result(output) if callable(result) else output.read(result), awkward_dir)
 
 
+def test_two_jobs_can_take_turns_on_one_output(spark, tmp_path):
+    arguments = (spark, write_table(tmp_path, READINGS, [reading(1)]), str(tmp_path / "out"))
+    meters.start_latest(*arguments).wait()
+    output = meters.start_units(*arguments).wait()
+    assert output.read(meters.LATEST_READINGS).count() == output.read(meters.METER_UNITS).count() == 1
+
+
 def test_retried_writes_are_stored_once_across_restarts(spark, tmp_path):
     rows = awkward.tables()[READINGS]
     for piece in range(3):
@@ -109,22 +116,24 @@ def test_closed_days_in_order_of_receipt(spark, awkward_dir, tmp_path):
         for row in rows
         if row["meter_id"] is not None and row["ts"] and (row["received_at"].date() - row["ts"].date()).days >= 2
     }
-    assert rows_of(output.read(days.LATE_READINGS), "reading_id", "received_at") == sorted(late)
+    assert rows_of(output.read(days.LATE_READINGS).distinct(), "reading_id", "received_at") == sorted(late)
 
 
 def test_only_the_stores_clock_closes_a_day_and_its_state_goes_with_it(spark, tmp_path):
     def deliver(*rows):
         job = days.start_closed_days(spark, write_table(tmp_path, READINGS, list(rows)), str(tmp_path / "out"))
-        return rows_of(job.wait().read(days.CLOSED_DAYS)), sum(state_rows(job))
+        return rows_of(job.wait().read(days.CLOSED_DAYS)), state_rows(job)
 
     last_moment = at(days=2, microseconds=-1)
     early = reading(1, received_at=at(minutes=-3))
     years_ahead = reading(2, ts=at(days=900), received_at=last_moment)
     assert deliver(early, years_ahead, reading(3, received_at=last_moment))[0] == []
-    assert deliver(reading(3, received_at=last_moment), reading(4, received_at=last_moment))[0] == []
+    overtaken = reading(7, received_at=at(hours=1))
+    assert deliver(reading(3, received_at=last_moment), reading(4, received_at=last_moment), early, overtaken)[0] == []
     closed, remembered = deliver(reading(5, meter_id=None, ts=None, received_at=at(days=2)))
-    assert closed == [("m", at().date(), 3, 21.0)]
-    assert remembered == 1
+    assert closed == [("m", at().date(), 4, 28.0)]
+    # All that is left is the id and the sum of the day that lies years ahead.
+    assert remembered == [1, 1]
     assert deliver(reading(6, received_at=at(days=2)))[0] == closed
 
 

@@ -28,6 +28,13 @@ def counter_text(count: Column | str) -> Column:
     return F.format_string("%02d", count)
 
 
+def decimal_text(value: Column, places: int) -> Column:
+    """A number with a fixed count of decimals, rounded by its exact binary value; ties go away from zero."""
+    could_tie = value * 2 ** (places + 1) % 1 == 0
+    settled = F.when(could_tie, F.round(value, places)).otherwise(value)
+    return F.replace(F.format_number(settled, places), F.lit(","))
+
+
 def short_time_text(instant: Column | str, missing: str = DASH) -> Column:
     """An instant in UTC as ``5 Mar, 9:07 AM``."""
     day = utc_date(instant)

@@ -131,6 +131,13 @@ def tariff_billing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_billing(spark, REGISTER_READS.path_in(data_dir), scratch_folder(spark, "bills")).read(BILLS)
 
 
+@query
+def register_read_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register reads that give no bill, because they are incomplete or the dial fell."""
+    reads = REGISTER_READS.load(spark, data_dir)
+    return set_aside_reads(reads, billing_periods(reads))
+
+
 @query
 def city_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy sold, tax and revenue by city and month."""

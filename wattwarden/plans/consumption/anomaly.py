@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,12 +82,6 @@ class Scan(NamedTuple):
             precision_pct(absolute=True).alias("absolute_precision_pct"),
         )
 
-    def confusion(self, thresholds: Sequence[float]) -> DataFrame:
-        """The confusion matrix against the labels at each of several thresholds."""
-        trials = self.scores.withColumn("threshold", F.explode(F.lit(list(thresholds))))
-        prediction = _beyond(F.col("z_score"), F.col("threshold")).cast("int")
-        return metrics.confusion_matrix(trials.withColumn("prediction", prediction), ["threshold"])
-
     def _top(self, length: int, absolute: bool) -> DataFrame:
         return self.scores.where(F.col("z_score").isNotNull()).orderBy(*_suspicion(absolute)).limit(length)
 
@@ -161,6 +154,12 @@ def anomaly_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_scan(spark, export_path_in(data_dir))
 
 
+@query
+def absolute_anomaly_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten consumers whose mean consumption lies farthest from the rest, in either direction."""
+    return run_scan(spark, export_path_in(data_dir), absolute=True)
+
+
 @query
 def consumer_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every consumer's anomaly score and flag."""
@@ -176,7 +175,8 @@ def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def scan_confusion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, false alarms and missed theft of the scan at one, two and three deviations."""
-    return metrics.with_error_rates(scan(load_export(spark, data_dir).series()).confusion([1, 2, 3]))
+    scores = scan(load_export(spark, data_dir).series()).scores
+    return metrics.with_error_rates(metrics.confusion_by_threshold(scores, F.abs("z_score"), [1, 2, 3]))
 
 
 @query

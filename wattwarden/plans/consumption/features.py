@@ -51,15 +51,19 @@ def feature_values(features: DataFrame) -> DataFrame:
 
 def describe_features(features: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each feature of a stored table."""
-    values = feature_values(features)
-    moments = values.groupBy("feature").agg(
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+    per_feature = (
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.count(name).alias("value_count"),
+            F.avg(name).alias("mean_value"),
+            F.stddev_samp(name).alias("std_value"),
+            F.min(name).cast("double").alias("min_value"),
+            F.max(name).cast("double").alias("max_value"),
+        )
+        for name in FEATURES
     )
-    quartiles = exact_quantiles(values, ["feature"], "value", QUARTILES)
+    moments = features.agg(F.array(*per_feature).alias("moments")).select(F.inline("moments"))
+    quartiles = exact_quantiles(feature_values(features), ["feature"], "value", QUARTILES)
     return moments.join(quartiles, "feature", "left").select(
         "feature", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
     )

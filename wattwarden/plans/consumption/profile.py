@@ -22,9 +22,9 @@ DAILY_PROFILE = Table("daily_profile")
 MISSING_CELLS = Table("missing_cells")
 
 
-def shares(rows: DataFrame, by: Sequence[str], weight: Column | None = None) -> DataFrame:
+def shares(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """``row_count`` and ``row_pct`` of each of a few classes, such as labels."""
-    counts = rows.groupBy(*by).agg(F.sum(F.lit(1) if weight is None else weight).alias("row_count"))
+    counts = rows.groupBy(*by).agg(F.count("*").alias("row_count"))
     return counts.withColumn("row_pct", percent(F.col("row_count"), counts.agg(F.sum("row_count")).scalar()))
 
 
@@ -86,13 +86,19 @@ def overview(export: Export) -> DataFrame:
 def daily_profile(export: Export) -> DataFrame:
     """Per day: mean consumption overall and for each label, and the number of missing cells."""
     cells = export.series().select("label", F.posexplode_outer("kwh").alias("day_index", "kwh"))
-    profile = cells.groupBy("day_index").agg(
-        F.avg("kwh").alias("mean_kwh"),
-        F.avg(F.when(F.col("label") == 0, F.col("kwh"))).alias("normal_mean_kwh"),
-        F.avg(F.when(F.col("label") == 1, F.col("kwh"))).alias("theft_mean_kwh"),
-        F.count_if(F.isnull("kwh")).alias("missing_cells"),
+    # A row without a label for each day keeps the days of an export that has no consumers.
+    calendar = export.wide.sparkSession.range(len(export.days), numPartitions=1).selectExpr("int(id) AS day_index")
+    return (
+        cells.unionByName(calendar, allowMissingColumns=True)
+        .groupBy("day_index")
+        .agg(
+            F.avg("kwh").alias("mean_kwh"),
+            F.avg(F.when(F.col("label") == 0, F.col("kwh"))).alias("normal_mean_kwh"),
+            F.avg(F.when(F.col("label") == 1, F.col("kwh"))).alias("theft_mean_kwh"),
+            (F.count("label") - F.count("kwh")).alias("missing_cells"),
+        )
+        .select(export.day_at("day_index").alias("reading_date"), "*")
     )
-    return profile.select(export.day_at("day_index").alias("reading_date"), "*")
 
 
 def missing_grid(export: Export, profile: DataFrame, consumers: int = HEAT_MAP_CONSUMERS) -> DataFrame:
@@ -133,6 +139,12 @@ def dataset_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_profile(spark, export_path_in(data_dir))
 
 
+@query
+def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many consumers have each label, and their share in percent."""
+    return shares(load_export(spark, data_dir).labels(), ["label"])
+
+
 @query
 def load_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean consumption of each day, overall and for normal against theft consumers."""

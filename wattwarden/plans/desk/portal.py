@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
-from wattwarden.functions.display import by_status_in_any_case, long_time_text, or_dash
-from wattwarden.functions.numbers import or_else
+from wattwarden.functions.display import by_status_in_any_case, counter_text, decimal_text, long_time_text, or_dash
+from wattwarden.functions.numbers import finite, or_else
 from wattwarden.functions.rules import HIGH_LOAD_KW, PENDING, awaits_acknowledgement
 from wattwarden.operators.skew import lookup
-from wattwarden.sources.tables import FAULTS, METERS, USERS
+from wattwarden.plans.desk.logs import log_statistics
+from wattwarden.sources.tables import FAULTS, LOGS, METERS, USERS
 
 DEFAULT_ADMIN_ID = "ADMIN-001"
+CURRENCY = "Rs."
 
 
 def portal_pages(meters: DataFrame, faults: DataFrame) -> DataFrame:
@@ -43,6 +45,22 @@ def portal_pages(meters: DataFrame, faults: DataFrame) -> DataFrame:
     )
 
 
+def card_texts(meters: DataFrame, logs: DataFrame) -> DataFrame:
+    """The figures of each registered meter as the cards of the portal and of the log history word them."""
+
+    def figure(name: str, places: int) -> Column:
+        return decimal_text(or_else(finite(name), 0.0), places)
+
+    return meters.join(log_statistics(logs), "meter_id", "left").select(
+        "meter_id",
+        F.concat(figure("current_load", 2), F.lit(" kW")).alias("load_text"),
+        figure("units", 1).alias("units_text"),
+        F.format_string(f"{CURRENCY} %d", or_else("bill_est", 0)).alias("bill_text"),
+        counter_text(or_else("total_events", 0)).alias("events_text"),
+        F.concat(figure("avg_load", 1), F.lit("kW")).alias("avg_load_text"),
+    )
+
+
 def profiles(users: DataFrame, meters: DataFrame) -> DataFrame:
     """Each user's role, staff id, meter and its place, with the page's defaults."""
     admin_id = F.coalesce("admin_id", F.when(F.col("user_role") == "admin", DEFAULT_ADMIN_ID))
@@ -60,6 +78,12 @@ def consumer_portal_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return portal_pages(METERS.load(spark, data_dir), FAULTS.load(spark, data_dir))
 
 
+@query
+def meter_card_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every meter's load, units, bill, log count and average load as display text."""
+    return card_texts(METERS.load(spark, data_dir), LOGS.load(spark, data_dir))
+
+
 @query
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's role, meter, area and city."""

@@ -30,7 +30,7 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     A line that is no document of the expected types, or that has no id, is ``unreadable``: it keeps
     its text in ``raw_line`` and gives up its id, so that a repaired copy can still be loaded later.
     """
-    options = {"columnNameOfCorruptRecord": "broken"}
+    options = {"columnNameOfCorruptRecord": "broken", "timeZone": "UTC"}
     fields = (
         lines.where(F.trim("value") != "")
         .select("value", F.from_json("value", f"{DOCUMENT_SCHEMA}, broken string", options).alias("document"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from wattwarden.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders_of_block: ContextVar[list[files.TemporaryFolder]] = ContextVar("folders_of_block")
+
 
 def build_session(app_name: str = "wattwarden") -> SparkSession:
     """Return a session for the command line; master and sizing come from ``spark-submit``."""
@@ -24,9 +28,22 @@ def build_session(app_name: str = "wattwarden") -> SparkSession:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir``; it is removed when the application ends."""
-    path = f"{_shared_root(spark)}/wattwarden-{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
-    return path
+    folder = files.TemporaryFolder(spark, _shared_root(spark), f"wattwarden-{purpose}")
+    _folders_of_block.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, so a stream leaves none behind."""
+    made: list[files.TemporaryFolder] = []
+    token = _folders_of_block.set(made)
+    try:
+        yield
+    finally:
+        _folders_of_block.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -106,11 +106,15 @@ class Output:
             with self.commit() as commit:
                 commit.replace(table, rows)
 
+    def has_commit(self, label: str) -> bool:
+        """Whether a commit with this label has finished."""
+        return any(name.endswith(f"-{label}") for name in self._commits())
+
     @contextmanager
-    def commit(self, number: int | None = None) -> Iterator[Commit]:
+    def commit(self, label: str = "") -> Iterator[Commit]:
         """Write tables in the block; they all become visible when it ends without an error."""
-        number = self.last_commit() + 1 if number is None else number
-        commit = Commit(self, f"{number:0{_NUMBER_DIGITS}d}-{uuid.uuid4().hex[:8]}")
+        number = self.last_commit() + 1
+        commit = Commit(self, f"{number:0{_NUMBER_DIGITS}d}-{uuid.uuid4().hex[:8]}-{label}".rstrip("-"))
         yield commit
         if self.last_commit() >= number:
             raise RuntimeError(f"Another job has written to {self.path} in the meantime")

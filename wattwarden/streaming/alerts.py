@@ -69,7 +69,7 @@ def start_counters(
         totals = batch.groupBy("status_group").agg(*(F.sum(name).alias(name) for name in _COUNTERS))
         commit.replace(ALERT_COUNTERS, totals)
 
-    return start_batches(counter_steps(alerts, actions), output, pace, "append", add_up)
+    return start_batches(ALERT_COUNTERS.name, counter_steps(alerts, actions), output, pace, add_up)
 
 
 @query

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
 from wattwarden.functions.energy import energy_kwh
-from wattwarden.functions.times import SECONDS_PER_DAY, micros_between, utc_date
+from wattwarden.functions.times import SECONDS_PER_DAY, utc_date
 from wattwarden.plans.feed.loads import daily_energy
 from wattwarden.plans.feed.readings import load_kw
 from wattwarden.session import scratch_folder
@@ -31,29 +31,27 @@ LATE_READINGS = Table("late_readings")
 
 
 def closed_days(readings: DataFrame) -> DataFrame:
-    """Each meter's day, emitted once when the store's clock, ``received_at``, passes its closing time.
+    """Each meter's day, emitted once when the store's clock, ``received_at``, reaches its closing time.
 
-    Every reading opens a session that lasts until its day closes. The sessions of a meter's day merge
-    into one, which Spark emits and forgets when the watermark reaches its end. The meters' own clocks
-    never move the watermark, so one that runs years ahead closes nothing.
+    The watermark follows ``received_at`` alone, so a meter whose own clock runs years ahead closes
+    nothing. The closing time then takes over as the event-time column, the way a window's end does:
+    when the watermark reaches it, Spark emits the day and forgets its sums and reading ids.
     """
-    in_time = _received_once(readings, F.col("received_at") < _closing_time()).select(
-        "meter_id", "ts", load_kw(), F.window_time("receipt_day").alias("received")
-    )
-    seconds_left = micros_between("received", _closing_time()).cast("decimal(18,0)") / 1_000_000
-    until_closing = F.session_window("received", F.make_interval(secs=seconds_left))
+    clocked = readings.withWatermark("received_at", "0 seconds")
+    closes_at = _closing_time().alias("closes_at", metadata=clocked.schema["received_at"].metadata)
     return (
-        in_time.groupBy("meter_id", utc_date("ts").alias("reading_date"), until_closing)
+        clocked.where(F.col("received_at") < _closing_time())
+        .select("reading_id", "meter_id", utc_date("ts").alias("reading_date"), closes_at, load_kw())
+        .dropDuplicates(["reading_id", "closes_at"])
+        .groupBy("meter_id", "reading_date", "closes_at")
         .agg(F.count("*").alias("readings"), energy_kwh(F.sum("load_kw")).alias("kwh"))
-        .drop("session_window")
+        .drop("closes_at")
     )
 
 
 def late_readings(readings: DataFrame) -> DataFrame:
-    """The readings that were received after their day had closed, each once."""
-    return _received_once(readings, F.col("received_at") >= _closing_time()).select(
-        "reading_id", "meter_id", "ts", "current_load", F.timestamp_micros("receipt_micros").alias("received_at")
-    )
+    """The rows that were received after their day had closed, just as they were delivered."""
+    return readings.where(F.col("received_at") >= _closing_time())
 
 
 def start_daily_load(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
@@ -65,7 +63,8 @@ def start_daily_load(spark: SparkSession, readings_path: str, output_path: str,
 def start_closed_days(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Publish each meter's day for good after a day's grace, and set aside readings that come later.
 
-    State covers the open days only. For that, files must arrive in the order of their day of receipt.
+    State covers the open days only. Files may overtake each other, as long as a reading that was
+    received in time arrives no later than the first row that closes its day.
     """
     readings = stream_table(spark, READINGS, readings_path, pace)
     tables = {CLOSED_DAYS: closed_days(readings), LATE_READINGS: late_readings(readings)}
@@ -73,29 +72,12 @@ def start_closed_days(spark: SparkSession, readings_path: str, output_path: str,
 
 
 def _closing_time() -> Column:
-    """When a reading's day closes; null for a reading without meter or time."""
-    closing_day = F.unix_date(utc_date("ts")).cast("bigint") + 1 + GRACE_DAYS
-    return F.when(F.col("meter_id").isNotNull(), F.timestamp_seconds(closing_day * SECONDS_PER_DAY))
-
+    """When a reading's day closes; null for a reading without meter or time.
 
-def _received_once(readings: DataFrame, condition: Column) -> DataFrame:
-    """The readings that meet a condition on ``received_at``; the others still advance the watermark.
-
-    Redeliveries repeat the time of receipt, so an id need only be remembered until that day is over.
+    Spark would apply a separate filter on those before the watermark, which they too must advance.
     """
-    return (
-        readings.withWatermark("received_at", "0 seconds")
-        .where(condition)
-        .select(
-            "reading_id",
-            "meter_id",
-            "ts",
-            "current_load",
-            F.unix_micros("received_at").alias("receipt_micros"),
-            F.window("received_at", "1 day").alias("receipt_day"),
-        )
-        .dropDuplicates(["reading_id", "receipt_day"])
-    )
+    closing_day = F.unix_date(utc_date("ts")).cast("bigint") + 1 + GRACE_DAYS
+    return F.when(F.col("meter_id").isNotNull(), F.timestamp_seconds(closing_day * SECONDS_PER_DAY))
 
 
 @query

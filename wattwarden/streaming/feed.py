@@ -45,7 +45,7 @@ def start_fanout(
         commit.append(READING_ALERTS, as_alerts(alarming(stored)).drop("load_kw"))
         commit.upsert(METER_STATE, merge_readings(output.read(METER_STATE), stored))
 
-    return start_batches(readings, output, pace, "append", fan_out)
+    return start_batches("fanout", readings, output, pace, fan_out)
 
 
 def fanout_totals(output: Output) -> DataFrame:

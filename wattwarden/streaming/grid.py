@@ -9,7 +9,7 @@ from wattwarden.catalog import query
 from wattwarden.plans.feed.readings import each_once
 from wattwarden.plans.feed.scorecards import grid_figures, status_counts, with_city
 from wattwarden.session import scratch_folder
-from wattwarden.sources.outputs import Output, Table
+from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import READINGS, ZONES
 from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_batches, start_upserts, stream_readings
 
@@ -20,8 +20,11 @@ CITY_HOURS = Table("city_hours", key=("city", "hour_start"))
 def start_scorecard(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Publish the grid's status breakdown, efficiency and estimated loss after every batch."""
     figures = grid_figures(stream_readings(spark, readings_path, pace))
-    output = Output(spark, output_path)
-    return start_batches(figures, output, pace, "complete", lambda batch, commit: commit.replace(SCORECARD, batch))
+
+    def publish(batch: DataFrame, commit: Commit) -> None:
+        commit.replace(SCORECARD, batch)
+
+    return start_batches(SCORECARD.name, figures, Output(spark, output_path), pace, publish, "complete")
 
 
 def start_city_hours(

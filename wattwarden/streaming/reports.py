@@ -35,7 +35,7 @@ def start_lifecycle(spark: SparkSession, actions_path: str, output_path: str, pa
         commit.upsert(REPORTS, report_states(actions))
 
     arriving = desk_actions(stream_table(spark, ACTIONS, actions_path, pace)).drop("report_text")
-    return start_batches(arriving, output, pace, "append", replay)
+    return start_batches(REPORTS.name, arriving, output, pace, replay)
 
 
 def accepted_reports(output: Output) -> DataFrame:

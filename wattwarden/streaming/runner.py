@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from wattwarden.session import short_lived_scratch
 from wattwarden.sources import files
 from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import READINGS, StoredTable
@@ -20,6 +21,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -98,29 +100,34 @@ def stream_files(
 
 
 def start_batches(
-    stream: DataFrame, output: Output, pace: Pace, mode: str, write: Callable[[DataFrame, Commit], object]
+    name: str,
+    stream: DataFrame,
+    output: Output,
+    pace: Pace,
+    write: Callable[[DataFrame, Commit], object],
+    mode: str = "append",
 ) -> Running:
     """Have ``write`` turn each batch into one commit of the output.
 
-    Batch n is commit n + 1, commit 0 being the job's starting tables, so a batch that Spark replays
-    after a stop is recognised and writes nothing.
+    A commit is labelled with its batch, so a batch that Spark replays after a stop writes nothing.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if output.last_commit() > batch_id:
+        label = f"{name}-{batch_id}"
+        if output.has_commit(label):
             # The batch must still run, for the sake of the state stores upstream.
             batch.write.format("noop").mode("append").save()
             return
-        with output.commit(batch_id + 1) as commit:
+        with short_lived_scratch(), output.commit(label) as commit:
             write(batch, commit)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(commit_batch)
-    return Running(output, (_start(writer, output, "batches", pace),))
+    return Running(output, (_start(writer, output, name, pace),))
 
 
 def start_upserts(stream: DataFrame, output: Output, table: Table, pace: Pace) -> Running:
     """Keep a keyed table equal to a streaming aggregate by upserting the rows that each batch changed."""
-    return start_batches(stream, output, pace, "update", lambda batch, commit: commit.upsert(table, batch))
+    return start_batches(table.name, stream, output, pace, lambda rows, commit: commit.upsert(table, rows), "update")
 
 
 def start_appends(streams: dict[Table, DataFrame], output: Output, pace: Pace) -> Running:
