@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import numpy as np
@@ -59,6 +61,13 @@ def matrix_of(spark: SparkSession, data_dir: str, fill: float = 0.0) -> tuple[li
     return list(names), np.array(labels), np.array(cells)
 
 
+def plan_of(result: DataFrame) -> str:
+    """A result's physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def largest_task_share(result: DataFrame) -> float:
     """The share of a result's rows that the busiest task of its last stage produced."""
     setting = "spark.sql.adaptive.coalescePartitions.enabled"

@@ -1,11 +1,13 @@
 """Every query that has a DuckDB statement returns what the statement does."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_sql
+from tests.tables import plan_of
 from wattwarden.catalog import equivalent_sql, named_queries
 
 STATED = {name: query for name, query in named_queries().items() if equivalent_sql(query)}
@@ -23,7 +25,9 @@ def empty_dir(small_dir, tmp_path_factory):
 
 
 def check(spark, name, data_dir):
-    assert_matches_sql(STATED[name](spark, data_dir), equivalent_sql(STATED[name]), data_dir)
+    result = STATED[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, equivalent_sql(STATED[name]), data_dir)
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -105,6 +105,14 @@ def test_retried_writes_are_stored_once_across_restarts(spark, tmp_path):
     assert stored.columns == READINGS.read(spark, str(tmp_path / "out" / "readings")).columns
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+    path = write_table(tmp_path, READINGS, [reading(1)] * 30_000 + [reading(2)])
+    job = meters.start_units(spark, path, str(tmp_path / "out"))
+    assert rows_of(job.wait().read(meters.METER_UNITS), "readings") == [(2,)]
+    operators = {operator.operatorName: operator for operator in job.queries[0].lastProgress.stateOperators}
+    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_closed_days_in_order_of_receipt(spark, awkward_dir, tmp_path):
     rows = sorted(awkward.tables()[READINGS], key=lambda row: row["received_at"])
     for first in range(0, len(rows), 210):

@@ -34,6 +34,7 @@ from wattwarden.functions.rules import (
     awaits_acknowledgement,
     reported_fault_type,
 )
+from wattwarden.operators.duplicates import without_redeliveries
 from wattwarden.operators.ordered import group_total, oldest_first, ordered_scan, previous, running_count, running_max
 from wattwarden.operators.skew import lookup
 from wattwarden.session import materialize, scratch_folder
@@ -58,8 +59,7 @@ _PENDING_BUT_MARKED = "Pending, marked"
 def desk_actions(actions: DataFrame) -> DataFrame:
     """Each report, resolve and acknowledge that names a meter, once, from a table or a stream."""
     relevant = actions.where(F.col("meter_id").isNotNull() & F.col("kind").isin(REPORT, RESOLVE, ACKNOWLEDGE))
-    relevant = relevant.select("action_id", "meter_id", "ts", "kind", "report_text")
-    distinct = relevant.dropDuplicates(["action_id"]) if relevant.isStreaming else relevant.distinct()
+    distinct = without_redeliveries(relevant, "action_id", "meter_id", "ts", "kind", "report_text")
     return distinct.withColumn("fault_type", reported_fault_type(F.col("report_text")))
 
 

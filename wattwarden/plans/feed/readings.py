@@ -6,24 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattwarden.functions.numbers import or_else, parse_number, without_nan
+from wattwarden.operators.duplicates import without_redeliveries
 
 
 def each_once(readings: DataFrame, *columns: Column | str) -> DataFrame:
-    """``reading_id`` and the given columns, without redeliveries.
-
-    Redeliveries are equal in every column, so a table needs only ``distinct``: a hash aggregate that
-    collapses copies before the shuffle. A stream keeps just the ids in its state.
-    """
-    if readings.isStreaming:
-        return first_arrivals(readings, ["reading_id"], "reading_id", *columns)
-    return readings.select("reading_id", *columns).distinct()
-
-
-def first_arrivals(stream: DataFrame, identity: list[str], *columns: Column | str) -> DataFrame:
-    """``columns`` of the first reading of each identity; a watermark on the stream bounds the memory."""
-    if "spark.watermarkDelayMs" not in stream.schema["received_at"].metadata:
-        return stream.select(*columns).dropDuplicates(identity)
-    return stream.dropDuplicatesWithinWatermark(identity).select(*columns)
+    """``reading_id`` and the given columns, without redeliveries."""
+    return without_redeliveries(readings, "reading_id", *columns)
 
 
 def attributable(readings: DataFrame) -> DataFrame:

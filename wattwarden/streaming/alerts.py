@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
 from wattwarden.functions.rules import FAULT, THEFT
+from wattwarden.operators.duplicates import without_redeliveries
 from wattwarden.plans.desk.alert_updates import alarming, as_alerts, with_address
 from wattwarden.plans.desk.alerts import read_marks
 from wattwarden.plans.feed.readings import each_once
@@ -39,7 +40,7 @@ def counter_steps(alerts: DataFrame, actions: DataFrame) -> DataFrame:
         F.when(F.col("status").isin(THEFT, FAULT), F.col("status")).otherwise("Other").alias("status_group"),
         F.col("is_read").eqNullSafe(False).cast("int").alias("unread"),
     )
-    opened = raised.join(read_marks(actions).select("alert_id").dropDuplicates(), "alert_id")
+    opened = raised.join(without_redeliveries(read_marks(actions), "alert_id"), "alert_id")
     steps = raised.select("status_group", F.lit(1), F.lit(0), "unread").union(
         opened.select("status_group", F.lit(0), F.lit(1), -F.col("unread"))
     )

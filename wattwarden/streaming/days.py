@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattwarden.catalog import query
 from wattwarden.functions.energy import energy_kwh
 from wattwarden.functions.times import SECONDS_PER_DAY, utc_date
+from wattwarden.operators.duplicates import thinned
 from wattwarden.plans.feed.loads import daily_energy
 from wattwarden.plans.feed.readings import load_kw
 from wattwarden.session import scratch_folder
@@ -39,9 +40,11 @@ def closed_days(readings: DataFrame) -> DataFrame:
     """
     clocked = readings.withWatermark("received_at", "0 seconds")
     closes_at = _closing_time().alias("closes_at", metadata=clocked.schema["received_at"].metadata)
+    in_time = clocked.where(F.col("received_at") < _closing_time()).select(
+        "reading_id", "meter_id", utc_date("ts").alias("reading_date"), closes_at, load_kw()
+    )
     return (
-        clocked.where(F.col("received_at") < _closing_time())
-        .select("reading_id", "meter_id", utc_date("ts").alias("reading_date"), closes_at, load_kw())
+        thinned(in_time, ["reading_id"])
         .dropDuplicates(["reading_id", "closes_at"])
         .groupBy("meter_id", "reading_date", "closes_at")
         .agg(F.count("*").alias("readings"), energy_kwh(F.sum("load_kw")).alias("kwh"))

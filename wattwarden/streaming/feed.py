@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wattwarden.catalog import query
 from wattwarden.functions.energy import UNITS
 from wattwarden.functions.rules import THEFT
+from wattwarden.operators.duplicates import first_arrivals
 from wattwarden.plans.desk.alert_updates import alarming, as_alerts
 from wattwarden.plans.feed.meter_state import METER_STATE, initial_state, merge_readings, mergeable
-from wattwarden.plans.feed.readings import attributable, first_arrivals
+from wattwarden.plans.feed.readings import attributable
 from wattwarden.session import scratch_folder
 from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import METERS, READINGS
