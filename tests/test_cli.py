@@ -1,11 +1,16 @@
 """The command line."""
 
+import signal
+import threading
+import time
+
 import pytest
 
 from tests.tables import at, rows_of, write_table
 from wattwarden import cli
 from wattwarden.catalog import named_queries
 from wattwarden.plans.billing.tariff import BILLS
+from wattwarden.sources.exports import export_path_in
 from wattwarden.sources.outputs import Output
 from wattwarden.sources.tables import READINGS, REGISTER_READS
 
@@ -51,6 +56,36 @@ def test_a_stream_works_off_its_files(spark, tmp_path):
     assert Output(spark, str(tmp_path)).last_commit() == 1
 
 
+def test_a_signal_stops_a_stream_cleanly(spark, tmp_path):
+    readings = write_table(tmp_path, READINGS, [dict(reading_id=1, meter_id="m", ts=at())])
+    usual_handler = signal.getsignal(signal.SIGTERM)
+
+    def interrupt_once_waiting():
+        while signal.getsignal(signal.SIGTERM) is usual_handler:
+            time.sleep(0.1)
+        signal.raise_signal(signal.SIGTERM)
+
+    threading.Thread(target=interrupt_once_waiting, daemon=True).start()
+    paths = ["--readings-path", readings, "--output-path", str(tmp_path)]
+    assert cli.main(["stream-latest", *paths, "--every", "1 second"]) == 0
+    assert not spark.streams.active
+
+
+def test_a_csv_table_is_shown(awkward_dir, tmp_path, capsys):
+    assert cli.main(["augment", "--input-path", export_path_in(awkward_dir), "--output-path", str(tmp_path)]) == 0
+    assert cli.main(["show", "--path", str(tmp_path / "augmented_export")]) == 0
+    assert "d_2024_02_29" in capsys.readouterr().out
+
+
 def test_a_missing_input_ends_with_one_plain_line(tmp_path, capsys):
     assert cli.main(["scan", "--input-path", str(tmp_path / "absent.csv")]) == 1
     assert capsys.readouterr().err == f"wattwarden: No consumption export found at {tmp_path}/absent.csv\n"
+
+
+def test_the_wrong_table_and_a_bad_amount_are_refused(tmp_path, capsys):
+    billing = ["bill", "--reads-path", write_table(tmp_path, READINGS, []), "--output-path", str(tmp_path)]
+    assert cli.main(billing) == 1
+    with pytest.raises(SystemExit, match="2"):
+        cli.main([*billing, "--rate", "abc"])
+    complaints = capsys.readouterr().err
+    assert "it lacks register_kwh" in complaints and "'abc' is no amount" in complaints

@@ -5,10 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
 import sys
+import threading
 from collections.abc import Callable, Sequence
+from decimal import Decimal, InvalidOperation
 from typing import get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wattwarden.catalog import named_queries
@@ -19,7 +23,8 @@ from wattwarden.plans.feed import documents, loads, meter_state
 from wattwarden.plans.models import chain, preprocessing, reading_status, theft, theft_types
 from wattwarden.reporting import log
 from wattwarden.session import build_session
-from wattwarden.sources.outputs import Output, Table, locate
+from wattwarden.sources.exports import is_parquet
+from wattwarden.sources.outputs import CSV_OPTIONS, Output, Table, locate
 from wattwarden.streaming import alerts, days, feed, grid, meters, reports, scoring
 from wattwarden.streaming.runner import Pace, Running
 
@@ -43,7 +48,9 @@ def run_query(
 def show_table(spark: SparkSession, path: str, *, where: str = "true") -> DataFrame:
     """Show the current rows of a table that a job wrote, given as <output>/<table>."""
     output, table = locate(spark, path)
-    return output.read(table).where(where)
+    folders = output.require(table)
+    rows = output.read(table) if is_parquet(spark, folders[0]) else spark.read.options(**CSV_OPTIONS).csv(folders)
+    return rows.where(where)
 
 
 JOBS: dict[str, Callable[..., DataFrame | Output | Running]] = {
@@ -122,35 +129,51 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         _finish(job(build_session(), **options))
-    except (FileNotFoundError, ValueError) as error:
-        print(f"wattwarden: {error}", file=sys.stderr)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        print(f"wattwarden: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 1
-    except KeyboardInterrupt:
-        return 130
     return 0
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, kind: type) -> None:
+    parse = _amount if kind is Decimal else kind
     if kind is Pace:
         for name, (option_type, meaning) in _PACE_OPTIONS.items():
             command.add_argument(_flag(name), type=option_type, help=meaning)
     elif kind is bool:
         command.add_argument(_flag(parameter.name), action="store_true")
     elif parameter.default is parameter.empty:
-        command.add_argument(_flag(parameter.name), type=kind, required=True)
+        command.add_argument(_flag(parameter.name), type=parse, required=True)
     else:
-        command.add_argument(_flag(parameter.name), type=kind, default=parameter.default, help="default: %(default)s")
+        command.add_argument(_flag(parameter.name), type=parse, default=parameter.default, help="default: %(default)s")
 
 
 def _finish(result: DataFrame | Output | Running) -> None:
     if isinstance(result, Running):
-        result = result.wait()
+        result = _wait_for_end_or_signal(result)
     if isinstance(result, Output):
         log.info("The tables are in %s", result.path)
     else:
         result.show(SHOWN_ROWS, truncate=40)
 
 
+def _wait_for_end_or_signal(job: Running) -> Output:
+    signalled = threading.Event()
+    handlers = {number: signal.signal(number, lambda *_: signalled.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        return job.wait(signalled)
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
+def _amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"{text!r} is no amount") from None
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 

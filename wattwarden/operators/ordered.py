@@ -186,7 +186,8 @@ def _scan_slices(
         .groupBy(*slice_key)
         .agg(*(measure.slice_summary(F.struct(*sort_keys)).alias(name) for name, measure in stage.items()))
     )
-    slices_in_order = Window.partitionBy(*by).orderBy("_slice")
+    # The summaries of an ungrouped scan are few, so an always-true key spares Spark's false alarm about them.
+    slices_in_order = Window.partitionBy(*(by or [F.col("_slice") >= 0])).orderBy("_slice")
     carried = summaries.select(
         *(F.col(name).alias(f"_carried_{name}") for name in slice_key),
         *(

@@ -129,6 +129,8 @@ def run_scan(
     absolute: bool = False,
 ) -> DataFrame:
     """Scan an export for anomalous consumers, report the outcome and list the most suspicious."""
+    if length < 1:
+        raise ValueError("The list of suspicious consumers must have room for at least one")
     finished = scan(read_export(spark, input_path).series(), threshold)
     listed_pct = F.col("absolute_precision_pct" if absolute else "signed_precision_pct")
     listed_theft = F.round(listed_pct * length / 100).cast("int")

@@ -16,7 +16,7 @@ def report(title: str, summary: DataFrame, places: int | None = None) -> None:
         summary = summary.withColumns(
             {name: F.bround(name, places) for name, kind in summary.dtypes if kind == "double"}
         )
-    lines = [summary.columns, *([str(value) for value in row] for row in summary.collect())]
+    lines = [summary.columns, *sorted([str(value) for value in row] for row in summary.collect())]
     widths = [max(map(len, column)) for column in zip(*lines)]
     table = "\n".join("  ".join(map(str.rjust, line, widths)) for line in lines)
     log.info("%s\n%s", title, table)

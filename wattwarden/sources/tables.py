@@ -26,13 +26,17 @@ class StoredTable:
         """Read the table from its own path, which may be ``<output>/<table>`` of a job that updates it."""
         files.require(spark, path, f"{self.name} table")
         output, table = locate(spark, path)
-        if output.has(table):
-            return output.read(table).to(StructType.fromDDL(self.schema))
-        return spark.read.schema(self.schema).parquet(path)
+        found = output.read(table) if output.has(table) else spark.read.parquet(path)
+        schema = StructType.fromDDL(self.schema)
+        if missing := [name for name in schema.names if name not in found.columns]:
+            # Spark would fill them with nulls, and a job would then quietly find nothing to do.
+            raise ValueError(f"{path} is no {self.name} table: it lacks {', '.join(missing)}")
+        return found.to(schema)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a data folder."""
-        return self.read(spark, self.path_in(data_dir))
+        files.require(spark, self.path_in(data_dir), f"{self.name} table")
+        return spark.read.schema(self.schema).parquet(self.path_in(data_dir))
 
 
 # The live feed as delivered. Rows that share a reading_id are redeliveries, equal in every column.

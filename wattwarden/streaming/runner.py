@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -54,11 +55,12 @@ class Running:
     output: Output
     queries: tuple[StreamingQuery, ...]
 
-    def wait(self) -> Output:
-        """Block until the job ends, and stop all of it if one part fails or the wait is interrupted."""
+    def wait(self, stop_on: Event | None = None) -> Output:
+        """Block until the job ends or ``stop_on`` is set. If one part fails, all of it is stopped."""
         with self:
             while not all([query.awaitTermination(1) for query in self.queries]):
-                continue
+                if stop_on and stop_on.is_set():
+                    break
         return self.output
 
     def stop(self) -> None:
