@@ -191,7 +191,7 @@ def write_export(data_dir: Path, seed: int = 7) -> None:
     columns = {day: [row[index] for row in series] for index, day in enumerate(days)}
     columns |= {
         "d_2023_12_31": [None] * len(series),
-        "cons_no": [f"{draw.choice('aBé9')}{number}" for number in range(len(series))],
+        "cons_no": [f"{draw.choice('aBé#')}{number}" * (number > 0) for number in range(len(series))],
         "flag": [draw.choice(FLAGS) for _ in series],
     }
     shuffled = {name: pa.array(columns[name], pa.string()) for name in draw.sample(list(columns), len(columns))}

@@ -11,7 +11,7 @@ import pytest
 
 from tests.tables import at, rows_of, write_table
 from wattwarden.plans.billing import statements, tariff
-from wattwarden.plans.consumption import anomaly, features, ingest, profile, variants
+from wattwarden.plans.consumption import anomaly, drops, features, ingest, profile, variants
 from wattwarden.plans.desk import alert_updates, faults, lifecycle, portal
 from wattwarden.plans.feed import documents, loads, meter_state
 from wattwarden.sources import files
@@ -220,6 +220,15 @@ def test_the_scan_takes_threshold_length_and_order(spark, tmp_path, caplog):
     assert set(zip(heading, figures)) >= {("global_mean", "8.0"), ("flagged_pct", "20.0"), ("theft_in_list", "1")}
 
 
+def test_only_a_lasting_drop_is_listed(spark, tmp_path):
+    series = {"bypassed": "9,,11,,2,4,3", "rising": "1,1,1,5,5,5,5", "idle": "0,0,0,0,0,0,0", "short": "9,9,1,,,,"}
+    series |= {"one day away": "5,5,5,5,4,5,5", "unknown": ",,,,,,"}
+    header = ",".join(["cons_no", "flag", *(f"2024/5/{day}" for day in range(1, 8))])
+    (tmp_path / "export.csv").write_text("\n".join([header, *(f"{name},0,{cells}" for name, cells in series.items())]))
+    listed = drops.sustained_drops(read_export(spark, str(tmp_path / "export.csv")), min_days=2)
+    assert rows_of(listed) == [("bypassed", 0, at(days=4).date(), 10.0, 3.0, 70.0, 21.0)]
+
+
 def test_identical_consumers_all_score_zero(spark):
     series = spark.createDataFrame([([0.1] * days,) for days in range(1, 9)], "kwh array<double>")
     assert {z for (z,) in rows_of(anomaly.scan(series).scores, "z_score")} == {0.0}

@@ -6,6 +6,7 @@ import pytest
 
 from tests.tables import plan_of
 from wattwarden.plans.billing.statements import usage_trend
+from wattwarden.plans.consumption.drops import sustained_drops
 from wattwarden.plans.consumption.features import with_features
 from wattwarden.plans.consumption.ingest import to_long
 from wattwarden.plans.consumption.variants import with_variants
@@ -47,7 +48,8 @@ def test_a_few_zones_need_no_join(spark, small_dir):
 
 def test_work_per_consumer_parses_each_cell_once_and_shuffles_nothing(spark, small_dir):
     export = Export.of(spark.read.parquet(export_path_in(small_dir)))
-    for result in (to_long(export), with_features(export.series()), with_variants(export.series())):
+    series = export.series()
+    for result in (to_long(export), with_features(series), with_variants(series), sustained_drops(export)):
         plan = plan_of(result)
         assert "Exchange" not in plan and plan.count("[eE]") == 2, "one pattern for the cells, one for the flag"
 

@@ -33,9 +33,12 @@ def test_replace_and_append(output, values):
     assert rows_of(output.read(PLAIN), "value") == [(2,), (3,)]
 
 
-def test_upserts_keep_the_latest_row_per_key_through_compaction(output, values, monkeypatch):
+@pytest.mark.parametrize("bulk_rows", [1, 5000])
+def test_upserts_keep_the_latest_row_per_key_through_compaction(output, values, monkeypatch, bulk_rows):
     monkeypatch.setattr(outputs, "MAX_UPSERTS", 3)
-    expected = {}
+    expected = {("once", part): ("once", part, -1) for part in range(bulk_rows)}
+    output.start_with(KEYED, values(*expected.values()))
+    (bulk,) = output.folders(KEYED)
     for step in range(8):
         rows = [("always", 0, step), ("sometimes", step % 3, step), ("once", step, step)]
         expected |= {row[:2]: row for row in rows}
@@ -43,6 +46,7 @@ def test_upserts_keep_the_latest_row_per_key_through_compaction(output, values,
             commit.upsert(KEYED, values(*rows))
         assert rows_of(output.read(Table(KEYED.name))) == sorted(expected.values())
         assert len(output.folders(KEYED)) <= 3
+    assert (bulk in output.folders(KEYED)) == (bulk_rows > 1), "only a small table is rewritten for so few changes"
 
 
 def test_a_failed_commit_changes_no_table(output, values):

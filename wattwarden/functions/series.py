@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def computed_once(**values: Column) -> Column:
+    """The values as columns to select, computed once per row.
+
+    Spark copies a plain column's expression into the filters and array loops that use it, where it runs
+    again and again. It never copies what comes out of a generator.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+
+
 def present(cells: Column | str) -> Column:
     """The cells that are not missing. The functions below expect such an array."""
     return F.array_compact(cells)

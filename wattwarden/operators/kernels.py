@@ -63,25 +63,23 @@ def nearest_pairs(queries, candidates, count):
     """
     count = min(count, len(candidates))
     found = []
-    for start in range(0, len(queries), _QUERY_ROWS):
-        block = queries[start : start + _QUERY_ROWS]
+    for number, block in enumerate(_blocks(queries)):
         screened = squared_distances(block, candidates)
         limit = np.partition(screened, count - 1, axis=1)[:, count - 1]
         limit += _SLACK * (np.abs(limit) + _squared_norms(block))
         query, candidate = np.nonzero(~(screened > limit[:, None]))
-        pieces = np.array_split(np.arange(len(query)), len(query) // _PAIR_ROWS + 1)
-        squared = [_squared_norms(block[query[piece]] - candidates[candidate[piece]]) for piece in pieces]
-        distance = np.sqrt(np.concatenate(squared))
+        pairs = zip(_blocks(query, _PAIR_ROWS), _blocks(candidate, _PAIR_ROWS))
+        distance = np.sqrt(np.concatenate([_squared_norms(block[one] - candidates[other]) for one, other in pairs]))
         rank = np.arange(len(query)) - np.searchsorted(query, query)
         best = np.lexsort((candidate, distance, query))[rank < count]
-        found.append((query[best] + start, candidate[best], distance[best]))
+        found.append((query[best] + number * _QUERY_ROWS, candidate[best], distance[best]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
 def search_tile(count, queries, candidates):
     """For each query site, the ``count`` nearest ids of a tile's candidates within its radius."""
     if not queries.num_rows or not candidates.num_rows:
-        return pa.table({"site": pa.array([], pa.string())} | _no_neighbours())
+        return pa.schema({"site": pa.string(), "neighbour": pa.string(), "distance": pa.float64()}).empty_table()
     ids = pc.list_flatten(candidates["ids"])
     by_id = pc.sort_indices(ids)
     owner = pc.list_parent_indices(candidates["ids"].combine_chunks()).take(by_id).to_numpy()
@@ -104,30 +102,24 @@ def cells_within_reach(count, geometry, sites):
     The radius is the distance to the ``count``-th nearest of these sites. A cell is ruled out if the
     plane between its centre and the home centre, or its range of vector lengths, is farther than that.
     """
-    centres, shortest, longest = geometry.value
     vectors = as_matrix(sites["vector"])
     radius = np.full(len(vectors), np.inf)
     if len(vectors) >= count:
         radius = nearest_pairs(vectors, vectors, count)[2][count - 1 :: count] * (1 + _SLACK)
     home = sites["cell"][0].as_py()
-    lengths = np.sqrt(_squared_norms(vectors))[:, None]
-    reach = radius[:, None] + _SLACK * lengths
-    to_centres = squared_distances(vectors, centres)
-    rounding = _SLACK * (lengths**2 + _squared_norms(centres) + _squared_norms(centres)[home])
-    apart = np.sqrt(_squared_norms(centres - centres[home]))
-    beyond_plane = to_centres - to_centres[:, [home]] - rounding > 2 * np.maximum(apart, _SLACK) * reach
-    visit = ~(beyond_plane | (shortest - lengths > reach) | (lengths - longest > reach))
+    visit = np.concatenate(
+        [~_ruled_out(block, reach, home, *geometry.value) for block, reach in zip(_blocks(vectors), _blocks(radius))]
+    )
     offsets = np.concatenate([[0], np.cumsum(visit.sum(axis=1))]).astype(np.int32)
     probes = pa.ListArray.from_arrays(offsets, np.nonzero(visit)[1].astype(np.int32))
     return pa.table({"site": sites["site"], "vector": sites["vector"], "radius": radius, "probes": probes})
 
 
 def nearest_cells(count, centres, vectors):
-    """For each vector, the ``count`` cells with the nearest centres, nearest first."""
-    matrix = as_matrix(vectors)
-    blocks = np.array_split(matrix, len(matrix) // _QUERY_ROWS + 1)
-    cells = np.concatenate([np.argsort(squared_distances(block, centres.value))[:, :count] for block in blocks])
-    return pa.FixedSizeListArray.from_arrays(cells.astype(np.int32).ravel(), count).cast(pa.list_(pa.int32()))
+    """For each vector, the ``count`` cells with the nearest centres, in no particular order."""
+    distances = (squared_distances(block, centres.value) for block in _blocks(as_matrix(vectors)))
+    cells = np.concatenate([np.argpartition(block, count - 1)[:, :count].astype(np.int32) for block in distances])
+    return pa.FixedSizeListArray.from_arrays(cells.ravel(), count).cast(pa.list_(pa.int32()))
 
 
 def probes_needed(count, centres, trial_vectors, batches):
@@ -140,8 +132,18 @@ def probes_needed(count, centres, trial_vectors, batches):
         yield pa.record_batch({"trial": trial, "distance": distance, "probes": probes})
 
 
-def _no_neighbours():
-    return {"neighbour": pa.array([], pa.string()), "distance": pa.array([], pa.float64())}
+def _ruled_out(vectors, radius, home, centres, shortest, longest):
+    lengths = np.sqrt(_squared_norms(vectors))[:, None]
+    reach = radius[:, None] + _SLACK * lengths
+    to_centres = squared_distances(vectors, centres)
+    rounding = _SLACK * (lengths**2 + _squared_norms(centres) + _squared_norms(centres)[home])
+    apart = np.sqrt(_squared_norms(centres - centres[home]))
+    beyond_plane = to_centres - to_centres[:, [home]] - rounding > 2 * np.maximum(apart, _SLACK) * reach
+    return beyond_plane | (shortest - lengths > reach) | (lengths - longest > reach)
+
+
+def _blocks(values, rows=_QUERY_ROWS):
+    return (values[start : start + rows] for start in range(0, len(values), rows))
 
 
 def _squared_norms(vectors):

@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwarden.sources.exports import Export, read_export
+from wattwarden.sources.exports import Export, label_column, parsed_cells, read_export
 from wattwarden.sources.outputs import Output, Table
 
 DAILY_CONSUMPTION = Table("daily_consumption")
 
 
 def to_long(export: Export) -> DataFrame:
-    """One row per consumer and day. A cell that is no finite number keeps its row, with null ``kwh``."""
-    cells = export.series().select("cons_no", "label", F.posexplode_outer("kwh").alias("day_index", "kwh"))
-    return cells.select("cons_no", "label", export.day_at("day_index").alias("reading_date"), "kwh")
+    """One row per consumer and day, and per ``theft_type`` if the export has one.
+
+    A cell that is no finite number keeps its row, with null ``kwh``.
+    """
+    packed = export.packed()
+    keys = [name.lower() for name in packed.columns if name.lower() not in ("flag", "cells")]
+    cells = packed.select(*keys, label_column(), parsed_cells()).select(
+        *keys, "label", F.posexplode_outer("kwh").alias("day_index", "kwh")
+    )
+    return cells.select(*keys, "label", export.day_at("day_index").alias("reading_date"), "kwh")
 
 
 def run_ingest(spark: SparkSession, input_path: str, output_path: str, *, multiline: bool = False) -> Output:

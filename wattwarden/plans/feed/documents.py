@@ -59,14 +59,12 @@ def parse_documents(lines: DataFrame) -> DataFrame:
 def run_document_ingest(spark: SparkSession, input_path: str, output_path: str) -> Output:
     """Append JSON reading documents to a table, quarantining bad ones; known documents add nothing."""
     files.require(spark, input_path, "reading documents")
-    documents = parse_documents(spark.read.text(input_path)).distinct()
+    documents = materialize(parse_documents(spark.read.text(input_path)).distinct())
+    accepted = documents.where(F.isnull("reject_reason")).drop("reject_reason", "raw_line")
+    identity = F.coalesce(F.col("reading_id").cast("string"), F.sha2("raw_line", 256))
+    rejected = documents.where(F.col("reject_reason").isNotNull()).withColumn("document_key", identity)
     output = Output(spark, output_path)
-    if output.has(ACCEPTED):
-        identity = F.coalesce(F.col("reading_id").cast("string"), F.sha2("raw_line", 256))
-        known = output.read(ACCEPTED).unionByName(output.read(QUARANTINE), allowMissingColumns=True)
-        documents = documents.join(known.select(identity.alias("known")), identity == F.col("known"), "left_anti")
-    documents = materialize(documents)
     with output.commit() as commit:
-        commit.append(ACCEPTED, documents.where(F.isnull("reject_reason")).drop("reject_reason", "raw_line"))
-        commit.append(QUARANTINE, documents.where(F.col("reject_reason").isNotNull()))
+        commit.append_unseen(ACCEPTED, accepted, "reading_id")
+        commit.append_unseen(QUARANTINE, rejected, "document_key")
     return output

@@ -185,8 +185,8 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def csv_read_options(multiline: bool = False) -> dict[str, object]:
-    """Reader options for CSV exports."""
-    return {**CSV_OPTIONS, "enforceSchema": False, "multiLine": multiline}
+    """Reader options for CSV exports. An empty field is null, but a quoted empty text stays a text."""
+    return {**CSV_OPTIONS, "enforceSchema": False, "multiLine": multiline, "nullValue": "\0"}
 
 
 def to_wide(series: DataFrame, days: Sequence[date], *trailing: str) -> DataFrame:

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattwarden.session import estimated_bytes, scratch_folder
 from wattwarden.sources import files
 
 # Quoting as in RFC 4180, with values written exactly as they are.
@@ -31,10 +32,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# After this many upserts a table is written whole again, which bounds the versions of a key.
+# This many upserts are merged into one, which bounds the folders to read and the versions of a key.
 MAX_UPSERTS = 16
 
-_COMMITS, _FULL, _MORE, _BY = "_commits", ".full", ".more", ".by."
+_COMMITS, _FULL, _MORE, _BY, _MERGED = "_commits", ".full", ".more", ".by.", ".merged"
 _NUMBER_DIGITS = 8
 
 
@@ -74,6 +75,8 @@ class Output:
             if name.partition(".")[0] in commits:
                 if name.endswith(_FULL):
                     current.clear()
+                elif _MERGED + _BY in name:
+                    del current[1:]
                 current.append(f"{home}/{name}")
         return current
 
@@ -86,19 +89,7 @@ class Output:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a Parquet table as of now; later commits don't change the DataFrame."""
-        oldest, *later = folders = self.require(table)
-        reader = self.spark.read.schema(self.spark.read.parquet(oldest).schema)
-        key = max(map(_key_of, later), default=None)
-        if not key:
-            return reader.parquet(*folders)
-        # Only the changes are ranked by age; the bulk of the table merely passes an anti join.
-        commit = F.substring_index(F.col("_metadata.file_path"), "/", -2).substr(1, _NUMBER_DIGITS)
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_commit")))
-        changes = reader.parquet(*later)
-        unchanged = reader.parquet(oldest).join(changes, key, "left_anti").select(*changes.columns)
-        if len(later) > 1:
-            changes = changes.withColumn("_commit", commit).withColumn("_age", age).where("_age = 1")
-        return unchanged.union(changes.select(*unchanged.columns))
+        return _read(self.spark, self.require(table))
 
     def start_with(self, table: Table, rows: DataFrame) -> None:
         """Give a table its first rows, unless it has been written before."""
@@ -126,7 +117,7 @@ class Output:
 
 @dataclass(frozen=True)
 class Commit:
-    """One run's writes. The Parquet writes return the written rows, so they can be used again."""
+    """One run's writes. Replacing and appending return the written rows, so they can be used again."""
 
     output: Output
     name: str
@@ -150,17 +141,28 @@ class Commit:
     def append_unseen(self, table: Table, rows: DataFrame, row_id: str) -> DataFrame:
         """Add those ``rows`` whose id the table doesn't hold yet."""
         if self.output.has(table):
-            rows = rows.join(self.output.read(table), row_id, "left_anti")
+            # Ids mostly grow with time, so their range lets Parquet skip nearly all of the history.
+            least, greatest = rows.agg(F.min(row_id), F.max(row_id)).first()
+            known = self.output.read(table).where(F.col(row_id).between(least, greatest))
+            rows = rows.join(known, row_id, "left_anti").select(*rows.columns)
         return self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Insert or replace ``rows``, at most one per key. Most of the time only they are written."""
-        if len(self.output.folders(table)) < MAX_UPSERTS:
-            return self._write(rows, self._folder(table.name, _BY + ".".join(table.key)))
-        changed = self._write(rows, self._folder(f"_changes/{table.name}", _MORE))
-        unchanged = self.output.read(table).join(changed, list(table.key), "left_anti")
-        self.replace(table, changed.unionByName(unchanged))
-        return changed
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Insert or replace ``rows``, at most one per key.
+
+        The bulk of the table is rewritten only once its changes have grown to half its size, so the
+        cost of an upsert follows the rows that change rather than the table.
+        """
+        spark, folders, by_key = self.output.spark, self.output.folders(table), _BY + ".".join(table.key)
+        if len(folders) < MAX_UPSERTS:
+            self._write(rows, self._folder(table.name, by_key))
+            return
+        bulk, *changes = *folders, f"{scratch_folder(spark, 'upsert')}/{self.name}{by_key}"
+        self._write(rows, changes[-1])
+        if 2 * estimated_bytes(spark.read.parquet(*changes)) < estimated_bytes(spark.read.parquet(bulk)):
+            self._write(_read(spark, changes), self._folder(table.name, _MERGED + by_key))
+        else:
+            self.replace(table, _read(spark, [bulk, *changes]))
 
     def _folder(self, table_name: str, kind: str) -> str:
         return f"{self.output.path}/{table_name}/{self.name}{kind}"
@@ -176,6 +178,22 @@ def locate(spark: SparkSession, path: str) -> tuple[Output, Table]:
     return Output(spark, parent or "."), Table(name)
 
 
+def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
+    oldest, *later = folders
+    reader = spark.read.schema(spark.read.parquet(oldest).schema)
+    key = max(map(_key_of, later), default=None)
+    if not key:
+        return reader.parquet(*folders)
+    # Only the changes are ranked by age; the bulk of the table merely passes an anti join.
+    changes = reader.parquet(*later)
+    unchanged = reader.parquet(oldest).join(changes, key, "left_anti").select(*changes.columns)
+    if len(later) > 1:
+        commit = F.substring_index(F.col("_metadata.file_path"), "/", -2).substr(1, _NUMBER_DIGITS)
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_commit")))
+        changes = changes.withColumn("_commit", commit).withColumn("_age", age).where("_age = 1")
+    return unchanged.union(changes.select(*unchanged.columns))
+
+
 def _key_of(folder: str) -> list[str]:
     _, is_upsert, key = folder.rpartition("/")[2].partition(_BY)
     return key.split(".") if is_upsert else []

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from wattwarden.session import short_lived_scratch
+from wattwarden.session import is_local, short_lived_scratch
 from wattwarden.sources import files
 from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import READINGS, StoredTable
@@ -143,7 +143,11 @@ def start_appends(streams: dict[Table, DataFrame], output: Output, pace: Pace) -
 
 def _start(writer: DataStreamWriter, output: Output, name: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _default_settings(output.spark, STATE_SETTINGS):
+    settings = dict(STATE_SETTINGS)
+    if is_local(output.spark):
+        # State partitions are never coalesced, and Spark's default of 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(output.spark.sparkContext.defaultParallelism)
+    with _default_settings(output.spark, settings):
         return writer.option("checkpointLocation", f"{output.path}/_checkpoints/{name}").trigger(**trigger).start()
 
 
