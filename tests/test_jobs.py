@@ -220,6 +220,11 @@ def test_the_scan_takes_threshold_length_and_order(spark, tmp_path, caplog):
     assert set(zip(heading, figures)) >= {("global_mean", "8.0"), ("flagged_pct", "20.0"), ("theft_in_list", "1")}
 
 
+def test_listed_means_round_true_ties_to_even(spark):
+    series = spark.createDataFrame([("a", 0, [0.1, 0.0001])], "cons_no string, label int, kwh array<double>")
+    assert rows_of(anomaly.scan(series).most_suspicious(), "mean_consumption") == [(0.05,)]
+
+
 def test_only_a_lasting_drop_is_listed(spark, tmp_path):
     series = {"bypassed": "9,,11,,2,4,3", "rising": "1,1,1,5,5,5,5", "idle": "0,0,0,0,0,0,0", "short": "9,9,1,,,,"}
     series |= {"one day away": "5,5,5,5,4,5,5", "unknown": ",,,,,,"}

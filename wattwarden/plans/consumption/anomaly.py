@@ -55,13 +55,13 @@ class Scan(NamedTuple):
 
     def most_suspicious(self, length: int = LIST_LENGTH, *, absolute: bool = False) -> DataFrame:
         """The consumers with the greatest z, or the greatest absolute z, which also shows low use."""
-        shown_z = F.bround("z_score", 4)
+        shown_z = _shown("z_score")
         ranked = rank_few(self._top(length, absolute), _suspicion(absolute), "rank_no")
         return ranked.select(
             "rank_no",
             "cons_no",
             "label",
-            F.bround("mean_consumption", 4).alias("mean_consumption"),
+            _shown("mean_consumption").alias("mean_consumption"),
             shown_z.alias("z_score"),
             F.when(F.abs(shown_z) > self.threshold, "Anomaly Detected").otherwise("Normal").alias("verdict"),
         )
@@ -146,6 +146,11 @@ def _suspicion(absolute: bool) -> list[Column]:
     return [-(F.abs("z_score") if absolute else F.col("z_score")), F.col("cons_no")]
 
 
+def _shown(column: str) -> Column:
+    """Four places, half-even. Summation noise is shed first, or it would decide a true tie."""
+    return F.bround(F.bround(column, 10), 4)
+
+
 def _double(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
