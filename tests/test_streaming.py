@@ -127,7 +127,7 @@ def test_closed_days_in_order_of_receipt(spark, awkward_dir, tmp_path):
     assert rows_of(output.read(days.LATE_READINGS).distinct(), "reading_id", "received_at") == sorted(late)
 
 
-def test_only_the_stores_clock_closes_a_day_and_its_state_goes_with_it(spark, tmp_path):
+def test_only_the_stores_clock_closes_a_day_and_its_state_goes_with_it(spark, tmp_path, caplog):
     def deliver(*rows):
         job = days.start_closed_days(spark, write_table(tmp_path, READINGS, list(rows)), str(tmp_path / "out"))
         return rows_of(job.wait().read(days.CLOSED_DAYS)), state_rows(job)
@@ -143,6 +143,9 @@ def test_only_the_stores_clock_closes_a_day_and_its_state_goes_with_it(spark, tm
     # All that is left is the id and the sum of the day that lies years ahead.
     assert remembered == [1, 1]
     assert deliver(reading(6, received_at=at(days=2)))[0] == closed
+    assert "ignored" not in caplog.text
+    assert deliver(reading(8))[0] == closed
+    assert caplog.text.count("ignored 1 rows that came too far out of order") == 1
 
 
 @pytest.mark.parametrize("start", [meters.start_units, feed.start_dedup_ingest])

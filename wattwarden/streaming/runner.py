@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from wattwarden.reporting import log
 from wattwarden.session import is_local, short_lived_scratch
 from wattwarden.sources import files
 from wattwarden.sources.outputs import Commit, Output, Table
@@ -57,10 +58,12 @@ class Running:
 
     def wait(self, stop_on: Event | None = None) -> Output:
         """Block until the job ends or ``stop_on`` is set. If one part fails, all of it is stopped."""
+        reported = dict.fromkeys(self.queries, -1)
         with self:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                if stop_on and stop_on.is_set():
-                    break
+            ended = False
+            while not ended and not (stop_on and stop_on.is_set()):
+                ended = all([query.awaitTermination(1) for query in self.queries])
+                reported = {query: _warn_of_ignored_rows(query, batch) for query, batch in reported.items()}
         return self.output
 
     def stop(self) -> None:
@@ -141,6 +144,19 @@ def start_appends(streams: dict[Table, DataFrame], output: Output, pace: Pace) -
     return Running(output, tuple(queries))
 
 
+def _warn_of_ignored_rows(query: StreamingQuery, after_batch: int) -> int:
+    """Spark drops rows that come behind a watermark in silence. Log them; return the last batch seen."""
+    latest = query.lastProgress
+    if latest is None or latest.batchId <= after_batch:
+        return after_batch
+    for progress in query.recentProgress:
+        ignored = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if ignored and progress.batchId > after_batch:
+            log.warning("Batch %d ignored %d rows that came too far out of order", progress.batchId, ignored)
+    # While a query is idle it reports the number of the batch that it has yet to run.
+    return latest.batchId if latest.numInputRows else latest.batchId - 1
+
+
 def _start(writer: DataStreamWriter, output: Output, name: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     settings = dict(STATE_SETTINGS)
