@@ -3,22 +3,34 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.llm.bpe import decode_ids, encode_texts
+from wattwarden.llm.jaccard import jaccard_join
 from wattwarden.llm.language import identify_languages, learn_languages
 from wattwarden.llm.main_text import extract_main_text
+from wattwarden.llm.mixing import plan_mix
 from wattwarden.llm.prefix_forest import nearest_neighbours
+from wattwarden.llm.quality import judge_quality, learn_norms, measure_texts
 from wattwarden.llm.tasks import batch_function
 from wattwarden.llm.token_counts import Tokenizer, count_tokens
-from wattwarden.session import scratch_folder
+from wattwarden.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
+from wattwarden.session import materialize, scratch_folder
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 COUNTING_TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +44,11 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
 
 
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked by `URL_RULES`, under its own URL or one of its aliases."""
+    return filter_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of BPE tokens, with digests of its ids and of the bytes they decode to."""
     return encode_with_digests(read_table(spark, data_dir, "documents")).drop("ids")
@@ -60,6 +77,15 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics, and whether they are normal for its language and source."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    measured = materialize(measure_texts(docs).drop("text"))
+    statistics = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = judge_quality(measured, learn_norms(measured))
+    return judged.select("doc_id", *statistics, "base_failed", "kept", "distance")
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page as plain text."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
@@ -72,3 +98,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = learn_languages(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_join(read_table(spark, data_dir, "documents")).classes().select("doc_id", "class_id", "n_links")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of the corpus's own size, by `rotating_weights`."""
+    return plan_mix(read_table(spark, data_dir, "documents"), rotating_weights).accounts()
+
+
+def rotating_weights(sources: Sequence[str | None]) -> list[int]:
+    """The weights 1, 2, 3, 1, 2, 3 and so on."""
+    return [number % 3 + 1 for number in range(len(sources))]
