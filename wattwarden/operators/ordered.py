@@ -117,7 +117,8 @@ def ordered_scan(
     """Add measures, as columns of the given names, over the groups ``by`` sorted by ``order``.
 
     ``order`` lists ascending numbers or strings, nulls first, that together tell a group's rows apart.
-    A later stage may use the columns of an earlier one; all stages share one shuffle of the rows.
+    A later stage may use the columns of an earlier one. All stages and their summaries share one scan and
+    one shuffle of the rows, which carries every column, so pass only those that are needed.
     ``rows`` is counted and sampled first, so it should be a scan or a materialized table; otherwise
     pass ``sample_of``, a cheaper table with about the same keys.
     """
@@ -133,6 +134,7 @@ def ordered_scan(
     is_hot = has_key_among(by, {cut[0] for cut in cuts})
     place = F.struct(key_hash(by).alias("_group"), *sort_keys)
     rows = rows.withColumn("_slice", F.when(is_hot, _cuts_passed(rows, place, cuts)).otherwise(0))
+    rows = _shuffled_once(rows, [*by, "_slice"])
     for stage in stages:
         rows = _scan_slices(rows, by, list(sort_keys), is_hot, stage)
     return rows.drop("_slice", *sort_keys)
@@ -177,6 +179,15 @@ def _cuts_passed(rows: DataFrame, place: Column, cuts: list[tuple]) -> Column:
     return F.aggregate(strides, F.lit(0), advance)
 
 
+def _shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows dealt out by ``keys``, in one shuffle that every later use of them shares.
+
+    Spark reuses a shuffle only if all uses agree on it, yet it pushes each use's filters and choice of columns
+    below it. They can't pass this filter, which is always true but depends on the task and names all columns.
+    """
+    return rows.repartition(*keys).where((F.spark_partition_id() >= 0) | (F.hash("*") == 0))
+
+
 def _scan_slices(
     rows: DataFrame, by: Sequence[str], sort_keys: list[str], is_hot: Column, stage: Mapping[str, Measure]
 ) -> DataFrame:

@@ -29,7 +29,8 @@ def read_marks(actions: DataFrame) -> DataFrame:
 def archive(alerts: DataFrame) -> DataFrame:
     """All alerts, numbered newest first, with the address and status label that operators see."""
     label = by_status_in_any_case(F.col("status"), theft="Theft Detected", fault="Fault Detected", other="Normal")
-    return with_list_position(alerts.fillna(_LIST_DEFAULTS), [], "ts", "alert_id").select(
+    shown = alerts.select("alert_id", "ts", *_LIST_DEFAULTS, "location_text", "address", "status")
+    return with_list_position(shown.fillna(_LIST_DEFAULTS), [], "ts", "alert_id").select(
         "alert_id",
         "list_position",
         "ts",

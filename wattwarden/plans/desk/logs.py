@@ -47,7 +47,8 @@ def history_statistics(meters: DataFrame, logs: DataFrame) -> DataFrame:
 
 def timeline(logs: DataFrame) -> DataFrame:
     """Each meter's logs, numbered newest first, with the defaults and time text of the screen."""
-    return with_list_position(logs.where(F.col("meter_id").isNotNull()), ["meter_id"], "ts", "log_id").select(
+    shown = logs.where(F.col("meter_id").isNotNull()).drop("load_value")
+    return with_list_position(shown, ["meter_id"], "ts", "log_id").select(
         "log_id",
         "meter_id",
         "list_position",

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattwarden.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Small row groups keep a writer's buffer small, and let several tasks read what one has written.
+SCRATCH_ROW_GROUP_BYTES = 8 << 20
 
 _folders_of_block: ContextVar[list[files.TemporaryFolder]] = ContextVar("folders_of_block")
 
@@ -59,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", SCRATCH_ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
