@@ -27,6 +27,7 @@ from wattwarden.session import materialize
 MAX_SOURCES = 200_000
 SHARD_WORDS = 4_000_000
 MIN_SHARDS = 16
+FILLER_CHOICES = 32
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
@@ -79,8 +80,8 @@ def plan_mix(
 
     ``weights`` maps sources to weights (0 if absent), or is a function from the list of all sources, by code
     point with null last, to their weights; there may be `MAX_SOURCES`. For targets see `capped_targets`.
-    Documents are taken whole. After the last one that fits comes the one that best closes the gap, so a source
-    misses its target by half a document at most. By default a shard holds about `SHARD_WORDS`.
+    Documents are taken whole. After the last one that fits come a few that close the gap, so a source misses
+    its target by half a document at the very most. By default a shard holds about `SHARD_WORDS`.
 
     A size counts runs of anything but ASCII white space. Null and empty texts have size 0 and are never taken.
     Null is a source, null and repeated ids are passed on, and each repeated row is a document. No rows give
@@ -142,16 +143,34 @@ def _source_sizes(sized: DataFrame) -> tuple[list[str | None], list[int]]:
 def _copies(stream: DataFrame, block_words: int) -> DataFrame:
     """A row for each copy that the mix takes, with its epoch and its block."""
     worded = stream.where("size > 0")
-    left_over = worded.where("end > remainder")
-    gaps = left_over.groupBy("source_no").agg(F.expr("max(remainder - end + size)").alias("gap"))
-    closers = (
-        left_over.join(F.broadcast(gaps), "source_no")
-        .where("size < 2 * gap")
-        .groupBy("source_no")
-        .agg(F.expr("min_by(end, struct(abs(size - gap), end))").alias("closer"))
-    )
-    taken = worded.join(F.broadcast(closers), "source_no", "left")
-    taken = taken.withColumn("copies", F.expr("epochs + int(end <= remainder OR end <=> closer)")).where("copies > 0")
+    taken = worded.join(F.broadcast(_gap_fillers(worded)), "source_no", "left")
+    in_last_epoch = F.expr("end <= remainder OR array_contains(fillers, end) IS TRUE")
+    taken = taken.withColumn("copies", F.col("epochs") + in_last_epoch.cast("int")).where("copies > 0")
     taken = taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     block = F.expr(f"least((epoch * source_size + end - size) div {block_words}, quota - 1)")
     return taken.select("doc_id", "key", "source_no", "end", "size", "epoch", block.alias("block"))
+
+
+def _gap_fillers(stream: DataFrame) -> DataFrame:
+    """Per source, the documents that close the gap between its target and the last document that fits.
+
+    They are the single one nearest to the gap in size, or several smaller ones if those come nearer.
+    """
+    left_over = stream.where("end > remainder")
+    gaps = left_over.groupBy("source_no").agg(F.expr("max(remainder - end + size)").alias("gap"))
+    helpful = left_over.join(F.broadcast(gaps), "source_no").withColumn("miss", F.expr("abs(size - gap)"))
+    nearness = F.row_number().over(Window.partitionBy("source_no").orderBy("miss", "end"))
+    nearest = helpful.where("miss < gap").withColumn("nearness", nearness).where(F.col("nearness") <= FILLER_CHOICES)
+    choices = nearest.groupBy("source_no", "gap").agg(
+        F.sort_array(F.collect_list(F.struct("size", "end")), asc=False).alias("largest_first"),
+        F.min(F.struct("miss", "end")).alias("single"),
+    )
+
+    def add_if_it_fits(so_far: Column, doc: Column) -> Column:
+        added = F.struct((so_far.miss - doc["size"]).alias("miss"), F.array_append(so_far.ends, doc.end).alias("ends"))
+        return F.when(doc["size"] <= so_far.miss, added).otherwise(so_far)
+
+    nothing = F.struct(F.col("gap").alias("miss"), F.array().cast("array<long>").alias("ends"))
+    several = F.aggregate("largest_first", nothing, add_if_it_fits)
+    fillers = F.when(several.miss < F.col("single.miss"), several.ends).otherwise(F.array("single.end"))
+    return choices.select("source_no", fillers.alias("fillers"))
