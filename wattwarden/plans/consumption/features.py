@@ -10,7 +10,7 @@ from wattwarden.functions.series import array_deviation, array_mean, present
 from wattwarden.operators.quantiles import exact_quantiles
 from wattwarden.reporting import report
 from wattwarden.session import materialize, scratch_folder
-from wattwarden.sources.exports import FEATURES, export_path_in, load_export, parsed_cells, read_export
+from wattwarden.sources.exports import FEATURES, export_path_in, label_column, load_export, parsed_cells, read_export
 from wattwarden.sources.outputs import Output, Table
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
@@ -78,11 +78,11 @@ def means_by_label(features: DataFrame) -> DataFrame:
 def run_features(spark: SparkSession, input_path: str, output_path: str) -> Output:
     """Derive the consumer features, report them, and write the export enriched with them as CSV."""
     export = read_export(spark, input_path)
-    enriched = with_features(export.packed().select("*", parsed_cells()))
+    enriched = materialize(with_features(export.packed(with_ignored=True).select("*", parsed_cells())))
     output = Output(spark, output_path)
     with output.commit() as commit:
         commit.replace_csv(ENRICHED_EXPORT, enriched.selectExpr(*export.unpacked_columns(), *FEATURES))
-        features = commit.replace(CONSUMER_FEATURES, with_features(export.series()))
+        features = commit.replace(CONSUMER_FEATURES, enriched.select(export.identity(), label_column(), *FEATURES))
     report("Feature summary", describe_features(features), places=2)
     report("Feature means by label", means_by_label(features), places=2)
     return output

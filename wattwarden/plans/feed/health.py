@@ -10,6 +10,7 @@ from wattwarden.functions.numbers import or_else
 from wattwarden.functions.rules import PENDING, STATUSES, THEFT
 from wattwarden.functions.times import MICROS_PER_HOUR, micros_between, utc_date
 from wattwarden.plans.feed.readings import attributable, has_position, load_kw
+from wattwarden.session import materialize
 from wattwarden.sources.tables import FAULTS, METERS, READINGS
 
 LATE_AFTER_HOURS = 1
@@ -55,9 +56,9 @@ def find_silent(
     meters: DataFrame, readings: DataFrame, faults: DataFrame, after_hours: int = SILENT_AFTER_HOURS
 ) -> DataFrame:
     """Registered meters never heard from, or not for over ``after_hours`` before the feed's last receipt."""
-    heard = readings.groupBy("meter_id").agg(F.max("received_at").alias("last_heard_at"))
+    heard = materialize(readings.groupBy("meter_id").agg(F.max("received_at").alias("last_heard_at")))
     reported = faults.where(F.col("status") == PENDING).select("meter_id", F.lit(True).alias("reported")).distinct()
-    silence = micros_between("last_heard_at", readings.agg(F.max("received_at")).scalar())
+    silence = micros_between("last_heard_at", heard.agg(F.max("last_heard_at")).scalar())
     return (
         meters.join(heard, "meter_id", "left")
         .withColumn("silence", silence)

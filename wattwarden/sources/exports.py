@@ -6,12 +6,11 @@ array keeps plans small however many days there are, and per-consumer work free
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wattwarden.functions.numbers import or_else, parse_number
 from wattwarden.functions.rules import theft_label
-from wattwarden.session import estimated_bytes, materialize
+from wattwarden.reporting import log
+from wattwarden.session import materialize
 from wattwarden.sources import files
 from wattwarden.sources.outputs import CSV_OPTIONS, locate
 
@@ -36,9 +36,6 @@ FEATURES = (
 _DESCRIPTIVE = ("cons_no", "flag", "theft_type")
 _NOT_DAYS = {*_DESCRIPTIVE, *FEATURES}
 
-_SMALL_EXPORT_BYTES = 1 << 30
-_MAX_STRIPS = 16
-
 # Day column names: d_2023_10_01, 2023-10-01 and 2023/10/1, or month first as in 10/1/2023.
 _DAY_NAMES = (
     re.compile(r"\D*(?P<year>\d{4})\D(?P<month>\d{1,2})\D(?P<day>\d{1,2})"),
@@ -48,24 +45,29 @@ _DAY_NAMES = (
 
 @dataclass(frozen=True)
 class Export:
-    """A wide export as it was read, with its day columns in date order.
-
-    A small Parquet export is often one row group, which only one task can read. Such an export is
-    read in several ``strips`` of columns side by side.
-    """
+    """A wide export as it was read, with its day columns in date order."""
 
     wide: DataFrame
     days: tuple[date, ...]
     day_columns: tuple[str, ...]
-    strips: int = 1
+    ignored_columns: tuple[str, ...]
 
     @classmethod
-    def of(cls, wide: DataFrame) -> Export:
-        """Find the day columns of a wide table from their names; header case doesn't matter."""
+    def of(cls, wide: DataFrame, *, labelled: bool = True) -> Export:
+        """Find the day columns of a wide table from their names; header case doesn't matter.
+
+        Columns that are neither id, flag nor day are ignored and reported. The flag may be lacking unless
+        the export must be ``labelled``.
+        """
         names = {name.lower() for name in wide.columns}
         if "flag" not in names:
-            raise ValueError("The consumption export has no flag column")
-        dated = sorted((_day_of(name), name) for name in wide.columns if name.lower() not in _NOT_DAYS)
+            if labelled:
+                raise ValueError("The consumption export has no flag column")
+            wide = wide.withColumn("flag", F.lit(None).cast("string"))
+        others = {name: _day_of(name) for name in wide.columns if name.lower() not in _NOT_DAYS}
+        if ignored := tuple(name for name, day in others.items() if not day):
+            log.warning("Ignoring columns of the consumption export that name no day: %s", ", ".join(ignored))
+        dated = sorted((day, name) for name, day in others.items() if day)
         if not dated:
             raise ValueError("The consumption export has no day columns")
         days, day_columns = zip(*dated)
@@ -74,7 +76,7 @@ class Export:
         if "cons_no" not in names:
             # Anonymised exports get row numbers, fixed once so that every pass sees the same ones.
             wide = materialize(wide.withColumn("cons_no", F.monotonically_increasing_id()))
-        return cls(wide, days, day_columns)
+        return cls(wide, days, day_columns, ignored)
 
     def where(self, condition: Column) -> Export:
         """The export narrowed to some rows, before any cell is parsed."""
@@ -82,43 +84,33 @@ class Export:
 
     def only(self, consumers: Sequence[str]) -> Export:
         """The export narrowed to a few consumers."""
-        return self.where(self._identity().isin(list(consumers)))
+        return self.where(self.identity().isin(list(consumers)))
 
     def labels(self) -> DataFrame:
         """``cons_no`` and ``label`` alone; no day column is read."""
-        return self.wide.select(self._identity(), label_column())
+        return self.wide.select(self.identity(), label_column())
 
     def series(self, fill: float | None = None) -> DataFrame:
         """``cons_no``, ``label`` and ``kwh``; cells that are no finite number are null or ``fill``."""
-        return self.packed().select(self._identity(), label_column(), parsed_cells(fill))
+        return self.packed().select(self.identity(), label_column(), parsed_cells(fill))
 
-    def packed(self) -> DataFrame:
-        """The export with its day columns, as text and in date order, in the one array ``cells``."""
+    def packed(self, *, with_ignored: bool = False) -> DataFrame:
+        """The export with its day columns, as text and in date order, in the one array ``cells``.
+
+        The ignored columns are left out, or else packed likewise in ``ignored``.
+        """
+        arrays = {"cells": self.day_columns} | ({"ignored": self.ignored_columns} if with_ignored else {})
+        texts = {array: ", ".join(f"string({_quoted(name)})" for name in names) for array, names in arrays.items()}
         others = [name for name in self.wide.columns if name.lower() in _DESCRIPTIVE]
-        texts = [f"cast(`{name}` AS string)" for name in self.day_columns]
-        if self.strips == 1:
-            return self.wide.selectExpr(*others, f"array({', '.join(texts)}) AS cells")
-        width = math.ceil(len(texts) / self.strips)
-        strips = (
-            self.wide.selectExpr(
-                "_metadata.row_index",
-                "xxhash64(_metadata.file_path) AS file",
-                *others,
-                f"struct({first}, array({', '.join(texts[first : first + width])}) AS cells) AS strip",
-            )
-            for first in range(0, len(texts), width)
-        )
-        return (
-            reduce(DataFrame.union, strips)
-            .repartition(self.strips, "row_index")
-            .groupBy("row_index", "file", *others)
-            .agg(F.flatten(F.sort_array(F.collect_list("strip")).cells).alias("cells"))
-            .drop("row_index", "file")
-        )
+        return self.wide.selectExpr(*others, *(f"array({own}) AS {array}" for array, own in texts.items() if own))
 
     def unpacked_columns(self) -> list[str]:
-        """SQL expressions that turn a `packed` row back into the columns that were read."""
-        places = {name: f"cells[{index}] AS `{name}`" for index, name in enumerate(self.day_columns)}
+        """SQL expressions that turn a row `packed` with its ignored columns back into those that were read."""
+        places = {
+            name: f"{array}[{index}] AS {_quoted(name)}"
+            for array, names in (("cells", self.day_columns), ("ignored", self.ignored_columns))
+            for index, name in enumerate(names)
+        }
         return [places.get(name, name) for name in self.wide.columns if name.lower() not in FEATURES]
 
     def day_at(self, index: Column | str) -> Column:
@@ -126,7 +118,8 @@ class Export:
         dates = ", ".join(f"DATE '{day}'" for day in self.days)
         return F.get(F.expr(f"array({dates})"), index)
 
-    def _identity(self) -> Column:
+    def identity(self) -> Column:
+        """``cons_no`` as text that tells the rows apart."""
         consumer = F.col("cons_no").cast("string")
         if "theft_type" in map(str.lower, self.wide.columns):
             # An augmented export repeats each consumer once per variant.
@@ -158,7 +151,7 @@ def load_export(spark: SparkSession, data_dir: str) -> Export:
     return read_export(spark, export_path_in(data_dir))
 
 
-def read_export(spark: SparkSession, path: str, *, multiline: bool = False) -> Export:
+def read_export(spark: SparkSession, path: str, *, multiline: bool = False, labelled: bool = True) -> Export:
     """Read an export from Parquet or from CSV files with a header.
 
     ``path`` is a file, a folder, a glob or a table that another job wrote. CSV is read as text under
@@ -169,14 +162,11 @@ def read_export(spark: SparkSession, path: str, *, multiline: bool = False) -> E
     output, table = locate(spark, path)
     folders = output.folders(table) or [path]
     if is_parquet(spark, folders[0]):
-        export = Export.of(spark.read.parquet(*folders))
-        cores = spark.sparkContext.defaultParallelism
-        is_small = estimated_bytes(export.wide) < _SMALL_EXPORT_BYTES and len(export.wide.inputFiles()) < cores
-        return replace(export, strips=min(cores, _MAX_STRIPS)) if is_small else export
+        return Export.of(spark.read.parquet(*folders), labelled=labelled)
     options = csv_read_options(multiline)
     header = spark.read.options(**options).csv(folders).columns
     schema = StructType([StructField(name, StringType()) for name in header])
-    return Export.of(spark.read.options(**options).schema(schema).csv(folders))
+    return Export.of(spark.read.options(**options).schema(schema).csv(folders), labelled=labelled)
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
@@ -195,8 +185,13 @@ def to_wide(series: DataFrame, days: Sequence[date], *trailing: str) -> DataFram
     return series.selectExpr("cons_no", "label AS flag", *cells, *trailing)
 
 
-def _day_of(name: str) -> date:
+def _day_of(name: str) -> date | None:
     for pattern in _DAY_NAMES:
         if found := pattern.fullmatch(name):
-            return date(int(found["year"]), int(found["month"]), int(found["day"]))
-    raise ValueError(f"Column {name!r} of the consumption export is not named after a day")
+            with suppress(ValueError):
+                return date(int(found["year"]), int(found["month"]), int(found["day"]))
+    return None
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
