@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from tests.tables import frame, rows_of
-from wattwarden.operators import neighbours, zones
+from wattwarden.operators import cell_tree, neighbours, zones
 from wattwarden.operators.regions import with_region
+from wattwarden.session import materialize
 from wattwarden.sources.tables import ZONES
 
 
@@ -57,7 +58,8 @@ def test_tiny_inputs_get_all_the_neighbours_there_are(spark, vectors, recall):
 
 @pytest.mark.parametrize("shape", ["clustered", "shapeless"])
 def test_approximate_search_reaches_its_recall(spark, monkeypatch, shape):
-    monkeypatch.setattr(neighbours, "MIN_CELLS", 40)
+    monkeypatch.setattr(cell_tree, "MIN_CHILDREN", 40 if shape == "shapeless" else 8)
+    monkeypatch.setattr(cell_tree, "MAX_SITES_PER_CELL", 300)
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(3000, 30))
     if shape == "clustered":
@@ -71,6 +73,21 @@ def test_approximate_search_reaches_its_recall(spark, monkeypatch, shape):
     assert hits / (5 * len(vectors)) > 0.9
 
 
+def test_cells_stay_small_and_compared_pairs_grow_far_slower_than_the_square(spark, monkeypatch):
+    for name, value in {"SITES_PER_CELL": 20, "MAX_SITES_PER_CELL": 80, "MAX_CHILDREN": 40}.items():
+        monkeypatch.setattr(cell_tree, name, value)
+    compared = []
+    for count in (1_000, 8_000):
+        names, vectors = list(map(str, range(count))), list(np.random.default_rng(3).uniform(size=(count, 3)))
+        sites = spark.createDataFrame(pa.table({"site": names, "vector": vectors, "ids": [[name] for name in names]}))
+        tree = cell_tree.CellTree.grow(materialize(sites))
+        sizes = dict(rows_of(tree.sites.groupBy("cell").count()))
+        assert max(sizes.values()) <= 80 and sum(sizes.values()) == count
+        visits = tree.visits(tree.sites, tree.beam_for(6, 0.95))
+        compared.append(sum(sizes[cell] for (cell,) in rows_of(visits, "cell")))
+    assert len(tree.levels) > 1 and compared[1] < 16 * compared[0]
+
+
 def test_regions_equal_a_flood_fill(spark, no_broadcasts):
     draw = random.Random(3)
     cells = {(step, 9000 - step) for step in range(-300, 4500)}

@@ -16,6 +16,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SLACK = 1e-9
 _QUERY_ROWS = 256
 _PAIR_ROWS = 8192
+_K_MEANS_STEPS = 5
+_WILDEST = 1e100
 
 
 def first_of_each(identity, batches):
@@ -115,21 +117,61 @@ def cells_within_reach(count, geometry, sites):
     return pa.table({"site": sites["site"], "vector": sites["vector"], "radius": radius, "probes": probes})
 
 
-def nearest_cells(count, centres, vectors):
-    """For each vector, the ``count`` cells with the nearest centres, in no particular order."""
-    distances = (squared_distances(block, centres.value) for block in _blocks(as_matrix(vectors)))
-    cells = np.concatenate([np.argpartition(block, count - 1)[:, :count].astype(np.int32) for block in distances])
-    return pa.FixedSizeListArray.from_arrays(cells.ravel(), count).cast(pa.list_(pa.int32()))
+def nearest_cell(centres, vectors):
+    """For each vector, the number of the cell with the nearest centre."""
+    nearest = [squared_distances(block, centres.value).argmin(axis=1) for block in _blocks(as_matrix(vectors))]
+    return pa.array(np.concatenate(nearest), pa.int32())
 
 
-def probes_needed(count, centres, trial_vectors, batches):
-    """Per trial vector and batch, the nearest sites and how many cells a search must visit to see each."""
-    trials = trial_vectors.value
-    visit_order = np.argsort(np.argsort(squared_distances(trials, centres.value)))
+def split_cell(sample):
+    """The centres that a few steps of k-means find in a sample of one cell, at most its number of ``children``."""
+    sample = sample.sort_by("site")
+    vectors = _tamed(sample["vector"])
+    centres = vectors[: sample["children"][0].as_py()]
+    for _ in range(_K_MEANS_STEPS):
+        nearest = _to_centres(vectors, centres).argmin(axis=1)
+        centres = np.array([vectors[nearest == number].mean(axis=0) for number in np.unique(nearest)])
+    numbers = np.arange(len(centres))
+    return pa.table({"cell": sample["cell"].take(numbers), "number": numbers, "vector": list(centres)})
+
+
+def move_down(sites, children):
+    """Move the sites of one cell into the child with the nearest centre."""
+    children = children.sort_by("child")
+    moved = sites.select(["site", "vector", "ids"])
+    if not sites.num_rows:
+        return moved.append_column("cell", sites["cell"])
+    nearest = _to_centres(_tamed(sites["vector"]), _tamed(children["vector"])).argmin(axis=1)
+    return moved.append_column("cell", children["child"].take(nearest))
+
+
+def nearest_children(count, visitors, children):
+    """For each visitor of one cell, the ``count`` children with the nearest centres and their squared distance."""
+    children, shape = children.sort_by("child"), (visitors.num_rows, children.num_rows)
+    distances = _to_centres(_tamed(visitors["vector"]), _tamed(children["vector"])) if all(shape) else np.zeros(shape)
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, :count]
+    visitor, child = np.repeat(np.arange(len(nearest)), nearest.shape[1]), nearest.ravel()
+    steps = visitors.select(["site", "needed"]).take(visitor).append_column("cell", children["child"].take(child))
+    return steps.append_column("distance", [distances[visitor, child]])
+
+
+def nearest_to_trials(count, names, trials, batches):
+    """Per trial vector and batch, the cells and distances of the ``count`` nearest sites."""
     for batch in batches:
         trial, site, distance = nearest_pairs(trials, as_matrix(batch["vector"]), count)
-        probes = visit_order[trial, batch["cell"].to_numpy()[site]] + 1
-        yield pa.record_batch({"trial": trial, "distance": distance, "probes": probes})
+        found = {"site": pa.array(names).take(trial), "cell": batch["cell"].take(site), "distance": distance}
+        yield pa.record_batch(found)
+
+
+def _tamed(vectors):
+    """Vectors for choosing cells only: absurd values are clipped, so that their squares stay finite."""
+    return as_matrix(vectors).clip(-_WILDEST, _WILDEST)
+
+
+def _to_centres(vectors, centres):
+    """Squared distances, taken from amid the centres so that rounding can't hide small differences."""
+    origin = np.median(centres, axis=0)
+    return squared_distances(vectors - origin, centres - origin)
 
 
 def _ruled_out(vectors, radius, home, centres, shortest, longest):

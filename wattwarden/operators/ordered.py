@@ -145,6 +145,12 @@ def with_list_position(rows: DataFrame, by: Sequence[str], time: str, row_id: st
     return ordered_scan(rows, by, [newest_first(time), greatest_first(row_id)], {"list_position": position()})
 
 
+def first_of_each(rows: DataFrame, key: str, count: int, *order: str) -> DataFrame:
+    """Top rows per key. Spark applies the limit before the shuffle too, so a hot key stays small."""
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+
+
 def rank_few(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number from 1 a table known to be short, such as a top list or one row per city."""
     keys = (key.alias(f"key_{index}") for index, key in enumerate(order))
