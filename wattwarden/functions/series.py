@@ -32,6 +32,12 @@ def array_mean(values: Column) -> Column:
     return F.when(least == F.array_max(values), least).otherwise(mean)
 
 
+def array_median(values: Column) -> Column:
+    """The middle value, or the mean of the two middle ones; null for none."""
+    ranked, last = F.sort_array(values), F.size(values) - 1
+    return F.get(ranked, F.floor(last / 2).cast("int")) / 2 + F.get(ranked, F.ceil(last / 2).cast("int")) / 2
+
+
 def array_deviation(values: Column, mean: Column) -> Column:
     """Population deviation around ``mean``, which should be a computed column; null for none."""
     squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + (value - mean) * (value - mean))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
 from wattwarden.functions.numbers import or_else, percent
-from wattwarden.functions.series import array_sum, computed_once, present
+from wattwarden.functions.series import array_median, array_sum, computed_once, present
 from wattwarden.sources.exports import Export, load_export
 
 # The mildest partial bypass hides a fifth of the consumption.
@@ -22,25 +22,46 @@ MIN_DAYS_EACH_SIDE = 14
 def sustained_drops(
     export: Export, min_drop_pct: float = MIN_DROP_PCT, min_days: int = MIN_DAYS_EACH_SIDE
 ) -> DataFrame:
-    """The consumers whose mean fell by ``min_drop_pct`` or more: from which day, and the energy missing since.
+    """The consumers whose level fell by ``min_drop_pct`` or more and is still that far down.
 
-    The day is the one at which a single step down fits the present cells best by least squares, with
-    at least ``min_days`` of them on each side. One walk along each series finds it; nothing is shuffled.
+    The day is the one at which a single step down fits the present cells best by least squares, with at
+    least ``min_days`` of them on each side; for that fit, a few of the highest and lowest cells are clipped.
+    The levels before and after it are medians, so spikes don't move them. The median of the latest
+    ``min_days`` cells must be down too, which rules out a holiday. Nothing is shuffled.
     """
-    whole = computed_once(all_days=F.size(present("kwh")), all_kwh=array_sum(present("kwh")))
-    steps = export.series().select("*", whole).select("*", computed_once(step=_best_step(min_days)))
+    values = F.col("values")
+    series = export.series().select("*", computed_once(values=present("kwh")))
+    ranked, extremes = F.sort_array(values), (min_days - 1) // 2
+    limits = computed_once(least=F.get(ranked, extremes), greatest=F.get(ranked, F.size(values) - 1 - extremes))
+
+    def clip(cell: Column) -> Column:
+        return F.when(cell.isNotNull(), F.least(F.greatest(cell, "least"), "greatest"))
+
+    steps = (
+        series.select("*", limits)
+        .select("*", computed_once(clipped=F.transform("kwh", clip)))
+        .select("*", computed_once(all_days=F.size(values), all_kwh=array_sum(present("clipped"))))
+        .select("*", computed_once(step=_best_step(min_days)))
+    )
     days_after = F.col("all_days") - F.col("step.days")
-    before = F.try_divide("step.kwh", "step.days")
-    after = F.try_divide(F.col("all_kwh") - F.col("step.kwh"), days_after)
-    return steps.select(
-        "cons_no",
-        "label",
-        export.day_at("step.index").alias("drop_date"),
-        before.alias("mean_before"),
-        after.alias("mean_after"),
-        percent(before - after, before).alias("drop_pct"),
-        ((before - after) * days_after).alias("unmetered_kwh"),
-    ).where((F.col("mean_before") > 0) & (F.col("drop_pct") >= min_drop_pct))
+    levels = computed_once(
+        level_before=array_median(F.slice(values, 1, F.col("step.days"))),
+        level_after=array_median(F.slice(values, F.col("step.days") + 1, days_after)),
+        latest_level=array_median(F.slice(values, -min_days, min_days)),
+    )
+    before, after, latest = map(F.col, ("level_before", "level_after", "latest_level"))
+    return (
+        steps.select("*", levels)
+        .where((before > 0) & (percent(before - F.greatest(after, latest), before) >= min_drop_pct))
+        .select(
+            "cons_no",
+            "label",
+            export.day_at("step.index").alias("drop_date"),
+            *(before, after, latest),
+            percent(before - after, before).alias("drop_pct"),
+            ((before - after) * days_after).alias("unmetered_kwh"),
+        )
+    )
 
 
 def _best_step(min_days: int) -> Column:
@@ -61,7 +82,8 @@ def _best_step(min_days: int) -> Column:
         )
 
     origin = place(F.lit(0), F.lit(0), F.lit(0.0))
-    return F.aggregate("kwh", F.struct(origin.alias("here"), origin.alias("best"), F.lit(0.0).alias("fit")), walk).best
+    start = F.struct(origin.alias("here"), origin.alias("best"), F.lit(0.0).alias("fit"))
+    return F.aggregate("clipped", start, walk).best
 
 
 @query
