@@ -6,14 +6,16 @@ import pytest
 
 from tests.tables import at, rows_of, write_table
 from wattwarden.plans.desk import lifecycle
+from wattwarden.session import materialize
 from wattwarden.sources.tables import ACTIONS, FAULTS
+from wattwarden.streaming import reports
 from wattwarden.streaming.reports import REPORTS, accepted_reports, start_lifecycle
 
 KINDS = ["report", "resolve", "acknowledge"]
 
 
 def replay(faults, actions):
-    """The fault table after the actions, and the ids of the refused reports."""
+    """The fault table after the actions, and the refused reports with the faults that blocked them."""
     by_age = sorted(faults, key=lambda fault: (fault["ts"] or at(days=-999), fault["fault_id"]))
     table, refused = [{"origin": "stored", "resolved_at": None, **fault} for fault in by_age], []
     for action in actions:
@@ -21,7 +23,7 @@ def replay(faults, actions):
         pending = [fault for fault in own if fault["status"] == "Pending"]
         unmarked = [fault for fault in own if fault["status"] == "Resolved" and not fault["consumer_ack"]]
         if action["kind"] == "report" and pending:
-            refused.append((action["action_id"],))
+            refused.append((action["action_id"], pending[0]["origin"], pending[0]["fault_id"]))
         elif action["kind"] == "report":
             new = dict(origin="new", status="Pending", resolved_at=None, consumer_ack=None)
             table.append({"fault_id": action["action_id"], "meter_id": action["meter_id"], **new})
@@ -78,7 +80,7 @@ def test_merge_equals_a_loop(spark, tmp_path, deliveries):
     table, refused = replay(faults, applied)
     merged = output.read(lifecycle.FAULT_TABLE)
     assert rows_of(merged, "origin", "fault_id", "status", "resolved_at", "consumer_ack") == table
-    assert rows_of(output.read(lifecycle.REFUSED_REPORTS), "action_id") == refused
+    assert rows_of(output.read(lifecycle.REFUSED_REPORTS), "action_id", "pending_origin", "pending_fault_id") == refused
 
 
 def test_the_live_table_equals_a_loop_after_every_batch(spark, tmp_path):
@@ -108,3 +110,14 @@ def test_a_late_report_displaces_a_later_one_and_finished_ones_stay_untouched(sp
     output = deliver((5, "report"))
     assert rows_of(accepted_reports(output), "report_id", "resolved_at") == [(1, at(hours=2)), (5, at(hours=7))]
     assert rows_of(spark.read.parquet(output.folders(REPORTS)[-1]), "report_id") == [(5,), (6,)]
+
+
+def test_a_late_action_copies_only_its_own_meter_s_rows(spark, tmp_path, monkeypatch):
+    def deliver(rows):
+        start_lifecycle(spark, write_table(tmp_path, ACTIONS, rows), str(tmp_path / "out")).wait()
+
+    deliver([{"action_id": n, "meter_id": f"m{n}", "ts": at(hours=n), "kind": "report"} for n in range(1, 50)])
+    copied = []
+    monkeypatch.setattr(reports, "materialize", lambda rows: copied.extend(rows.collect()) or materialize(rows))
+    deliver([{"action_id": 0, "meter_id": "m7", "ts": at(), "kind": "report"}])
+    assert sorted(row.action_id for row in copied) == [0, 7]

@@ -109,8 +109,12 @@ def apply_actions(faults: DataFrame, actions: DataFrame) -> tuple[DataFrame, Dat
             "consumer_ack": F.when(F.col("acknowledged"), True).otherwise(F.col("consumer_ack")),
         }
     )
-    refused = events.where(_is(REPORT) & ~F.col("opens")).select(F.col("event_id").alias("action_id"))
-    return updated.select(*faults.columns), reports.join(refused, "action_id", "left_semi")
+    return updated.select(*faults.columns), _refusals(events, actions)
+
+
+def refused_reports(faults: DataFrame, actions: DataFrame) -> DataFrame:
+    """The reports among stored `desk_actions` that a fault table refuses, each with the fault that blocks it."""
+    return _refusals(_replay(_fault_events(faults).unionByName(_action_events(actions))), actions)
 
 
 def run_desk_merge(spark: SparkSession, faults_path: str, actions_path: str, output_path: str) -> Output:
@@ -120,7 +124,7 @@ def run_desk_merge(spark: SparkSession, faults_path: str, actions_path: str, out
     """
     actions = desk_actions(ACTIONS.read(spark, actions_path))
     output = Output(spark, output_path)
-    output.start_with(FAULT_TABLE, FAULTS.read(spark, faults_path).select(F.lit(STORED).alias("origin"), "*"))
+    output.start_with(FAULT_TABLE, _as_stored(FAULTS.read(spark, faults_path)))
     with output.commit() as commit:
         fresh = commit.append_unseen(APPLIED_ACTIONS, actions, "action_id")
         updated, refused = apply_actions(output.read(FAULT_TABLE), fresh)
@@ -133,6 +137,10 @@ def _is(*kinds: str) -> Column:
     return F.col("kind").isin(*kinds)
 
 
+def _as_stored(faults: DataFrame) -> DataFrame:
+    return faults.select(F.lit(STORED).alias("origin"), "*")
+
+
 def _fault_phase() -> Column:
     return F.when(F.col("origin") == STORED, _STORED_PHASE).otherwise(_ADDED_PHASE)
 
@@ -189,6 +197,20 @@ def _replay(events: DataFrame) -> DataFrame:
     return materialize(replayed.withColumns({"opens": opens, "closes": closes}))
 
 
+def _refusals(events: DataFrame, actions: DataFrame) -> DataFrame:
+    """The refused reports with the oldest fault pending at their time, which has the next ticket to close."""
+    refused = events.where(_is(REPORT) & ~F.col("opens")).select(
+        F.col("event_id").alias("action_id"), F.struct("meter_id", (F.col("closings") + 1).alias("no")).alias("ticket")
+    )
+    pending = events.where("opens").select(
+        F.struct("meter_id", F.col("openings").alias("no")).alias("ticket"),
+        F.when(F.col("phase") == _STORED_PHASE, STORED).otherwise(NEW).alias("pending_origin"),
+        F.col("event_id").alias("pending_fault_id"),
+    )
+    blocked = lookup(refused, pending, "ticket", spread_by="action_id").drop("ticket")
+    return actions.drop("kind").join(blocked, "action_id")
+
+
 def _tickets(events: DataFrame) -> DataFrame:
     """One row per fault that was ever pending: its closing, and the number of the acknowledge it needs."""
     openings = events.where("opens").select(
@@ -251,3 +273,10 @@ def fault_desk_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fault table after all reports, resolutions and acknowledgements have been applied."""
     inputs = (FAULTS.path_in(data_dir), ACTIONS.path_in(data_dir))
     return run_desk_merge(spark, *inputs, scratch_folder(spark, "faults")).read(FAULT_TABLE).drop("description")
+
+
+@query
+def refused_fault_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fault reports that are refused because one is pending, each with the fault that blocked it."""
+    actions = materialize(desk_actions(ACTIONS.load(spark, data_dir)))
+    return refused_reports(_as_stored(FAULTS.load(spark, data_dir)), actions)

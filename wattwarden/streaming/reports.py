@@ -44,7 +44,7 @@ def accepted_reports(output: Output) -> DataFrame:
 
 
 def _rewound(output: Output, batch: DataFrame) -> DataFrame:
-    """The earlier actions that matter again: those after the rewind point, and the then open reports'."""
+    """The earlier actions of the batch's meters that matter again: those after the rewind, and open reports'."""
     points = batch.groupBy("meter_id").agg(F.min("ts").alias("since"))
     # As a constant, the earliest point of all lets Parquet skip the files that end before it.
     earliest = F.timestamp_micros(F.lit(batch.agg(F.unix_micros(F.min("ts"))).first()[0]).cast("bigint"))
@@ -55,9 +55,7 @@ def _rewound(output: Output, batch: DataFrame) -> DataFrame:
     restored = unfinished.select("meter_id", "fault_type", "acknowledged_at", steps.alias("kind", "action_id", "ts"))
 
     since = F.col("since")
-    candidates = materialize(
-        recent.unionByName(restored.withColumn("restores", F.lit(True)), allowMissingColumns=True)
-    )
+    candidates = recent.unionByName(restored.withColumn("restores", F.lit(True)), allowMissingColumns=True)
     was_open = (F.col("ts") < since) & (F.coalesce("acknowledged_at", since) >= since)
     return (
         lookup(candidates, points, "meter_id", spread_by="action_id", how="inner")
