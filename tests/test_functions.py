@@ -35,14 +35,15 @@ def test_labels_round_half_to_even(check):
 def test_reading_units_round_half_to_even_in_exact_decimals(check):
     loads = [Decimal(step) / 100 for step in range(-300, 300, 3)] + [Decimal("0.5400000000000001")]
     loads += [Decimal(base) + Decimal(tie) for base in (999_972, 36_000_000) for tie in ("0.18", "0.54", "0.540001")]
+    loads += [Decimal(text) for text in ("9.99e11", "1e12", "1000000000000.18", "-3.6e15", "5e18")]
     cases = [(float(load), (load * 7 / 3600).quantize(Decimal("0.0001"), ROUND_HALF_EVEN)) for load in loads]
     assert (0.18, Decimal("0.0004")) in cases and (0.54, Decimal("0.0010")) in cases
-    check(energy.reading_units, "double", [*cases, (None, 0), (1e300, 0)])
+    check(energy.reading_units, "double", [*cases, (None, 0), (6e18, None), (1e300, None)])
 
 
 def test_opening_units(check):
     cases = [(1.00005, Decimal("1.0000")), (1.00015, Decimal("1.0002")), (None, 50), (math.nan, 50), (math.inf, 50)]
-    check(energy.opening_units, "double", cases)
+    check(energy.opening_units, "double", [*cases, (1e16, Decimal("1e16")), (1e300, None)])
 
 
 def test_flat_estimate_truncates_toward_zero(check):

@@ -15,7 +15,7 @@ from wattwarden.plans.consumption import anomaly, drops, features, ingest, profi
 from wattwarden.plans.desk import alert_updates, faults, lifecycle, portal
 from wattwarden.plans.feed import documents, loads, meter_state
 from wattwarden.sources import files
-from wattwarden.sources.exports import FEATURES, export_path_in, read_export
+from wattwarden.sources.exports import FEATURES, Export, export_path_in, read_export
 from wattwarden.sources.outputs import Output
 from wattwarden.sources.tables import ACTIONS, ALERTS, FAULTS, LOGS, METERS, READINGS, REGISTER_READS, STATEMENTS, ZONES
 
@@ -64,7 +64,7 @@ def test_meter_state_over_overlapping_batches_and_a_crash(spark, tmp_path, monke
         raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "create_marker", crash)
+        patch.setattr(files, "create_text", crash)
         merge(dict(reading_id=2, ts=at(hours=1), status="Theft"), dict(reading_id=3, meter_id="new", ts=at()))
     assert state() == [("m", 17.0, "Normal", 1.0, 3.0, "Alpha", at(hours=6))]
 
@@ -231,7 +231,28 @@ def test_only_a_lasting_drop_is_listed(spark, tmp_path):
     header = ",".join(["cons_no", "flag", *(f"2024/5/{day}" for day in range(1, 8))])
     (tmp_path / "export.csv").write_text("\n".join([header, *(f"{name},0,{cells}" for name, cells in series.items())]))
     listed = drops.sustained_drops(read_export(spark, str(tmp_path / "export.csv")), min_days=2)
-    assert rows_of(listed) == [("bypassed", 0, at(days=4).date(), 10.0, 3.0, 70.0, 21.0)]
+    assert rows_of(listed) == [("bypassed", 0, at(days=4).date(), 10.0, 3.0, 3.5, 70.0, 21.0)]
+
+
+def test_holidays_and_spikes_neither_fake_nor_hide_a_drop(spark):
+    series = {
+        "holiday": [10] * 120 + [0] * 21 + [10] * 41,
+        "back after a season": [10] * 80 + [1] * 90 + [10] * 12,
+        "lone spike": [10] * 13 + [100] + [10] * 168,
+        "halved, then a spike": [10] * 100 + [5] * 40 + [500] + [5] * 41,
+        "halved, spike at the end": [10] * 100 + [5] * 81 + [500],
+    }
+    names = ["cons_no", "flag", *(str(at(days=day).date()) for day in range(182))]
+    export = Export.of(spark.createDataFrame([(name, "0", *cells) for name, cells in series.items()], names))
+    assert rows_of(drops.sustained_drops(export), "cons_no", "drop_date", "drop_pct", "unmetered_kwh") == [
+        (name, at(days=100).date(), 50.0, 410.0) for name in sorted(series) if name.startswith("halved")
+    ]
+
+
+def test_the_drop_scan_finds_most_labelled_theft(spark, sample_dir):
+    labels = [label for (label,) in rows_of(drops.usage_drop_scan(spark, sample_dir), "label")]
+    thieves = read_export(spark, export_path_in(sample_dir)).labels().where("label = 1").count()
+    assert sum(labels) > 0.7 * thieves and sum(labels) > 0.6 * len(labels)
 
 
 def test_identical_consumers_all_score_zero(spark):

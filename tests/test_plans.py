@@ -10,13 +10,16 @@ from wattwarden.plans.consumption.drops import sustained_drops
 from wattwarden.plans.consumption.features import with_features
 from wattwarden.plans.consumption.ingest import to_long
 from wattwarden.plans.consumption.variants import with_variants
+from wattwarden.plans.desk import lifecycle
 from wattwarden.plans.desk.faults import pending_fault_queue
 from wattwarden.plans.desk.inspections import inspection_worklist
 from wattwarden.plans.desk.logs import meter_history_stats
 from wattwarden.plans.feed.maps import reading_zone_assignment
-from wattwarden.plans.feed.scorecards import system_scorecard
+from wattwarden.plans.feed.meter_state import running_units
+from wattwarden.plans.feed.scorecards import dashboard_counters, system_scorecard
 from wattwarden.plans.models.preprocessing import stratified_split
-from wattwarden.sources.exports import Export, export_path_in, load_export
+from wattwarden.session import materialize
+from wattwarden.sources.exports import load_export
 
 
 @pytest.mark.parametrize(
@@ -47,16 +50,30 @@ def test_a_few_zones_need_no_join(spark, small_dir):
 
 
 def test_work_per_consumer_parses_each_cell_once_and_shuffles_nothing(spark, small_dir):
-    export = Export.of(spark.read.parquet(export_path_in(small_dir)))
+    export = load_export(spark, small_dir)
     series = export.series()
     for result in (to_long(export), with_features(series), with_variants(series), sustained_drops(export)):
         plan = plan_of(result)
         assert "Exchange" not in plan and plan.count("[eE]") == 2, "one pattern for the cells, one for the flag"
 
 
-def test_reading_in_strips_gives_the_same_rows_even_if_consumers_repeat(spark, awkward_dir, tmp_path):
-    wide = spark.read.parquet(export_path_in(awkward_dir))
-    wide.union(wide).write.parquet(export_path_in(str(tmp_path)))
-    export = load_export(spark, str(tmp_path))
-    whole = Export.of(export.wide).series()
-    assert export.series().exceptAll(whole).isEmpty() and export.series().count() == whole.count()
+def executed_plan(result):
+    result.collect()
+    return plan_of(result).partition("== Initial Plan ==")[0]
+
+
+def test_running_units_scan_each_input_once_in_spite_of_the_hot_meter(spark, sample_dir):
+    plan = executed_plan(running_units(spark, sample_dir))
+    assert plan.count("Scan parquet") == 2 and "ReusedExchange" in plan
+
+
+def test_the_fault_replay_scans_each_input_once(spark, awkward_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(lifecycle, "materialize", lambda rows: plans.append(executed_plan(rows)) or materialize(rows))
+    lifecycle.refused_fault_reports(spark, awkward_dir)
+    assert plans[-1].count("Scan parquet") == 2 and "ReusedExchange" in plans[-1]
+
+
+def test_the_dashboard_scans_the_feed_once(spark, small_dir):
+    scans = re.findall(r"ReadSchema: (.*)", plan_of(dashboard_counters(spark, small_dir)))
+    assert sum("meter_id" in scan or "reading_id" in scan for scan in scans) == 1

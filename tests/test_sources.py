@@ -1,5 +1,6 @@
 """Reading exports, writing outputs, and the scratch space."""
 
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ import pytest
 
 from tests.tables import rows_of
 from wattwarden import session
+from wattwarden.plans.consumption.features import ENRICHED_EXPORT, run_features
 from wattwarden.sources import files, outputs
 from wattwarden.sources.exports import read_export
 from wattwarden.sources.outputs import Output, Table
@@ -49,6 +51,36 @@ def test_upserts_keep_the_latest_row_per_key_through_compaction(output, values,
     assert (bulk in output.folders(KEYED)) == (bulk_rows > 1), "only a small table is rewritten for so few changes"
 
 
+def test_appends_are_merged_like_carried_digits(output, values, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_APPENDS", 3)
+    folders = []
+    for step in range(11):
+        with output.commit(f"job-{step}") as commit:
+            assert rows_of(commit.append(PLAIN, values(("a", 0, step))), "value") == [(step,)]
+        folders.append(len(output.folders(PLAIN)))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
+    assert rows_of(output.read(PLAIN), "value") == [(step,) for step in range(11)]
+
+
+def test_a_commit_costs_the_same_after_thousands(spark, output, values, monkeypatch):
+    output.start_with(PLAIN, values(("a", 0, 1)))
+    # A long history, made up by repeating the first manifest under later numbers.
+    commits = Path(output.path, "_commits")
+    manifest = json.loads((commits / "00000000.json").read_text())
+    for number in range(1, 20_000):
+        (commits / f"{number:08d}.json").write_text(json.dumps({**manifest, "number": number}))
+    touched, resolve = [], files._resolve
+    monkeypatch.setattr(files, "_resolve", lambda session, path: touched.append(path) or resolve(session, path))
+
+    restarted = Output(spark, output.path)
+    assert restarted.last_commit() == 19_999 and len(touched) <= 2 * 15 + 1
+    touched.clear()
+    with restarted.commit("job-0") as commit:
+        commit.append(PLAIN, values(("a", 0, 2)))
+    assert rows_of(restarted.read(PLAIN), "value") == [(1,), (2,)]
+    assert len(touched) < 20 and not any("*" in path for path in touched)
+
+
 def test_a_failed_commit_changes_no_table(output, values):
     output.start_with(PLAIN, values(("a", 0, 1)))
     with pytest.raises(ZeroDivisionError), output.commit() as commit:
@@ -87,6 +119,15 @@ def test_csv_export_with_other_headers_and_variants(spark, tmp_path):
     assert rows_of(export.series()) == [("c/Normal", 1, [2.0, None]), ("c/Total_Bypass", 0, [None, 4.0])]
 
 
+def test_other_columns_are_ignored_reported_and_passed_on(spark, tmp_path, caplog):
+    path = tmp_path / "export.csv"
+    path.write_text("cons_no,region,d_2024_01_01,kwh,a.b,d_2024_13_45,flag\nc,north,2,x,y,z,1\n")
+    assert rows_of(read_export(spark, str(path)).series()) == [("c", 1, [2.0])]
+    assert "region, kwh, a.b, d_2024_13_45" in caplog.text
+    enriched = run_features(spark, str(path), str(tmp_path / "out")).folders(ENRICHED_EXPORT)
+    assert spark.read.csv(enriched, header=True).first()[:8] == ("c", "north", "2", "x", "y", "z", "1", "2.0")
+
+
 def test_an_export_without_consumer_numbers_gets_some(spark, tmp_path):
     path = tmp_path / "anonymous.csv"
     path.write_text("d_2024_01_01,flag\n1,0\n1,0\n")
@@ -98,7 +139,7 @@ def test_an_export_without_consumer_numbers_gets_some(spark, tmp_path):
     [
         ("cons_no,d_2024_01_01", "no flag column"),
         ("cons_no,flag", "no day columns"),
-        ("cons_no,flag,remark", "'remark' .* not named after a day"),
+        ("cons_no,flag,remark", "no day columns"),
         ("cons_no,flag,d_2024_01_01,2024/1/1", "two columns for the same day"),
     ],
 )

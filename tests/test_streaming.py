@@ -1,20 +1,25 @@
 """Streaming jobs over several batches, with restarts and crashes, against the one-shot definitions."""
 
+import json
 import random
 import time
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.comparison import assert_matches_sql, duckdb_over
-from tests.tables import at, rows_of, write_table
+from tests.tables import at, frame, rows_of, write_table
 from wattwarden.catalog import equivalent_sql
-from wattwarden.sources import files
+from wattwarden.plans.feed.meter_state import OVERSIZED_AMOUNTS
+from wattwarden.sources import files, outputs
+from wattwarden.sources.outputs import Output
 from wattwarden.sources.tables import ACTIONS, ALERTS, LOGS, METERS, READINGS, ZONES
-from wattwarden.streaming import alerts, days, feed, grid, meters, reports
+from wattwarden.streaming import alerts, days, feed, grid, meters, reports, screens
 from wattwarden.streaming.runner import Pace
+from wattwarden.streaming.stragglers import STRAGGLER_FOLDER, STRAGGLERS
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -66,16 +71,17 @@ def test_a_crash_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, monkeyp
         arriving = [write_table(tmp_path, table, awkward.tables()[table][piece::3]) for table in streamed]
     stored = [table.path_in(awkward_dir) for table in static]
     arguments = (spark, *arriving, *stored, str(tmp_path / "out"), FILE_BY_FILE)
-    create_marker = files.create_marker
+    create_text = files.create_text
 
-    def crash_in_second_batch(session, path):
-        if marker_written or not path.endswith("-1"):
-            create_marker(session, path)
-        if path.endswith("-1"):
+    def crash_in_second_batch(session, path, manifest):
+        is_second = 1 in json.loads(manifest)["notes"].values()
+        if marker_written or not is_second:
+            create_text(session, path, manifest)
+        if is_second:
             raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(files, "create_marker", crash_in_second_batch)
+        patch.setattr(files, "create_text", crash_in_second_batch)
         start(*arguments).wait()
     output = start(*arguments).wait()
     assert_result(query, result(output) if callable(result) else output.read(result), awkward_dir)
@@ -146,6 +152,17 @@ def test_only_the_stores_clock_closes_a_day_and_its_state_goes_with_it(spark, tm
     assert "ignored" not in caplog.text
     assert deliver(reading(8))[0] == closed
     assert caplog.text.count("ignored 1 rows that came too far out of order") == 1
+    set_aside = Output(spark, str(tmp_path / "out")).read(days.LATE_READINGS)
+    assert rows_of(set_aside, "reading_id", "reason") == [(6, "received_late"), (8, "behind_watermark")]
+
+
+def test_an_overtaken_reading_is_either_counted_or_set_aside(spark, tmp_path):
+    for rows in ([reading(1)], [reading(2, meter_id=None, received_at=at(days=5))], [reading(3)], [reading(4)]):
+        path = write_table(tmp_path, READINGS, rows)
+        time.sleep(0.02)
+    output = days.start_closed_days(spark, path, str(tmp_path / "out"), FILE_BY_FILE).wait()
+    assert rows_of(output.read(days.CLOSED_DAYS), "readings") == [(2,)]
+    assert rows_of(output.read(days.LATE_READINGS), "reading_id", "reason") == [(4, "behind_watermark")]
 
 
 @pytest.mark.parametrize("start", [meters.start_units, feed.start_dedup_ingest])
@@ -159,6 +176,8 @@ def test_ids_can_be_forgotten(spark, tmp_path, start):
         assert rows_of(output.read(meters.METER_UNITS), "readings", "units") == [(4, 78)]
     else:
         assert rows_of(output.read(feed.STORED_READINGS), "reading_id") == [(0,), (1,), (10,), (20,)]
+    stragglers = Output(spark, f"{output.path}/{STRAGGLER_FOLDER}").read(STRAGGLERS)
+    assert rows_of(stragglers, "reading_id", "reason") == [(0, "behind_watermark")]
 
 
 def test_a_running_feed_takes_new_files_survives_absurd_loads_and_stops(spark, tmp_path):
@@ -170,3 +189,45 @@ def test_a_running_feed_takes_new_files_survives_absurd_loads_and_stops(spark, t
             time.sleep(0.2)
     assert not job.queries[0].isActive
     assert rows_of(feed.fanout_totals(job.output)) == [("m", 2, 2, 1, 1, at(), 57, 1995)]
+    assert rows_of(job.output.read(OVERSIZED_AMOUNTS)) == [(2, "m", at(), 1e300, "load_too_large")]
+
+
+def test_the_feed_serves_the_screens_and_a_following_stream(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_APPENDS", 2)
+    live, registry = str(tmp_path / "live"), write_table(tmp_path, METERS, [])
+
+    def deliver(*rows):
+        feed.start_fanout(spark, write_table(tmp_path, READINGS, list(rows)), registry, live).wait()
+
+    theft = reading(1, status="Theft", current_load="3,75", lat=1.0, lng=2.0)
+    deliver(theft, reading(2, status="Normal", ts=at(hours=1)))
+    with meters.start_latest(spark, f"{live}/readings", str(tmp_path / "latest"), Pace(every="1 second")) as follower:
+        deliver(theft, reading(3, status="Fault", ts=at(hours=2)), reading(4, meter_id=None))
+        follower.queries[0].processAllAvailable()
+    assert rows_of(follower.output.read(meters.LATEST_READINGS), "reading_id") == [(3,)]
+    counted = meters.start_log_statistics(spark, f"{live}/logs", str(tmp_path / "logs")).wait()
+    assert rows_of(counted.read(meters.LOG_STATISTICS), "total_events", "avg_load") == [(3, 2400.0)]
+
+    assert rows_of(READINGS.read(spark, f"{live}/readings"))[0] == (1, "m", "3,75", "Theft", 1.0, 2.0, at(), at())
+    assert rows_of(LOGS.read(spark, f"{live}/logs"), "log_id", "load_value") == [(1, 0.0), (2, 3600.0), (3, 3600.0)]
+    assert rows_of(ALERTS.read(spark, f"{live}/alerts"), "alert_id", "is_read") == [(1, False), (3, True)]
+    shown = screens.run_screens(spark, live, str(tmp_path / "screens"))
+    assert rows_of(shown.read(screens.MAP_PINS), "snippet") == [("Load: 3,75 kW",)]
+    assert rows_of(shown.read(screens.SCORECARD), "efficiency_pct", "grid_loss", "active_cases") == [(33, 3600, 1)]
+    assert rows_of(shown.read(screens.LOG_TIMELINE), "list_position", "log_id") == [(1, 3), (2, 2), (3, 1)]
+    assert rows_of(shown.read(screens.ALERT_ARCHIVE), "list_position", "alert_id") == [(1, 3), (2, 1)]
+
+
+def test_a_follower_sees_a_retried_batch_once_and_no_replaced_table(spark, tmp_path):
+    output, logs = Output(spark, str(tmp_path / "live")), frame(spark, LOGS, [{"log_id": 1, "meter_id": "m"}])
+    with pytest.raises(ZeroDivisionError), output.commit("job-0") as commit:
+        commit.append(feed.READING_LOGS, logs)
+        raise ZeroDivisionError
+    follow = partial(meters.start_log_statistics, spark, f"{output.path}/logs", str(tmp_path / "out"))
+    follow().wait()
+    with output.commit("job-0") as commit:
+        commit.append(feed.READING_LOGS, logs)
+        commit.replace(feed.STORED_READINGS, frame(spark, READINGS, [reading(1)]))
+    assert rows_of(follow().wait().read(meters.LOG_STATISTICS), "total_events") == [(1,)]
+    with pytest.raises(ValueError, match="can't be followed"):
+        meters.start_units(spark, f"{output.path}/readings", str(tmp_path / "units"))

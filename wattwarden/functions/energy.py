@@ -1,4 +1,8 @@
-"""Energy and money. Amounts are exact decimals, so totals don't depend on the order of summation."""
+"""Energy and money. Amounts are exact decimals, so totals don't depend on the order of summation.
+
+An amount that its type can't hold comes out as null, never as another number. Analyses name the cause in a
+``problem`` column, and jobs set such rows aside.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattwarden.functions.numbers import or_else
+from wattwarden.functions.numbers import finite, or_else
 from wattwarden.functions.times import SECONDS_PER_HOUR
 
 READING_SECONDS = 7
@@ -18,6 +22,9 @@ FLAT_RATE = 35
 UNITS = "decimal(20,4)"
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
+UNITS_TOTAL = "decimal(28,4)"
+
+LOAD_TOO_LARGE, UNITS_TOO_LARGE, AMOUNT_TOO_LARGE = "load_too_large", "units_too_large", "amount_too_large"
 
 
 def energy_kwh(summed_load_kw: Column) -> Column:
@@ -28,20 +35,27 @@ def energy_kwh(summed_load_kw: Column) -> Column:
 def reading_units(load_kw: Column) -> Column:
     """Units that one reading adds to its meter, rounded half-even to four places.
 
-    A missing load adds nothing, and so does one of 10^12 kW or more, which no register could hold.
+    A missing load adds nothing. The result is null if `UNITS` can't hold it, from about 5 * 10^18 kW.
     """
-    exact = F.bround(energy_kwh(load_kw.try_cast("decimal(30,18)")), 4)
+    # A double has 17 digits, so one too large for the first type has fewer decimal places than the second.
+    in_decimals = (F.bround(energy_kwh(load_kw.try_cast(f"decimal(30,{places})")), 4) for places in (18, 6))
+    exact = F.coalesce(*in_decimals)
     # A load of whole milliwatts, as nearly all are, gives the same from doubles at a third of the cost.
     milliwatts = F.rint(load_kw * 1e6)
     steps = F.rint(milliwatts * READING_SECONDS / (100 * SECONDS_PER_HOUR))
     quick = steps.cast("bigint").cast("decimal(12,0)") * _exact("0.0001")
     is_whole = (milliwatts / 1e6 == load_kw) & (F.abs(load_kw) < 1e6)
-    return F.when(is_whole, quick).otherwise(or_else(exact, 0)).cast(UNITS)
+    return F.when(is_whole, quick).when(load_kw.isNull(), 0).otherwise(exact).try_cast(UNITS)
 
 
 def opening_units(stored_units: Column) -> Column:
     """A meter's stored units to four places, or the opening balance if they are no finite number."""
-    return or_else(F.bround(stored_units, 4).try_cast(UNITS), OPENING_UNITS)
+    return F.bround(or_else(finite(stored_units), OPENING_UNITS), 4).try_cast(UNITS_TOTAL)
+
+
+def units_problem(units: Column, lacks_a_load: Column) -> Column:
+    """Why a meter's units are null, or why they leave out a reading; null if all is well."""
+    return F.when(units.isNull(), UNITS_TOO_LARGE).when(lacks_a_load, LOAD_TOO_LARGE).alias("problem")
 
 
 def flat_estimate(units: Column) -> Column:

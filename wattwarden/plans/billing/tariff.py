@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
-from wattwarden.functions.energy import MONEY_TOTAL, STANDARD_TARIFF, Tariff, flat_estimate, register_rise
+from wattwarden.functions.energy import (
+    AMOUNT_TOO_LARGE,
+    MONEY_TOTAL,
+    STANDARD_TARIFF,
+    Tariff,
+    flat_estimate,
+    register_rise,
+)
 from wattwarden.functions.numbers import finite, or_else
 from wattwarden.functions.times import utc_month
 from wattwarden.operators.ordered import oldest_first, ordered_scan, previous
@@ -24,41 +31,46 @@ SET_ASIDE_READS = Table("set_aside_reads")
 def billing_periods(reads: DataFrame) -> DataFrame:
     """One row per pair of successive usable reads of a meter; of corrections, the highest counts.
 
-    A period in which the register fell is ``rejected`` and has no ``units``, but its closing read
-    still starts the next one, as it would after a meter swap.
+    A period in which the register fell, or rose by more than can be billed, is ``rejected`` and has no
+    ``units``, but its closing read still starts the next one, as it would after a meter swap.
     """
     usable = reads.where(_defect().isNull())
     dials = usable.groupBy("meter_id", "ts").agg(F.max("register_kwh").alias("kwh"))
     paired = ordered_scan(
         dials, ["meter_id"], [oldest_first("ts")], {"before": previous(F.struct("ts", "kwh"))}, sample_of=usable
     )
+    units = register_rise(F.col("before.kwh"), F.col("kwh"))
     return paired.where(F.col("before").isNotNull()).select(
         "meter_id",
         F.col("before.ts").alias("period_start"),
         F.col("ts").alias("period_end"),
         F.col("before.kwh").alias("previous_reading"),
         F.col("kwh").alias("current_reading"),
-        (F.col("kwh") < F.col("before.kwh")).alias("rejected"),
-        register_rise(F.col("before.kwh"), F.col("kwh")).alias("units"),
+        units.isNull().alias("rejected"),
+        units.alias("units"),
     )
 
 
 def bills(reads: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
-    """The billing periods with their charges, which are null for rejected ones."""
-    return billing_periods(reads).withColumns(tariff.charges(F.col("units")))
+    """The billing periods with their charges. One whose total is too large is rejected too, and has no amounts."""
+    charges = tariff.charges(F.col("units"))
+    has_total = F.col("total_bill").isNotNull()
+    amounts = {name: F.when(has_total, F.col(name)) for name in ("units", *charges)}
+    return billing_periods(reads).withColumns(charges).withColumns({**amounts, "rejected": ~has_total})
 
 
 def set_aside_reads(reads: DataFrame, billed: DataFrame) -> DataFrame:
     """The reads that gave no bill and need a clerk's attention, each with the ``reason``."""
     unusable = reads.withColumn("reason", _defect()).where(F.col("reason").isNotNull())
-    fallen = billed.where("rejected").select(
+    fell = F.col("current_reading") < F.col("previous_reading")
+    unbilled = billed.where("rejected").select(
         "meter_id",
         F.col("period_end").alias("ts"),
         F.col("current_reading").alias("register_kwh"),
-        F.lit("register_fell").alias("reason"),
+        F.when(fell, "register_fell").otherwise(AMOUNT_TOO_LARGE).alias("reason"),
         "previous_reading",
     )
-    return unusable.unionByName(fallen, allowMissingColumns=True)
+    return unusable.unionByName(unbilled, allowMissingColumns=True)
 
 
 def revenue_by_city(billed: DataFrame, meters: DataFrame) -> DataFrame:
@@ -133,9 +145,9 @@ def tariff_billing_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def register_read_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The register reads that give no bill, because they are incomplete or the dial fell."""
+    """The register reads that give no bill, because they are incomplete or the dial fell or leapt."""
     reads = REGISTER_READS.load(spark, data_dir)
-    return set_aside_reads(reads, billing_periods(reads))
+    return set_aside_reads(reads, bills(reads))
 
 
 @query

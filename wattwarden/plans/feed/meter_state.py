@@ -6,12 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
-from wattwarden.functions.energy import OPENING_UNITS, UNITS, flat_estimate, opening_units, reading_units
-from wattwarden.functions.numbers import without_nan
+from wattwarden.functions.energy import (
+    LOAD_TOO_LARGE,
+    OPENING_UNITS,
+    UNITS,
+    UNITS_TOO_LARGE,
+    UNITS_TOTAL,
+    flat_estimate,
+    opening_units,
+    reading_units,
+    units_problem,
+)
+from wattwarden.functions.numbers import or_else, without_nan
 from wattwarden.operators.ordered import oldest_first, ordered_scan, running_sum
-from wattwarden.plans.feed.readings import attributable, meter_loads
+from wattwarden.plans.feed.readings import attributable, each_once, load_kw, meter_loads
 from wattwarden.session import scratch_folder
-from wattwarden.sources.outputs import Output, Table
+from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import METERS, READINGS
 
 # A reading may lack these, and then the meter keeps what it had.
@@ -19,31 +29,41 @@ OPTIONAL_FIELDS = ("status", "lat", "lng")
 
 METER_STATE = Table("meters", key=("meter_id",))
 MERGED_READINGS = Table("merged_readings")
+OVERSIZED_AMOUNTS = Table("oversized_amounts")
+
+# Stands in for stored units that no decimal holds: no readings can bring such a meter back into range.
+_OUT_OF_RANGE_UNITS = 1e23
 
 
 def replay_units(readings: DataFrame, meters: DataFrame) -> DataFrame:
-    """Every reading with the units that it adds, its meter's units after it, and the bill estimate."""
+    """Every reading with the units that it adds, its meter's units after it, the bill estimate and any ``problem``.
+
+    A load too large for the units' type has null ``delta_units`` and adds nothing; units too large are null.
+    """
     steps = meter_loads(readings).withColumn("delta_units", reading_units(F.col("load_kw"))).drop("load_kw")
     # Stored units enter as an undated first step of their meter, which saves joining every reading.
-    head_start = (opening_units(F.col("units")) - OPENING_UNITS).cast(UNITS)
-    openings = meters.select("meter_id", head_start.alias("delta_units"))
+    head_start = (opening_units(F.col("units")) - OPENING_UNITS).try_cast(UNITS_TOTAL)
+    head_start = F.coalesce(head_start, F.lit(_OUT_OF_RANGE_UNITS).cast(UNITS_TOTAL))
+    openings = meters.select("meter_id", head_start.alias("head_start"))
     replayed = ordered_scan(
         steps.unionByName(openings, allowMissingColumns=True),
         ["meter_id"],
         [oldest_first("ts"), F.col("reading_id")],
-        {"units": running_sum(F.col("delta_units"))},
+        {"units": running_sum(or_else(F.coalesce("delta_units", "head_start"), 0))},
         sample_of=attributable(readings),
     )
     return (
         replayed.where(F.col("reading_id").isNotNull())
         .withColumn("units", (F.col("units") + OPENING_UNITS).try_cast(UNITS))
         .withColumn("bill_est", flat_estimate(F.col("units")))
+        .withColumn("problem", units_problem(F.col("units"), F.isnull("delta_units")))
+        .drop("head_start")
     )
 
 
 def mergeable(readings: DataFrame) -> DataFrame:
-    """Each attributable reading of a table or a stream once, in the form that `merge_readings` takes."""
-    loads = meter_loads(readings, *OPTIONAL_FIELDS, default=0.0)
+    """Distinct, attributable readings in the form that `merge_readings` takes."""
+    loads = readings.select("reading_id", "meter_id", "ts", load_kw(default=0.0), *OPTIONAL_FIELDS)
     return loads.withColumns({name: without_nan(name) for name in ("lat", "lng")})
 
 
@@ -68,13 +88,12 @@ def merge_readings(state: DataFrame, readings: DataFrame) -> DataFrame:
         fallback = F.col(stored) if keeps_null else F.coalesce(stored, reading.value)
         return F.when(F.col("ts") > reading.ts, fallback).otherwise(F.coalesce(reading.value, stored))
 
-    updates = readings.groupBy("meter_id").agg(
-        F.sum(reading_units(F.col("load_kw"))).alias("added_units"), *map(latest, ("load_kw", *OPTIONAL_FIELDS))
-    )
+    added = or_else(F.sum(reading_units(F.col("load_kw"))), 0).alias("added_units")
+    updates = readings.groupBy("meter_id").agg(added, *map(latest, ("load_kw", *OPTIONAL_FIELDS)))
     units = opening_units(F.col("units")) + F.col("added_units")
     merged = {
         "current_load": newer("current_load", "load_kw", keeps_null=True),
-        "units": units.cast("double"),
+        "units": F.coalesce(units.cast("double"), F.col("units") + F.col("added_units")),
         "bill_est": flat_estimate(units),
         **{name: newer(name, name) for name in OPTIONAL_FIELDS},
         "ts": F.greatest("ts", "latest_load_kw.ts"),
@@ -82,25 +101,39 @@ def merge_readings(state: DataFrame, readings: DataFrame) -> DataFrame:
     return updates.join(state, "meter_id", "left").withColumns(merged).select(*state.columns)
 
 
+def upsert_meters(commit: Commit, readings: DataFrame) -> None:
+    """Merge stored `mergeable` readings into the meter table, and set aside loads and units that are too large."""
+    meters = commit.upsert(METER_STATE, merge_readings(commit.output.read(METER_STATE), readings))
+    loads = readings.where(reading_units(F.col("load_kw")).isNull())
+    totals = meters.where(F.col("units").try_cast(UNITS).isNull())
+    oversized = loads.select("reading_id", "meter_id", "ts", "load_kw", F.lit(LOAD_TOO_LARGE)).union(
+        totals.select(F.lit(None), "meter_id", "ts", "units", F.lit(UNITS_TOO_LARGE))
+    )
+    commit.set_aside(OVERSIZED_AMOUNTS, oversized.toDF("reading_id", "meter_id", "ts", "amount", "reason"))
+
+
 def run_state_upsert(spark: SparkSession, meters_path: str, readings_path: str, output_path: str) -> Output:
     """Merge a batch of readings into the meter table, which starts as the stored meters.
 
     The readings are recorded in the same commit as the state they changed, so one that comes again,
     in this batch or in any later one, is not added twice.
     """
-    fresh = mergeable(READINGS.read(spark, readings_path))
+    delivered = attributable(READINGS.read(spark, readings_path))
+    fresh = mergeable(each_once(delivered, "meter_id", "ts", "current_load", *OPTIONAL_FIELDS))
     output = Output(spark, output_path)
     output.start_with(METER_STATE, initial_state(METERS.read(spark, meters_path)))
     with output.commit() as commit:
-        fresh = commit.append_unseen(MERGED_READINGS, fresh, "reading_id")
-        commit.upsert(METER_STATE, merge_readings(output.read(METER_STATE), fresh))
+        upsert_meters(commit, commit.append_unseen(MERGED_READINGS, fresh, "reading_id"))
     return output
 
 
 @query
 def running_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every meter's cumulative units and bill estimate, reading by reading."""
-    return replay_units(READINGS.load(spark, data_dir), METERS.load(spark, data_dir))
+    """Every meter's cumulative units and bill estimate, reading by reading.
+
+    An amount is null only if it is too large for its column; `replay_units` also names that problem.
+    """
+    return replay_units(READINGS.load(spark, data_dir), METERS.load(spark, data_dir)).drop("problem")
 
 
 @query

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
 from wattwarden.functions.display import UNKNOWN, counter_text
+from wattwarden.functions.energy import AMOUNT_TOO_LARGE
 from wattwarden.functions.numbers import or_else, percent
 from wattwarden.functions.rules import FAULT, STATUSES, THEFT
 from wattwarden.functions.times import utc_month
@@ -28,14 +29,18 @@ def status_counts() -> list[Column]:
 
 
 def grid_figures(readings: DataFrame, *by: str) -> DataFrame:
-    """Status counts, ``efficiency_pct`` and the signed ``grid_loss`` in kWh, of a table or a stream."""
+    """Status counts, ``efficiency_pct`` and the signed ``grid_loss`` in kWh, of a table or a stream.
+
+    A loss too large for a 64-bit number is null, and ``problem`` says so.
+    """
     is_theft = F.col("status") == THEFT
     # Only theft readings need their load, so the others don't carry it through the shuffle.
     distinct = each_once(readings, *by, "status", F.when(is_theft, F.col("current_load")).alias("current_load"))
     unmetered_kw = F.sum(F.when(is_theft, TYPICAL_LOAD_KW - load_kw(default=0.0)))
     loss = F.round(or_else(unmetered_kw, 0.0) * HOURS_PER_MONTH).try_cast("bigint")
     figures = distinct.groupBy(*by).agg(*status_counts(), loss.alias("grid_loss"))
-    return figures.select(*figures.columns[:-1], _efficiency_pct(), "grid_loss")
+    problem = F.when(F.isnull("grid_loss"), AMOUNT_TOO_LARGE).alias("problem")
+    return figures.select(*figures.columns[:-1], _efficiency_pct(), "grid_loss", problem)
 
 
 def with_city(readings: DataFrame, zones: DataFrame) -> DataFrame:
@@ -57,13 +62,15 @@ def scorecard(readings: DataFrame, alerts: DataFrame, metrics: DataFrame) -> Dat
 
 def counters(readings: DataFrame, alerts: DataFrame) -> DataFrame:
     """The dashboard's three cards, as numbers and as text, and its unread badge."""
+    per_meter = each_once(readings, "meter_id").groupBy("meter_id").count()
+    totals = F.struct(or_else(F.sum("count"), 0).alias("active_grids"), F.count("meter_id").alias("distinct_meters"))
     cards = alerts.agg(
-        readings.agg(F.count_distinct("reading_id")).scalar().alias("active_grids"),
-        readings.agg(F.count_distinct("meter_id")).scalar().alias("distinct_meters"),
+        per_meter.agg(F.array(totals)).scalar().alias("feed"),
         F.count_if(F.col("status") == THEFT).alias("theft_alerts"),
         F.count_if(F.col("status") == FAULT).alias("fault_alerts"),
         F.count_if(~F.col("is_read")).alias("unread_alerts"),
     )
+    cards = cards.select(F.inline_outer("feed"), *cards.columns[1:])
     texts = {f"{name}_text": counter_text(name) for name in ("active_grids", "theft_alerts", "fault_alerts")}
     return cards.withColumns({"has_unread": F.col("unread_alerts") > 0, **texts})
 
@@ -106,7 +113,7 @@ def _entered_efficiency(metrics: DataFrame) -> Column:
 @query
 def system_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status breakdown, efficiency, estimated loss, theft cases and revenue of the whole grid."""
-    return scorecard(*(table.load(spark, data_dir) for table in (READINGS, ALERTS, GRID_METRICS)))
+    return scorecard(*(table.load(spark, data_dir) for table in (READINGS, ALERTS, GRID_METRICS))).drop("problem")
 
 
 @query
@@ -118,7 +125,7 @@ def dashboard_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Efficiency and estimated loss by city, to show where energy leaks."""
-    return rank_cities(READINGS.load(spark, data_dir), ZONES.load(spark, data_dir))
+    return rank_cities(READINGS.load(spark, data_dir), ZONES.load(spark, data_dir)).drop("problem")
 
 
 @query

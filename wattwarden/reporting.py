@@ -20,3 +20,10 @@ def report(title: str, summary: DataFrame, places: int | None = None) -> None:
     widths = [max(map(len, column)) for column in zip(*lines)]
     table = "\n".join("  ".join(map(str.rjust, line, widths)) for line in lines)
     log.info("%s\n%s", title, table)
+
+
+def without_problems(stored: DataFrame) -> DataFrame:
+    """A stored table without its ``problem`` column, after a warning for each kind of problem in it."""
+    for problem, rows in stored.where(F.col("problem").isNotNull()).groupBy("problem").count().collect():
+        log.warning("%d rows have the problem %s", rows, problem)
+    return stored.drop("problem")

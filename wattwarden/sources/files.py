@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,21 +26,28 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if it is missing."""
-    system, location = _resolve(spark, folder)
-    if not system.isDirectory(location):
-        return []
-    # Fetched as one text, "{path,path}": a long-running stream leaves too many entries to ask for each.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return sorted(f",{listing[1:-1]}".split(f",{system.makeQualified(location)}/")[1:])
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that must not exist yet. It appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _resolve(spark, draft)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+    publish(spark, draft, path)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file that must not exist yet."""
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that this run has just written its final name, which must be free."""
     system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(f"Could not create {path}")
 
 
 class TemporaryFolder:

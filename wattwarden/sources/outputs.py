@@ -1,27 +1,32 @@
 """Job outputs: plain Parquet or CSV folders that become visible together, or not at all.
 
-A job writes each table of a run into a new sub-folder and then drops one empty marker::
+A job writes each table of a run into a new sub-folder, and then one small numbered manifest::
 
     <output>/bills/00000002-5f3a9c1e.full/            replaces what came before
     <output>/alerts/00000002-5f3a9c1e.more/           adds to it
+    <output>/logs/fanout-17.batch/                    adds a stream's batch, which other streams may follow
     <output>/meters/00000002-5f3a9c1e.by.meter_id/    replaces the earlier rows of the same key
-    <output>/_commits/00000002-5f3a9c1e
+    <output>/_commits/00000002.json
 
-Readers ignore sub-folders without a marker, so a job that stops half way leaves the earlier tables
-readable. Nothing is overwritten or deleted. An output has one writer at a time.
+A manifest names the few folders that now make up each table, so no read or write lists the history, and a
+job that stops half way leaves the earlier tables readable. Nothing is overwritten or deleted. An output has
+one writer at a time and, like a stream's checkpoint, needs storage that renames atomically.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from copy import deepcopy
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattwarden.session import estimated_bytes, scratch_folder
+from wattwarden.reporting import log
+from wattwarden.session import estimated_bytes
 from wattwarden.sources import files
 
 # Quoting as in RFC 4180, with values written exactly as they are.
@@ -34,8 +39,11 @@ CSV_OPTIONS = {
 
 # This many upserts are merged into one, which bounds the folders to read and the versions of a key.
 MAX_UPSERTS = 16
+# This many appends are merged into one, as are this many such merges, and so on.
+MAX_APPENDS = 16
 
-_COMMITS, _FULL, _MORE, _BY, _MERGED = "_commits", ".full", ".more", ".by.", ".merged"
+BATCH_SUFFIX = ".batch"
+_FULL, _MORE, _BY = ".full", ".more", ".by."
 _NUMBER_DIGITS = 8
 
 
@@ -47,17 +55,31 @@ class Table:
     key: tuple[str, ...] = ()
 
 
-@dataclass(frozen=True)
+@dataclass
+class _Manifest:
+    """An output as of one commit: each table's folders and number of appends, and what jobs have noted."""
+
+    number: int = -1
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    appends: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, object] = field(default_factory=dict)
+
+
+@dataclass
 class Output:
     """The folder that holds a job's tables."""
 
     spark: SparkSession
     path: str
+    _known: _Manifest = field(default_factory=_Manifest, init=False, repr=False, compare=False)
 
     def last_commit(self) -> int:
         """The number of the latest finished commit; -1 if there is none."""
-        commits = self._commits()
-        return int(commits[-1][:_NUMBER_DIGITS]) if commits else -1
+        return self._manifest().number
+
+    def note(self, name: str, default: object = None) -> object:
+        """The value that a finished commit last put among its `Commit.notes`."""
+        return self._manifest().notes.get(name, default)
 
     def has(self, table: Table) -> bool:
         """Whether any finished commit wrote the table."""
@@ -66,19 +88,10 @@ class Output:
     def folders(self, table: Table) -> list[str]:
         """The folders that now make up the table, oldest first."""
         home = f"{self.path}/{table.name}"
-        if files.exists(self.spark, f"{home}/_spark_metadata"):
-            # Spark's streaming file sink wrote this table and keeps track of its files by itself.
-            return [home]
-        commits = set(self._commits())
-        current: list[str] = []
-        for name in files.names_in(self.spark, home) if commits else ():
-            if name.partition(".")[0] in commits:
-                if name.endswith(_FULL):
-                    current.clear()
-                elif _MERGED + _BY in name:
-                    del current[1:]
-                current.append(f"{home}/{name}")
-        return current
+        if names := self._manifest().folders.get(table.name):
+            return [f"{home}/{name}" for name in names]
+        # Spark's streaming file sink keeps track of a table's files by itself.
+        return [home] if files.exists(self.spark, f"{home}/_spark_metadata") else []
 
     def require(self, table: Table) -> list[str]:
         """Like `folders`, but stops with a plain message if the table was never written."""
@@ -91,40 +104,65 @@ class Output:
         """The rows of a Parquet table as of now; later commits don't change the DataFrame."""
         return _read(self.spark, self.require(table))
 
+    def read_together(self, *tables: Table) -> list[DataFrame]:
+        """Several tables as of one and the same commit, even while their job is running."""
+        while True:
+            number, listed = self.last_commit(), [self.require(table) for table in tables]
+            if self.last_commit() == number:
+                return [_read(self.spark, folders) for folders in listed]
+
     def start_with(self, table: Table, rows: DataFrame) -> None:
         """Give a table its first rows, unless it has been written before."""
         if not self.has(table):
             with self.commit() as commit:
                 commit.replace(table, rows)
 
-    def has_commit(self, label: str) -> bool:
-        """Whether a commit with this label has finished."""
-        return any(name.endswith(f"-{label}") for name in self._commits())
-
     @contextmanager
-    def commit(self, label: str = "") -> Iterator[Commit]:
-        """Write tables in the block; they all become visible when it ends without an error."""
-        number = self.last_commit() + 1
-        commit = Commit(self, f"{number:0{_NUMBER_DIGITS}d}-{uuid.uuid4().hex[:8]}-{label}".rstrip("-"))
-        yield commit
-        if self.last_commit() >= number:
-            raise RuntimeError(f"Another job has written to {self.path} in the meantime")
-        files.create_marker(self.spark, f"{self.path}/{_COMMITS}/{commit.name}")
+    def commit(self, batch: str = "") -> Iterator[Commit]:
+        """Write tables in the block; they all become visible when it ends without an error.
 
-    def _commits(self) -> list[str]:
-        return files.names_in(self.spark, f"{self.path}/{_COMMITS}")
+        ``batch`` names a stream's batch, which has the same rows whenever it is tried again.
+        """
+        manifest = deepcopy(self._manifest())
+        manifest.number += 1
+        yield Commit(self, f"{manifest.number:0{_NUMBER_DIGITS}d}-{uuid.uuid4().hex[:8]}", batch, manifest)
+        try:
+            files.create_text(self.spark, self._manifest_path(manifest.number), json.dumps(asdict(manifest)))
+        except FileExistsError as error:
+            raise RuntimeError(f"Another job has written to {self.path} in the meantime") from error
+
+    def _manifest(self) -> _Manifest:
+        """The latest manifest. Numbers have no gaps, so it is found by doubling and halving steps from the last."""
+        number, step = self._known.number, 1
+        while files.is_file(self.spark, self._manifest_path(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * files.is_file(self.spark, self._manifest_path(number + step))
+        if number > self._known.number:
+            self._known = _Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(number))))
+        return self._known
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:0{_NUMBER_DIGITS}d}.json"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One run's writes. Replacing and appending return the written rows, so they can be used again."""
+    """One run's writes. They return the written rows, so that those can be used again."""
 
     output: Output
     name: str
+    batch: str
+    _manifest: _Manifest
+
+    @property
+    def notes(self) -> dict[str, object]:
+        """A few JSON values that are kept from commit to commit, and changed together with the tables."""
+        return self._manifest.notes
 
     def folder(self, table: Table) -> str:
         """A new folder that replaces the table, for things that write themselves, such as models."""
-        return self._folder(table.name, _FULL)
+        return self._enter(table, self.name + _FULL, keeping=0)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -135,8 +173,32 @@ class Commit:
         rows.write.options(**CSV_OPTIONS).csv(self.folder(table))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table."""
-        return self._write(rows, self._folder(table.name, _MORE))
+        """Add ``rows`` to the table.
+
+        Folders are merged the way digits carry when counting the appends, so their number, and the times
+        that a row is rewritten, grow only with the logarithm of that count. A keyed table takes them as upserts.
+        """
+        if table.key:
+            return self.upsert(table, rows)
+        appends = self._manifest.appends.get(table.name, 0) + 1
+        if self.batch:
+            added = self._write_once(rows, self._enter(table, self.batch + BATCH_SUFFIX))
+        else:
+            added = self._write(rows, self._enter(table, self.name + _MORE))
+        self._manifest.appends[table.name] = appends
+        merging = 1
+        while appends % MAX_APPENDS == 0:
+            appends, merging = appends // MAX_APPENDS, merging + MAX_APPENDS - 1
+        if merging > 1:
+            merged = _read(self.output.spark, self._folders(table)[-merging:])
+            self._write(merged, self._enter(table, f"{self.name}.merged{_MORE}", keeping=-merging))
+        return added
+
+    def set_aside(self, table: Table, rows: DataFrame) -> None:
+        """Append rows that could not be handled, each with its ``reason``, and warn of them; if there are any."""
+        if reasons := dict(rows.groupBy("reason").count().collect()):
+            self.append(table, rows)
+            log.warning("Set aside in %s/%s: %s", self.output.path, table.name, reasons)
 
     def append_unseen(self, table: Table, rows: DataFrame, row_id: str) -> DataFrame:
         """Add those ``rows`` whose id the table doesn't hold yet."""
@@ -147,30 +209,49 @@ class Commit:
             rows = rows.join(known, row_id, "left_anti").select(*rows.columns)
         return self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, at most one per key.
 
         The bulk of the table is rewritten only once its changes have grown to half its size, so the
         cost of an upsert follows the rows that change rather than the table.
         """
-        spark, folders, by_key = self.output.spark, self.output.folders(table), _BY + ".".join(table.key)
-        if len(folders) < MAX_UPSERTS:
-            self._write(rows, self._folder(table.name, by_key))
-            return
-        bulk, *changes = *folders, f"{scratch_folder(spark, 'upsert')}/{self.name}{by_key}"
-        self._write(rows, changes[-1])
+        spark, by_key = self.output.spark, _BY + ".".join(table.key)
+        written = self._write(rows, self._enter(table, self.name + by_key))
+        bulk, *changes = self._folders(table)
+        if len(changes) < MAX_UPSERTS:
+            return written
         if 2 * estimated_bytes(spark.read.parquet(*changes)) < estimated_bytes(spark.read.parquet(bulk)):
-            self._write(_read(spark, changes), self._folder(table.name, _MERGED + by_key))
+            self._write(_read(spark, changes), self._enter(table, f"{self.name}.merged{by_key}", keeping=1))
         else:
             self.replace(table, _read(spark, [bulk, *changes]))
+        return written
+
+    def _folders(self, table: Table) -> list[str]:
+        return [f"{self.output.path}/{table.name}/{name}" for name in self._manifest.folders[table.name]]
 
-    def _folder(self, table_name: str, kind: str) -> str:
-        return f"{self.output.path}/{table_name}/{self.name}{kind}"
+    def _enter(self, table: Table, name: str, keeping: int | None = None) -> str:
+        """List a new folder after the table's folders ``[:keeping]``, and return its path."""
+        self._manifest.folders[table.name] = [*self._manifest.folders.get(table.name, [])[:keeping], name]
+        if name.endswith(_FULL):
+            self._manifest.appends.pop(table.name, None)
+        return self._folders(table)[-1]
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
         rows.write.parquet(folder)
         return self.output.spark.read.schema(rows.schema).parquet(folder)
 
+    def _write_once(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Have a batch's folder appear whole, and keep it if an earlier try made it: followers may have read it."""
+        spark = self.output.spark
+        draft = files.TemporaryFolder(spark, self.output.path, "_draft")
+        try:
+            rows.write.parquet(f"{draft.path}/rows")
+            if not files.exists(spark, folder):
+                files.publish(spark, f"{draft.path}/rows", folder)
+        finally:
+            draft.remove()
+        return spark.read.schema(rows.schema).parquet(folder)
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Output, Table]:
     """Take a path as ``<output>/<table>``; `Output.has` tells whether it is one."""

@@ -18,6 +18,11 @@ class StoredTable:
     name: str
     schema: str
 
+    @property
+    def struct(self) -> StructType:
+        """The schema as a type."""
+        return StructType.fromDDL(self.schema)
+
     def path_in(self, data_dir: str) -> str:
         """Where a data folder keeps this table."""
         return f"{data_dir}/{self.name}.parquet"
@@ -27,11 +32,10 @@ class StoredTable:
         files.require(spark, path, f"{self.name} table")
         output, table = locate(spark, path)
         found = output.read(table) if output.has(table) else spark.read.parquet(path)
-        schema = StructType.fromDDL(self.schema)
-        if missing := [name for name in schema.names if name not in found.columns]:
+        if missing := [name for name in self.struct.names if name not in found.columns]:
             # Spark would fill them with nulls, and a job would then quietly find nothing to do.
             raise ValueError(f"{path} is no {self.name} table: it lacks {', '.join(missing)}")
-        return found.to(schema)
+        return found.to(self.struct)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a data folder."""

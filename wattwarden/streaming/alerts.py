@@ -23,6 +23,7 @@ from wattwarden.streaming.runner import (
     stream_readings,
     stream_table,
 )
+from wattwarden.streaming.stragglers import keeps_stragglers
 
 RAISED_ALERTS = Table("alerts")
 ALERT_COUNTERS = Table("alert_counters")
@@ -47,6 +48,7 @@ def counter_steps(alerts: DataFrame, actions: DataFrame) -> DataFrame:
     return steps.toDF("status_group", *_COUNTERS)
 
 
+@keeps_stragglers
 def start_alerts(
     spark: SparkSession, readings_path: str, zones_path: str, output_path: str, pace: Pace = CATCH_UP
 ) -> Running:

@@ -11,20 +11,22 @@ from wattwarden.functions.times import SECONDS_PER_DAY, utc_date
 from wattwarden.operators.duplicates import thinned
 from wattwarden.plans.feed.loads import daily_energy
 from wattwarden.plans.feed.readings import load_kw
-from wattwarden.session import scratch_folder
-from wattwarden.sources.outputs import Output, Table
+from wattwarden.session import materialize, scratch_folder
+from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import READINGS
 from wattwarden.streaming.runner import (
     CATCH_UP,
     Pace,
     Running,
-    start_appends,
+    start_batches,
     start_upserts,
     stream_readings,
     stream_table,
 )
+from wattwarden.streaming.stragglers import BEHIND_WATERMARK, advance_clock, keeps_stragglers, previous_clock
 
 GRACE_DAYS = 1
+RECEIVED_LATE = "received_late"
 
 DAILY_LOAD = Table("daily_load", key=("meter_id", "reading_date"))
 CLOSED_DAYS = Table("closed_days")
@@ -52,11 +54,7 @@ def closed_days(readings: DataFrame) -> DataFrame:
     )
 
 
-def late_readings(readings: DataFrame) -> DataFrame:
-    """The rows that were received after their day had closed, just as they were delivered."""
-    return readings.where(F.col("received_at") >= _closing_time())
-
-
+@keeps_stragglers
 def start_daily_load(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Keep each meter's energy per UTC day, correcting a day whenever a late reading arrives."""
     days = daily_energy(stream_readings(spark, readings_path, pace))
@@ -66,12 +64,23 @@ def start_daily_load(spark: SparkSession, readings_path: str, output_path: str,
 def start_closed_days(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Publish each meter's day for good after a day's grace, and set aside readings that come later.
 
-    State covers the open days only. Files may overtake each other, as long as a reading that was
-    received in time arrives no later than the first row that closes its day.
+    State covers the open days only. A reading is set aside, as it was delivered and with the ``reason``, if it
+    was received after its day closed, or if it was in time but its file came after the day was published.
     """
     readings = stream_table(spark, READINGS, readings_path, pace)
-    tables = {CLOSED_DAYS: closed_days(readings), LATE_READINGS: late_readings(readings)}
-    return start_appends(tables, Output(spark, output_path), pace)
+    # As one stream, the days and the rows share their batches, so each row is either counted or set aside.
+    both = closed_days(readings).select(F.struct("*").alias("day")).unionByName(readings, allowMissingColumns=True)
+
+    def publish(batch: DataFrame, commit: Commit) -> None:
+        reason = F.when(F.col("received_at") >= _closing_time(), RECEIVED_LATE)
+        reason = reason.when(_closing_time() <= previous_clock(commit), BEHIND_WATERMARK)
+        late = F.when(reason.isNotNull(), F.struct(*readings.columns, reason.alias("reason")))
+        batch = materialize(batch.select("day", late.alias("late"), "received_at"))
+        advance_clock(commit, batch)
+        for table, part in ((CLOSED_DAYS, "day"), (LATE_READINGS, "late")):
+            commit.append(table, batch.where(F.col(part).isNotNull()).select(f"{part}.*"))
+
+    return start_batches(CLOSED_DAYS.name, both, Output(spark, output_path), pace, publish)
 
 
 def _closing_time() -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
@@ -10,12 +10,13 @@ from wattwarden.functions.energy import UNITS
 from wattwarden.functions.rules import THEFT
 from wattwarden.operators.duplicates import first_arrivals
 from wattwarden.plans.desk.alert_updates import alarming, as_alerts
-from wattwarden.plans.feed.meter_state import METER_STATE, initial_state, merge_readings, mergeable
-from wattwarden.plans.feed.readings import attributable
+from wattwarden.plans.feed.meter_state import METER_STATE, initial_state, mergeable, upsert_meters
+from wattwarden.plans.feed.readings import attributable, load_kw
 from wattwarden.session import scratch_folder
 from wattwarden.sources.outputs import Commit, Output, Table
-from wattwarden.sources.tables import METERS, READINGS
+from wattwarden.sources.tables import ALERTS, LOGS, METERS, READINGS
 from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_appends, start_batches, stream_readings
+from wattwarden.streaming.stragglers import keeps_stragglers
 
 STORED_READINGS = Table("readings")
 READING_LOGS = Table("logs")
@@ -25,26 +26,46 @@ READING_ALERTS = Table("alerts")
 READING_CONTENT = ["meter_id", "ts", "status", "current_load"]
 
 
+@keeps_stragglers
 def start_dedup_ingest(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Store the feed without redeliveries and retried writes, however far apart they arrive."""
     unique = first_arrivals(attributable(stream_readings(spark, readings_path, pace)), READING_CONTENT, "*")
     return start_appends({STORED_READINGS: unique}, Output(spark, output_path), pace)
 
 
+def logs_of(readings: DataFrame) -> DataFrame:
+    """One row of the log table per reading. Its id is the reading's, so it is the same on every run."""
+    return readings.select(
+        F.col("reading_id").alias("log_id"),
+        *("meter_id", "status", "ts", *_wording()),
+        load_kw(default=0.0).alias("load_value"),
+        F.col("status").eqNullSafe(THEFT).alias("is_critical"),
+    ).to(LOGS.struct)
+
+
+def alerts_of(readings: DataFrame) -> DataFrame:
+    """One row of the alert table per theft or fault reading, with the reading's id."""
+    raised = as_alerts(alarming(readings)).select("*", F.col("reading_id").alias("alert_id"), *_wording())
+    return raised.to(ALERTS.struct)
+
+
+@keeps_stragglers
+def start_recording(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
+    """Store and log each reading and raise its alert, in tables that every screen and stream can read."""
+    return start_batches("recording", _arrivals(spark, readings_path, pace), Output(spark, output_path), pace, _record)
+
+
+@keeps_stragglers
 def start_fanout(
     spark: SparkSession, readings_path: str, meters_path: str, output_path: str, pace: Pace = CATCH_UP
 ) -> Running:
     """Store and log each reading, raise its alert and update its meter, all in one commit per batch."""
-    readings = mergeable(stream_readings(spark, readings_path, pace))
+    readings = _arrivals(spark, readings_path, pace)
     output = Output(spark, output_path)
     output.start_with(METER_STATE, initial_state(METERS.read(spark, meters_path)))
 
     def fan_out(batch: DataFrame, commit: Commit) -> None:
-        stored = commit.append(STORED_READINGS, batch)
-        logs = stored.drop("lat", "lng").withColumnRenamed("load_kw", "load_value")
-        commit.append(READING_LOGS, logs.withColumn("is_critical", F.col("status").eqNullSafe(THEFT)))
-        commit.append(READING_ALERTS, as_alerts(alarming(stored)).drop("load_kw"))
-        commit.upsert(METER_STATE, merge_readings(output.read(METER_STATE), stored))
+        upsert_meters(commit, mergeable(_record(batch, commit)))
 
     return start_batches("fanout", readings, output, pace, fan_out)
 
@@ -65,6 +86,23 @@ def fanout_totals(output: Output) -> DataFrame:
     )
 
 
+def _arrivals(spark: SparkSession, readings_path: str, pace: Pace) -> DataFrame:
+    return first_arrivals(attributable(stream_readings(spark, readings_path, pace)), ["reading_id"], "*")
+
+
+def _record(batch: DataFrame, commit: Commit) -> DataFrame:
+    stored = commit.append(STORED_READINGS, batch)
+    commit.append(READING_LOGS, logs_of(stored))
+    commit.append(READING_ALERTS, alerts_of(stored))
+    return stored
+
+
+def _wording() -> list[Column]:
+    """The title and description that a reading's log and alert show."""
+    load = F.concat(F.lit("Load reported: "), "current_load", F.lit(" kW"))
+    return [F.concat("status", F.lit(" reading")).alias("title"), load.alias("description")]
+
+
 @query
 def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as stored by the duplicate-safe ingest."""

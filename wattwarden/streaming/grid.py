@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from wattwarden.catalog import query
 from wattwarden.plans.feed.readings import each_once
 from wattwarden.plans.feed.scorecards import grid_figures, status_counts, with_city
+from wattwarden.reporting import without_problems
 from wattwarden.session import scratch_folder
 from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import READINGS, ZONES
 from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_batches, start_upserts, stream_readings
+from wattwarden.streaming.stragglers import keeps_stragglers
 
 SCORECARD = Table("scorecard")
 CITY_HOURS = Table("city_hours", key=("city", "hour_start"))
 
 
+@keeps_stragglers
 def start_scorecard(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Publish the grid's status breakdown, efficiency and estimated loss after every batch."""
     figures = grid_figures(stream_readings(spark, readings_path, pace))
@@ -27,6 +30,7 @@ def start_scorecard(spark: SparkSession, readings_path: str, output_path: str, p
     return start_batches(SCORECARD.name, figures, Output(spark, output_path), pace, publish, "complete")
 
 
+@keeps_stragglers
 def start_city_hours(
     spark: SparkSession, readings_path: str, zones_path: str, output_path: str, pace: Pace = CATCH_UP
 ) -> Running:
@@ -44,7 +48,8 @@ def start_city_hours(
 @query
 def stream_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live scorecard once the whole feed has arrived."""
-    return start_scorecard(spark, READINGS.path_in(data_dir), scratch_folder(spark, "grid")).wait().read(SCORECARD)
+    job = start_scorecard(spark, READINGS.path_in(data_dir), scratch_folder(spark, "grid"))
+    return without_problems(job.wait().read(SCORECARD))
 
 
 @query

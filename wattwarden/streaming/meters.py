@@ -7,28 +7,41 @@ from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
 from wattwarden.functions.display import pin_colour
-from wattwarden.functions.energy import OPENING_UNITS, UNITS, flat_estimate, reading_units
-from wattwarden.functions.numbers import without_nan
+from wattwarden.functions.energy import OPENING_UNITS, UNITS, flat_estimate, reading_units, units_problem
+from wattwarden.functions.numbers import or_else, without_nan
 from wattwarden.plans.desk.logs import log_statistics
 from wattwarden.plans.feed.readings import attributable, load_kw, meter_loads
+from wattwarden.reporting import without_problems
 from wattwarden.session import scratch_folder
 from wattwarden.sources.outputs import Output, Table
 from wattwarden.sources.tables import LOGS, READINGS
 from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_upserts, stream_readings, stream_table
+from wattwarden.streaming.stragglers import keeps_stragglers
 
 METER_UNITS = Table("meter_units", key=("meter_id",))
 LATEST_READINGS = Table("latest_readings", key=("meter_id",))
 LOG_STATISTICS = Table("log_statistics", key=("meter_id",))
 
 
+@keeps_stragglers
 def start_units(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
-    """Keep every meter's cumulative units and bill estimate, starting from the opening balance."""
-    units = (F.sum(reading_units(F.col("load_kw"))) + OPENING_UNITS).try_cast(UNITS)
+    """Keep every meter's cumulative units and bill estimate, starting from the opening balance.
+
+    A load too large for the units' type adds nothing and counts in ``oversized_loads``; units too large are
+    null. Either way the meter's ``problem`` says so.
+    """
     totals = (
         meter_loads(stream_readings(spark, readings_path, pace))
+        .withColumn("added", reading_units(F.col("load_kw")))
         .groupBy("meter_id")
-        .agg(F.count("*").alias("readings"), F.max("ts").alias("last_ts"), units.alias("units"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.max("ts").alias("last_ts"),
+            (or_else(F.sum("added"), 0) + OPENING_UNITS).try_cast(UNITS).alias("units"),
+            F.count_if(F.isnull("added")).alias("oversized_loads"),
+        )
         .withColumn("bill_est", flat_estimate(F.col("units")))
+        .withColumn("problem", units_problem(F.col("units"), F.col("oversized_loads") > 0))
     )
     return start_upserts(totals, Output(spark, output_path), METER_UNITS, pace)
 
@@ -63,7 +76,8 @@ def start_log_statistics(spark: SparkSession, logs_path: str, output_path: str,
 @query
 def stream_meter_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter's live units and bill estimate once the whole feed has arrived."""
-    return start_units(spark, READINGS.path_in(data_dir), scratch_folder(spark, "units")).wait().read(METER_UNITS)
+    job = start_units(spark, READINGS.path_in(data_dir), scratch_folder(spark, "units"))
+    return without_problems(job.wait().read(METER_UNITS)).drop("oversized_loads")
 
 
 @query

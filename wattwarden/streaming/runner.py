@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from wattwarden.reporting import log
 from wattwarden.session import is_local, short_lived_scratch
 from wattwarden.sources import files
-from wattwarden.sources.outputs import Commit, Output, Table
+from wattwarden.sources.outputs import BATCH_SUFFIX, Commit, Output, Table, locate
 from wattwarden.sources.tables import READINGS, StoredTable
 
 # State grows with the feed, so it is kept off the heap. A session's own values take precedence.
@@ -37,7 +37,7 @@ class Pace:
 
     By default reading ids are remembered for good, so files may come in any order. ``forget_after``,
     such as ``"7 days"``, bounds that state. It is a promise that no file lags further than that behind
-    the newest ``received_at``; readings that do are ignored.
+    the newest ``received_at``; readings that do are set aside (see `stragglers`).
     """
 
     every: str | None = None
@@ -79,8 +79,13 @@ class Running:
 
 
 def stream_table(spark: SparkSession, table: StoredTable, path: str, pace: Pace) -> DataFrame:
-    """The Parquet files of a stored table as a stream."""
+    """The Parquet files of a stored table as a stream, or the ``<output>/<table>`` that another stream appends to."""
     files.require(spark, path, f"{table.name} table")
+    output, written = locate(spark, path)
+    if files.exists(spark, batches := f"{path}/*{BATCH_SUFFIX}"):
+        path = batches
+    elif output.has(written) and not files.exists(spark, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} can't be followed: only a table that a stream appends to can")
     return stream_files(spark, path, table.schema, pace, "parquet")
 
 
@@ -114,16 +119,17 @@ def start_batches(
 ) -> Running:
     """Have ``write`` turn each batch into one commit of the output.
 
-    A commit is labelled with its batch, so a batch that Spark replays after a stop writes nothing.
+    A commit notes its batch, so a batch that Spark replays after a stop writes nothing.
     """
+    last_batch = f"last batch of {name}"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        label = f"{name}-{batch_id}"
-        if output.has_commit(label):
+        if batch_id <= output.note(last_batch, -1):
             # The batch must still run, for the sake of the state stores upstream.
             batch.write.format("noop").mode("append").save()
             return
-        with short_lived_scratch(), output.commit(label) as commit:
+        with short_lived_scratch(), output.commit(f"{name}-{batch_id}") as commit:
+            commit.notes[last_batch] = batch_id
             write(batch, commit)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(commit_batch)
