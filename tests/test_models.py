@@ -9,14 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.tables import matrix_of, rows_of
+from tests.tables import at, frame, matrix_of, rows_of
 from wattwarden.operators import metrics
 from wattwarden.operators.scaling import MinMaxScaler, StandardScaler
 from wattwarden.plans.consumption.anomaly import consumer_zscores
-from wattwarden.plans.models import chain, forests, preprocessing, reading_status, theft, theft_types
-from wattwarden.sources.exports import export_path_in, load_export
+from wattwarden.plans.consumption.variants import with_variants
+from wattwarden.plans.models import chain, forests, preprocessing, reading_status, statement_risk, theft, theft_types
+from wattwarden.sources.exports import export_path_in, load_export, to_wide
 from wattwarden.sources.outputs import Output
-from wattwarden.sources.tables import READINGS
+from wattwarden.sources.tables import LOGS, READINGS, STATEMENTS
 from wattwarden.streaming import scoring
 
 
@@ -143,6 +144,23 @@ def test_the_feature_classifier(spark, sample_dir, tmp_path):
     assert forests.load_forest(spark, str(tmp_path)).numFeatures == 7
 
 
+def test_a_shorter_export_without_flags_is_scored_from_the_saved_files(spark, small_dir, tmp_path, monkeypatch):
+    old, new, model, output = (str(tmp_path / name) for name in ("old.parquet", "new.csv", "model", "out"))
+    wide = pq.read_table(export_path_in(small_dir))
+    wide = wide.append_column("region", [["north"] * len(wide)])
+    pq.write_table(wide, old)
+    pyarrow.csv.write_csv(wide.drop_columns(wide.column_names[1:12]), new)
+    before = table_of(theft.run_feature_training(spark, old, model)).set_index("cons_no")
+    monkeypatch.delattr(forests, "fit_forest")
+    theft.run_feature_scoring(spark, model, new, output)
+    after = table_of(Output(spark, output).read(theft.FEATURE_SCORES)).set_index("cons_no")
+    assert len(after) == len(wide) and after.theft_probability.corr(before.theft_probability) > 0.8
+    with pytest.raises(FileNotFoundError, match="No forest"):
+        theft.run_feature_scoring(spark, output, new, output)
+    with pytest.raises(ValueError, match="not of theft type"):
+        theft_types.run_case_typing(spark, model, old, output)
+
+
 def test_two_stages_combine_the_scan_and_the_classifier(spark, sample_dir, trained, tmp_path):
     verdicts = theft.run_two_stages(spark, export_path_in(sample_dir), str(tmp_path))
     scanned = consumer_zscores(spark, sample_dir)
@@ -171,7 +189,33 @@ def test_the_chain_goes_on_from_its_last_finished_stage(spark, sample_dir, tmp_p
     assert len(list(Path(tmp_path, chain.BALANCED.name).iterdir())) == 1
 
 
-def test_theft_types_are_told_apart(spark, sample_dir, tmp_path):
+def test_the_chain_refuses_stages_of_another_input_or_other_settings(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.delattr(chain, "balance")
+    wide, path, output = pq.read_table(export_path_in(small_dir)), export_path_in(str(tmp_path)), str(tmp_path / "out")
+    pq.write_table(wide, path)
+    with pytest.raises(NameError):
+        chain.run_chain(spark, path, output)
+    with pytest.raises(ValueError, match="other trees, seed;"):
+        chain.run_chain(spark, path, output, trees=3, seed=1)
+    with pytest.raises(ValueError, match="other split;"):
+        chain.run_unseen_chain(spark, path, output)
+    pq.write_table(wide.set_column(5, wide.column_names[5], wide[6]), path)
+    with pytest.raises(ValueError, match="other input;"):
+        chain.run_chain(spark, path, output)
+
+
+def test_no_training_row_descends_from_an_unseen_consumer(spark, sample_dir, tmp_path):
+    scores = table_of(chain.run_unseen_chain(spark, export_path_in(sample_dir), str(tmp_path)))
+    assert_separates_held_out_theft(scores)
+    unseen, seen = scores[scores.split_name == "test"], scores[scores.split_name == "train"]
+    assert (unseen.label == unseen.prediction).mean() >= 0.89
+    assert (unseen.training_rows == 0).all() and (seen.training_rows >= 4).all()
+    assert set(seen.groupby("label").training_rows.sum()) == {4 * (seen.label == 0).sum()}
+    parents = rows_of(Output(spark, str(tmp_path)).read(chain.BALANCED), "base_cons_no", "neighbour_cons_no")
+    assert {name.rpartition("/")[0] for pair in parents for name in pair if name} == set(seen.cons_no)
+
+
+def test_theft_types_are_told_apart(spark, sample_dir, tmp_path, monkeypatch):
     rows = table_of(theft_types.run_type_training(spark, export_path_in(sample_dir), str(tmp_path)))
     assert len(rows) == 4000 and (rows.groupby("cons_no").split_name.nunique() == 1).all()
     held_out = rows[rows.split_name == "test"]
@@ -179,6 +223,19 @@ def test_theft_types_are_told_apart(spark, sample_dir, tmp_path):
     assert len(held_out) == 800 and right.mean() > 0.55 and right[held_out.theft_type == "Total_Bypass"].mean() > 0.85
     assert forests.load_forest(spark, str(tmp_path)).numClasses == 4
 
+    monkeypatch.delattr(forests, "fit_forest")
+    export = load_export(spark, sample_dir)
+    # Cases made up for this test: honest consumers under a total bypass, and one who never consumed.
+    variants = with_variants(export.series().where("label = 0"), seed=7, relabel=True)
+    cases = to_wide(variants.where("theft_type = 'Total_Bypass'"), export.days)
+    cases = cases.unionByName(spark.sql("VALUES ('idle', 1), ('honest', 0) t(cons_no, flag)"), allowMissingColumns=True)
+    cases.write.parquet(str(tmp_path / "cases"))
+    typed = table_of(theft_types.run_case_typing(spark, *map(str, (tmp_path, tmp_path / "cases", tmp_path / "out"))))
+    typed = typed.set_index("cons_no")
+    assert "honest" not in typed.index and typed.loc["idle"].isna().tolist() == [False, True, True, True]
+    assert (typed.likely_type == "Total_Bypass").mean() > 0.85
+    assert typed.type_probability.dropna().between(1 / 3, 1).all()
+
 
 def test_reading_statuses_are_recognised_on_the_latest_dates(spark, sample_dir):
     labelled = reading_status.reading_status_classifier(spark, sample_dir)
@@ -192,6 +249,55 @@ def test_reading_statuses_are_recognised_on_the_latest_dates(spark, sample_dir):
     assert right.mean() > 0.88 and (right.groupby(held_out.status).mean() > 0.65).all()
 
 
+def test_lacking_confidences_are_filled_once(spark, sample_dir, tmp_path, monkeypatch):
+    model, output = str(tmp_path / "model"), Output(spark, str(tmp_path / "out"))
+    reading_status.run_status_training(spark, READINGS.path_in(sample_dir), model)
+    monkeypatch.delattr(forests, "fit_forest")
+    stored = LOGS.load(spark, sample_dir)
+    result = reading_status.run_confidence_backfill(spark, model, LOGS.path_in(sample_dir), output.path)
+    rows = table_of(result).merge(table_of(stored), on="log_id", suffixes=("", "_stored"))
+    scorable = rows.ts.notna() & np.isfinite(rows.load_value)
+    known = scorable & rows.status.isin(["Normal", "Theft", "Fault"])
+    assert (rows.predicted_status.notna() == scorable).all()
+    assert (rows.filled == (known & rows.ml_confidence_stored.isna())).all()
+    assert rows.ml_confidence[~rows.filled].equals(rows.ml_confidence_stored[~rows.filled])
+    assert (rows.status == rows.predicted_status)[known].groupby(rows.status).mean().min() >= 0.65
+    assert rows[rows.filled].groupby("status").ml_confidence.mean().min() >= 60
+
+    updated = output.read(reading_status.SCORED_LOGS)
+    assert updated.drop("ml_confidence").exceptAll(stored.drop("ml_confidence")).isEmpty()
+    again = reading_status.run_confidence_backfill(spark, model, f"{output.path}/{LOGS.name}", output.path)
+    assert again.where("filled").isEmpty() and updated.exceptAll(output.read(reading_status.SCORED_LOGS)).isEmpty()
+
+
+def test_unrated_statements_are_rated(spark, sample_dir):
+    rated, stored = statement_risk.statement_risk_rating(spark, sample_dir), STATEMENTS.load(spark, sample_dir)
+    rows = table_of(rated).merge(table_of(stored), on="usage_id", suffixes=("", "_stored"), validate="1:1")
+    assert len(rows) == stored.count() and rows.high_probability.between(0, 1).all()
+    assert ((rows.split_name == "unrated") != rows.theft_risk_stored.isin(["High", "Low"])).all()
+    assert (rows[rows.split_name != "unrated"].groupby("meter_id").split_name.nunique() == 1).all()
+    held_out = rows[rows.split_name == "test"]
+    ranks = held_out.high_probability.rank()[held_out.theft_risk == "High"]
+    assert (ranks.mean() - (len(ranks) + 1) / 2) / (len(held_out) - len(ranks)) >= 0.85
+    filled, kept = rows[rows.filled], rows[~rows.filled]
+    assert filled.theft_risk_stored.isna().all() and (kept.theft_risk == kept.theft_risk_stored).all()
+    assert ((filled.theft_risk == "High") == (filled.high_probability > 0.5)).all()
+    assert np.allclose(filled.confidence, 50 + 100 * (filled.high_probability - 0.5).abs(), rtol=0, atol=0.5)
+    assert kept.confidence.equals(kept.confidence_stored)
+
+
+def test_a_statement_s_signs_come_from_strictly_earlier_ones(spark):
+    levels = [(at(), 2), (at(days=31), None), (at(days=62), 4), (at(days=62), 1), (at(days=93), 3), (None, 9)]
+    rows = [
+        {"usage_id": number, "meter_id": "m", "ts": ts, "units": level and np.expm1(level)}
+        for number, (ts, level) in enumerate(levels)
+    ]
+    signs = [row[1] for row in rows_of(statement_risk.with_signs(frame(spark, STATEMENTS, rows)), "usage_id", "signs")]
+    none = [statement_risk.MISSING]
+    expected = [[5, 2] + none * 3, [6] + none * 4, [7, 4, 2, 2, 2], [7, 1, -1, -1, -1], [8, 3, -1, -1, 0]]
+    assert np.allclose(signs, [*expected, none + [9] + none * 3])
+
+
 @pytest.mark.parametrize(
     "query",
     [

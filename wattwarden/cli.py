@@ -20,12 +20,12 @@ from wattwarden.plans.billing import statements, tariff
 from wattwarden.plans.consumption import anomaly, balancing, features, ingest, profile, variants
 from wattwarden.plans.desk import alert_updates, faults, lifecycle
 from wattwarden.plans.feed import documents, loads, meter_state
-from wattwarden.plans.models import chain, preprocessing, reading_status, theft, theft_types
+from wattwarden.plans.models import chain, preprocessing, reading_status, statement_risk, theft, theft_types
 from wattwarden.reporting import log
 from wattwarden.session import build_session
 from wattwarden.sources.exports import is_parquet
 from wattwarden.sources.outputs import CSV_OPTIONS, Output, Table, locate
-from wattwarden.streaming import alerts, days, feed, grid, meters, reports, scoring
+from wattwarden.streaming import alerts, days, feed, grid, meters, reports, scoring, screens
 from wattwarden.streaming.runner import Pace, Running
 
 SHOWN_ROWS = 20
@@ -69,9 +69,15 @@ JOBS: dict[str, Callable[..., DataFrame | Output | Running]] = {
     "evaluate": theft.run_evaluation,
     "detect": theft.run_two_stages,
     "chain": chain.run_chain,
+    "chain-unseen": chain.run_unseen_chain,
     "train-on-features": theft.run_feature_training,
+    "score-on-features": theft.run_feature_scoring,
     "train-theft-types": theft_types.run_type_training,
+    "type-theft-cases": theft_types.run_case_typing,
     "train-reading-status": reading_status.run_status_training,
+    "backfill-confidence": reading_status.run_confidence_backfill,
+    "train-statement-risk": statement_risk.run_risk_training,
+    "rate-statements": statement_risk.run_risk_rating,
     "ingest-documents": documents.run_document_ingest,
     "export-feed": loads.run_feed_export,
     "merge-readings": meter_state.run_state_upsert,
@@ -81,7 +87,9 @@ JOBS: dict[str, Callable[..., DataFrame | Output | Running]] = {
     "archive": faults.run_archiving,
     "bill": tariff.run_billing,
     "refresh-statements": statements.run_refresh,
+    "publish-screens": screens.run_screens,
     "stream-feed": feed.start_fanout,
+    "stream-record": feed.start_recording,
     "stream-dedup": feed.start_dedup_ingest,
     "stream-scorecard": grid.start_scorecard,
     "stream-city-hours": grid.start_city_hours,
@@ -99,7 +107,7 @@ JOBS: dict[str, Callable[..., DataFrame | Output | Running]] = {
 _PACE_OPTIONS = {
     "every": (str, "keep running and look for files at this interval, such as '7 seconds'"),
     "files_per_batch": (int, "take at most this many files into one batch"),
-    "forget_after": (str, "forget reading ids this long after receipt, such as '7 days'; later files are ignored"),
+    "forget_after": (str, "forget reading ids this long after receipt, such as '7 days'; later ones are set aside"),
 }
 
 

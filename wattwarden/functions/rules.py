@@ -11,9 +11,9 @@ from wattwarden.functions.times import utc_hour
 # Statuses of readings, logs and alerts.
 NORMAL, THEFT, FAULT = STATUSES = ("Normal", "Theft", "Fault")
 
-# Types of alerts, and the theft risk that statements single out.
+# Types of alerts, and the theft risks of statements.
 WARNING, CRITICAL = "Warning", "Critical"
-HIGH_RISK = "High"
+LOW_RISK, HIGH_RISK = RISKS = ("Low", "High")
 
 # Statuses and types of fault reports.
 PENDING, RESOLVED = "Pending", "Resolved"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
-from wattwarden.operators.holdout import SEED, TRAIN, split_rule
+from wattwarden.operators.holdout import SEED, TEST_SHARE, TRAIN, split_rule
 from wattwarden.operators.scaling import MinMaxScaler, StandardScaler
 from wattwarden.reporting import report
 from wattwarden.session import materialize, scratch_folder
@@ -16,9 +16,9 @@ from wattwarden.sources.outputs import Output, Table
 TRAINING_SEQUENCES = Table("training_sequences")
 
 
-def split_name(labels: DataFrame, seed: int = SEED) -> Column:
-    """``test`` for exactly a random fifth of each label's consumers, else ``train``."""
-    return split_rule(labels, "cons_no", "label", seed=seed).alias("split_name")
+def split_name(labels: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE) -> Column:
+    """``test`` for exactly a random fifth, or another share, of each label's consumers, else ``train``."""
+    return split_rule(labels, "cons_no", "label", test_share=test_share, seed=seed).alias("split_name")
 
 
 def split_series(export: Export, seed: int = SEED) -> DataFrame:

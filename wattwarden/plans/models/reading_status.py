@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
+from wattwarden.functions.numbers import finite, or_else
 from wattwarden.functions.rules import STATUSES
 from wattwarden.functions.times import utc_date, utc_hour
 from wattwarden.operators.holdout import SEED, TEST, TRAIN
@@ -15,8 +16,10 @@ from wattwarden.plans.feed.readings import each_once, load_kw
 from wattwarden.plans.models import forests
 from wattwarden.plans.models.preprocessing import train_rows
 from wattwarden.session import materialize, scratch_folder
-from wattwarden.sources.outputs import Output
-from wattwarden.sources.tables import READINGS
+from wattwarden.sources.outputs import Output, Table
+from wattwarden.sources.tables import LOGS, READINGS
+
+SCORED_LOGS = Table(LOGS.name)
 
 
 def labelled_readings(readings: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def labelled_readings(readings: DataFrame) -> DataFrame:
 def run_status_training(spark: SparkSession, readings_path: str, model_path: str, *, seed: int = SEED) -> DataFrame:
     """Train and save a classifier of reading status, and label every usable reading with it."""
     rows = labelled_readings(READINGS.read(spark, readings_path))
-    features = F.array("load_kw", utc_hour("ts").cast("double"))
+    features = _features(F.col("load_kw"))
     forest = forests.fit_forest(
         train_rows(rows).select("*", forests.class_number("status", STATUSES)),
         features,
@@ -51,7 +54,7 @@ def run_status_training(spark: SparkSession, readings_path: str, model_path: str
         minInstancesPerNode=20,
     )
     with Output(spark, model_path).commit() as commit:
-        forests.save_forest(forest, commit)
+        forests.save_forest(forest, commit, forests.READING_STATUS)
     return forests.with_probabilities(rows, forest, features).select(
         "reading_id",
         "status",
@@ -61,7 +64,42 @@ def run_status_training(spark: SparkSession, readings_path: str, model_path: str
     )
 
 
+def run_confidence_backfill(spark: SparkSession, model_path: str, logs_path: str, output_path: str) -> DataFrame:
+    """Fill in the confidence that logs lack, by the saved status classifier, and write the updated log table.
+
+    The confidence is the probability of the log's own status in percent. Stored confidences stay, and a log
+    without a time, a finite load or a known status gets none.
+    """
+    logs, forest = LOGS.read(spark, logs_path), forests.load_forest(spark, model_path, forests.READING_STATUS)
+    is_scored = F.isnotnull("ts") & finite("load_value").isNotNull()
+    own_status = F.get("probabilities", forests.class_number("status", STATUSES).cast("int"))
+    confidence = F.when(is_scored, F.round(own_status * 100).cast("int"))
+    scored = forests.with_probabilities(logs, forest, _features(finite("load_value"))).withColumns(
+        {
+            "predicted_status": F.when(is_scored, forests.likeliest_class(STATUSES)),
+            "filled": F.isnull("ml_confidence") & confidence.isNotNull(),
+            "ml_confidence": F.coalesce("ml_confidence", confidence),
+        }
+    )
+    scored = materialize(scored.drop("probabilities"))
+    with Output(spark, output_path).commit() as commit:
+        commit.replace(SCORED_LOGS, scored.select(logs.columns))
+    return scored.select("log_id", "status", "predicted_status", "ml_confidence", "filled")
+
+
+def _features(load: Column) -> Column:
+    return F.array(or_else(load, 0.0), or_else(utc_hour("ts"), 0).cast("double"))
+
+
 @query
 def reading_status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status that a classifier gives each reading, with its confidence in percent."""
     return run_status_training(spark, READINGS.path_in(data_dir), scratch_folder(spark, "model"))
+
+
+@query
+def log_confidence_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log's predicted status, and its confidence as stored or as filled in by the saved classifier."""
+    folder = scratch_folder(spark, "confidence")
+    run_status_training(spark, READINGS.path_in(data_dir), f"{folder}/model")
+    return run_confidence_backfill(spark, f"{folder}/model", LOGS.path_in(data_dir), f"{folder}/logs")

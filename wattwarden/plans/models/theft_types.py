@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
 from wattwarden.functions.numbers import finite, or_else
+from wattwarden.functions.series import array_sum
 from wattwarden.operators.holdout import SEED, split_rule
 from wattwarden.plans.consumption.variants import THEFT_FACTORS, with_variants
 from wattwarden.plans.models import forests
 from wattwarden.plans.models.preprocessing import train_rows
 from wattwarden.session import materialize, scratch_folder
-from wattwarden.sources.exports import export_path_in, read_export
-from wattwarden.sources.outputs import Output
+from wattwarden.sources.exports import export_path_in, label_column, read_export
+from wattwarden.sources.outputs import Output, Table
 
 THEFT_TYPES = tuple(THEFT_FACTORS)
 
+TYPED_CASES = Table("typed_cases")
+
 
 def with_shape(series: DataFrame) -> DataFrame:
     """Replace ``kwh`` by ``shape``: quantiles of the level of a series and of its day-to-day jumps.
@@ -58,12 +61,36 @@ def run_type_training(spark: SparkSession, input_path: str, model_path: str, *,
         seed=seed,
     )
     with Output(spark, model_path).commit() as commit:
-        forests.save_forest(forest, commit)
+        forests.save_forest(forest, commit, forests.THEFT_TYPE)
     return forests.with_probabilities(rows, forest, F.col("shape")).select(
         "cons_no", "theft_type", "split_name", forests.likeliest_class(THEFT_TYPES).alias("predicted_type")
     )
 
 
+def run_case_typing(spark: SparkSession, model_path: str, input_path: str, output_path: str) -> DataFrame:
+    """Name the likely kind of theft of every consumer flagged for it, by the saved classifier; write the list.
+
+    ``type_probability`` is that kind's probability given that there is theft. A high ``normal_probability``
+    means that the series shows little sign of any kind. Without a day of consumption all three are null.
+    """
+    cases = read_export(spark, input_path).where(label_column() == 1).series()
+    forest = forests.load_forest(spark, model_path, forests.THEFT_TYPE)
+    shapes = with_shape(cases.withColumn("consuming_days", F.size(F.filter("kwh", lambda cell: cell > 0))))
+    normal, *kinds = THEFT_TYPES
+    findings = {
+        "likely_type": forests.likeliest_class(kinds),
+        "type_probability": F.try_divide(F.array_max("probabilities"), array_sum(F.col("probabilities"))),
+        "normal_probability": F.col(normal),
+    }
+    typed = (
+        forests.with_probabilities(shapes, forest, F.col("shape"))
+        .withColumns({normal: F.col("probabilities")[0], "probabilities": F.slice("probabilities", 2, len(kinds))})
+        .withColumns({name: F.when(F.col("consuming_days") > 0, value) for name, value in findings.items()})
+    )
+    with Output(spark, output_path).commit() as commit:
+        return commit.replace(TYPED_CASES, typed.select("cons_no", "consuming_days", *findings))
+
+
 def _quantile(sorted_values: str, point: float) -> Column:
     return F.get(sorted_values, F.floor(F.size(sorted_values) * point).cast("int"))
 
@@ -72,3 +99,11 @@ def _quantile(sorted_values: str, point: float) -> Column:
 def theft_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind of theft that a classifier reads from each variant's own series."""
     return run_type_training(spark, export_path_in(data_dir), scratch_folder(spark, "model"))
+
+
+@query
+def theft_case_typing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely kind of theft of every consumer whom an inspection flagged, from a saved classifier."""
+    folder = scratch_folder(spark, "cases")
+    run_type_training(spark, export_path_in(data_dir), f"{folder}/model")
+    return run_case_typing(spark, f"{folder}/model", export_path_in(data_dir), f"{folder}/cases")
