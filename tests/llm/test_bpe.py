@@ -14,7 +14,7 @@ from tests.tables import plan_of, rows_of
 from wattwarden.llm.bpe import SPLIT_PATTERN, Encoder, decode_ids, encode_texts, join, read_ranks
 from wattwarden.llm.queries import RANKS_FILE, token_round_trips
 
-AWKWARD_PARTS = [*" \n\t\x1c\x85\xa0\u2028'.=0éß字🙂\u0301\x00", "  ", "'ll", "'re", "l", "r", "e", "a", "aaaa", "the", "12"]
+AWKWARD_PARTS = [*" \n\t\x1c\x85\xa0\u2028'.=0éß字🙂\u0301\x00", "  ", *"'ll 're l r e a aaaa the 12".split()]
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +95,7 @@ def test_the_query_digests_what_the_library_gives(spark, sample_dir, library):
     expected = []
     for doc in stored(sample_dir, "documents"):
         ids = library.encode_ordinary(doc["text"])
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed, doc["text"].encode()))
         expected.append((doc["doc_id"], len(ids), *digests))
     assert rows_of(token_round_trips(spark, sample_dir)) == sorted(expected)

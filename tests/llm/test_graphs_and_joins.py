@@ -12,7 +12,8 @@ from wattwarden.llm.components import connected_components
 
 def test_a_long_chain_and_a_hub_in_small_chunks(spark, no_broadcasts):
     chain = random.Random(0).sample(range(600), 600)
-    edges = [*zip(chain, chain[1:]), *((2_000, spoke) for spoke in range(1_000, 1_300)), (7, 7), (None, 5), (3_000, 3_001)]
+    edges = [*zip(chain, chain[1:]), *((2_000, spoke) for spoke in range(1_000, 1_300))]
+    edges += [(7, 7), (None, 5), (3_000, 3_001)]
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     spark.conf.set(setting, 50)
     try:

@@ -17,7 +17,8 @@ TRAINING = [(seed, prose(seed, 60, lang), lang) for lang in SYLLABLES for seed i
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return learn_languages(documents(spark, [*TRAINING, *TRAINING[:1] * 20, (1, None, "en"), (2, "qqq", None)], "label"))
+    without_effect = [*TRAINING[:1] * 20, (1, None, "en"), (2, "qqq", None)]
+    return learn_languages(documents(spark, TRAINING + without_effect, "label"))
 
 
 def features(word, width):

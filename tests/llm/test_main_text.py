@@ -21,14 +21,14 @@ LINKS = "<ul>" + '<li><a href="/x">Another page of this site</a></li>' * 6 + "</
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article><p>{OTHER}</p></main>"
     f"<aside><article><h1>Teaser</h1><p>{OTHER}</p></article></aside><footer>{OTHER}</footer>",
-    "named boxes": f'<div id="siteHeader">Site</div><div class="cookie-notice">{OTHER}</div><div class="post">{BODY}</div>'
-    f'<div class="comments"><div><p>{OTHER}</p></div><p>{OTHER}</p></div>',
+    "named boxes": f'<div id="siteHeader">Site</div><div class="cookie-notice">{OTHER}</div>'
+    f'<div class="post">{BODY}</div><div class="comments"><div><p>{OTHER}</p></div><p>{OTHER}</p></div>',
     "nameless boxes": f"<div>We use cookies.</div><div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>© Us</div>",
     "nested nameless boxes": f"<div><div><p>Welcome</p>{LINKS}</div><div>{BODY}</div><div><p>© Us</p></div></div>",
     "layout table": f"<table><tr><td>Welcome{LINKS}<td>{BODY}<td>{LINKS}Call us</table>",
     "bare lines": f"Welcome{LINKS}{BODY}{LINKS}Goodbye",
     "form around the page": f"<form><div>{LINKS}</div><div>{BODY}</div><button>Send</button></form>",
-    "misleading wrapper": f'<div class="with-sidebar"><article>{BODY}</article><div class="sidebar">{OTHER}</div></div>',
+    "misnamed wrapper": f'<div class="with-sidebar"><article>{BODY}</article><div class="sidebar">{OTHER}</div></div>',
     "advert in the article": "<article>" + BODY.replace("<p>End", f'<div class="ad"><p>{OTHER}</div><p>End'),
     "hidden parts": f'<article>{BODY}<p hidden>x<p style="display: none">y</p><noscript><p>z</p></noscript></article>',
 }

@@ -44,7 +44,8 @@ def test_recall_across_shards_with_unequal_lengths_and_a_hot_vector(spark):
     matrix = (draw.standard_normal((3_000, 16)) * draw.lognormal(size=(3_000, 1))).astype(np.float32)
     matrix[::3] = 3 * matrix[0]
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
-    result = nearest_neighbours(vectors, vectors.where("vec_id < 100"), 10, ForestSettings(shard_rows=800, block_rows=50))
+    settings = ForestSettings(shard_rows=800, block_rows=50)
+    result = nearest_neighbours(vectors, vectors.where("vec_id < 100"), 10, settings)
     assert recall_of(result, range(3_000), matrix.astype(float), 10) >= 0.93
 
 

@@ -33,7 +33,8 @@ def judged(spark, rows, *clashing):
 def test_statistics_match_their_sql(spark, small_dir, tmp_path):
     texts = [None, "", " \n\x0b", "a", "a a a a a", "a a a a a a", "a b c d e x a b c d e", "x\n\n \nx\nx \nx\r\nx"]
     texts += ["é\xa0字\x1c🙂 <#> \x00", "a b c d e f g " * 3, f"{'long' * 9}a {'long' * 9}b " * 4, prose(1, 3_000)]
-    rows = [(doc["doc_id"], doc["text"]) for doc in stored(small_dir, "documents")] + [(None, text) for text in texts * 2]
+    rows = [(doc["doc_id"], doc["text"]) for doc in stored(small_dir, "documents")]
+    rows += [(None, text) for text in texts * 2]
     data_dir = data_folder(tmp_path, "documents", table(DOCUMENTS, rows))
     statement = (files("wattwarden.llm") / "sql" / "text_statistics.sql").read_text()
     assert_matches_sql(document_quality(spark, data_dir).drop("kept", "distance"), statement, data_dir)
@@ -80,6 +81,6 @@ def test_too_few_texts_leave_it_to_the_base_rules(spark):
 
 
 def test_verdicts_agree_with_the_sample_s_labels(spark, sample_dir):
-    verdicts = {doc_id: rest for doc_id, *rest in rows_of(document_quality(spark, sample_dir), "doc_id", "base_failed", "kept")}
-    open_cases = [label for label in stored(sample_dir, "labels") if not verdicts[label["doc_id"]][0]]
-    assert np.mean([verdicts[label["doc_id"]][1] == label["quality"] for label in open_cases]) >= 0.9
+    kept = dict(rows_of(document_quality(spark, sample_dir).where("NOT base_failed"), "doc_id", "kept"))
+    labels = [label for label in stored(sample_dir, "labels") if label["doc_id"] in kept]
+    assert np.mean([kept[label["doc_id"]] == label["quality"] for label in labels]) >= 0.9

@@ -14,9 +14,9 @@ from wattwarden.llm.url_filter import filter_urls, rule_table
 from wattwarden.llm.urls import canonical_url
 
 ODD_URLS = [
-    *(None, "", "example.com/en/", "://", "http://example.com", "http://example.com?/en/", "HTTP://WWW.Example.COM/en/"),
+    *(None, "", "example.com/en/", "://", "http://example.com", "http://example.com?/en/"),
     *("http://notexample.com/en/", "http://a.www.example.com/en/x", "http://example.com:80/en/", "x://net/es/#a://b"),
-    *("http://É.NET/fr/\nx", "http://a.net/ES/", "http://" + "a." * 50_000 + "net/fr/"),
+    *("http://É.NET/fr/\nx", "http://a.net/ES/", "HTTP://WWW.Example.COM/en/", "http://" + "a." * 50_000 + "net/fr/"),
 ]
 
 

@@ -97,8 +97,8 @@ def jaccard_join(
     """
     plain = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"))
     key = digest(F.col("text"))
-    signed = plain.select("doc_id", key.alias("key"), signature(docs.sparkSession, F.col("text"), similarity).alias("s"))
-    signed = materialize(signed.select("doc_id", "key", "s.*"))
+    signed = plain.withColumns({"key": key, "paths": signature(docs.sparkSession, F.col("text"), similarity)})
+    signed = materialize(signed.select("doc_id", "key", "paths.*"))
     texts = signed.groupBy("key", "shingles").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     tag = F.xxhash64("key").alias("tag")
 

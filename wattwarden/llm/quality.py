@@ -97,7 +97,7 @@ def judge_quality(
     the base rules, and in a group without norms, where the base rules alone decide. While groups are few
     enough to broadcast, the rows are not shuffled.
     """
-    located = measured.select(F.struct("*").alias("row"), F.to_json(_labels(by)).alias("group"), _point().alias("point"))
+    located = measured.select(F.struct("*"), F.to_json(_labels(by)), _point()).toDF("row", "group", "point")
     damping = F.col("row.n_words") / (F.col("row.n_words") + NOISY_WORDS)
     distance = F.sqrt(squared_distance(len(COORDINATES)) * damping)
     placed = attach(located, norms, "group", spread_by="point")
