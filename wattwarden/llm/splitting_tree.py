@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wattwarden.llm.words import salted, scramble
+from wattwarden.session import materialize
 
 # NumPy's sampler takes fewer than 10^9 items.
 MAX_BLOCKS = 10**9 - 1
@@ -85,7 +86,9 @@ def deal_blocks(spark: SparkSession, quotas: list[int], shards: int, seed: int)
         nodes = nodes.repartition("first_shard").mapInArrow(grow, _NODES)
     # Leaves are short rows that stand for much work, so Spark must not merge their partitions by size.
     tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return nodes.repartition(tasks, "first_shard").mapInArrow(draw, "source_no long, block long, shard long")
+    dealt = nodes.repartition(tasks, "first_shard").mapInArrow(draw, "source_no long, block long, shard long")
+    # All of it grew from one row, so until it is stored Spark would take it for small enough to broadcast.
+    return materialize(dealt)
 
 
 def permute(numbers: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
