@@ -25,6 +25,11 @@ LAYOUTS = {
     f'<div class="post">{BODY}</div><div class="comments"><div><p>{OTHER}</p></div><p>{OTHER}</p></div>',
     "nameless boxes": f"<div>We use cookies.</div><div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>© Us</div>",
     "nested nameless boxes": f"<div><div><p>Welcome</p>{LINKS}</div><div>{BODY}</div><div><p>© Us</p></div></div>",
+    "nameless comments": f"<div><div>{BODY}</div><div><div><p>{OTHER}</p></div><div><p>{OTHER}</p></div></div></div>",
+    "comments as articles": f'<article>{BODY}<article>{OTHER}</article></article><article class="comment">{OTHER}',
+    "site headline": f"<div><div><h1>Site</h1><p>Motto</p></div><div>{BODY}</div><div><p>{OTHER}</p></div></div>",
+    "mentioned sidebar": f'<div class="page has-sidebar"><div>{BODY}</div><div class="sidebar">{OTHER}</div></div>',
+    "text in cells": f"<table><tr><td>Welcome<td>{ARTICLE.replace(chr(10), '<br>')}<tr><td>Call us</table>",
     "layout table": f"<table><tr><td>Welcome{LINKS}<td>{BODY}<td>{LINKS}Call us</table>",
     "bare lines": f"Welcome{LINKS}{BODY}{LINKS}Goodbye",
     "form around the page": f"<form><div>{LINKS}</div><div>{BODY}</div><button>Send</button></form>",
@@ -45,6 +50,11 @@ def test_short_stretches_between_two_surges_stay_but_links_do_not():
     assert main_text(page).split("\n") == [FIRST, "A caption", SECOND]
 
 
+def test_a_box_within_the_text_does_not_cut_off_its_short_end():
+    page = f"<div><p>{FIRST}</p><div><p>A quote</p></div><p>End.</p></div><div>Call us</div>"
+    assert main_text(page).split("\n") == [FIRST, "A quote", "End."]
+
+
 def test_the_window_decides_what_is_a_dive():
     page = f'<p>{FIRST}</p><p><a href="/">Read on</a></p><p>Bye</p>'
     assert main_text(page, window=1) == FIRST

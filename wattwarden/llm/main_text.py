@@ -1,50 +1,20 @@
 """The main text of web pages, found by the distribution of text over their lines.
 
-Stripping the markup leaves one line per block, and blank lines where the layout changes. The lengths of
-the lines, summed over a sliding window, surge where an article starts and dive to nothing where it ends.
-Markup helps only by shaping that curve: what a page itself calls a menu or an advert is stripped like its
-scripts, and lines of links and lines outside a declared article have no length.
+The lengths of a page's lines (see `page_lines`), summed over a sliding window, surge where an article starts
+and dive to nothing where it ends. The text between those points is kept.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from dataclasses import dataclass
 from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattwarden.llm.markup import attributes, decode_references, tags_and_texts
+from wattwarden.llm.page_lines import page_lines
 from wattwarden.llm.tasks import batch_function, whole_text
 
-# HTML elements by the part they play.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-LAYOUT = frozenset("article aside center dialog div footer form header main menu nav section".split())
-SIBLING_ENDS = frozenset("dd dt li td th tr".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-BLOCKS = LAYOUT.union(
-    SIBLING_ENDS,
-    HEADINGS,
-    "address blockquote body caption details dl fieldset figcaption figure hr ol p pre summary table ul".split(),
-)
-UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
-FURNITURE = frozenset("aside dialog footer form menu nav".split())
-DECLARED_CONTENT = {"main": 1, "article": 2}
-
-# Words in a class, id or role by which pages name what surrounds an article.
-FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
-)
-MAX_LINK_SHARE = 2 / 3
-
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 
 def extract_main_text(
     pages: DataFrame, *, html: str = "html", window: int = 3, surge: int = 80, min_share: float = 0.2
@@ -70,7 +40,7 @@ def extract_main_text(
 
 def main_text(html: str, window: int = 3, surge: int = 80, min_share: float = 0.2) -> str:
     """The main text of one page; see `extract_main_text`."""
-    lines = _Page(html).spaced_lines(window)
+    lines = page_lines(html, gap=window)
     stretches = _stretches([line.length for line in lines], window)
     if not stretches:
         return ""
@@ -103,124 +73,3 @@ def _stretches(lengths: list[int], window: int) -> list[_Stretch]:
             found.append(_Stretch(start, end, max(heights), before[end] - before[start]))
         start += len(heights)
     return found
-
-
-class _Line(NamedTuple):
-    text: str = ""
-    length: int = 0
-    declared: int = 0
-    is_heading: bool = False
-
-
-@dataclass(slots=True)
-class _Element:
-    """An open element, with what it inherits from those around it."""
-
-    name: str = ""
-    block: str = ""
-    first_line: int = 0
-    declared: int = 0
-    is_unseen: bool = False
-    is_furniture: bool = False
-    is_link: bool = False
-    in_layout: bool = False
-    has_blocks: bool = False
-
-
-class _Page:
-    """A page stripped of its markup: its lines, and before which of them the layout changes."""
-
-    def __init__(self, html: str) -> None:
-        self._lines: list[_Line] = []
-        self._layout_changes: set[int] = set()
-        self._stack, self._open = [_Element()], Counter()
-        self._parts: list[str] = []
-        self._link_chars = 0
-        for name, is_end, attribute_text, text in tags_and_texts(html):
-            if name in BLOCKS or name == "br":
-                self._end_line()
-            if is_end:
-                self._close(name)
-            elif name:
-                self._start(name, attribute_text)
-            if text and not (self._stack[-1].is_unseen or self._stack[-1].is_furniture):
-                self._parts.append(text := decode_references(text))
-                self._link_chars += len(text.strip()) * self._stack[-1].is_link
-        self._end_line()
-        while len(self._stack) > 1:
-            self._close(self._stack[-1].name)
-
-    def spaced_lines(self, gap: int) -> list[_Line]:
-        """The lines, with ``gap`` blank ones at each change of layout that doesn't part a heading from its text."""
-        declared = max((line.declared for line in self._lines if line.length), default=0)
-        spaced = [_Line()]
-        for number, line in enumerate(self._lines):
-            if number in self._layout_changes and not (spaced[-1].is_heading and spaced[-1].length):
-                spaced += [_Line()] * gap
-            spaced.append(line if line.declared >= declared else line._replace(length=0))
-        return spaced
-
-    def _start(self, name: str, attribute_text: str) -> None:
-        if name in BLOCKS:
-            self._close("p")
-        if name == "a" or name in SIBLING_ENDS and self._stack[-1].block == name:
-            self._close(name)
-        if name in VOID or name != "a" and attribute_text.endswith("/"):
-            return
-        parent = self._stack[-1]
-        if name == "main" or name == "h1" and (parent.declared or self._open["form"]):
-            self._trust_wrappers()
-        parent.has_blocks |= name in BLOCKS
-        given = attributes(attribute_text) if attribute_text and name not in ("html", "body") else {}
-        is_hidden = "hidden" in given or "style" in given and bool(_HIDING_STYLE.search(given["style"]))
-        element = _Element(
-            name,
-            block=name if name in BLOCKS else parent.block,
-            first_line=len(self._lines),
-            declared=max(parent.declared, DECLARED_CONTENT.get(given.get("role", name), 0)),
-            is_unseen=parent.is_unseen or name in UNSEEN or is_hidden,
-            is_furniture=parent.is_furniture or self._is_furniture(name, given),
-            is_link=parent.is_link or name == "a" and "href" in given,
-            in_layout=parent.in_layout or name in LAYOUT,
-        )
-        self._stack.append(element)
-        self._open[name] += 1
-
-    def _is_furniture(self, name: str, given: dict[str, str]) -> bool:
-        if name in FURNITURE:
-            return True
-        if name in DECLARED_CONTENT or self._open["pre"] or self._open["code"]:
-            return False
-        labels = " ".join(given[key] for key in ("class", "id", "role") if key in given)
-        words = {name, *map(str.lower, _NAME_WORDS.findall(labels))}
-        return not words.isdisjoint(FURNITURE_NAMES) or "header" in words and not self._stack[-1].declared
-
-    def _trust_wrappers(self) -> None:
-        """Elements around the main content or its headline are wrappers, whatever they are called."""
-        if not self._open["aside"] and not any(line.declared for line in self._lines[-1:]):
-            for element in reversed(self._stack):
-                if not element.is_furniture:
-                    break
-                element.is_furniture = False
-
-    def _close(self, name: str) -> None:
-        """End the innermost open element of that name, if there is one, and all within it."""
-        remaining = self._open[name] - 1
-        while 0 <= remaining < self._open[name]:
-            if self._stack[-1].name in BLOCKS:
-                self._end_line()
-            element, parent = self._stack.pop(), self._stack[-1]
-            self._open[element.name] -= 1
-            # A nested box of bare text is just a paragraph, and an article's own boxes don't interrupt it.
-            stands_apart = element.has_blocks or element.declared or not parent.in_layout
-            has_text = element.first_line < len(self._lines)
-            if element.name in LAYOUT and has_text and stands_apart and not parent.declared:
-                self._layout_changes.update((element.first_line, len(self._lines)))
-
-    def _end_line(self) -> None:
-        if self._parts and (text := " ".join("".join(self._parts).split())):
-            within = self._stack[-1]
-            is_prose = within.declared and (within.block == "p" or within.block in HEADINGS)
-            is_links = self._link_chars > MAX_LINK_SHARE * len(text) and not is_prose
-            self._lines.append(_Line(text, 0 if is_links else len(text), within.declared, within.block in HEADINGS))
-        self._parts, self._link_chars = [], 0
