@@ -72,7 +72,7 @@ def test_odd_rows(spark):
     rows += [(8, long), (9, edited(long, 0, 50)), (10, long[:200_000]), *[(11, prose(4))] * 3, (11, prose(5))]
     rows += [(None, prose(4)), (None, prose(6))]
     docs = documents(spark, rows, "key", "class_id", "row", "s", "tag")
-    assert rows_of(jaccard_join(docs).classes().drop("text_digest")) == [
+    assert rows_of(jaccard_join(docs).classes().drop("text_digest", "class_digest")) == [
         *[(None, None, 0, 0), (None, 11, 3, 0), (1, 1, 0, 0), (2, 2, 0, 0), (3, 3, 0, 0), (4, 4, 0, 0)],
         *[(5, 5, 1, 1), (6, 5, 1, 1), (7, 7, 0, 0), (8, 8, 1, 1), (9, 8, 1, 1), (10, 10, 0, 0), (11, 11, 0, 0)],
         *[(11, 11, 3, 0)] * 3,
@@ -82,6 +82,11 @@ def test_odd_rows(spark):
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, 1, 2, 3, 4, 5, 7, 8, 10, 11, 11]
 
 
+def test_one_row_of_a_class_stays_even_if_ids_tie(spark):
+    rows = [(doc_id, prose(seed) + ending) for doc_id, seed in ((None, 1), (5, 2)) for ending in ("", " a", " b")]
+    assert rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id") == [(None,), (5,)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_compare(spark, rows):
     assert rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id", "text") == rows

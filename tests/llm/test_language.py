@@ -71,6 +71,7 @@ def test_learning_from_nothing(spark, rows, expected):
 
 def test_the_model_keeps_within_its_bounds(spark):
     rows = [(seed, prose(seed, 30, lang), lang) for lang in SYLLABLES for seed in range(100)]
+    rows += [(0, "ξένη γλώσσα", "el")] * 5_000
     small = learn_languages(documents(spark, rows), texts_per_language=20, max_entries=300)
     assert len(small.features) <= 300
     assert not identify_languages(documents(spark, rows), small).where("lang != lang_pred").collect()

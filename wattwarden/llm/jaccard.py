@@ -41,26 +41,28 @@ class JaccardJoin:
     similarity: Similarity
 
     def classes(self) -> DataFrame:
-        """Per input row: ``doc_id, class_id, n_links, n_similar_texts, text_digest``.
+        """Per input row: ``doc_id, class_id, n_links, n_similar_texts, text_digest, class_digest``.
 
-        A class is connected by links and named by its least id. ``n_links`` counts the other rows that are
-        similar, copies included, and ``n_similar_texts`` the different texts among those that are no copies.
+        A class is connected by links, and named by the id and the text of its first row: the one with the least
+        id, null last, then the least digest. ``n_links`` counts the other rows that are similar, copies
+        included, and ``n_similar_texts`` the different texts among those that are no copies.
         """
         linked = materialize(self._verified(_summarise, "key binary, root binary, links long, texts long"))
         totals = linked.groupBy("key").agg(F.sum("links").alias("links"), F.sum("texts").alias("texts"))
         roots = connected_components(linked.select("key", "root")).withColumnRenamed("node", "key")
         members = self.texts.join(totals, "key").join(roots, "key", "left")
         members = materialize(members.select("key", "first_id", "links", "texts", F.nvl("root", "key").alias("root")))
-        names = members.groupBy("root").agg(F.min("first_id").alias("class_id"))
-        named = lookup(members, names, "root", spread_by="key").select("key", "class_id", "links", "texts")
+        firsts = members.groupBy("root").agg(F.min(F.struct(F.isnull("first_id"), "first_id", "key")).alias("first"))
+        named = lookup(members, firsts, "root", spread_by="key").select("key", "first", "links", "texts")
 
         has_words = F.col("shingles") > 0
         return lookup(self.rows, self.texts.join(named, "key", "left"), "key", spread_by="doc_id").select(
             "doc_id",
-            F.when(has_words, F.nvl("class_id", "first_id")).otherwise(F.col("doc_id")).alias("class_id"),
+            F.when(has_words, F.nvl("first.first_id", "first_id")).otherwise(F.col("doc_id")).alias("class_id"),
             F.when(has_words, F.col("copies") - 1 + F.zeroifnull("links")).otherwise(0).alias("n_links"),
             F.zeroifnull("texts").alias("n_similar_texts"),
             F.col("key").alias("text_digest"),
+            F.nvl("first.key", "key").alias("class_digest"),
         )
 
     def pairs(self) -> DataFrame:
@@ -121,10 +123,9 @@ def jaccard_join(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The row with the least id of each class of `jaccard_join`, with all its columns.
+    """The first row of each class of `jaccard_join`, with all its columns.
 
-    Of rows that are equal in id and text one stays. Ids that are null or repeated can't choose between
-    different texts of a class, so those that tie for the least id all stay. Most kept rows are not shuffled.
+    Of rows that are equal in id and text, any one stays. Most kept rows are not shuffled.
     """
 
     def row_key(row_id: str, text_digest: Column) -> Column:
@@ -132,7 +133,8 @@ def drop_near_duplicates(
 
     classes = jaccard_join(docs, similarity, doc_id=doc_id, text=text).classes()
     tally = classes.groupBy(row_key("doc_id", F.col("text_digest")).alias("key")).agg(
-        F.count("*").alias("copies"), F.bool_or(F.expr("doc_id <=> class_id")).alias("wanted")
+        F.count("*").alias("copies"),
+        F.expr("bool_or(doc_id <=> class_id AND text_digest = class_digest)").alias("wanted"),
     )
     return one_row_per_key(docs, row_key(doc_id, digest(whole_text(text))), materialize(tally)).select("row.*")
 

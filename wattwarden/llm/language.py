@@ -54,21 +54,21 @@ def learn_languages(
 ) -> LanguageModel:
     """Learn from labelled texts. Rows without a label or a text are ignored, and copies count once.
 
-    Of a language with more than ``texts_per_language`` rows, about that many whole texts are drawn by their
+    Of a language with more than ``texts_per_language`` different texts, about that many are drawn by their
     hash. Each language and kind of feature has an equal share of ``max_entries`` for its most frequent
     ones, which bounds what is collected and broadcast. No labelled rows give a model without languages.
     """
     spark = docs.sparkSession
     labelled = docs.where(F.col(label).isNotNull())
     labelled = labelled.select(F.col(label).cast("string").alias("label"), whole_text(text).alias("text"))
-    sizes = sorted(labelled.groupBy("label").count().take(MAX_LANGUAGES + 1))
+    sizes = sorted(labelled.groupBy("label").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label} has more than {MAX_LANGUAGES} values, so it is no language label")
     if not sizes:
         return LanguageModel([], longest_gram, np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0))
 
     languages = [language for language, _ in sizes]
-    cutoffs = F.lit([min(1.0, texts_per_language / rows) * _HASH_RANGE for _, rows in sizes])
+    cutoffs = F.lit([min(1.0, texts_per_language / texts) * _HASH_RANGE for _, texts in sizes])
     number = (F.array_position(F.lit(languages), F.col("label")) - 1).cast("int")
     drawn = labelled.select(number.alias("language"), "text")
     drawn = drawn.where(F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE)) < cutoffs[F.col("language")]).distinct()
