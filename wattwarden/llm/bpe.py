@@ -30,10 +30,10 @@ from wattwarden.llm.tasks import Memo, batch_function, per_worker, read_tokenize
 # Contractions, then words, numbers and punctuation with a leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-LEAF_CHARS = 4096
-LEAF_BYTES = 8
-LEAF_IDS = 4096
-REMEMBERED_PIECES = 400_000
+LEAF_CHARS = 2048
+LEAF_BYTES = 16
+LEAF_IDS = 2048
+REMEMBERED_PIECES = 1_000_000
 REMEMBERED_WINDOWS = 100_000
 
 
@@ -59,14 +59,12 @@ def decode_ids(rows: DataFrame, ranks_path: str, *, ids: str = "ids") -> DataFra
 
     No ids give no bytes. The result is null if the list is null or holds a null or unknown id.
     """
-    tokens = per_worker(rows.sparkSession, _tokens_by_id, read_ranks(ranks_path))
+    tokens = per_worker(rows.sparkSession, _token_table, read_ranks(ranks_path))
 
     def decode_one(listed: pa.ListScalar) -> bytes | None:
-        if not listed.is_valid or listed.values.null_count:
-            return None
         try:
-            return concatenate(listed.values.to_numpy(), tokens())
-        except KeyError:
+            return concatenate(listed.values, tokens()) if listed.is_valid else None
+        except IndexError:
             return None
 
     def decode(lists: pa.Array) -> pa.Array:
@@ -85,10 +83,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-def concatenate(ids: np.ndarray, tokens: dict[int, bytes]) -> bytes:
-    """Decode the halves of ``ids`` and put them together."""
+def concatenate(ids: pa.Array, tokens: pa.BinaryArray) -> bytes:
+    """Decode the halves of ``ids`` and put them together. An id without a token raises an `IndexError`."""
     if len(ids) <= LEAF_IDS:
-        return b"".join(map(tokens.__getitem__, ids.tolist()))
+        leaf = tokens.take(ids)
+        if leaf.null_count:
+            raise IndexError("An id has no token")
+        return leaf.buffers()[2].to_pybytes()[: leaf.total_values_length]
     middle = len(ids) // 2
     return concatenate(ids[:middle], tokens) + concatenate(ids[middle:], tokens)
 
@@ -113,7 +114,7 @@ class Encoder:
     def __init__(
         self, ranks: dict[bytes, int], pattern: str, leaf_chars: int = LEAF_CHARS, leaf_bytes: int = LEAF_BYTES
     ) -> None:
-        self._ranks, self._tokens = ranks, _tokens_by_id(ranks)
+        self._ranks, self._tokens = ranks, _token_table(ranks).to_pylist()
         self._pattern = regex.compile(pattern)
         self._leaf_chars, self._leaf_bytes = leaf_chars, leaf_bytes
         self._pieces = Memo(self._encode_piece, REMEMBERED_PIECES)
@@ -130,7 +131,7 @@ class Encoder:
         return list(map(self._pieces.__getitem__, self._pattern.findall(text, concurrent=False)))
 
     def _split_again(self, pieces: list[bytes]) -> list[bytes]:
-        return self._encode_leaf(concatenate(np.frombuffer(b"".join(pieces), np.int32), self._tokens).decode())
+        return self._encode_leaf(self._bytes_of(array("i", b"".join(pieces))).decode())
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
@@ -138,13 +139,16 @@ class Encoder:
 
     def _encode_bytes(self, data: bytes) -> tuple[int, ...]:
         if len(data) <= self._leaf_bytes:
-            return self._merged[data]
+            return self._merge(data)
         # Runs of one character merge pair by pair, so a cut at a power of two seldom shifts their tokens.
         middle = 1 << (len(data) - 1).bit_length() - 1
         return join(self._encode_bytes(data[:middle]), self._encode_bytes(data[middle:]), self._merge_again, margin=1)
 
     def _merge_again(self, ids: tuple[int, ...]) -> tuple[int, ...]:
-        return self._merged[b"".join(map(self._tokens.__getitem__, ids))]
+        return self._merged[self._bytes_of(ids)]
+
+    def _bytes_of(self, ids: Sequence[int]) -> bytes:
+        return b"".join(map(self._tokens.__getitem__, ids))
 
     def _merge(self, data: bytes) -> tuple[int, ...]:
         """Plain BPE of a leaf or a window: merge the pair of least rank, the leftmost first, until none is left."""
@@ -169,5 +173,6 @@ class Encoder:
         return tuple([rank_of(data[start:end]) for start, end in enumerate(following[:size]) if end])
 
 
-def _tokens_by_id(ranks: dict[bytes, int]) -> dict[int, bytes]:
-    return {rank: token for token, rank in ranks.items()}
+def _token_table(ranks: dict[bytes, int]) -> pa.BinaryArray:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
