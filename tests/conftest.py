@@ -31,6 +31,13 @@ SETTINGS = {
 }
 
 
+def data_dir(name: str) -> str:
+    """A folder of sample data."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """One local session for all tests."""
@@ -42,13 +49,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The sample data with 100 consumers."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample data with 1,000 consumers."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
