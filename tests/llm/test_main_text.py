@@ -79,7 +79,7 @@ def test_text_is_decoded_and_spaced(page, text):
     assert main_text(page) == text
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from("< > / <p> </p> <div> </div> <li> <main> <h1> <a = \" <!-- <script> x &".split())))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text(" ".join(parts))
