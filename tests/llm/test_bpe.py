@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, stored
 from tests.tables import plan_of, rows_of
-from wattwarden.llm.bpe import SPLIT_PATTERN, Encoder, decode_ids, encode_texts, join, read_ranks
+from wattwarden.llm.bpe import SPLIT_PATTERN, Encoder, decode_ids, encode_texts, join, read_ranks, round_trip
 from wattwarden.llm.queries import RANKS_FILE, token_round_trips
 
 AWKWARD_PARTS = [*" \n\t\x1c\x85\xa0\u2028'.=0éß字🙂\u0301\x00", "  ", *"'ll 're l r e a aaaa the 12".split()]
@@ -36,7 +36,7 @@ def ids_of(encoder, text):
     return list(memoryview(b"".join(encoder.encode(text))).cast("i"))
 
 
-@settings(max_examples=600, deadline=None, database=None)
+@settings(max_examples=600, deadline=None, derandomize=True)
 @given(st.one_of(st.lists(st.sampled_from(AWKWARD_PARTS), max_size=40).map("".join), st.text(max_size=40)))
 def test_any_seam_is_mended(deepest_trees, library, text):
     for encoder in deepest_trees:
@@ -73,7 +73,7 @@ def test_odd_rows_make_the_round_trip(spark, library):
     result = decode_ids(encode_texts(docs, RANKS_FILE), RANKS_FILE)
     assert result.columns == docs.columns and "Exchange" not in plan_of(result)
     found = rows_of(result, "text", "ids", "decoded")
-    assert len(found) == len(texts)
+    assert len(found) == len(texts) and found == rows_of(round_trip(docs, RANKS_FILE), "text", "ids", "decoded")
     for text, ids, decoded in found:
         assert ids == library.encode_ordinary(text or "") and decoded == (text or "").encode()
     assert not decode_ids(encode_texts(documents(spark, []), RANKS_FILE), RANKS_FILE).collect()

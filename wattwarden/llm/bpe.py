@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattwarden.llm.tasks import Memo, batch_function, per_worker, read_tokenizer, whole_text
+from wattwarden.llm.tasks import Memo, batch_function, per_worker, read_tokenizer, whole_text, with_fields
 
 # Contractions, then words, numbers and punctuation with a leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_CHARS = 2048
 LEAF_BYTES = 16
 LEAF_IDS = 2048
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 690_000
 REMEMBERED_WINDOWS = 100_000
 
 
@@ -47,9 +47,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, *, text: str = "text", patter
     encoder = per_worker(docs.sparkSession, Encoder, read_ranks(ranks_path), pattern)
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoded = [b"".join(encoder().encode(one)) for one in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, encoded)]) // 4
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))
+        return _unpacked([b"".join(encoder().encode(one)) for one in texts.to_pylist()])
 
     return docs.withColumn("ids", batch_function(docs.sparkSession, encode, "array<int>")(whole_text(text)))
 
@@ -74,6 +72,24 @@ def decode_ids(rows: DataFrame, ranks_path: str, *, ids: str = "ids") -> DataFra
     return rows.withColumn("decoded", decoded)
 
 
+def round_trip(docs: DataFrame, ranks_path: str, *, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, in one Python worker rather than two.
+
+    It also adds or replaces ``packed_ids``, the ids as little-endian 32-bit numbers, as training files hold them.
+    """
+    encoder = per_worker(docs.sparkSession, Encoder, read_ranks(ranks_path), pattern)
+    names = ["ids", "packed_ids", "decoded"]
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        packed = [b"".join(encoder().encode(one)) for one in texts.to_pylist()]
+        lists = _unpacked(packed)
+        decoded = [concatenate(ids.values, encoder().token_table) for ids in lists]
+        return pa.StructArray.from_arrays([lists, pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())], names)
+
+    both = batch_function(docs.sparkSession, there_and_back, "ids array<int>, packed_ids binary, decoded binary")
+    return with_fields(docs, both(whole_text(text)), names)
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The rank, which is also the id, of each token in a file of ``<base64> <rank>`` lines."""
     lines = (line.split(b" ") for line in read_tokenizer(path).splitlines() if line)
@@ -114,7 +130,8 @@ class Encoder:
     def __init__(
         self, ranks: dict[bytes, int], pattern: str, leaf_chars: int = LEAF_CHARS, leaf_bytes: int = LEAF_BYTES
     ) -> None:
-        self._ranks, self._tokens = ranks, _token_table(ranks).to_pylist()
+        self.token_table = _token_table(ranks)
+        self._ranks, self._tokens = ranks, self.token_table.to_pylist()
         self._pattern = regex.compile(pattern)
         self._leaf_chars, self._leaf_bytes = leaf_chars, leaf_bytes
         self._pieces = Memo(self._encode_piece, REMEMBERED_PIECES)
@@ -173,6 +190,11 @@ class Encoder:
         return tuple([rank_of(data[start:end]) for start, end in enumerate(following[:size]) if end])
 
 
+def _unpacked(packed: list[bytes]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), "<i4"))
+
+
 def _token_table(ranks: dict[bytes, int]) -> pa.BinaryArray:
     by_id = {rank: token for token, rank in ranks.items()}
     return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())

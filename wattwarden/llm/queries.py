@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwarden.llm.bpe import decode_ids, encode_texts
+from wattwarden.llm.bpe import round_trip
 from wattwarden.llm.jaccard import jaccard_join
 from wattwarden.llm.language import identify_languages, learn_languages
 from wattwarden.llm.main_text import extract_main_text
 from wattwarden.llm.mixing import plan_mix
 from wattwarden.llm.prefix_forest import nearest_neighbours
 from wattwarden.llm.quality import judge_quality, learn_norms, measure_texts
-from wattwarden.llm.tasks import batch_function
 from wattwarden.llm.token_counts import Tokenizer, count_tokens
 from wattwarden.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
 from wattwarden.session import materialize, scratch_folder
@@ -56,15 +53,10 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_with_digests(docs: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256, ids``; ids are hashed as little-endian 32-bit numbers."""
-
-    def hash_ids(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    encoded = encode_texts(docs.select("doc_id", "text"), RANKS_FILE).drop("text")
-    return decode_ids(encoded, RANKS_FILE).select(
+    return round_trip(docs.select("doc_id", "text"), RANKS_FILE).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        batch_function(docs.sparkSession, hash_ids, "string")("ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
