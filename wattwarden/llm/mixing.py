@@ -40,6 +40,7 @@ class Mix:
     key: Column
     stream: DataFrame
     placements: DataFrame
+    shards: int
 
     def accounts(self) -> DataFrame:
         """Per input row: ``doc_id, size, source_size, target``, the words ``taken`` with repeats, and ``source``."""
@@ -59,7 +60,9 @@ class Mix:
         distinct = one_row_per_key(self.docs, self.key, tally)
         placed = lookup(self.placements, distinct, "key", spread_by="position", how="inner")
         row = F.col("row").withField("shard", F.col("shard")).withField("position", F.col("position"))
-        ordered = placed.repartition("shard").sortWithinPartitions("shard", "position")
+        # Hashing would pile several shards onto some tasks and leave others idle.
+        tasks = min(self.shards, int(self.docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        ordered = placed.repartitionById(tasks, F.col("shard").cast("int")).sortWithinPartitions("shard", "position")
         return ordered.select(row.alias("row")).select("row.*")
 
 
@@ -114,7 +117,7 @@ def plan_mix(
     dealt = _copies(stream, block_words).join(deal_blocks(spark, quotas, shards, seed), ["source_no", "block"])
     copy = "source_no", "end", "epoch"
     position = F.row_number().over(Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), *copy), *copy)) - 1
-    return Mix(docs, key, stream, materialize(dealt.withColumn("position", position)))
+    return Mix(docs, key, stream, materialize(dealt.withColumn("position", position)), shards)
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: Fraction, max_epochs: int) -> list[Fraction]:
