@@ -3,6 +3,7 @@
 import hashlib
 import random
 import struct
+import sys
 
 import pytest
 import tiktoken
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, prose, stored
 from tests.tables import plan_of, rows_of
 from wattwarden.llm.bpe import SPLIT_PATTERN, Encoder, decode_ids, encode_texts, join, read_ranks, round_trip
+from wattwarden.llm.pieces import Splitter, disputed_characters
 from wattwarden.llm.queries import RANKS_FILE, token_round_trips
 
 AWKWARD_PARTS = [*" \n\t\x1c\x85\xa0\u2028'.=0éß字🙂\u0301\x00", "  ", *"'ll 're l r e a aaaa the 12".split()]
@@ -29,7 +31,7 @@ def library(ranks):
 
 @pytest.fixture(scope="module")
 def deepest_trees(ranks):
-    return [Encoder(ranks, SPLIT_PATTERN, leaf_chars=size, leaf_bytes=size) for size in (1, 3)]
+    return [Encoder(ranks, Splitter(SPLIT_PATTERN), leaf_chars=size, leaf_bytes=size) for size in (1, 3)]
 
 
 def ids_of(encoder, text):
@@ -52,7 +54,28 @@ def test_seams_are_mended_under_ranks_in_any_order(seed):
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for _ in range(30):
         text = "".join(draw.choices("ab", k=draw.randint(1, 90)))
-        assert ids_of(Encoder(ranks, SPLIT_PATTERN, leaf_bytes=1), text) == library.encode_ordinary(text)
+        assert ids_of(Encoder(ranks, Splitter(SPLIT_PATTERN), leaf_bytes=1), text) == library.encode_ordinary(text)
+
+
+def test_characters_new_to_unicode_split_as_in_the_library(deepest_trees, library):
+    for character in map(chr, sorted(disputed_characters())[::25]):
+        text = f"the{character}'s {character}{character}'ll 1{character}.{character} {character}"
+        for encoder in deepest_trees:
+            assert ids_of(encoder, text) == library.encode_ordinary(text)
+
+
+def test_every_character_is_in_the_same_class_as_in_the_library():
+    # Under these ranks "a" or "1" merges with the next byte exactly if both lie in one piece.
+    tokens = [prefix + bytes([byte]) for prefix in (b"", b"a", b"1") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    splitter = Splitter(SPLIT_PATTERN)
+    characters = [chr(point) for point in range(0x80, sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    for start in range(0, len(characters), 256):
+        for prefix in "a1":
+            text = "".join(f"{prefix}{character}\n" for character in characters[start : start + 256])
+            joined = sum(piece.startswith(prefix) and piece != prefix for piece in splitter.split(text))
+            assert joined == sum(token > 255 for token in library.encode_ordinary(text))
 
 
 def test_a_window_grows_only_on_the_side_that_changed():
@@ -69,6 +92,7 @@ def test_a_window_grows_only_on_the_side_that_changed():
 def test_odd_rows_make_the_round_trip(spark, library):
     unbroken = "".join(random.Random(1).choices("abcdefghé", k=30_000))
     texts = [None, "", "<|endoftext|>", "same", "same", prose(1, 150_000), f"x {unbroken} y", " " + "a" * 20_001]
+    texts.append("\U000323b0's and \ua7ce's letters came with Unicode 17")
     docs = documents(spark, [(None, text) for text in texts], "ids", "decoded")
     result = decode_ids(encode_texts(docs, RANKS_FILE), RANKS_FILE)
     assert result.columns == docs.columns and "Exchange" not in plan_of(result)

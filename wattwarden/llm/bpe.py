@@ -21,10 +21,10 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattwarden.llm.pieces import Splitter
 from wattwarden.llm.tasks import Memo, batch_function, per_worker, read_tokenizer, whole_text, with_fields
 
 # Contractions, then words, numbers and punctuation with a leading space, then white space.
@@ -44,7 +44,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, *, text: str = "text", patter
     shuffled; an ``ids`` column is replaced. Another ``pattern`` must match every character and keep within
     the reach that this module's proof assumes.
     """
-    encoder = per_worker(docs.sparkSession, Encoder, read_ranks(ranks_path), pattern)
+    encoder = per_worker(docs.sparkSession, Encoder, read_ranks(ranks_path), Splitter(pattern))
 
     def encode(texts: pa.Array) -> pa.Array:
         return _unpacked([b"".join(encoder().encode(one)) for one in texts.to_pylist()])
@@ -77,7 +77,7 @@ def round_trip(docs: DataFrame, ranks_path: str, *, text: str = "text", pattern:
 
     It also adds or replaces ``packed_ids``, the ids as little-endian 32-bit numbers, as training files hold them.
     """
-    encoder = per_worker(docs.sparkSession, Encoder, read_ranks(ranks_path), pattern)
+    encoder = per_worker(docs.sparkSession, Encoder, read_ranks(ranks_path), Splitter(pattern))
     names = ["ids", "packed_ids", "decoded"]
 
     def there_and_back(texts: pa.Array) -> pa.Array:
@@ -128,24 +128,24 @@ class Encoder:
     """Encodes a text as a list with one entry per piece: the piece's ids, packed as 32-bit numbers."""
 
     def __init__(
-        self, ranks: dict[bytes, int], pattern: str, leaf_chars: int = LEAF_CHARS, leaf_bytes: int = LEAF_BYTES
+        self, ranks: dict[bytes, int], splitter: Splitter, leaf_chars: int = LEAF_CHARS, leaf_bytes: int = LEAF_BYTES
     ) -> None:
         self.token_table = _token_table(ranks)
         self._ranks, self._tokens = ranks, self.token_table.to_pylist()
-        self._pattern = regex.compile(pattern)
+        self._splitter = splitter
         self._leaf_chars, self._leaf_bytes = leaf_chars, leaf_bytes
         self._pieces = Memo(self._encode_piece, REMEMBERED_PIECES)
         self._merged = Memo(self._merge, REMEMBERED_WINDOWS)
 
     def encode(self, text: str) -> list[bytes]:
         """The encoding of a text of any length."""
-        if len(text) <= self._leaf_chars or self._pattern.match(text).end() == len(text):
+        if len(text) <= self._leaf_chars or self._splitter.is_one_piece(text):
             return self._encode_leaf(text)
         middle = len(text) // 2
         return join(self.encode(text[:middle]), self.encode(text[middle:]), self._split_again, margin=2)
 
     def _encode_leaf(self, text: str) -> list[bytes]:
-        return list(map(self._pieces.__getitem__, self._pattern.findall(text, concurrent=False)))
+        return list(map(self._pieces.__getitem__, self._splitter.split(text)))
 
     def _split_again(self, pieces: list[bytes]) -> list[bytes]:
         return self._encode_leaf(self._bytes_of(array("i", b"".join(pieces))).decode())
