@@ -3,7 +3,7 @@
 Exact copies are reduced to one text first. `minhash_forest` then names the candidates, and every candidate
 pair is verified on its whole shingle sets. Candidate pairs never become rows. A node of the forest is led by
 its least text; a text travels once to each leader that it follows, and a pair is verified under the leader of
-the first tree in which it meets. Followers that don't fit one task are cut into blocks, which meet in tiles.
+the first tree in which it meets. `crowds` spreads the followers of a leader over tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattwarden.llm.components import connected_components, least_connected
-from wattwarden.llm.joins import attach, one_row_per_key
+from wattwarden.llm.crowds import TILE, Crowds
+from wattwarden.llm.joins import one_row_per_key
 from wattwarden.llm.minhash_forest import Similarity, matched_nodes, signature
 from wattwarden.llm.tasks import digest, whole_text
 from wattwarden.llm.words import Words, ranges, utf8
@@ -37,7 +38,7 @@ class JaccardJoin:
 
     rows: DataFrame
     texts: DataFrame
-    tiles: DataFrame
+    crowds: Crowds
     similarity: Similarity
 
     def classes(self) -> DataFrame:
@@ -47,9 +48,31 @@ class JaccardJoin:
         id, null last, then the least digest. ``n_links`` counts the other rows that are similar, copies
         included, and ``n_similar_texts`` the different texts among those that are no copies.
         """
-        linked = materialize(self._verified(_summarise, "key binary, root binary, links long, texts long"))
+        linked = self._linked(self.crowds.all_tiles())
+        return self._classes(linked, _roots(linked))
+
+    def memberships(self) -> DataFrame:
+        """The rows of `classes` without the two counts.
+
+        Texts that are known to be connected needn't be compared, so a crowd of near copies takes linear work.
+        """
+        linked = self._linked(self.crowds.spanning_tiles())
+        roots = _roots(linked)
+        if (tiles := self.crowds.remaining_tiles(roots)) is not None:
+            further = self._linked(tiles)
+            linked, roots = linked.union(further), _roots(roots.union(further.select(roots.columns)))
+        return self._classes(linked, roots).drop("n_links", "n_similar_texts")
+
+    def pairs(self) -> DataFrame:
+        """Every link between different texts, once: ``digest_a, digest_b, jaccard``, the lesser digest first.
+
+        `classes` tells which rows have a digest. Unlike it, this result is quadratic in a class's size.
+        """
+        found = self._verified(self.crowds.all_tiles(), _list_pairs, "a binary, b binary, jaccard double")
+        return found.select(F.least("a", "b").alias("digest_a"), F.greatest("a", "b").alias("digest_b"), "jaccard")
+
+    def _classes(self, linked: DataFrame, roots: DataFrame) -> DataFrame:
         totals = linked.groupBy("key").agg(F.sum("links").alias("links"), F.sum("texts").alias("texts"))
-        roots = connected_components(linked.select("key", "root")).withColumnRenamed("node", "key")
         members = self.texts.join(totals, "key").join(roots, "key", "left")
         members = materialize(members.select("key", "first_id", "links", "texts", F.nvl("root", "key").alias("root")))
         firsts = members.groupBy("root").agg(F.min(F.struct(F.isnull("first_id"), "first_id", "key")).alias("first"))
@@ -65,21 +88,17 @@ class JaccardJoin:
             F.nvl("first.key", "key").alias("class_digest"),
         )
 
-    def pairs(self) -> DataFrame:
-        """Every link between different texts, once: ``digest_a, digest_b, jaccard``, the lesser digest first.
-
-        `classes` tells which rows have a digest. Unlike it, this result is quadratic in a class's size.
-        """
-        found = self._verified(_list_pairs, "a binary, b binary, jaccard double")
-        return found.select(F.least("a", "b").alias("digest_a"), F.greatest("a", "b").alias("digest_b"), "jaccard")
+    def _linked(self, tiles: DataFrame) -> DataFrame:
+        return materialize(self._verified(tiles, _summarise, "key binary, root binary, links long, texts long"))
 
-    def _verified(self, report: Callable[..., pa.Table], schema: str) -> DataFrame:
+    def _verified(self, tiles: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
         similarity = self.similarity
 
         def verify(tile: pa.Table) -> pa.Table:
             return report(tile, *_links(tile, similarity))
 
-        return self.tiles.groupBy("leader", "low", "high").applyInArrow(verify, schema)
+        needed = tiles.select(*TILE, "block", "key", "text", "copies", "seats")
+        return needed.groupBy(*TILE).applyInArrow(verify, schema)
 
 
 def jaccard_join(
@@ -113,11 +132,10 @@ def jaccard_join(
     candidates = texts.where("seats IS NOT NULL")
     leader = F.explode(F.array_distinct("seats.leader")).alias("leader")
     load = F.least(F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.lit(1 / block_texts)), F.lit(0.5))
-    crowds = candidates.select(leader, load.alias("load")).groupBy("leader").agg(F.ceil(F.sum("load")).alias("blocks"))
     fetched = one_row_per_key(plain.select("text"), key, texts.withColumn("wanted", F.isnotnull("seats")))
     followers = fetched.join(candidates, "key").select("key", "row.text", "copies", "seats", leader)
-    followers = attach(followers, materialize(crowds.where("blocks > 1")), "leader", spread_by="key")
-    return JaccardJoin(signed.select("doc_id", "key"), texts.drop("seats"), _tiles(followers), similarity)
+    crowds = Crowds(followers, candidates.select("key", leader, load.alias("load")))
+    return JaccardJoin(signed.select("doc_id", "key"), texts.drop("seats"), crowds, similarity)
 
 
 def drop_near_duplicates(
@@ -131,7 +149,7 @@ def drop_near_duplicates(
     def row_key(row_id: str, text_digest: Column) -> Column:
         return digest(F.to_json(F.struct(F.col(row_id).alias("id"), text_digest.alias("text"))))
 
-    classes = jaccard_join(docs, similarity, doc_id=doc_id, text=text).classes()
+    classes = jaccard_join(docs, similarity, doc_id=doc_id, text=text).memberships()
     tally = classes.groupBy(row_key("doc_id", F.col("text_digest")).alias("key")).agg(
         F.count("*").alias("copies"),
         F.expr("bool_or(doc_id <=> class_id AND text_digest = class_digest)").alias("wanted"),
@@ -139,12 +157,8 @@ def drop_near_duplicates(
     return one_row_per_key(docs, row_key(doc_id, digest(whole_text(text))), materialize(tally)).select("row.*")
 
 
-def _tiles(followers: DataFrame) -> DataFrame:
-    """Each follower once for every block of its leader; a tile is the blocks ``low`` and ``high``."""
-    blocks = F.coalesce("blocks", F.lit(1))
-    dealt = followers.withColumn("block", F.pmod(F.hash("key"), blocks))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+def _roots(linked: DataFrame) -> DataFrame:
+    return connected_components(linked.select("key", "root")).withColumnRenamed("node", "key")
 
 
 def _links(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
