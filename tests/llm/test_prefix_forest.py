@@ -39,12 +39,13 @@ def test_recall_on_the_sample(spark, sample_dir):
     assert recall_of(result, ids, np.array([row["embedding"] for row in rows]), 20) >= 0.93
 
 
-def test_recall_across_shards_with_unequal_lengths_and_a_hot_vector(spark):
+@pytest.mark.parametrize("shard_rows", [800, 170])
+def test_recall_across_shards_with_unequal_lengths_and_a_hot_vector(spark, shard_rows):
     draw = np.random.default_rng(1)
     matrix = (draw.standard_normal((3_000, 16)) * draw.lognormal(size=(3_000, 1))).astype(np.float32)
     matrix[::3] = 3 * matrix[0]
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
-    settings = ForestSettings(shard_rows=800, block_rows=50)
+    settings = ForestSettings(shard_rows=shard_rows, block_rows=50)
     result = nearest_neighbours(vectors, vectors.where("vec_id < 100"), 10, settings)
     assert recall_of(result, range(3_000), matrix.astype(float), 10) >= 0.93
 
@@ -58,6 +59,23 @@ def test_clustered_vectors_need_few_candidates():
     assert set(rows) <= set(range(25)) and (~unseen).sum() <= 50
 
 
+def test_a_floor_spares_a_shard_that_holds_no_near_vector():
+    matrix = np.random.default_rng(3).standard_normal((5_001, 32))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    forest, found, scored = Forest(matrix[1:], ForestSettings()), [], []
+    for floor in (-math.inf, 0.9):
+        unseen = np.ones(5_000, bool)
+        found.append(len(forest.search(matrix[0], forest.paths(matrix[:1])[0], 10, unseen, floor)[0]))
+        scored.append((~unseen).sum())
+    assert found == [10, 0] and 20 * scored[1] < scored[0]
+
+
+def test_a_query_short_of_neighbours_gathers_them_from_every_wave(spark):
+    vectors = vectors_of(spark, [(number, [1.0, -number]) for number in range(10)] + [(9, [2, 0, 0])] * 10)
+    result = nearest_neighbours(vectors, vectors.where("vec_id = 9"), 20, ForestSettings(shard_rows=3))
+    assert rows_of(result) == [(9, 9 - number, number, 1.0 + 9 * number) for number in reversed(range(9))]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
     rows = [*enumerate(unusable, 10), (None, [9, 9]), (1, [1, 0]), (1, [1, 0]), (1, [5, 5]), (3, [2, 0]), (2, [2, 7])]
@@ -66,9 +84,10 @@ def test_odd_rows(spark):
     assert rows_of(result) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
 
 
-def test_ties_among_many_copies_go_to_the_least_ids(spark):
+@pytest.mark.parametrize("shard_rows", [100, 15])
+def test_ties_among_many_copies_go_to_the_least_ids(spark, shard_rows):
     vectors = vectors_of(spark, [(number, [0.1, 0.7, 0.3]) for number in range(300)])
-    result = nearest_neighbours(vectors, vectors.where("vec_id IN (1, 299)"), 2, ForestSettings(shard_rows=100))
+    result = nearest_neighbours(vectors, vectors.where("vec_id IN (1, 299)"), 2, ForestSettings(shard_rows=shard_rows))
     assert rows_of(result, "query_id", "vec_id") == [(1, 0), (1, 2), (299, 0), (299, 1)]
 
 

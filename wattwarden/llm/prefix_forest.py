@@ -7,7 +7,9 @@ the ascent stops when a vector better than the k-th found would have been met wi
 Vectors are lifted onto a sphere by one more coordinate, which turns inner products into angles.
 
 The vectors are dealt into shards by id and the queries into blocks. A task holds the forest of one shard
-and answers one block, so its memory is bounded however the vectors cluster.
+and answers one block, so its memory is bounded however the vectors cluster. Shards are searched in growing
+waves. A query carries its k-th best score so far into the next wave as a floor, which ends its ascents sooner
+and lets only a few times k of its candidates leave the whole wave.
 """
 
 from __future__ import annotations
@@ -22,11 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattwarden.llm.words import ranges
+from wattwarden.session import materialize
 
 HASH_BITS = 48
+WAVE_GROWTH = 4
 
 _HASHED_AT_ONCE = 512
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+_FOUND_COLUMNS = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -62,29 +67,26 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    indexed, asked = _usable(vectors, vec_id, vector), _usable(queries, vec_id, vector)
     shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
+    least_blocks = queries.count() / settings.block_rows
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(queries.count() / settings.block_rows, cores / shards))
+    indexed = _usable(vectors, vec_id, vector).withColumn("shard", _one_of(shards))
+    asked = _usable(queries, vec_id, vector)
 
-    def own(parts: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(parts))
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
-
-    def search(tile: pa.Table) -> pa.Table:
+    def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, k, settings)
 
-    tiles = indexed.select("*", own(shards).alias("shard"), every(blocks).alias("block"), F.lit(False).alias("asks"))
-    tiles = tiles.union(asked.select("*", every(shards), own(blocks), F.lit(True)))
-    found = (
-        tiles.repartition(2 * shards * blocks, "shard", "block")
-        .groupBy("shard", "block", "length")
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def search(wave: range, asking: DataFrame) -> DataFrame:
+        tiles = _tiles(indexed, asking, wave, math.ceil(max(least_blocks, cores / len(wave))))
+        return tiles.groupBy("shard", "block", "length").applyInArrow(search_tile, _FOUND_COLUMNS)
+
+    wave = range(min(shards, WAVE_GROWTH))
+    best = _ranked(search(wave, asked.withColumn("floor", F.lit(-math.inf))), k)
+    while wave.stop < shards:
+        wave, best = range(wave.stop, min(shards, WAVE_GROWTH * wave.stop)), materialize(best)
+        floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("id", "floor")
+        best = _ranked(search(wave, asked.join(floors, "id", "left")).unionByName(best.drop("rank")), k)
+    return best
 
 
 class Forest:
@@ -108,8 +110,10 @@ class Forest:
         directions = queries / np.hypot.reduce(queries, axis=1, initial=0, keepdims=True)
         return self._hash(np.column_stack([directions, np.zeros(len(queries))]))
 
-    def search(self, query: np.ndarray, path: np.ndarray, k: int, unseen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best rows among the ``unseen`` and their scores. Rows that are scored are struck from ``unseen``."""
+    def search(
+        self, query: np.ndarray, path: np.ndarray, k: int, unseen: np.ndarray, floor: float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``unseen`` rows that reach ``floor``, and their scores. Scored rows are no longer ``unseen``."""
         rows, scores = np.zeros(0, np.int64), np.zeros(0)
         longest_product = self._radius * math.hypot(*query)
         low = high = self._keys.searchsorted(path)
@@ -118,7 +122,8 @@ class Forest:
             free_bits = int(np.minimum(self._keys[low - 1] ^ path, self._keys[high] ^ path).min()).bit_length()
             if free_bits > HASH_BITS:
                 return rows, scores
-            if len(rows) == k and self._is_sure(scores[-1] / longest_product, HASH_BITS - free_bits + 1):
+            # Whole matches are always scored, as they may tie with the floor and have smaller ids.
+            if free_bits and floor > -math.inf and self._is_sure(floor / longest_product, HASH_BITS - free_bits + 1):
                 return rows, scores
             free = np.uint64((1 << free_bits) - 1)
             lower, higher = self._keys.searchsorted(path & ~free), self._keys.searchsorted(path | free, "right")
@@ -128,8 +133,9 @@ class Forest:
             unseen[fresh] = False
             # Unlike a matrix product, einsum gives equal vectors equal scores wherever they lie.
             products = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), query)
-            rows, scores = _best(np.append(rows, fresh), np.append(scores, products), k)
-            low, high = lower, higher
+            contending = products >= floor
+            rows, scores = _best(np.append(rows, fresh[contending]), np.append(scores, products[contending]), k)
+            low, high, floor = lower, higher, scores[-1] if len(rows) == k else floor
 
     def _is_sure(self, cosine: float, depth: int) -> bool:
         """Whether a vector at that angle very likely shares ``depth`` bits with the query in some tree."""
@@ -150,33 +156,49 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     named = rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = named.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
-    return usable.withColumn("length", F.size("vector"))
+    return usable.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("length", F.size("vector"))
+
+
+def _one_of(parts: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(parts))
+
+
+def _each_of(parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]).cast("long"), F.lit(parts[-1])))
+
+
+def _tiles(indexed: DataFrame, asked: DataFrame, shards: range, blocks: int) -> DataFrame:
+    """The vectors of each of these shards together with each block of queries, told apart by ``asks``."""
+    held = indexed.where(F.col("shard").between(shards[0], shards[-1]))
+    held = held.select("*", _each_of(range(blocks)).alias("block"), F.lit(False).alias("asks"))
+    asking = asked.withColumn("shard", _each_of(shards)).withColumns({"block": _one_of(blocks), "asks": F.lit(True)})
+    return held.unionByName(asking, allowMissingColumns=True).repartition(2 * len(shards) * blocks, "shard", "block")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _search_tile(tile: pa.Table, k: int, settings: ForestSettings) -> pa.Table:
     asks = tile["asks"].to_numpy()
     if asks.all() or not asks.any():
         return _FOUND.empty_table()
-    (ids, vectors), (query_ids, queries) = _by_id(tile.filter(~asks)), _by_id(tile.filter(asks))
+    held, asking = tile.filter(~asks).sort_by("id"), tile.filter(asks)
+    (ids, vectors), (query_ids, queries) = _as_arrays(held), _as_arrays(asking)
     # Ties go to the smaller id, so of equal vectors only the first k besides the query itself can be returned.
     copies = pd.Series([row.tobytes() for row in vectors])
     contenders = copies.groupby(copies, sort=False).cumcount().to_numpy() <= k
     ids, forest = ids[contenders], Forest(vectors[contenders], settings)
-    asked = zip(query_ids, queries, forest.paths(queries))
-    rows, scores = zip(*(forest.search(query, path, k, ids != own) for own, query, path in asked))
+    asked = zip(query_ids, queries, forest.paths(queries), asking["floor"].fill_null(-math.inf).to_numpy())
+    rows, scores = zip(*(forest.search(query, path, k, ids != own, floor) for own, query, path, floor in asked))
     columns = np.repeat(query_ids, list(map(len, rows))), ids[np.concatenate(rows)], np.concatenate(scores)
     return pa.table(list(columns), _FOUND)
 
 
-def _by_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, each with its first vector."""
-    ids = rows["id"].to_numpy()
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
-    if len(np.unique(ids)) < len(ids):
-        order = np.lexsort(vectors.T[::-1])
-        ids, vectors = ids[order], vectors[order]
-    ids, firsts = np.unique(ids, return_index=True)
-    return ids, vectors[firsts]
+def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
+    return rows["id"].to_numpy(), vectors.reshape(len(rows), -1)
 
 
 def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
