@@ -1,5 +1,6 @@
 """URL rules against SQL, and verdicts that travel along redirects and canonical links. All sites are made up."""
 
+import random
 from importlib.resources import files
 
 import pytest
@@ -10,7 +11,7 @@ from tests.comparison import assert_matches_sql
 from tests.llm.corpus import PAGES, data_folder, stored, table, with_extras
 from tests.tables import rows_of
 from wattwarden.llm.queries import URL_RULES, page_url_verdicts
-from wattwarden.llm.url_filter import filter_urls, rule_table
+from wattwarden.llm.url_filter import crawled_aliases, filter_urls, rule_table
 from wattwarden.llm.urls import canonical_url
 
 ODD_URLS = [
@@ -69,6 +70,49 @@ def test_allow_wins_a_tie_and_null_parts_of_rules_are_defined(spark):
         filter_urls(pages, rule_table(spark, [("deny", "a.org", "/")]))
 
 
+def test_many_rules_of_a_hot_host_match_brute_force(spark, no_broadcasts):
+    draw = random.Random(0)
+
+    def place(depth):
+        host = draw.choice(["org", "b.org", *["a.b.org"] * 6, "ab.org"])
+        return host, "".join(draw.choices(["/x", "/y", "/xy"], k=depth))
+
+    rules = [(draw.choice(["allow", "block"]), *place(draw.randint(2, 5))) for _ in range(300)]
+    rules += [("block", "a.b.or", "g/x")]
+    places = [place(draw.randint(0, 6)) for _ in range(400)]
+    expected = []
+    for number, (host, path) in enumerate(places):
+        fitting = [
+            (len(domain + prefix), verdict == "allow", domain + prefix, verdict)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        expected.append((number, *max(fitting, default=(None, "allow"))[-2:]))
+    pages = spark.createDataFrame(table(PAGES, enumerate(f"http://{host}{path}" for host, path in places)))
+    assert rows_of(filter_urls(pages, rule_table(spark, rules)), "page_id", "rule", "verdict") == expected
+
+
+def test_a_crawl_s_headers_name_aliases(spark):
+    answers = [
+        ("http://a.org/x/1", 301, [("LOCATION", "../2")]),
+        ("http://a.org/2", 200, [("Link", "</next>; rel=next"), ("link", '<//bad.net/es/>; rel="index Canonical"')]),
+        ("http://a.org/3", 302, [("Location", "/2")]),
+        ("http://a.org/4", 200, [("Location", "/2"), ("Link", '</2>; rel="canonical-ish"')]),
+        ("http://a.org/5", 308, [("Location", "http://[broken")]),
+        ("http://a.org/6", None, None),
+        (None, 301, [("Location", "http://a.org/2")]),
+    ]
+    columns = "target_uri string, status int, headers array<struct<name: string, value: string>>"
+    records = with_extras(spark.createDataFrame(answers, columns), "url", "target")
+    aliases = crawled_aliases(records)
+    assert rows_of(aliases) == [("http://a.org/2", "http://bad.net/es/"), ("http://a.org/x/1", "http://a.org/2")]
+    assert ("http://a.org/3", "http://a.org/2") in rows_of(crawled_aliases(records, [302]))
+    assert not crawled_aliases(records.limit(0)).collect()
+    pages = spark.createDataFrame(table(PAGES, [(1, "http://a.org/x/1"), (3, "http://a.org/3")]))
+    result = filter_urls(pages, rule_table(spark, URL_RULES), aliases)
+    assert rows_of(result, "page_id", "verdict") == [(1, "block"), (3, "allow")]
+
+
 def test_no_pages_and_no_rules(spark):
     assert not filter_urls(spark.createDataFrame(table(PAGES, [])), rule_table(spark, [])).collect()
 

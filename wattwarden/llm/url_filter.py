@@ -7,7 +7,7 @@ are classes of aliases, and a rule that fits one URL of a class also decides tho
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -18,11 +18,14 @@ from wattwarden.llm.components import connected_components
 from wattwarden.llm.markup import attributes, decode_references, tags_and_texts
 from wattwarden.llm.tasks import batch_function, whole_text
 from wattwarden.llm.urls import canonical_url, host_of, path_of
+from wattwarden.llm.warc import header_values
 from wattwarden.operators.skew import lookup
 from wattwarden.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
+PERMANENT_REDIRECTS = (301, 308)
 
+_CANONICAL_LINK = r"""(?i)<([^<>]*+)>[^<]*?;\s*+rel\s*+=\s*+(?:"(?:[^"]*?\s)?)?canonical(?![^\s",;])"""
 _REFRESH_TARGET = re.compile(r"""\s*[\d.]+\s*[;,]\s*+(?:url\s*=\s*+)?+['"]?([^'"]+)""", re.IGNORECASE)
 _CLOSED_REFERENCE = re.compile(r"&#?\w+;")
 
@@ -50,7 +53,7 @@ def filter_urls(
     nothing to inherit it is allowed. ``alias_class`` is the least canonical URL of the aliases.
 
     Aliases come from the pages' canonical links and refresh tags, and from ``redirects``, two columns of
-    absolute URLs such as a crawl's 3xx answers. They count in both directions, also through uncrawled URLs.
+    absolute URLs such as `crawled_aliases` gives. They count in both directions, also through uncrawled URLs.
 
     A null URL, or one without ``://``, has an empty host and path and no aliases, so it is allowed. Null
     HTML declares nothing, a rule with a null host fits nothing and one with a null path fits any path.
@@ -85,24 +88,46 @@ def filter_urls(
     )
 
 
+def crawled_aliases(records: DataFrame, statuses: Collection[int] = PERMANENT_REDIRECTS) -> DataFrame:
+    """``url`` and absolute ``target`` of the redirects and canonical ``Link`` headers in `warc.parse_records` rows.
+
+    Only redirects of the given ``statuses`` count; temporary ones often lead many pages to one sign-in form.
+    A record without a URL or a readable target gives no row, and a repeated record repeats its rows.
+    """
+    location = F.when(F.col("status").isin(list(statuses)), F.get(header_values("headers", "location"), 0))
+    canonical = F.regexp_extract_all(F.array_join(header_values("headers", "link"), ","), F.lit(_CANONICAL_LINK))
+    references = F.explode(F.array_compact(F.array(location, F.get(canonical, 0))))
+    named = records.where("target_uri IS NOT NULL").select("target_uri", references).toDF("url", "reference")
+
+    def resolve(links: pa.Array) -> pa.Array:
+        return pa.array([_resolve(link["url"], link["reference"]) for link in links.to_pylist()], pa.string())
+
+    target = batch_function(records.sparkSession, resolve, "string")(F.struct("url", "reference"))
+    return named.select("url", target.alias("target")).where("target IS NOT NULL")
+
+
 def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct ``url`` with its winning ``rule`` and whether that ``allows``; both null if none fits."""
+    """Each distinct ``url`` with its winning ``rule`` and whether that ``allows``; both null if none fits.
+
+    A URL looks up its path cut to each length that its domains' rules have, so it never meets all rules of a host.
+    """
     allows = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict") == ALLOW)
     rules = rules.select(
         host_of(F.concat(F.lit("://"), "host")).alias("domain"),
         F.coalesce("path", F.lit("")).alias("prefix"),
         allows.otherwise(F.raise_error(f"A rule's verdict must be {ALLOW} or {BLOCK}")).alias("allows"),
-    ).where("domain != ''")
+    ).where("domain != '' AND (prefix = '' OR startswith(prefix, '/'))")
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    parts = urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    verdicts = rules.groupBy(F.concat("domain", "prefix").alias("rule")).agg(F.max("allows").alias("allows"))
+
+    parts = urls.distinct().select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -1 - more) for more in range(most_labels))))
-    # Spark broadcasts few rules, and splits the partition of a hot domain if there are many.
-    fitting = parts.withColumn("suffix", F.explode(domains)).join(
-        rules, (F.col("suffix") == F.col("domain")) & F.col("path").startswith(F.col("prefix")), "left"
-    )
-    rule = F.concat("domain", "prefix")
-    best = F.max(F.struct(F.length(rule), "allows", rule.alias("rule")))
-    return fitting.groupBy("url").agg(best.alias("best")).select("url", "best.allows", "best.rule")
+    placed = lookup(parts.withColumn("domain", F.explode(domains)), lengths, "domain", spread_by="url")
+    possible = F.transform("lengths", lambda length: F.concat("domain", F.left("path", length)))
+    tried = lookup(placed.select("url", F.explode_outer(possible).alias("rule")), verdicts, "rule", spread_by="url")
+    best = F.max(F.when(F.isnotnull("allows"), F.struct(F.length("rule"), "allows", "rule")))
+    return tried.groupBy("url").agg(best.alias("best")).select("url", "best.allows", "best.rule")
 
 
 def _declared_aliases(pages: pa.Array) -> pa.Array:

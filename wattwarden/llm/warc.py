@@ -67,6 +67,11 @@ def parse_records(raw: DataFrame, *, record: str = "record") -> DataFrame:
     )
 
 
+def header_values(headers: str, name: str) -> Column:
+    """The values, in order, that a column of parsed ``headers`` has for a lower-case name."""
+    return F.filter(headers, lambda header: F.lower(header["name"]) == name)["value"]
+
+
 def _head(message: Column) -> Column:
     """The bytes before the first blank line. The search is by bytes, so the rest needn't be text."""
     return F.substring_index(message.cast("string"), _BLANK_LINE, 1).cast("binary")
