@@ -37,6 +37,12 @@ def test_a_full_bloom_filter_changes_no_row(spark, monkeypatch, filter_words):
     assert rows_of(picked.select("row.*")) == [(number, "mine") for number in range(601) if number % 7]
 
 
+def test_a_sieve_keeps_all_wanted_rows_and_few_others(spark):
+    rows, wanted = spark.range(10_000).toDF("key"), spark.range(0, 10_000, 10).toDF("key")
+    kept = {key for (key,) in rows_of(joins.possibly_among(rows, wanted))}
+    assert kept >= set(range(0, 10_000, 10)) and len(kept) < 1_200
+
+
 def test_too_many_groups_are_not_broadcast(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(joins, "MAX_BROADCAST_GROUPS", 2)
     rows = spark.range(300).withColumn("group", F.least("id", F.lit(9)))

@@ -29,12 +29,21 @@ def one_row_per_key(rows: DataFrame, key: Column, tally: DataFrame) -> DataFrame
     """
     wanted = tally.where("wanted").select("key")
     doubtful = tally.where("NOT wanted OR copies > 1").select("key")
-    words = min(MAX_FILTER_WORDS, tally.count() // KEYS_PER_FILTER_WORD + 1)
+    words = _filter_words(tally)
     unsettled, settled = _sieve(rows.select(key.alias("key"), F.struct("*").alias("row")), doubtful, words)
     unsettled, _ = _sieve(unsettled, wanted, words)
     return settled.unionByName(unsettled.dropDuplicates(["key"]).join(wanted, "key"))
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` whose ``key`` the cheap table ``keys`` has, and a few others, without shuffling any."""
+    return _sieve(rows, keys, _filter_words(keys))[0]
+
+
+def _filter_words(keys: DataFrame) -> int:
+    return min(MAX_FILTER_WORDS, keys.count() // KEYS_PER_FILTER_WORD + 1)
+
+
 def _sieve(rows: DataFrame, keys: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be among ``keys``, and those whose key is not, by a filter of 64-bit words."""
     word = F.pmod(F.xxhash64("key"), F.lit(words)).alias("word")

@@ -2,7 +2,8 @@
 
 Such a record has no payload. It is joined, as of its date, to the latest earlier full response for the same
 canonical URL, as an HTTP cache would (RFC 9111, section 4.3.4). The as-of join sorts only short descriptions,
-in slices where one URL is hot. Payloads move once, in a last join that salts much-revisited responses.
+in slices where one URL is hot. Payloads move only for a last join, which salts much-revisited responses; a
+Bloom filter leaves those that nobody revisits where they are read.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattwarden.llm.joins import possibly_among
 from wattwarden.llm.tasks import digest
 from wattwarden.llm.urls import canonical_url
+from wattwarden.llm.warc import header_values
 from wattwarden.operators.ordered import oldest_first, ordered_scan, previous
 from wattwarden.operators.skew import lookup
 from wattwarden.session import materialize
@@ -83,13 +86,15 @@ def resolve_revisits(
             F.when(is_resolved, _merged_headers(updatable)).alias("headers"),
         )
     )
-    payloads = records.where(is_full).groupBy(identity).agg(F.max("payload").alias("payload"))
+    wanted = judged.where(is_resolved).select("identity").toDF("key")
+    revisited = possibly_among(records.where(is_full).select(identity, "payload").toDF("key", "payload"), wanted)
+    payloads = revisited.groupBy(F.col("key").alias("identity")).agg(F.max("payload").alias("payload"))
     resolved = lookup(judged.where(is_resolved), payloads, "identity", spread_by="record_id")
     return resolved.unionByName(judged.where(~is_resolved), allowMissingColumns=True).drop("identity")
 
 
 def _header(headers: str, name: str) -> Column:
-    return F.get(F.filter(headers, lambda header: F.lower(header["name"]) == name), 0)["value"]
+    return F.get(header_values(headers, name), 0)
 
 
 def _validator_agreements() -> Column:
