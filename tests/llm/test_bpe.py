@@ -19,6 +19,10 @@ from wattwarden.llm.queries import RANKS_FILE, token_round_trips
 AWKWARD_PARTS = [*" \n\t\x1c\x85\xa0\u2028'.=0éß字🙂\u0301\x00", "  ", *"'ll 're l r e a aaaa the 12".split()]
 
 
+def splitter():
+    return Splitter(SPLIT_PATTERN, disputed_characters())
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return read_ranks(RANKS_FILE)
@@ -31,7 +35,7 @@ def library(ranks):
 
 @pytest.fixture(scope="module")
 def deepest_trees(ranks):
-    return [Encoder(ranks, Splitter(SPLIT_PATTERN), leaf_chars=size, leaf_bytes=size) for size in (1, 3)]
+    return [Encoder(ranks, splitter(), leaf_chars=size, leaf_bytes=size) for size in (1, 3)]
 
 
 def ids_of(encoder, text):
@@ -54,7 +58,7 @@ def test_seams_are_mended_under_ranks_in_any_order(seed):
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for _ in range(30):
         text = "".join(draw.choices("ab", k=draw.randint(1, 90)))
-        assert ids_of(Encoder(ranks, Splitter(SPLIT_PATTERN), leaf_bytes=1), text) == library.encode_ordinary(text)
+        assert ids_of(Encoder(ranks, splitter(), leaf_bytes=1), text) == library.encode_ordinary(text)
 
 
 def test_characters_new_to_unicode_split_as_in_the_library(deepest_trees, library):
@@ -69,7 +73,7 @@ def test_every_character_is_in_the_same_class_as_in_the_library():
     tokens = [prefix + bytes([byte]) for prefix in (b"", b"a", b"1") for byte in range(256)]
     ranks = {token: rank for rank, token in enumerate(tokens)}
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    splitter = Splitter(SPLIT_PATTERN)
+    splitter = splitter()
     characters = [chr(point) for point in range(0x80, sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
     for start in range(0, len(characters), 256):
         for prefix in "a1":

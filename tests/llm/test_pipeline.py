@@ -1,7 +1,11 @@
 """The corpus pipeline, stage by stage, on a corpus with planted cases."""
 
 import hashlib
+import os
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
@@ -11,6 +15,16 @@ from tests.llm.corpus import DOCUMENTS, data_folder, prose, table, with_extras
 from tests.tables import rows_of
 from wattwarden.session import materialize
 
+# Only this process is told where the library is; its Python workers start in another folder.
+RUN_ELSEWHERE = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from pyspark.sql import SparkSession
+from corpus_pipeline import run
+from tests.conftest import SETTINGS
+print(run(SparkSession.builder.master("local[2]").config(map=SETTINGS).getOrCreate(), sys.argv[2]).count())
+"""
+
 
 def corpus(rows):
     docs = table(DOCUMENTS, rows)
@@ -42,3 +56,11 @@ def test_each_stage_takes_effect(spark):
 def test_an_empty_or_unlabelled_corpus(spark, tmp_path, rows):
     result = run(spark, data_folder(tmp_path, "documents", corpus(rows)))
     assert rows_of(result, "doc_id") == [row[:1] for row in rows]
+
+
+def test_executors_do_not_need_the_library(tmp_path):
+    data_dir = data_folder(tmp_path, "documents", corpus([(1, prose(1), "en"), (2, prose(1) + " more", "en")]))
+    command = [sys.executable, "-c", RUN_ELSEWHERE, str(Path(__file__).parents[2]), data_dir]
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    done = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)
+    assert done.stdout.split()[-1:] == ["1"], done.stderr

@@ -21,10 +21,10 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwarden.llm.pieces import Splitter
+from wattwarden.llm.pieces import Splitter, disputed_characters
 from wattwarden.llm.tasks import Memo, batch_function, per_worker, read_tokenizer, whole_text, with_fields
 
 # Contractions, then words, numbers and punctuation with a leading space, then white space.
@@ -44,7 +44,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, *, text: str = "text", patter
     shuffled; an ``ids`` column is replaced. Another ``pattern`` must match every character and keep within
     the reach that this module's proof assumes.
     """
-    encoder = per_worker(docs.sparkSession, Encoder, read_ranks(ranks_path), Splitter(pattern))
+    encoder = _encoder_per_worker(docs.sparkSession, ranks_path, pattern)
 
     def encode(texts: pa.Array) -> pa.Array:
         return _unpacked([b"".join(encoder().encode(one)) for one in texts.to_pylist()])
@@ -77,7 +77,7 @@ def round_trip(docs: DataFrame, ranks_path: str, *, text: str = "text", pattern:
 
     It also adds or replaces ``packed_ids``, the ids as little-endian 32-bit numbers, as training files hold them.
     """
-    encoder = per_worker(docs.sparkSession, Encoder, read_ranks(ranks_path), Splitter(pattern))
+    encoder = _encoder_per_worker(docs.sparkSession, ranks_path, pattern)
     names = ["ids", "packed_ids", "decoded"]
 
     def there_and_back(texts: pa.Array) -> pa.Array:
@@ -190,6 +190,10 @@ class Encoder:
         return tuple([rank_of(data[start:end]) for start, end in enumerate(following[:size]) if end])
 
 
+def _encoder_per_worker(spark: SparkSession, ranks_path: str, pattern: str) -> Callable[[], Encoder]:
+    return per_worker(spark, Encoder, read_ranks(ranks_path), Splitter(pattern, disputed_characters()))
+
+
 def _unpacked(packed: list[bytes]) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, packed)]) // 4
     return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), "<i4"))

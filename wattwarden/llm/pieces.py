@@ -38,10 +38,10 @@ def disputed_characters() -> dict[int, str]:
 
 
 class Splitter:
-    """Finds the matches of a split pattern. It is made once, and can be sent to every worker."""
+    """Finds the matches of a split pattern, given the `disputed_characters`. It can be sent to every worker."""
 
-    def __init__(self, pattern: str) -> None:
-        self._pattern, self._stand_ins = regex.compile(pattern), disputed_characters()
+    def __init__(self, pattern: str, stand_ins: dict[int, str]) -> None:
+        self._pattern, self._stand_ins = regex.compile(pattern), stand_ins
         # One range for all higher planes keeps this search to a table lookup per character.
         basic = re.escape("".join(chr(point) for point in self._stand_ins if point <= 0xFFFF))
         self._maybe_disputed = re.compile(f"[{basic}\U00010000-\U0010ffff]")

@@ -8,6 +8,7 @@ from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,12 +59,13 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *data: object)
 
     A Python worker builds the object at its first call and keeps it for its later tasks.
     """
-    shipped = spark.sparkContext.broadcast({"data": data})
+    # A broadcast's own pickling would name this package's classes, which executors needn't have.
+    shipped = spark.sparkContext.broadcast({"data": cloudpickle.dumps(data)})
 
     def get() -> Built:
         held = shipped.value
         if "built" not in held:
-            held["built"] = build(*held["data"])
+            held["built"] = build(*cloudpickle.loads(held["data"]))
         return held["built"]
 
     return get
