@@ -103,13 +103,7 @@ def plan_mix(
     targets = capped_targets(sizes, chosen, Fraction(share) * sum(sizes), max_epochs)
     block_words = max(block_words, math.ceil(sum(targets) / (MAX_BLOCKS - MAX_SOURCES)))
     quotas = [math.ceil(target / block_words) for target in targets]
-    sources = spark.createDataFrame(
-        [
-            (name, number, words, float(target), target // (words or 1), float(target % (words or 1)), quota)
-            for number, (name, words, target, quota) in enumerate(zip(names, sizes, targets, quotas))
-        ],
-        "name string, source_no long, source_size long, target double, epochs long, remainder double, quota long",
-    )
+    sources = spark.createDataFrame(_source_table(names, sizes, targets, quotas))
 
     shuffled = ordered_scan(sized, ["source"], [F.xxhash64(F.lit(seed), "key")], {"end": running_sum(F.col("size"))})
     stream = materialize(shuffled.join(F.broadcast(sources), F.expr("source <=> name")).drop("name"))
@@ -143,6 +137,22 @@ def _source_sizes(sized: DataFrame) -> tuple[list[str | None], list[int]]:
     return names, [found[name] for name in names]
 
 
+def _source_table(names: list[str | None], sizes: list[int], targets: list[Fraction], quotas: list[int]) -> pa.Table:
+    """A row per source. Spark reads an Arrow table itself, where a list would start further Python workers."""
+    turns = [divmod(target, words or 1) for target, words in zip(targets, sizes)]
+    return pa.table(
+        {
+            "name": pa.array(names, pa.string()),
+            "source_no": pa.array(range(len(names)), pa.int64()),
+            "source_size": pa.array(sizes, pa.int64()),
+            "target": pa.array(map(float, targets), pa.float64()),
+            "epochs": pa.array([epochs for epochs, _ in turns], pa.int64()),
+            "remainder": pa.array([float(remainder) for _, remainder in turns], pa.float64()),
+            "quota": pa.array(quotas, pa.int64()),
+        }
+    )
+
+
 def _copies(stream: DataFrame, block_words: int) -> DataFrame:
     """A row for each copy that the mix takes, with its epoch and its block."""
     worded = stream.where("size > 0")
