@@ -4,6 +4,7 @@ import hashlib
 import random
 import struct
 import sys
+import weakref
 
 import pytest
 import tiktoken
@@ -15,11 +16,12 @@ from tests.tables import plan_of, rows_of
 from wattwarden.llm.bpe import SPLIT_PATTERN, Encoder, decode_ids, encode_texts, join, read_ranks, round_trip
 from wattwarden.llm.pieces import Splitter, disputed_characters
 from wattwarden.llm.queries import RANKS_FILE, token_round_trips
+from wattwarden.llm.tasks import Memo
 
 AWKWARD_PARTS = [*" \n\t\x1c\x85\xa0\u2028'.=0éß字🙂\u0301\x00", "  ", *"'ll 're l r e a aaaa the 12".split()]
 
 
-def splitter():
+def new_splitter():
     return Splitter(SPLIT_PATTERN, disputed_characters())
 
 
@@ -35,7 +37,7 @@ def library(ranks):
 
 @pytest.fixture(scope="module")
 def deepest_trees(ranks):
-    return [Encoder(ranks, splitter(), leaf_chars=size, leaf_bytes=size) for size in (1, 3)]
+    return [Encoder(ranks, new_splitter(), leaf_chars=size, leaf_bytes=size) for size in (1, 3)]
 
 
 def ids_of(encoder, text):
@@ -58,7 +60,7 @@ def test_seams_are_mended_under_ranks_in_any_order(seed):
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for _ in range(30):
         text = "".join(draw.choices("ab", k=draw.randint(1, 90)))
-        assert ids_of(Encoder(ranks, splitter(), leaf_bytes=1), text) == library.encode_ordinary(text)
+        assert ids_of(Encoder(ranks, new_splitter(), leaf_bytes=1), text) == library.encode_ordinary(text)
 
 
 def test_characters_new_to_unicode_split_as_in_the_library(deepest_trees, library):
@@ -73,7 +75,7 @@ def test_every_character_is_in_the_same_class_as_in_the_library():
     tokens = [prefix + bytes([byte]) for prefix in (b"", b"a", b"1") for byte in range(256)]
     ranks = {token: rank for rank, token in enumerate(tokens)}
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    splitter = splitter()
+    splitter = new_splitter()
     characters = [chr(point) for point in range(0x80, sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
     for start in range(0, len(characters), 256):
         for prefix in "a1":
@@ -127,3 +129,17 @@ def test_the_query_digests_what_the_library_gives(spark, sample_dir, library):
         digests = (hashlib.sha256(data).hexdigest() for data in (packed, doc["text"].encode()))
         expected.append((doc["doc_id"], len(ids), *digests))
     assert rows_of(token_round_trips(spark, sample_dir)) == sorted(expected)
+
+
+def test_a_dropped_encoder_is_freed_at_once(ranks):
+    encoder = Encoder(ranks, new_splitter())
+    encoder.encode(prose(1))
+    watched = weakref.ref(encoder)
+    del encoder
+    assert watched() is None
+
+
+def test_a_full_memo_keeps_its_older_half():
+    memo = Memo(str.upper, 4)
+    assert "".join(memo[letter] for letter in "abcdeab") == "ABCDEAB"
+    assert list(memo) == ["a", "b", "e"]

@@ -18,6 +18,7 @@ import base64
 import heapq
 from array import array
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_CHARS = 2048
 LEAF_BYTES = 16
 LEAF_IDS = 2048
-REMEMBERED_PIECES = 690_000
+REMEMBERED_PIECES = 340_000
 REMEMBERED_WINDOWS = 100_000
 
 
@@ -131,11 +132,10 @@ class Encoder:
         self, ranks: dict[bytes, int], splitter: Splitter, leaf_chars: int = LEAF_CHARS, leaf_bytes: int = LEAF_BYTES
     ) -> None:
         self.token_table = _token_table(ranks)
-        self._ranks, self._tokens = ranks, self.token_table.to_pylist()
-        self._splitter = splitter
-        self._leaf_chars, self._leaf_bytes = leaf_chars, leaf_bytes
-        self._pieces = Memo(self._encode_piece, REMEMBERED_PIECES)
-        self._merged = Memo(self._merge, REMEMBERED_WINDOWS)
+        self._splitter, self._leaf_chars = splitter, leaf_chars
+        # No memo refers back to its owner, so a worker frees them as soon as it drops the encoder.
+        self._within_pieces = _PieceEncoder(ranks, self.token_table.to_pylist(), leaf_bytes)
+        self._pieces = Memo(self._within_pieces.encode, REMEMBERED_PIECES)
 
     def encode(self, text: str) -> list[bytes]:
         """The encoding of a text of any length."""
@@ -148,46 +148,55 @@ class Encoder:
         return list(map(self._pieces.__getitem__, self._splitter.split(text)))
 
     def _split_again(self, pieces: list[bytes]) -> list[bytes]:
-        return self._encode_leaf(self._bytes_of(array("i", b"".join(pieces))).decode())
+        return self._encode_leaf(self._within_pieces.bytes_of(array("i", b"".join(pieces))).decode())
 
-    def _encode_piece(self, piece: str) -> bytes:
+
+class _PieceEncoder:
+    """The lower level of the tree, which turns one piece into its packed ids."""
+
+    def __init__(self, ranks: dict[bytes, int], tokens: list[bytes], leaf_bytes: int) -> None:
+        self._ranks, self._tokens, self._leaf_bytes = ranks, tokens, leaf_bytes
+        self._merged = Memo(partial(_merge, ranks), REMEMBERED_WINDOWS)
+
+    def encode(self, piece: str) -> bytes:
         data = piece.encode()
         return array("i", (self._ranks[data],) if data in self._ranks else self._encode_bytes(data)).tobytes()
 
     def _encode_bytes(self, data: bytes) -> tuple[int, ...]:
         if len(data) <= self._leaf_bytes:
-            return self._merge(data)
+            return _merge(self._ranks, data)
         # Runs of one character merge pair by pair, so a cut at a power of two seldom shifts their tokens.
         middle = 1 << (len(data) - 1).bit_length() - 1
         return join(self._encode_bytes(data[:middle]), self._encode_bytes(data[middle:]), self._merge_again, margin=1)
 
     def _merge_again(self, ids: tuple[int, ...]) -> tuple[int, ...]:
-        return self._merged[self._bytes_of(ids)]
+        return self._merged[self.bytes_of(ids)]
 
-    def _bytes_of(self, ids: Sequence[int]) -> bytes:
+    def bytes_of(self, ids: Sequence[int]) -> bytes:
         return b"".join(map(self._tokens.__getitem__, ids))
 
-    def _merge(self, data: bytes) -> tuple[int, ...]:
-        """Plain BPE of a leaf or a window: merge the pair of least rank, the leftmost first, until none is left."""
-        rank_of, size = self._ranks.get, len(data)
-        # The borders between tokens as a linked list; a border that was merged away has no successor.
-        following, preceding = list(range(1, size + 2)), list(range(-1, size))
-        pairs = [
-            (rank, start, start + 1, start + 2)
-            for start in range(size - 1)
-            if (rank := rank_of(data[start : start + 2])) is not None
-        ]
-        heapq.heapify(pairs)
-        while pairs:
-            _, start, border, end = heapq.heappop(pairs)
-            if following[start] != border or following[border] != end:
-                continue
-            following[start], following[border], preceding[end] = end, None, start
-            if start and (rank := rank_of(data[preceding[start] : end])) is not None:
-                heapq.heappush(pairs, (rank, preceding[start], start, end))
-            if end < size and (rank := rank_of(data[start : following[end]])) is not None:
-                heapq.heappush(pairs, (rank, start, end, following[end]))
-        return tuple([rank_of(data[start:end]) for start, end in enumerate(following[:size]) if end])
+
+def _merge(ranks: dict[bytes, int], data: bytes) -> tuple[int, ...]:
+    """Plain BPE of a leaf or a window: merge the pair of least rank, the leftmost first, until none is left."""
+    rank_of, size = ranks.get, len(data)
+    # The borders between tokens as a linked list; a border that was merged away has no successor.
+    following, preceding = list(range(1, size + 2)), list(range(-1, size))
+    pairs = [
+        (rank, start, start + 1, start + 2)
+        for start in range(size - 1)
+        if (rank := rank_of(data[start : start + 2])) is not None
+    ]
+    heapq.heapify(pairs)
+    while pairs:
+        _, start, border, end = heapq.heappop(pairs)
+        if following[start] != border or following[border] != end:
+            continue
+        following[start], following[border], preceding[end] = end, None, start
+        if start and (rank := rank_of(data[preceding[start] : end])) is not None:
+            heapq.heappush(pairs, (rank, preceding[start], start, end))
+        if end < size and (rank := rank_of(data[start : following[end]])) is not None:
+            heapq.heappush(pairs, (rank, start, end, following[end]))
+    return tuple([rank_of(data[start:end]) for start, end in enumerate(following[:size]) if end])
 
 
 def _encoder_per_worker(spark: SparkSession, ranks_path: str, pattern: str) -> Callable[[], Encoder]:

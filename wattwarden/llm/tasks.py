@@ -80,7 +80,10 @@ def read_tokenizer(path: str) -> bytes:
 
 
 class Memo(dict):
-    """The results of a function by argument. It skips long arguments and starts anew when it is full."""
+    """The results of a function by argument, except for long arguments.
+
+    When it is full it forgets its newer half, since frequent arguments tend to be seen early.
+    """
 
     MAX_KEY_LENGTH = 48
 
@@ -92,6 +95,7 @@ class Memo(dict):
         value = self._function(key)
         if len(key) <= self.MAX_KEY_LENGTH:
             if len(self) >= self._capacity:
-                self.clear()
+                while len(self) > self._capacity // 2:
+                    self.popitem()
             self[key] = value
         return value
