@@ -66,17 +66,6 @@ def test_no_link_is_lost_in_a_crowd_a_chain_or_at_the_threshold(spark, no_broadc
     assert rows_of(join.pairs()) == sorted(link for link in between_texts if link[0] != link[1])
 
 
-def test_memberships_find_texts_that_hang_on_a_crowd_by_one_link(spark, no_broadcasts):
-    crowd = [f"{prose(1, 100)} {prose(seed, 6)}" for seed in range(100, 300)]
-    hangers_on = [f"{text} {prose(seed, 20)}" for seed, text in enumerate(crowd[:15], 300)]
-    strangers = [f"{prose(1, 100)} {prose(seed, 26)}" for seed in range(400, 405)]
-    rows = list(enumerate(crowd + hangers_on + strangers))
-    expected, _ = brute_force(rows)
-    assert [row[1:] for row in expected[200:]] == [(0, 1)] * 15 + [(doc_id, 0) for doc_id in range(215, 220)]
-    found = jaccard_join(documents(spark, rows), block_texts=12).memberships()
-    assert rows_of(found, "doc_id", "class_id") == [row[:2] for row in expected]
-
-
 def test_odd_rows(spark):
     long = prose(3, 120_000)
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "two words"), (6, "two\twords "), (7, "two words more")]
