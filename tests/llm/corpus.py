@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
+TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 SYLLABLES = {
     "en": "th er on an re he in ed nd ha at ing ly wh st".split(),

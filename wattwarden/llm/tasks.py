@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence, Sized
+from collections.abc import Callable, Iterator, Sequence, Sized
+from itertools import islice
 from pathlib import Path
 from typing import TypeVar
 
@@ -11,9 +12,12 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 1 << 20
+RESULT_BATCH_ROWS = 8192
 MAX_TOKENIZER_BYTES = 64 << 20
 
 Built = TypeVar("Built")
@@ -49,6 +53,19 @@ def batch_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array]
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 
+def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], returns: StructType) -> DataFrame:
+    """Stream each partition, in its order and as tuples, through a generator function."""
+    bound_batches(rows.sparkSession)
+    schema = to_arrow_schema(returns)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = function(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        while some := list(islice(results, RESULT_BATCH_ROWS)):
+            yield pa.record_batch(list(zip(*some)), schema)
+
+    return rows.mapInArrow(apply, returns)
+
+
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Add a struct's fields as columns, computing it once. Columns of the same names are replaced."""
     return rows.withColumn(names[0], struct).withColumns({name: F.col(names[0])[name] for name in names})
