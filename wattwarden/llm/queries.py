@@ -8,19 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.llm.bpe import round_trip
+from wattwarden.llm.digests import EMPTY_SHA256, hashed_if, joined_sha256
 from wattwarden.llm.jaccard import jaccard_join
 from wattwarden.llm.language import identify_languages, learn_languages
 from wattwarden.llm.main_text import extract_main_text
 from wattwarden.llm.mixing import plan_mix
+from wattwarden.llm.packing import pack_documents
 from wattwarden.llm.prefix_forest import nearest_neighbours
+from wattwarden.llm.prefix_trie import NODE_COLUMNS, build_trie
 from wattwarden.llm.quality import judge_quality, learn_norms, measure_texts
+from wattwarden.llm.repair import repair_conversations, repair_report
 from wattwarden.llm.token_counts import Tokenizer, count_tokens
 from wattwarden.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
+from wattwarden.llm.window_cuts import WindowCosts
 from wattwarden.session import materialize, scratch_folder
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 COUNTING_TOKENIZER_FILE = "word_bpe_49k.json"
+PACKING_TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 2048
+END_OF_DOCUMENT_ID = 1
+PACKING_COSTS = WindowCosts(CONTEXT_TOKENS, unpadded_lengths=tuple(1 << power for power in range(11)))
 URL_RULES = (
     (ALLOW, "com", "/"),
     (BLOCK, "example.com", "/en/"),
@@ -31,7 +39,7 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``embeddings`` or ``pages`` of a data folder."""
+    """The table ``documents``, ``conversations``, ``embeddings`` or ``pages`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -102,6 +110,41 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_table(spark, data_dir, "documents"), rotating_weights).accounts()
 
 
+def repairs_with_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The `repair_report` of every ``conv_id`` of ``conversations``, with a digest of its repaired ``role:text`` lines.
+
+    A conversation without turns has zeros, an empty audit and the digest of the empty text.
+    """
+    segments = repair_conversations(turns)
+    lines = F.array_join(F.transform("turns", lambda turn: F.concat(turn.role, F.lit(":"), turn.text)), "\n")
+    segments = materialize(segments.withColumns(hashed_if(F.col("is_whole"), lines)).drop("turns"))
+    digests = joined_sha256(segments, "conv_id", "segment", "\n").withColumnRenamed("sha256", "repaired_sha256")
+    reported = repair_report(segments).join(digests, "conv_id")
+    listed = conversations.select("conv_id").distinct().join(reported, "conv_id", "left")
+    return listed.fillna(0, reported.columns[1:]).fillna({"audit": "", "repaired_sha256": EMPTY_SHA256})
+
+
+def trie_with_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of `build_trie`, each with a digest of the ascending ids of the conversations that end there."""
+    trie = build_trie(turns, conversations)
+    # Ids are joined in blocks first, so that a node where very many conversations end is few rows.
+    blocks = trie.ends.groupBy("ending", F.shiftright("conv_id", 12).alias("block"))
+    parts = blocks.agg(F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("part"))
+    digests = joined_sha256(parts.withColumns(hashed_if(F.lit(False), F.col("part"))), "ending", "block", ",")
+    # Most nodes have no ending, and as one key they would all meet in one task.
+    ending = F.coalesce("ending", F.concat_ws(" ", "conv_id", "depth").cast("binary"))
+    nodes = trie.nodes.withColumn("ending", ending).join(digests, "ending", "left")
+    return nodes.select(*NODE_COLUMNS, F.coalesce("sha256", F.lit(EMPTY_SHA256)).alias("ends_sha256"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of up to 2,048 tokens, with a checksum of its ids."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, PACKING_TOKENIZER_FILE, END_OF_DOCUMENT_ID, PACKING_COSTS)
+    checksum = F.crc32("packed_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def rotating_weights(sources: Sequence[str | None]) -> list[int]:
     """The weights 1, 2, 3, 1, 2, 3 and so on."""
     return [number % 3 + 1 for number in range(len(sources))]
