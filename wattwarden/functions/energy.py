@@ -66,7 +66,9 @@ def flat_estimate(units: Column) -> Column:
 def register_rise(previous_kwh: Column, current_kwh: Column) -> Column:
     """Units between two dial readings, to two places; null where the dial fell."""
     rise = current_kwh.try_cast("decimal(36,18)") - previous_kwh.try_cast("decimal(36,18)")
-    return F.when(current_kwh >= previous_kwh, _to_money(rise))
+    # Dials too large for that are whole numbers, and two that are close enough for a bill subtract exactly.
+    large_rise = F.when(rise.isNull(), (current_kwh - previous_kwh).try_cast(MONEY))
+    return F.when(current_kwh >= previous_kwh, F.coalesce(_to_money(rise), large_rise))
 
 
 @dataclass(frozen=True)
