@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 from tests.tables import write_table
+from wattwarden.sources import buckets
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -74,3 +75,10 @@ def no_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def small_buckets(monkeypatch):
+    """Lay small tables out as large ones are."""
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 48 << 10)
+    monkeypatch.setattr(buckets, "ROW_GROUP_BYTES", 4 << 10)

@@ -4,8 +4,9 @@ A job writes each table of a run into a new sub-folder, and then one small numbe
 
     <output>/bills/00000002-5f3a9c1e.full/            replaces what came before
     <output>/alerts/00000002-5f3a9c1e.more/           adds to it
-    <output>/logs/fanout-17.batch/                    adds a stream's batch, which other streams may follow
+    <output>/logs/fanout-17.batch/                    adds a stream's batch
     <output>/meters/00000002-5f3a9c1e.by.meter_id/    replaces the earlier rows of the same key
+    <output>/meters/00000000-0be1c2d4.in64.full/      a large folder of a keyed table, in 64 `buckets`
     <output>/_commits/00000002.json
 
 A manifest names the few folders that now make up each table, so no read or write lists the history, and a
@@ -16,11 +17,13 @@ one writer at a time and, like a stream's checkpoint, needs storage that renames
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 from wattwarden.reporting import log
 from wattwarden.session import estimated_bytes
 from wattwarden.sources import files
+from wattwarden.sources.buckets import BUCKET, Selection, bucket_count, write_buckets
 
 # Quoting as in RFC 4180, with values written exactly as they are.
 CSV_OPTIONS = {
@@ -37,32 +41,40 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# This many upserts are merged into one, which bounds the folders to read and the versions of a key.
+# Upserts are merged when there are this many, which bounds the folders to read and the versions of a key.
 MAX_UPSERTS = 16
 # This many appends are merged into one, as are this many such merges, and so on.
 MAX_APPENDS = 16
 
+# A keyed table may have this column; an upsert that sets it removes the row.
+IS_DELETED = "is_deleted"
+
 BATCH_SUFFIX = ".batch"
-_FULL, _MORE, _BY = ".full", ".more", ".by."
+_FULL, _MORE, _BY, _MERGED = ".full", ".more", ".by.", ".merged"
 _NUMBER_DIGITS = 8
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of an output. One that takes upserts has a ``key`` of columns that are never null."""
+    """A table of an output. One that takes upserts has a ``key`` of columns that are never null.
+
+    Its rows are quickly found by that key, or else by the columns ``found_by``, which a row must never change.
+    """
 
     name: str
     key: tuple[str, ...] = ()
+    found_by: tuple[str, ...] = ()
 
 
 @dataclass
 class _Manifest:
-    """An output as of one commit: each table's folders and number of appends, and what jobs have noted."""
+    """An output as of one commit: each table's folders, number of appends and new folders, and what jobs noted."""
 
     number: int = -1
     folders: dict[str, list[str]] = field(default_factory=dict)
     appends: dict[str, int] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
+    written: dict[str, list[str]] | None = None
 
 
 @dataclass
@@ -102,14 +114,38 @@ class Output:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a Parquet table as of now; later commits don't change the DataFrame."""
-        return _read(self.spark, self.require(table))
+        return _visible(_read(self.spark, self.require(table)))
+
+    def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
+        """All rows of a keyed table that agree with one of ``keys`` in the columns it is found by, and some others.
+
+        Only the buckets and row groups of those keys are read. ``keys`` should be stored, as it is read twice.
+        """
+        return _visible(_read(self.spark, self.require(table), keys.select(*table.found_by or table.key)))
+
+    def read_appended(self, table: Table, commits: range) -> DataFrame:
+        """The rows that some finished commits appended. This costs one small read per commit, and lists no history."""
+        names = []
+        for number in commits:
+            written = self._read_manifest(number).written
+            if written is None or not all(name.endswith((_MORE, BATCH_SUFFIX)) for name in written.get(table.name, [])):
+                raise ValueError(f"{self.path}/{table.name} can't be followed: commit {number} did more than append")
+            names += written.get(table.name, [])
+        folders = [f"{self.path}/{table.name}/{name}" for name in names]
+        return _read(self.spark, folders) if folders else self.read(table).limit(0)
+
+    def only_grows(self, table: Table) -> bool:
+        """Whether the table is made by appends alone, or awaits its first, so that `read_appended` can follow it."""
+        if names := self._manifest().folders.get(table.name):
+            return all(name.endswith((_MORE, BATCH_SUFFIX)) for name in names)
+        return files.exists(self.spark, f"{self.path}/{table.name}/*{BATCH_SUFFIX}")
 
     def read_together(self, *tables: Table) -> list[DataFrame]:
         """Several tables as of one and the same commit, even while their job is running."""
         while True:
             number, listed = self.last_commit(), [self.require(table) for table in tables]
             if self.last_commit() == number:
-                return [_read(self.spark, folders) for folders in listed]
+                return [_visible(_read(self.spark, folders)) for folders in listed]
 
     def start_with(self, table: Table, rows: DataFrame) -> None:
         """Give a table its first rows, unless it has been written before."""
@@ -124,7 +160,7 @@ class Output:
         ``batch`` names a stream's batch, which has the same rows whenever it is tried again.
         """
         manifest = deepcopy(self._manifest())
-        manifest.number += 1
+        manifest.number, manifest.written = manifest.number + 1, {}
         yield Commit(self, f"{manifest.number:0{_NUMBER_DIGITS}d}-{uuid.uuid4().hex[:8]}", batch, manifest)
         try:
             files.create_text(self.spark, self._manifest_path(manifest.number), json.dumps(asdict(manifest)))
@@ -139,9 +175,12 @@ class Output:
         while step := step // 2:
             number += step * files.is_file(self.spark, self._manifest_path(number + step))
         if number > self._known.number:
-            self._known = _Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(number))))
+            self._known = self._read_manifest(number)
         return self._known
 
+    def _read_manifest(self, number: int) -> _Manifest:
+        return _Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(number))))
+
     def _manifest_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:0{_NUMBER_DIGITS}d}.json"
 
@@ -166,7 +205,13 @@ class Commit:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(rows, self.folder(table))
+        return self._write_keyed(table, rows, _FULL, keeping=0) if table.key else self._write(rows, self.folder(table))
+
+    def copy(self, table: Table, stored: DataFrame) -> DataFrame:
+        """`replace` a keyed table by rows straight from files. Their size is known, so they are written only once."""
+        if (buckets := bucket_count(stored)) > 1:
+            return self._write_buckets(table, stored, buckets, _FULL, keeping=0)
+        return self._write(stored, self.folder(table))
 
     def replace_csv(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, as CSV files with a header."""
@@ -191,7 +236,7 @@ class Commit:
             appends, merging = appends // MAX_APPENDS, merging + MAX_APPENDS - 1
         if merging > 1:
             merged = _read(self.output.spark, self._folders(table)[-merging:])
-            self._write(merged, self._enter(table, f"{self.name}.merged{_MORE}", keeping=-merging))
+            self._write(merged, self._enter(table, self.name + _MERGED + _MORE, keeping=-merging))
         return added
 
     def set_aside(self, table: Table, rows: DataFrame) -> None:
@@ -212,26 +257,34 @@ class Commit:
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, at most one per key.
 
-        The bulk of the table is rewritten only once its changes have grown to half its size, so the
-        cost of an upsert follows the rows that change rather than the table.
+        A folder is rewritten only once the changes after it have grown to half its size, so the cost of an
+        upsert follows the rows that change rather than the table.
         """
         spark, by_key = self.output.spark, _BY + ".".join(table.key)
-        written = self._write(rows, self._enter(table, self.name + by_key))
-        bulk, *changes = self._folders(table)
-        if len(changes) < MAX_UPSERTS:
+        written = self._write_keyed(table, rows, by_key)
+        if len(folders := self._folders(table)) <= MAX_UPSERTS:
             return written
-        if 2 * estimated_bytes(spark.read.parquet(*changes)) < estimated_bytes(spark.read.parquet(bulk)):
-            self._write(_read(spark, changes), self._enter(table, f"{self.name}.merged{by_key}", keeping=1))
-        else:
-            self.replace(table, _read(spark, [bulk, *changes]))
+        sizes = [estimated_bytes(spark.read.schema(rows.schema).parquet(folder)) for folder in folders]
+        outgrown = (number for number, size in enumerate(sizes) if size <= 2 * sum(sizes[number + 1 :]))
+        keeping = min(next(outgrown, len(sizes)), len(sizes) - 2)
+        merged = _read(spark, folders[keeping:])
+        if not keeping and IS_DELETED in merged.columns:
+            merged = merged.where(~F.col(IS_DELETED))
+        self._write_keyed(table, merged, _MERGED + (by_key if keeping else _FULL), keeping)
         return written
 
+    def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Like `Output.read_near`, but with what this commit has written so far."""
+        return _visible(_read(self.output.spark, self._folders(table), keys.select(*table.found_by or table.key)))
+
     def _folders(self, table: Table) -> list[str]:
         return [f"{self.output.path}/{table.name}/{name}" for name in self._manifest.folders[table.name]]
 
     def _enter(self, table: Table, name: str, keeping: int | None = None) -> str:
         """List a new folder after the table's folders ``[:keeping]``, and return its path."""
         self._manifest.folders[table.name] = [*self._manifest.folders.get(table.name, [])[:keeping], name]
+        if _MERGED not in name:
+            self._manifest.written.setdefault(table.name, []).append(name)
         if name.endswith(_FULL):
             self._manifest.appends.pop(table.name, None)
         return self._folders(table)[-1]
@@ -241,16 +294,36 @@ class Commit:
         return self.output.spark.read.schema(rows.schema).parquet(folder)
 
     def _write_once(self, rows: DataFrame, folder: str) -> DataFrame:
-        """Have a batch's folder appear whole, and keep it if an earlier try made it: followers may have read it."""
+        """Have a batch's folder appear whole, and keep it if an earlier try made it: file streams may have read it."""
         spark = self.output.spark
-        draft = files.TemporaryFolder(spark, self.output.path, "_draft")
-        try:
-            rows.write.parquet(f"{draft.path}/rows")
+        with self._draft() as draft:
+            self._write(rows, draft)
             if not files.exists(spark, folder):
-                files.publish(spark, f"{draft.path}/rows", folder)
+                files.publish(spark, draft, folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    def _write_keyed(self, table: Table, rows: DataFrame, kind: str, keeping: int | None = None) -> DataFrame:
+        """Write rows as they come and, only if they turn out to be many, again in buckets."""
+        with self._draft() as draft:
+            stored = self._write(rows, draft)
+            if (buckets := bucket_count(stored)) > 1:
+                return self._write_buckets(table, stored, buckets, kind, keeping)
+            folder = self._enter(table, self.name + kind, keeping)
+            files.publish(self.output.spark, draft, folder)
+        return self.output.spark.read.schema(rows.schema).parquet(folder)
+
+    def _write_buckets(self, table: Table, rows: DataFrame, buckets: int, kind: str, keeping: int | None) -> DataFrame:
+        folder = self._enter(table, f"{self.name}.in{buckets}{kind}", keeping)
+        write_buckets(rows, folder, buckets, table.found_by or table.key, table.key)
+        return self.output.spark.read.schema(rows.schema).parquet(folder).drop(BUCKET)
+
+    @contextmanager
+    def _draft(self) -> Iterator[str]:
+        draft = files.TemporaryFolder(self.output.spark, self.output.path, "_draft")
+        try:
+            yield f"{draft.path}/rows"
         finally:
             draft.remove()
-        return spark.read.schema(rows.schema).parquet(folder)
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Output, Table]:
@@ -259,20 +332,41 @@ def locate(spark: SparkSession, path: str) -> tuple[Output, Table]:
     return Output(spark, parent or "."), Table(name)
 
 
-def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
+def _read(spark: SparkSession, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
+    """The latest rows of some folders. A table too small for buckets isn't worth narrowing to the ``keys``."""
     oldest, *later = folders
-    reader = spark.read.schema(spark.read.parquet(oldest).schema)
-    key = max(map(_key_of, later), default=None)
-    if not key:
-        return reader.parquet(*folders)
+    schema = spark.read.parquet(oldest).drop(BUCKET).schema
+    key, in_buckets = max(map(_key_of, later), default=None), max(map(_buckets_of, folders)) > 1
+    if not key and not in_buckets:
+        return spark.read.schema(schema).parquet(*folders)
+    selection = None
+    if keys is not None and in_buckets:
+        selection = Selection.of(keys.select(*(F.col(name).cast(schema[name].dataType) for name in keys.columns)))
+
+    def scan(folder: str) -> DataFrame:
+        rows = spark.read.schema(schema).parquet(folder)
+        if selection:
+            rows = selection.narrow(rows, _buckets_of(folder) if BUCKET in rows.columns else 1)
+        return rows.drop(BUCKET)
+
+    if not later:
+        return scan(oldest)
     # Only the changes are ranked by age; the bulk of the table merely passes an anti join.
-    changes = reader.parquet(*later)
-    unchanged = reader.parquet(oldest).join(changes, key, "left_anti").select(*changes.columns)
+    changes = reduce(DataFrame.union, (scan(path).withColumn("_age", F.lit(-n)) for n, path in enumerate(later)))
+    unchanged = scan(oldest).join(changes, key, "left_anti").select(*schema.names)
     if len(later) > 1:
-        commit = F.substring_index(F.col("_metadata.file_path"), "/", -2).substr(1, _NUMBER_DIGITS)
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_commit")))
-        changes = changes.withColumn("_commit", commit).withColumn("_age", age).where("_age = 1")
-    return unchanged.union(changes.select(*unchanged.columns))
+        version = F.row_number().over(Window.partitionBy(*key).orderBy("_age"))
+        changes = changes.withColumn("_version", version).where("_version = 1")
+    return unchanged.union(changes.select(*schema.names))
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(IS_DELETED)).drop(IS_DELETED) if IS_DELETED in rows.columns else rows
+
+
+def _buckets_of(folder: str) -> int:
+    found = re.search(r"\.in(\d+)\.[^/]*$", folder)
+    return int(found[1]) if found else 1
 
 
 def _key_of(folder: str) -> list[str]:

@@ -31,7 +31,14 @@ class StoredTable:
         """Read the table from its own path, which may be ``<output>/<table>`` of a job that updates it."""
         files.require(spark, path, f"{self.name} table")
         output, table = locate(spark, path)
-        found = output.read(table) if output.has(table) else spark.read.parquet(path)
+        return self.conform(output.read(table) if output.has(table) else spark.read.parquet(path), path)
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without any rows."""
+        return spark.range(0).to(self.struct)
+
+    def conform(self, found: DataFrame, path: str) -> DataFrame:
+        """The rows found at ``path`` under this table's schema."""
         if missing := [name for name in self.struct.names if name not in found.columns]:
             # Spark would fill them with nulls, and a job would then quietly find nothing to do.
             raise ValueError(f"{path} is no {self.name} table: it lacks {', '.join(missing)}")
