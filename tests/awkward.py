@@ -58,6 +58,7 @@ def tables(seed: int = 7) -> dict[stored.StoredTable, list[dict]]:
         return {"reading_id": number, "received_at": (ts or instant()) + delay, **fields, **place()}
 
     readings = [reading(number) for number in range(-5, 600)]
+    incidents = [row for row in readings if row["status"] in ("Theft", "Fault")]
     retries = [{**row, "reading_id": 1000 + row["reading_id"]} for row in readings[::9]]
     long_ago = {"reading_id": 5000, "meter_id": "A-silent", "ts": at(days=-70), "received_at": at(days=-70)}
     kinds = ["report", "resolve", "acknowledge", "read_alert"] * 8 + ["REPORT", "open_screen"]
@@ -119,6 +120,8 @@ def tables(seed: int = 7) -> dict[stored.StoredTable, list[dict]]:
                 "location_text": pick(["1 Mill Lane", "", None, None]),
                 "ts": maybe_instant(),
                 **place(),
+                # Every other one tells of an incident in the feed.
+                **{name: incidents[number][name] for name in ("meter_id", "status", "ts") if number % 2 == 0},
             }
             for number in range(-3, 200)
         ],

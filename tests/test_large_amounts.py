@@ -32,8 +32,8 @@ def test_what_cannot_fit_is_named(spark, tmp_path, caplog):
 
     replayed = meter_state.replay_units(READINGS.load(spark, str(tmp_path)), METERS.load(spark, str(tmp_path)))
     assert rows_of(replayed, "reading_id", "delta_units", "units", "problem") == [
-        (0, None, 50, "load_too_large"),
-        (1, 7, 57, None),
+        (0, None, None, "load_too_large"),
+        (1, 7, None, "load_too_large"),
         (2, 7, None, "units_too_large"),
         (3, 7 * 10**15, 7 * 10**15 + 50, None),
         (4, 7 * 10**15, None, "units_too_large"),
@@ -63,3 +63,11 @@ def test_a_bill_that_cannot_be_written_is_rejected_and_set_aside(spark, tmp_path
         (1e15, "amount_too_large"),
         (1e30, "amount_too_large"),
     ]
+
+
+def test_a_bill_that_fits_is_made_however_large_the_dials(spark):
+    dials = [("a", 1e18 - 128), ("a", 1e18), ("a", 1e18), ("a", 1e18 + 1024), ("b", 1e300), ("b", 1e300)]
+    dials += [("c", -1.7e308), ("c", 1.7e308)]
+    reads = [dict(meter_id=name, ts=at(days=day), register_kwh=kwh) for day, (name, kwh) in enumerate(dials)]
+    billed = rows_of(tariff.bills(frame(spark, REGISTER_READS, reads)), "period_end", "units", "total_bill")
+    assert [row[1:] for row in billed] == [(128, 7638), (0, 150), (1024, 60054), (0, 150), (None, None)]

@@ -5,11 +5,12 @@ import random
 import pytest
 
 from tests.tables import at, rows_of, write_table
+from tests.work import measured
 from wattwarden.plans.desk import lifecycle
 from wattwarden.session import materialize
 from wattwarden.sources.tables import ACTIONS, FAULTS
 from wattwarden.streaming import reports
-from wattwarden.streaming.reports import REPORTS, accepted_reports, start_lifecycle
+from wattwarden.streaming.reports import ACTION_LOG, DESKS, LIVE_FAULTS, OPEN_FAULTS, accepted_reports, start_lifecycle
 
 KINDS = ["report", "resolve", "acknowledge"]
 
@@ -109,7 +110,7 @@ def test_a_late_report_displaces_a_later_one_and_finished_ones_stay_untouched(sp
     assert rows_of(accepted_reports(output), "report_id", "resolved_at") == [(1, at(hours=2)), (6, at(hours=7))]
     output = deliver((5, "report"))
     assert rows_of(accepted_reports(output), "report_id", "resolved_at") == [(1, at(hours=2)), (5, at(hours=7))]
-    assert rows_of(spark.read.parquet(output.folders(REPORTS)[-1]), "report_id") == [(5,), (6,)]
+    assert rows_of(spark.read.parquet(output.folders(LIVE_FAULTS)[-1]), "fault_id") == [(5,), (6,)]
 
 
 def test_a_late_action_copies_only_its_own_meter_s_rows(spark, tmp_path, monkeypatch):
@@ -120,4 +121,32 @@ def test_a_late_action_copies_only_its_own_meter_s_rows(spark, tmp_path, monkeyp
     copied = []
     monkeypatch.setattr(reports, "materialize", lambda rows: copied.extend(rows.collect()) or materialize(rows))
     deliver([{"action_id": 0, "meter_id": "m7", "ts": at(), "kind": "report"}])
-    assert sorted(row.action_id for row in copied) == [0, 7]
+    assert sorted(row.action_id for row in copied if "action_id" in row) == [0, 7]
+
+
+def test_late_actions_also_correct_stored_faults(spark, tmp_path, no_broadcasts):
+    faults, actions = random_desk(6)
+    faults = [{**fault, "consumer_ack": None} if fault["status"] == "Pending" else fault for fault in faults]
+    faults_path, timely = write_table(tmp_path, FAULTS, faults), in_order(actions[300:])
+    for batch in (timely[:2000], timely[2000:] + actions[:150], actions[100:300]):
+        path = write_table(tmp_path, ACTIONS, batch)
+        output = start_lifecycle(spark, path, str(tmp_path / "out"), faults_path=faults_path).wait()
+    table, shown = replay(faults, in_order(actions))[0], ("origin", "fault_id", "status", "resolved_at", "consumer_ack")
+    assert rows_of(output.read(LIVE_FAULTS), *shown) == table
+    unfinished = [row for row in table if row[2] == "Pending" or row[2] == "Resolved" and not row[4]]
+    assert rows_of(output.read(OPEN_FAULTS), *shown) == unfinished
+    assert sum(map(sum, rows_of(output.read(DESKS), "pending", "unacknowledged"))) == len(unfinished)
+
+
+def test_actions_in_order_read_no_history(spark, tmp_path):
+    def deliver(numbers):
+        rows = [{"action_id": n, "meter_id": "m", "ts": at(hours=n // 2), "kind": KINDS[n % 3]} for n in numbers]
+        return start_lifecycle(spark, write_table(tmp_path, ACTIONS, rows), str(tmp_path / "out")).wait()
+
+    deliver(range(301))
+    # The first new action has the same time as the last old one, and one old action comes again.
+    with measured(spark, tmp_path) as work:
+        output = deliver([7, 301, 302, 303])
+    scanned = [table for table in (ACTION_LOG, LIVE_FAULTS, OPEN_FAULTS) if work.has_scanned(f"/out/{table.name}/")]
+    assert scanned == [OPEN_FAULTS] and not work.python_nodes
+    assert rows_of(accepted_reports(output), "report_id", "consumer_ack")[-2:] == [(300, True), (303, False)]

@@ -12,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 from tests import awkward
 from tests.comparison import assert_matches_sql, duckdb_over
 from tests.tables import at, frame, rows_of, write_table
+from tests.work import measured
 from wattwarden.catalog import equivalent_sql
-from wattwarden.plans.feed.meter_state import OVERSIZED_AMOUNTS
+from wattwarden.plans.feed.meter_state import METER_STATE, OVERSIZED_AMOUNTS, meter_state_upsert
 from wattwarden.sources import files, outputs
 from wattwarden.sources.outputs import Output
-from wattwarden.sources.tables import ACTIONS, ALERTS, LOGS, METERS, READINGS, ZONES
-from wattwarden.streaming import alerts, days, feed, grid, meters, reports, screens
+from wattwarden.sources.tables import ACTIONS, ALERTS, FAULTS, LOGS, METERS, READINGS, ZONES
+from wattwarden.streaming import alerts, days, feed, grid, meters, portal, reports, screens
 from wattwarden.streaming.runner import Pace
 from wattwarden.streaming.stragglers import STRAGGLER_FOLDER, STRAGGLERS
 
@@ -35,6 +36,8 @@ JOBS = {
     alerts.stream_alerts: (alerts.start_alerts, [READINGS], [ZONES], alerts.RAISED_ALERTS),
     alerts.stream_alert_counters: (alerts.start_counters, [ALERTS, ACTIONS], [], alerts.ALERT_COUNTERS),
     reports.stream_fault_lifecycle: (reports.start_lifecycle, [ACTIONS], [], reports.accepted_reports),
+    portal.live_consumer_portal: (portal.start_portal, [READINGS, ACTIONS], [METERS, FAULTS], portal.portal_tiles),
+    screens.live_operator_console: (screens.start_console, [READINGS, ACTIONS], [ALERTS], screens.alert_places),
 }
 
 
@@ -61,6 +64,8 @@ def test_any_order_and_batching_with_a_restart(spark, awkward_dir, tmp_path, que
         stored = [table.path_in(awkward_dir) for table in static]
         output = start(spark, *arriving, *stored, str(tmp_path / "out"), FILE_BY_FILE).wait()
     assert_result(query, result(output) if callable(result) else output.read(result), awkward_dir)
+    if output.has(METER_STATE):
+        assert_result(meter_state_upsert, output.read(METER_STATE), awkward_dir)
 
 
 @pytest.mark.parametrize("marker_written", [False, True], ids=["before_commit", "after_commit"])
@@ -113,10 +118,10 @@ def test_retried_writes_are_stored_once_across_restarts(spark, tmp_path):
 
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
     path = write_table(tmp_path, READINGS, [reading(1)] * 30_000 + [reading(2)])
-    job = meters.start_units(spark, path, str(tmp_path / "out"))
-    assert rows_of(job.wait().read(meters.METER_UNITS), "readings") == [(2,)]
-    operators = {operator.operatorName: operator for operator in job.queries[0].lastProgress.stateOperators}
-    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+    with measured(spark, tmp_path) as work:
+        output = meters.start_units(spark, path, str(tmp_path / "out")).wait()
+    assert rows_of(output.read(meters.METER_UNITS), "readings") == [(2,)]
+    assert work.rows_shuffled < 10
 
 
 def test_closed_days_in_order_of_receipt(spark, awkward_dir, tmp_path):
@@ -146,8 +151,8 @@ def test_only_the_stores_clock_closes_a_day_and_its_state_goes_with_it(spark, tm
     assert deliver(reading(3, received_at=last_moment), reading(4, received_at=last_moment), early, overtaken)[0] == []
     closed, remembered = deliver(reading(5, meter_id=None, ts=None, received_at=at(days=2)))
     assert closed == [("m", at().date(), 4, 28.0)]
-    # All that is left is the id and the sum of the day that lies years ahead.
-    assert remembered == [1, 1]
+    # All that is left is the reading that lies years ahead.
+    assert remembered == [0, 1]
     assert deliver(reading(6, received_at=at(days=2)))[0] == closed
     assert "ignored" not in caplog.text
     assert deliver(reading(8))[0] == closed
@@ -203,7 +208,9 @@ def test_the_feed_serves_the_screens_and_a_following_stream(spark, tmp_path, mon
     deliver(theft, reading(2, status="Normal", ts=at(hours=1)))
     with meters.start_latest(spark, f"{live}/readings", str(tmp_path / "latest"), Pace(every="1 second")) as follower:
         deliver(theft, reading(3, status="Fault", ts=at(hours=2)), reading(4, meter_id=None))
-        follower.queries[0].processAllAvailable()
+        deadline, taken_in = time.monotonic() + 120, "next commit of meter_readings for latest_readings"
+        while follower.output.note(taken_in, 0) <= Output(spark, live).last_commit() and time.monotonic() < deadline:
+            time.sleep(0.2)
     assert rows_of(follower.output.read(meters.LATEST_READINGS), "reading_id") == [(3,)]
     counted = meters.start_log_statistics(spark, f"{live}/logs", str(tmp_path / "logs")).wait()
     assert rows_of(counted.read(meters.LOG_STATISTICS), "total_events", "avg_load") == [(3, 2400.0)]
@@ -211,11 +218,11 @@ def test_the_feed_serves_the_screens_and_a_following_stream(spark, tmp_path, mon
     assert rows_of(READINGS.read(spark, f"{live}/readings"))[0] == (1, "m", "3,75", "Theft", 1.0, 2.0, at(), at())
     assert rows_of(LOGS.read(spark, f"{live}/logs"), "log_id", "load_value") == [(1, 0.0), (2, 3600.0), (3, 3600.0)]
     assert rows_of(ALERTS.read(spark, f"{live}/alerts"), "alert_id", "is_read") == [(1, False), (3, True)]
-    shown = screens.run_screens(spark, live, str(tmp_path / "screens"))
-    assert rows_of(shown.read(screens.MAP_PINS), "snippet") == [("Load: 3,75 kW",)]
-    assert rows_of(shown.read(screens.SCORECARD), "efficiency_pct", "grid_loss", "active_cases") == [(33, 3600, 1)]
-    assert rows_of(shown.read(screens.LOG_TIMELINE), "list_position", "log_id") == [(1, 3), (2, 2), (3, 1)]
-    assert rows_of(shown.read(screens.ALERT_ARCHIVE), "list_position", "alert_id") == [(1, 3), (2, 1)]
+    shown = screens.Screens(screens.start_screens(spark, live, str(tmp_path / "screens")).wait())
+    assert rows_of(shown.pins(), "snippet") == [("Load: 3,75 kW",)]
+    assert rows_of(shown.scorecard(), "efficiency_pct", "grid_loss", "active_cases") == [(33, 3600, 1)]
+    assert rows_of(shown.timeline(), "list_position", "log_id") == [(1, 3), (2, 2), (3, 1)]
+    assert rows_of(shown.archive(), "list_position", "alert_id") == [(1, 3), (2, 1)]
 
 
 def test_a_follower_sees_a_retried_batch_once_and_no_replaced_table(spark, tmp_path):
@@ -224,7 +231,7 @@ def test_a_follower_sees_a_retried_batch_once_and_no_replaced_table(spark, tmp_p
         commit.append(feed.READING_LOGS, logs)
         raise ZeroDivisionError
     follow = partial(meters.start_log_statistics, spark, f"{output.path}/logs", str(tmp_path / "out"))
-    follow().wait()
+    assert not follow().wait().has(meters.LOG_STATISTICS), "a batch that was never committed stays unseen"
     with output.commit("job-0") as commit:
         commit.append(feed.READING_LOGS, logs)
         commit.replace(feed.STORED_READINGS, frame(spark, READINGS, [reading(1)]))

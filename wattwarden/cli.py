@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wattwarden.catalog import named_queries
 from wattwarden.plans.billing import statements, tariff
 from wattwarden.plans.consumption import anomaly, balancing, features, ingest, profile, variants
-from wattwarden.plans.desk import alert_updates, faults, lifecycle
+from wattwarden.plans.desk import alert_updates, faults, lifecycle, records
 from wattwarden.plans.feed import documents, loads, meter_state
 from wattwarden.plans.models import chain, preprocessing, reading_status, statement_risk, theft, theft_types
 from wattwarden.reporting import log
 from wattwarden.session import build_session
 from wattwarden.sources.exports import is_parquet
 from wattwarden.sources.outputs import CSV_OPTIONS, Output, Table, locate
-from wattwarden.streaming import alerts, days, feed, grid, meters, reports, scoring, screens
+from wattwarden.streaming import alerts, days, feed, grid, meters, portal, reports, scoring, screens
 from wattwarden.streaming.runner import Pace, Running
 
 SHOWN_ROWS = 20
@@ -87,7 +87,12 @@ JOBS: dict[str, Callable[..., DataFrame | Output | Running]] = {
     "archive": faults.run_archiving,
     "bill": tariff.run_billing,
     "refresh-statements": statements.run_refresh,
-    "publish-screens": screens.run_screens,
+    "store-records": records.run_record_store,
+    "look-up": records.run_lookup,
+    "publish-screens": screens.start_screens,
+    "show-screen": screens.show_screen,
+    "stream-console": screens.start_console,
+    "stream-portal": portal.start_portal,
     "stream-feed": feed.start_fanout,
     "stream-record": feed.start_recording,
     "stream-dedup": feed.start_dedup_ingest,
@@ -148,6 +153,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
     if kind is Pace:
         for name, (option_type, meaning) in _PACE_OPTIONS.items():
             command.add_argument(_flag(name), type=option_type, help=meaning)
+    elif kind == list[str]:
+        command.add_argument(_flag(parameter.name), nargs="+", required=True)
     elif kind is bool:
         command.add_argument(_flag(parameter.name), action="store_true")
     elif parameter.default is parameter.empty:

@@ -1,4 +1,4 @@
-"""Dropping repeated rows from tables and streams. A flood of copies is thinned before any shuffle."""
+"""Dropping repeated rows. A flood of copies is thinned before any shuffle."""
 
 from __future__ import annotations
 
@@ -6,35 +6,36 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wattwarden.operators import kernels
 
 
 def without_redeliveries(rows: DataFrame, row_id: str, *columns: Column | str) -> DataFrame:
-    """``row_id`` and the given columns, once per id, where rows that share an id are exact copies.
+    """``row_id`` and the given columns of a table, once per id, where rows that share an id are exact copies.
 
-    A table then needs only ``distinct``, a hash aggregate that Spark starts on the map side.
+    That needs only ``distinct``, a hash aggregate that Spark starts on the map side.
     """
-    if rows.isStreaming:
-        return first_arrivals(rows, [row_id], row_id, *columns)
     return rows.select(row_id, *columns).distinct()
 
 
-def first_arrivals(stream: DataFrame, identity: Sequence[str], *columns: Column | str) -> DataFrame:
-    """``columns``, which include the identity, of the first row of each identity in a stream.
+def first_arrivals(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """One row of each identity, in the batch that first has it, for a stream that is run in update mode.
 
-    Only the identities are kept as state: for good, or within the watermark if the stream has one.
+    Streaming deduplication has no map-side step, so every copy of a row would travel to one task. An aggregate
+    has one, and an identity is new if the only batch that it was ever seen in is the latest.
     """
-    names = stream.select(*columns).columns
-    clocks = [field.name for field in stream.schema if "spark.watermarkDelayMs" in field.metadata]
-    narrow = thinned(stream.select(*columns, *(clock for clock in clocks if clock not in names)), identity)
-    drop = narrow.dropDuplicatesWithinWatermark if clocks else narrow.dropDuplicates
-    return drop(list(identity)).select(*names)
+    rest = [name for name in stream.columns if name not in identity]
+    stamped = stream.select(*identity, F.struct(*rest).alias("_rest"), F.current_timestamp().alias("_batch"))
+    is_new = F.min("_batch") == F.max("_batch")
+    seen = stamped.groupBy(*identity).agg(F.min("_rest").alias("_rest"), is_new.alias("_is_new"))
+    return seen.where("_is_new").select(*identity, "_rest.*").select(*stream.columns)
 
 
-def thinned(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The stream without the copies that lie within one Arrow batch.
+def first_within_watermark(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The first row of each identity in a stream with a watermark, behind which identities are forgotten.
 
-    Streaming deduplication has no map-side step, so every copy of a row would travel to one task.
+    This can't be had from an aggregate, so the copies within each Arrow batch are dropped in Python first.
     """
-    return stream.mapInArrow(partial(kernels.first_of_each, list(identity)), stream.schema)
+    thinned = stream.mapInArrow(partial(kernels.first_of_each, list(identity)), stream.schema)
+    return thinned.dropDuplicatesWithinWatermark(list(identity))

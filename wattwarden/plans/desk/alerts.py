@@ -43,8 +43,14 @@ def archive(alerts: DataFrame) -> DataFrame:
 def inbox(alerts: DataFrame, actions: DataFrame) -> DataFrame:
     """The alerts stored as unread that nobody has opened since, numbered newest first."""
     unread = alerts.where(~F.col("is_read")).select("alert_id", "ts", *_LIST_DEFAULTS, "alert_type")
-    unopened = materialize(unread.join(read_marks(actions).select("alert_id").distinct(), "alert_id", "left_anti"))
-    return with_list_position(unopened.fillna(_LIST_DEFAULTS), [], "ts", "alert_id").select(
+    opened = read_marks(actions).select("alert_id").distinct()
+    return listed_unread(materialize(unread.join(opened, "alert_id", "left_anti")))
+
+
+def listed_unread(unread: DataFrame) -> DataFrame:
+    """A stored table of unread alerts as the inbox shows them."""
+    shown = unread.select("alert_id", "ts", *_LIST_DEFAULTS, "alert_type")
+    return with_list_position(shown.fillna(_LIST_DEFAULTS), [], "ts", "alert_id").select(
         "alert_id",
         "list_position",
         "ts",

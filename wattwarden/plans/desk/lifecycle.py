@@ -35,7 +35,15 @@ from wattwarden.functions.rules import (
     reported_fault_type,
 )
 from wattwarden.operators.duplicates import without_redeliveries
-from wattwarden.operators.ordered import group_total, oldest_first, ordered_scan, previous, running_count, running_max
+from wattwarden.operators.ordered import (
+    group_total,
+    oldest_first,
+    ordered_scan,
+    position,
+    previous,
+    running_count,
+    running_max,
+)
 from wattwarden.operators.skew import lookup
 from wattwarden.session import materialize, scratch_folder
 from wattwarden.sources.outputs import Output, Table
@@ -57,10 +65,27 @@ _PENDING_BUT_MARKED = "Pending, marked"
 
 
 def desk_actions(actions: DataFrame) -> DataFrame:
-    """Each report, resolve and acknowledge that names a meter, once, from a table or a stream."""
-    relevant = actions.where(F.col("meter_id").isNotNull() & F.col("kind").isin(REPORT, RESOLVE, ACKNOWLEDGE))
-    distinct = without_redeliveries(relevant, "action_id", "meter_id", "ts", "kind", "report_text")
-    return distinct.withColumn("fault_type", reported_fault_type(F.col("report_text")))
+    """Each of the `typed_actions` once."""
+    typed = typed_actions(actions)
+    return without_redeliveries(typed, *typed.columns)
+
+
+def typed_actions(actions: DataFrame) -> DataFrame:
+    """The reports, resolves and acknowledges that name a meter, with the ``fault_type`` that their text names."""
+    relevant = actions.where(F.col("meter_id").isNotNull() & _is(REPORT, RESOLVE, ACKNOWLEDGE))
+    fault_type = reported_fault_type(F.col("report_text")).alias("fault_type")
+    return relevant.select("action_id", "meter_id", "ts", "kind", "report_text", fault_type)
+
+
+def as_stored(faults: DataFrame) -> DataFrame:
+    """Stored faults with their ``origin``, which tells their ids from those of reports."""
+    return faults.select(F.lit(STORED).alias("origin"), "*")
+
+
+def reported_faults(actions: DataFrame) -> DataFrame:
+    """The fault that each report opens if it is accepted."""
+    reports = actions.where(_is(REPORT)).withColumnsRenamed({"action_id": "fault_id", "report_text": "description"})
+    return reports.withColumn("status", F.lit(PENDING)).to(FAULTS.struct).select(F.lit(NEW).alias("origin"), "*")
 
 
 def action_outcomes(actions: DataFrame) -> DataFrame:
@@ -73,12 +98,20 @@ def action_outcomes(actions: DataFrame) -> DataFrame:
     )
 
 
-def report_states(actions: DataFrame) -> DataFrame:
-    """Replay stored `desk_actions` from an empty desk: where each report stands; null status if refused."""
-    reports = actions.where(_is(REPORT)).select(
-        F.col("action_id").alias("report_id"), "meter_id", F.col("ts").alias("reported_at"), "fault_type"
+def fault_changes(faults: DataFrame, actions: DataFrame) -> DataFrame:
+    """The faults that stored `desk_actions` open, close or mark, with their ``closed_at`` and ``acknowledged_at``."""
+    events = _replay(_fault_events(faults).unionByName(_action_events(actions)))
+    tickets = materialize(_tickets(events).where((F.col("phase") == _ACTION_PHASE) | F.col("closed_at").isNotNull()))
+    acknowledges = events.where(_is(ACKNOWLEDGE)).selectExpr("meter_id", "acks AS ack_no", "ts AS acknowledged_at")
+
+    # The n-th acknowledge that no ticket used goes to the n-th of the faults that were already resolved.
+    spare = acknowledges.join(tickets, ["meter_id", "ack_no"], "left_anti")
+    spare = ordered_scan(spare, ["meter_id"], [F.col("ack_no")], {"unmarked": position()}, sample_of=acknowledges)
+    resolved = events.where(_is(RESOLVED)).selectExpr("meter_id", "unmarked", "phase", "event_id AS fault_id")
+    changes = tickets.join(acknowledges, ["meter_id", "ack_no"], "left").unionByName(
+        resolved.join(spare, ["meter_id", "unmarked"]), allowMissingColumns=True
     )
-    return reports.join(_accepted_reports(actions), "report_id", "left")
+    return changes.select(_origin().alias("origin"), "fault_id", "closed_at", "acknowledged_at")
 
 
 def apply_actions(faults: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,8 +131,8 @@ def apply_actions(faults: DataFrame, actions: DataFrame) -> tuple[DataFrame, Dat
         .unionByName(marked, allowMissingColumns=True)
     )
 
-    reports = actions.where(_is(REPORT))
-    candidates = faults.withColumn("phase", _fault_phase()).unionByName(_as_faults(reports), allowMissingColumns=True)
+    reports = reported_faults(actions).withColumn("phase", F.lit(_ACTION_PHASE))
+    candidates = faults.withColumn("phase", _fault_phase()).unionByName(reports)
     closed = F.col("closed_at").isNotNull()
     updated = candidates.join(changes, ["phase", "fault_id"]).withColumns(
         {
@@ -124,7 +157,7 @@ def run_desk_merge(spark: SparkSession, faults_path: str, actions_path: str, out
     """
     actions = desk_actions(ACTIONS.read(spark, actions_path))
     output = Output(spark, output_path)
-    output.start_with(FAULT_TABLE, _as_stored(FAULTS.read(spark, faults_path)))
+    output.start_with(FAULT_TABLE, as_stored(FAULTS.read(spark, faults_path)))
     with output.commit() as commit:
         fresh = commit.append_unseen(APPLIED_ACTIONS, actions, "action_id")
         updated, refused = apply_actions(output.read(FAULT_TABLE), fresh)
@@ -137,8 +170,8 @@ def _is(*kinds: str) -> Column:
     return F.col("kind").isin(*kinds)
 
 
-def _as_stored(faults: DataFrame) -> DataFrame:
-    return faults.select(F.lit(STORED).alias("origin"), "*")
+def _origin() -> Column:
+    return F.when(F.col("phase") == _STORED_PHASE, STORED).otherwise(NEW)
 
 
 def _fault_phase() -> Column:
@@ -156,19 +189,6 @@ def _action_events(actions: DataFrame) -> DataFrame:
     return actions.select("meter_id", F.lit(_ACTION_PHASE), "ts", "action_id", "kind").toDF(*_EVENT)
 
 
-def _as_faults(reports: DataFrame) -> DataFrame:
-    return reports.select(
-        F.lit(NEW).alias("origin"),
-        F.col("action_id").alias("fault_id"),
-        "meter_id",
-        "ts",
-        F.lit(PENDING).alias("status"),
-        "fault_type",
-        F.col("report_text").alias("description"),
-        F.lit(_ACTION_PHASE).alias("phase"),
-    )
-
-
 def _replay(events: DataFrame) -> DataFrame:
     """Every event with whether it ``opens`` or ``closes`` a fault, and the running counts at its place."""
     stored_pending = _is(PENDING, _PENDING_BUT_MARKED)
@@ -204,7 +224,7 @@ def _refusals(events: DataFrame, actions: DataFrame) -> DataFrame:
     )
     pending = events.where("opens").select(
         F.struct("meter_id", F.col("openings").alias("no")).alias("ticket"),
-        F.when(F.col("phase") == _STORED_PHASE, STORED).otherwise(NEW).alias("pending_origin"),
+        _origin().alias("pending_origin"),
         F.col("event_id").alias("pending_fault_id"),
     )
     blocked = lookup(refused, pending, "ticket", spread_by="action_id").drop("ticket")
@@ -245,18 +265,14 @@ def _tickets(events: DataFrame) -> DataFrame:
 def _accepted_reports(actions: DataFrame) -> DataFrame:
     """The reports that an empty desk accepts, with the actions that resolved and acknowledged them."""
     events = _replay(_action_events(actions))
-    acknowledges = events.where(_is(ACKNOWLEDGE)).select("meter_id", F.col("acks").alias("ack_no"), "event_id", "ts")
+    acknowledges = events.where(_is(ACKNOWLEDGE)).select("meter_id", F.col("acks").alias("ack_no"), "event_id")
     return (
         _tickets(events)
         .join(acknowledges, ["meter_id", "ack_no"], "left")
         .select(
             F.col("fault_id").alias("report_id"),
-            F.when(F.isnull("closed_at"), PENDING).otherwise(RESOLVED).alias("status"),
-            F.col("closed_at").alias("resolved_at"),
-            F.col("acknowledged").alias("consumer_ack"),
             F.col("closed_by").alias("resolve_id"),
             F.col("event_id").alias("acknowledge_id"),
-            F.col("ts").alias("acknowledged_at"),
         )
     )
 
@@ -279,4 +295,4 @@ def fault_desk_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def refused_fault_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fault reports that are refused because one is pending, each with the fault that blocked it."""
     actions = materialize(desk_actions(ACTIONS.load(spark, data_dir)))
-    return refused_reports(_as_stored(FAULTS.load(spark, data_dir)), actions)
+    return refused_reports(as_stored(FAULTS.load(spark, data_dir)), actions)

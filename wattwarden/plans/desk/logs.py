@@ -15,11 +15,13 @@ from wattwarden.sources.tables import LOGS, METERS
 HEADLINE_STATISTICS = ("total_events", "theft_events", "avg_load")
 
 
-def log_statistics(logs: DataFrame, *more: Column) -> DataFrame:
-    """Per meter of a table or a stream: event counts, average load, latest time and ``more`` aggregates.
+def usable_load() -> Column:
+    """A log's load. One that is no finite number adds 0 to an average, and still counts in its divisor."""
+    return or_else(finite("load_value"), 0.0)
+
 
-    A log without a usable load adds 0 to the average and still counts in its divisor.
-    """
+def log_statistics(logs: DataFrame, *more: Column) -> DataFrame:
+    """Per meter: event counts, average load, latest time and ``more`` aggregates."""
     return (
         logs.where(F.col("meter_id").isNotNull())
         .groupBy("meter_id")
@@ -27,7 +29,7 @@ def log_statistics(logs: DataFrame, *more: Column) -> DataFrame:
             F.count("*").alias("total_events"),
             F.count_if(F.col("status") == THEFT).alias("theft_events"),
             F.count_if("is_critical").alias("critical_events"),
-            F.avg(or_else(finite("load_value"), 0.0)).alias("avg_load"),
+            F.avg(usable_load()).alias("avg_load"),
             F.max("ts").alias("last_ts"),
             *more,
         )

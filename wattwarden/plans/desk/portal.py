@@ -19,21 +19,28 @@ CURRENCY = "Rs."
 
 def portal_pages(meters: DataFrame, faults: DataFrame) -> DataFrame:
     """Each meter's figures, and the one action tile that its faults and load call for."""
-    open_faults = faults.groupBy("meter_id").agg(
-        F.bool_or(F.col("status") == PENDING).alias("has_pending"),
-        F.bool_or(awaits_acknowledgement()).alias("has_repair"),
-    )
+    return pages_of(meters, faults.groupBy("meter_id").agg(*open_fault_counts()))
+
+
+def open_fault_counts() -> list[Column]:
+    """Aggregates of faults: how many are ``pending``, and how many resolved but ``unacknowledged``."""
+    counts = {"pending": F.col("status") == PENDING, "unacknowledged": awaits_acknowledgement()}
+    return [F.count_if(condition).alias(name) for name, condition in counts.items()]
+
+
+def pages_of(meters: DataFrame, open_faults: DataFrame, *more: str) -> DataFrame:
+    """`portal_pages` from each meter's `open_fault_counts`, followed by ``more`` columns of either table."""
     tile = (
-        F.when(F.col("has_pending"), "STATUS: PROCESSING")
-        .when(F.col("has_repair"), "STATUS: RESOLVED")
+        F.when(F.col("pending") > 0, "STATUS: PROCESSING")
+        .when(F.col("unacknowledged") > 0, "STATUS: RESOLVED")
         .when(F.col("current_load") == 0, "CRITICAL: NO LOAD")
         .when(F.col("current_load") > HIGH_LOAD_KW, "SYSTEM: HIGH LOAD")
         .otherwise("REPORT POWER FAULT")
     )
     figures = ["current_load", "units", "bill_est"]
     return (
-        meters.fillna(0, figures)
-        .join(open_faults, "meter_id", "left")
+        meters.join(open_faults, "meter_id", "left")
+        .fillna(0, [*figures, "pending", "unacknowledged"])
         .select(
             "meter_id",
             *figures,
@@ -41,6 +48,7 @@ def portal_pages(meters: DataFrame, faults: DataFrame) -> DataFrame:
             F.concat_ws(", ", or_dash("area"), or_dash("city")).alias("place"),
             long_time_text("ts").alias("updated_text"),
             tile.alias("tile"),
+            *more,
         )
     )
 

@@ -41,15 +41,14 @@ def band_profile(readings: DataFrame) -> DataFrame:
 
 
 def daily_energy(readings: DataFrame) -> DataFrame:
-    """Per meter and UTC date of a table or a stream: readings, their energy and the greatest load."""
-    return (
-        meter_loads(readings)
-        .groupBy("meter_id", utc_date("ts").alias("reading_date"))
-        .agg(
-            F.count("*").alias("readings"),
-            energy_kwh(F.sum("load_kw")).alias("kwh"),
-            F.max("load_kw").alias("max_load"),
-        )
+    """Per meter and UTC date: readings, their energy and the greatest load."""
+    return energy_per_day(meter_loads(readings))
+
+
+def energy_per_day(loads: DataFrame) -> DataFrame:
+    """`daily_energy` of loads that are already distinct."""
+    return loads.groupBy("meter_id", utc_date("ts").alias("reading_date")).agg(
+        F.count("*").alias("readings"), energy_kwh(F.sum("load_kw")).alias("kwh"), F.max("load_kw").alias("max_load")
     )
 
 

@@ -11,14 +11,12 @@ from wattwarden.functions.energy import (
     OPENING_UNITS,
     UNITS,
     UNITS_TOO_LARGE,
-    UNITS_TOTAL,
     flat_estimate,
     opening_units,
     reading_units,
-    units_problem,
 )
 from wattwarden.functions.numbers import or_else, without_nan
-from wattwarden.operators.ordered import oldest_first, ordered_scan, running_sum
+from wattwarden.operators.ordered import oldest_first, ordered_scan, running_max, running_sum
 from wattwarden.plans.feed.readings import attributable, each_once, load_kw, meter_loads
 from wattwarden.session import scratch_folder
 from wattwarden.sources.outputs import Commit, Output, Table
@@ -26,84 +24,84 @@ from wattwarden.sources.tables import METERS, READINGS
 
 # A reading may lack these, and then the meter keeps what it had.
 OPTIONAL_FIELDS = ("status", "lat", "lng")
+_LATEST_FIELDS = ("current_load", *OPTIONAL_FIELDS)
 
 METER_STATE = Table("meters", key=("meter_id",))
 MERGED_READINGS = Table("merged_readings")
 OVERSIZED_AMOUNTS = Table("oversized_amounts")
 
-# Stands in for stored units that no decimal holds: no readings can bring such a meter back into range.
-_OUT_OF_RANGE_UNITS = 1e23
-
 
 def replay_units(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """Every reading with the units that it adds, its meter's units after it, the bill estimate and any ``problem``.
 
-    A load too large for the units' type has null ``delta_units`` and adds nothing; units too large are null.
+    An amount too large for the units' type is null, and so is every total that includes it.
     """
     steps = meter_loads(readings).withColumn("delta_units", reading_units(F.col("load_kw"))).drop("load_kw")
     # Stored units enter as an undated first step of their meter, which saves joining every reading.
-    head_start = (opening_units(F.col("units")) - OPENING_UNITS).try_cast(UNITS_TOTAL)
-    head_start = F.coalesce(head_start, F.lit(_OUT_OF_RANGE_UNITS).cast(UNITS_TOTAL))
-    openings = meters.select("meter_id", head_start.alias("head_start"))
+    head_start = opening_units(F.col("units")).try_cast(UNITS) - OPENING_UNITS
+    step, is_reading = F.coalesce("delta_units", "head_start"), F.col("reading_id").isNotNull()
     replayed = ordered_scan(
-        steps.unionByName(openings, allowMissingColumns=True),
+        steps.unionByName(meters.select("meter_id", head_start.alias("head_start")), allowMissingColumns=True),
         ["meter_id"],
         [oldest_first("ts"), F.col("reading_id")],
-        {"units": running_sum(or_else(F.coalesce("delta_units", "head_start"), 0))},
+        {"units": running_sum(or_else(step, 0)), "lacks_a_load": running_max(F.when(step.isNull(), is_reading))},
         sample_of=attributable(readings),
     )
+    problem = F.when(F.col("lacks_a_load"), LOAD_TOO_LARGE).when(F.isnull("units"), UNITS_TOO_LARGE)
     return (
-        replayed.where(F.col("reading_id").isNotNull())
-        .withColumn("units", (F.col("units") + OPENING_UNITS).try_cast(UNITS))
-        .withColumn("bill_est", flat_estimate(F.col("units")))
-        .withColumn("problem", units_problem(F.col("units"), F.isnull("delta_units")))
-        .drop("head_start")
+        replayed.where(is_reading)
+        .withColumn("units", F.when(F.isnull("lacks_a_load"), (F.col("units") + OPENING_UNITS).try_cast(UNITS)))
+        .withColumns({"bill_est": flat_estimate(F.col("units")), "problem": problem})
+        .drop("head_start", "lacks_a_load")
     )
 
 
 def mergeable(readings: DataFrame) -> DataFrame:
-    """Distinct, attributable readings in the form that `merge_readings` takes."""
+    """Attributable readings in the form that `merge_readings` takes."""
     loads = readings.select("reading_id", "meter_id", "ts", load_kw(default=0.0), *OPTIONAL_FIELDS)
     return loads.withColumns({name: without_nan(name) for name in ("lat", "lng")})
 
 
 def initial_state(meters: DataFrame) -> DataFrame:
-    """The stored meters with null in place of NaN."""
-    return meters.withColumns({name: without_nan(name) for name, kind in meters.dtypes if kind == "double"})
+    """The stored meters with null in place of NaN, and ``set_by``: the time and reading that each field is from."""
+    stored = F.struct("ts", F.lit(None).cast("bigint").alias("reading_id"))
+    clean = meters.withColumns({name: without_nan(name) for name, kind in meters.dtypes if kind == "double"})
+    return clean.withColumn("set_by", F.struct(*(stored.alias(name) for name in _LATEST_FIELDS)))
 
 
 def merge_readings(state: DataFrame, readings: DataFrame) -> DataFrame:
     """The new rows of the meters that have readings; unknown meters start from the opening balance.
 
-    Units always add up. The other fields follow the meter's own clock, so a late reading never
-    replaces a newer value, and a reading that ties with the stored row wins.
+    Units always add up. The other fields follow the meter's own clock and then the reading's id, so the result
+    is the same however readings are ordered or batched. A reading that ties with the stored row wins.
     """
 
-    def latest(name: str) -> Column:
-        dated_value = F.struct("ts", "reading_id", F.col(name).alias("value"))
-        return F.max(F.when(F.col(name).isNotNull(), dated_value)).alias(f"latest_{name}")
+    def read(name: str) -> Column:
+        dated_value = F.struct(F.struct("ts", "reading_id").alias("at"), F.col(name).alias("value"))
+        return F.max(F.when(F.col(name).isNotNull(), dated_value)).alias(f"read_{name}")
 
-    def newer(stored: str, read: str, *, keeps_null: bool = False) -> Column:
-        reading = F.col(f"latest_{read}")
-        fallback = F.col(stored) if keeps_null else F.coalesce(stored, reading.value)
-        return F.when(F.col("ts") > reading.ts, fallback).otherwise(F.coalesce(reading.value, stored))
+    def latest(name: str) -> Column:
+        stored = F.struct(F.col(f"set_by.{name}").alias("at"), F.col(name).alias("value"))
+        counts = F.col(name).isNotNull() | F.lit(name not in OPTIONAL_FIELDS)
+        return F.greatest(F.when(counts, stored), f"read_{name}")
 
-    added = or_else(F.sum(reading_units(F.col("load_kw"))), 0).alias("added_units")
-    updates = readings.groupBy("meter_id").agg(added, *map(latest, ("load_kw", *OPTIONAL_FIELDS)))
+    added = or_else(F.sum(reading_units(F.col("current_load"))), 0).alias("added_units")
+    by_meter = readings.withColumnRenamed("load_kw", "current_load").groupBy("meter_id")
     units = opening_units(F.col("units")) + F.col("added_units")
     merged = {
-        "current_load": newer("current_load", "load_kw", keeps_null=True),
         "units": F.coalesce(units.cast("double"), F.col("units") + F.col("added_units")),
         "bill_est": flat_estimate(units),
-        **{name: newer(name, name) for name in OPTIONAL_FIELDS},
-        "ts": F.greatest("ts", "latest_load_kw.ts"),
+        **{name: latest(name).value for name in _LATEST_FIELDS},
+        "ts": latest("current_load").at.ts,
+        "set_by": F.struct(*(latest(name).at.alias(name) for name in _LATEST_FIELDS)),
     }
+    updates = by_meter.agg(added, *map(read, _LATEST_FIELDS))
     return updates.join(state, "meter_id", "left").withColumns(merged).select(*state.columns)
 
 
 def upsert_meters(commit: Commit, readings: DataFrame) -> None:
     """Merge stored `mergeable` readings into the meter table, and set aside loads and units that are too large."""
-    meters = commit.upsert(METER_STATE, merge_readings(commit.output.read(METER_STATE), readings))
+    meters = commit.upsert(METER_STATE, merge_readings(commit.read_near(METER_STATE, readings), readings))
     loads = readings.where(reading_units(F.col("load_kw")).isNull())
     totals = meters.where(F.col("units").try_cast(UNITS).isNull())
     oversized = loads.select("reading_id", "meter_id", "ts", "load_kw", F.lit(LOAD_TOO_LARGE)).union(
@@ -131,7 +129,7 @@ def run_state_upsert(spark: SparkSession, meters_path: str, readings_path: str,
 def running_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter's cumulative units and bill estimate, reading by reading.
 
-    An amount is null only if it is too large for its column; `replay_units` also names that problem.
+    An amount is null only if it, or a part of it, is too large; `replay_units` also names that problem.
     """
     return replay_units(READINGS.load(spark, data_dir), METERS.load(spark, data_dir)).drop("problem")
 
@@ -140,4 +138,4 @@ def running_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def meter_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meter table after the whole feed has been merged into it."""
     inputs = (METERS.path_in(data_dir), READINGS.path_in(data_dir))
-    return run_state_upsert(spark, *inputs, scratch_folder(spark, "meters")).read(METER_STATE)
+    return run_state_upsert(spark, *inputs, scratch_folder(spark, "meters")).read(METER_STATE).drop("set_by")

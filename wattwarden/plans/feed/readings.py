@@ -1,4 +1,4 @@
-"""Cleaning steps that every analysis of the feed shares. They work on tables and on streams."""
+"""Cleaning steps that every analysis of the feed shares."""
 
 from __future__ import annotations
 
@@ -25,6 +25,11 @@ def load_kw(default: float | None = None) -> Column:
     return (load if default is None else or_else(load, default)).alias("load_kw")
 
 
+def attributable_loads(readings: DataFrame) -> DataFrame:
+    """``reading_id``, ``meter_id``, ``ts`` and ``load_kw`` of the attributable readings, redeliveries included."""
+    return attributable(readings).select("reading_id", "meter_id", "ts", load_kw())
+
+
 def meter_loads(readings: DataFrame, *columns: str, default: float | None = None) -> DataFrame:
     """Each attributable reading once: ``reading_id``, ``meter_id``, ``ts``, ``load_kw`` and ``columns``."""
     distinct = each_once(attributable(readings), "meter_id", "ts", "current_load", *columns)

@@ -29,18 +29,29 @@ def status_counts() -> list[Column]:
 
 
 def grid_figures(readings: DataFrame, *by: str) -> DataFrame:
-    """Status counts, ``efficiency_pct`` and the signed ``grid_loss`` in kWh, of a table or a stream.
+    """Status counts, ``efficiency_pct`` and the signed ``grid_loss`` in kWh.
 
     A loss too large for a 64-bit number is null, and ``problem`` says so.
     """
-    is_theft = F.col("status") == THEFT
-    # Only theft readings need their load, so the others don't carry it through the shuffle.
-    distinct = each_once(readings, *by, "status", F.when(is_theft, F.col("current_load")).alias("current_load"))
-    unmetered_kw = F.sum(F.when(is_theft, TYPICAL_LOAD_KW - load_kw(default=0.0)))
-    loss = F.round(or_else(unmetered_kw, 0.0) * HOURS_PER_MONTH).try_cast("bigint")
-    figures = distinct.groupBy(*by).agg(*status_counts(), loss.alias("grid_loss"))
-    problem = F.when(F.isnull("grid_loss"), AMOUNT_TOO_LARGE).alias("problem")
-    return figures.select(*figures.columns[:-1], _efficiency_pct(), "grid_loss", problem)
+    return with_grid_figures(grid_sums(each_once(readings, *by, *scored_columns()), *by)).drop("unmetered_kw")
+
+
+def scored_columns() -> list[Column]:
+    """What `grid_sums` needs. Only theft readings need their load, so the others don't carry it through a shuffle."""
+    return [F.col("status"), F.when(F.col("status") == THEFT, F.col("current_load")).alias("current_load")]
+
+
+def grid_sums(distinct: DataFrame, *by: str) -> DataFrame:
+    """Status counts and ``unmetered_kw`` of distinct readings. Those of several batches add up."""
+    unmetered_kw = F.sum(F.when(F.col("status") == THEFT, TYPICAL_LOAD_KW - load_kw(default=0.0)))
+    return distinct.groupBy(*by).agg(*status_counts(), or_else(unmetered_kw, 0.0).alias("unmetered_kw"))
+
+
+def with_grid_figures(sums: DataFrame) -> DataFrame:
+    """Add to `grid_sums` the figures that follow from them."""
+    loss = F.round(F.col("unmetered_kw") * HOURS_PER_MONTH).try_cast("bigint")
+    problem = F.when(loss.isNull(), AMOUNT_TOO_LARGE)
+    return sums.select("*", _efficiency_pct(), loss.alias("grid_loss"), problem.alias("problem"))
 
 
 def with_city(readings: DataFrame, zones: DataFrame) -> DataFrame:
@@ -50,10 +61,20 @@ def with_city(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
 def scorecard(readings: DataFrame, alerts: DataFrame, metrics: DataFrame) -> DataFrame:
     """The analytics page in one row: the grid's figures, open theft cases and the hand-entered ones."""
-    return grid_figures(readings).withColumns(
+    page = with_entered_figures(grid_figures(readings), metrics)
+    return page.select(*page.columns[:-2], theft_cases(alerts).alias("active_cases"), *page.columns[-2:])
+
+
+def theft_cases(alerts: DataFrame) -> Column:
+    """The number of theft alerts, as a column for any table."""
+    return alerts.where(F.col("status") == THEFT).agg(F.count("*")).scalar()
+
+
+def with_entered_figures(figures: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Add whether there is a loss, and the revenue and last month's efficiency as they were entered by hand."""
+    return figures.withColumns(
         {
             "loss_detected": F.col("grid_loss") > 0,
-            "active_cases": alerts.where(F.col("status") == THEFT).agg(F.count("*")).scalar(),
             "total_revenue": _entered(metrics, "current_metrics", "total_revenue", 0.0),
             "last_month_eff": _entered_efficiency(metrics),
         }

@@ -1,51 +1,76 @@
-"""Live alerts: raising them from readings, and keeping the cards and the unread badge current."""
+"""Live alerts: raising them from readings, and merging them with the operators' read marks.
+
+Alerts and marks are two streams of changes to one table, and either may come first. A mark is about a *subject*,
+which is an alert's id or the incident that it tells of. Marks are kept by subject and alerts are laid out by
+it, so each side finds what the other has brought before by reading a few buckets.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
 from wattwarden.functions.rules import FAULT, THEFT
-from wattwarden.operators.duplicates import without_redeliveries
+from wattwarden.operators.skew import lookup
 from wattwarden.plans.desk.alert_updates import alarming, as_alerts, with_address
 from wattwarden.plans.desk.alerts import read_marks
-from wattwarden.plans.feed.readings import each_once
-from wattwarden.session import scratch_folder
-from wattwarden.sources.outputs import Commit, Output, Table
+from wattwarden.session import materialize, scratch_folder
+from wattwarden.sources.outputs import IS_DELETED, Commit, Output, Table
 from wattwarden.sources.tables import ACTIONS, ALERTS, READINGS, ZONES
-from wattwarden.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    Running,
-    start_appends,
-    start_batches,
-    stream_readings,
-    stream_table,
-)
+from wattwarden.streaming.jobs import Source, distinct_readings, start_job
+from wattwarden.streaming.runner import CATCH_UP, Pace, Running
 from wattwarden.streaming.stragglers import keeps_stragglers
+from wattwarden.streaming.totals import add_totals
 
 RAISED_ALERTS = Table("alerts")
-ALERT_COUNTERS = Table("alert_counters")
+LIVE_ALERTS = Table("live_alerts", key=("alert_id",), found_by=("subject",))
+UNREAD_ALERTS = Table("unread_alerts", key=("alert_id",))
+READ_MARKS = Table("read_marks", key=("subject",))
+ALERT_COUNTERS = Table("alert_counters", key=("status_group",))
+
+
+def own_id() -> Column:
+    """The ``subject`` of an alert, or of a mark, where marks name alerts by their ids."""
+    return F.col("alert_id").cast("string").alias("subject")
 
-_COUNTERS = ("alert_count", "opened_count", "unread_count")
 
+def incident() -> Column:
+    """The ``subject`` that all alerts of one meter, time and status share; null if one of those is."""
+    return F.concat(F.unix_micros("ts"), F.lit(" "), F.hex("status"), F.lit(" "), "meter_id").alias("subject")
 
-def counter_steps(alerts: DataFrame, actions: DataFrame) -> DataFrame:
-    """What each event adds to the counters: an alert when it is raised, and again when first opened.
 
-    The join holds on to whichever of an alert and its read mark comes first, so their order is free.
+def merge_alerts(commit: Commit, alerts: DataFrame, marks: DataFrame) -> None:
+    """Merge new ``alerts`` and ``marks``, both with a ``subject``, into the alerts, the inbox and the counters.
+
+    A mark sets ``is_read``, and ``first_read_at`` to the earliest ``read_at``, on every alert of its subject,
+    now or whenever one arrives. It changes nothing else, and repeating it changes nothing at all.
     """
-    raised = alerts.select(
-        "alert_id",
-        F.when(F.col("status").isin(THEFT, FAULT), F.col("status")).otherwise("Other").alias("status_group"),
-        F.col("is_read").eqNullSafe(False).cast("int").alias("unread"),
-    )
-    opened = raised.join(without_redeliveries(read_marks(actions), "alert_id"), "alert_id")
-    steps = raised.select("status_group", F.lit(1), F.lit(0), "unread").union(
-        opened.select("status_group", F.lit(0), F.lit(1), -F.col("unread"))
+    output = commit.output
+    marks = marks.where(F.col("subject").isNotNull()).select("subject", "read_at")
+    candidates = alerts.withColumns({"first_read_at": F.lit(None).cast("timestamp"), "is_new": F.lit(True)})
+    if output.has(READ_MARKS):
+        marks = materialize(_earliest(marks))
+        subjects = alerts.select("subject").union(marks.select("subject"))
+        candidates = candidates.unionByName(output.read_near(LIVE_ALERTS, marks).withColumn("is_new", F.lit(False)))
+        marks = marks.union(output.read_near(READ_MARKS, subjects).join(subjects.distinct(), "subject", "left_semi"))
+    marks = commit.upsert(READ_MARKS, _earliest(marks))
+
+    is_marked, was_unread = F.col("read_at").isNotNull(), F.col("is_read").eqNullSafe(False)
+    joined = lookup(candidates, marks, "subject", spread_by="alert_id")
+    is_news = is_marked & ~F.col("read_at").eqNullSafe(F.col("first_read_at"))
+    changed = materialize(joined.where(F.col("is_new") | is_news))
+    read_state = {"is_read": F.when(is_marked, True).otherwise(F.col("is_read")), "first_read_at": F.col("read_at")}
+    commit.upsert(LIVE_ALERTS, changed.withColumns(read_state).select(*alerts.columns, "first_read_at"))
+    commit.upsert(UNREAD_ALERTS, changed.where(was_unread).select(*alerts.columns, is_marked.alias(IS_DELETED)))
+
+    status_group = F.when(F.col("status").isin(THEFT, FAULT), F.col("status")).otherwise("Other")
+    steps = changed.groupBy(status_group.alias("status_group")).agg(
+        F.count_if("is_new").alias("alert_count"),
+        F.count_if(is_marked & F.isnull("first_read_at")).alias("opened_count"),
+        (F.count_if(was_unread & F.col("is_new")) - F.count_if(was_unread & is_marked)).alias("unread_count"),
     )
-    return steps.toDF("status_group", *_COUNTERS)
+    add_totals(commit, ALERT_COUNTERS, steps)
 
 
 @keeps_stragglers
@@ -53,26 +78,32 @@ def start_alerts(
     spark: SparkSession, readings_path: str, zones_path: str, output_path: str, pace: Pace = CATCH_UP
 ) -> Running:
     """Raise one alert, with its address, for every theft or fault reading."""
-    readings = alarming(stream_readings(spark, readings_path, pace))
-    alerts = as_alerts(each_once(readings, "meter_id", "status", "ts", "lat", "lng"))
-    addressed = with_address(alerts, ZONES.read(spark, zones_path))
-    return start_appends({RAISED_ALERTS: addressed}, Output(spark, output_path), pace)
+    zones = ZONES.read(spark, zones_path)
+
+    def alarms(readings: DataFrame) -> DataFrame:
+        return alarming(readings).select("reading_id", "meter_id", "status", "ts", "lat", "lng")
+
+    def raise_alerts(commit: Commit, readings: DataFrame) -> None:
+        commit.append(RAISED_ALERTS, with_address(as_alerts(readings), zones))
+
+    sources = [distinct_readings(readings_path, alarms)]
+    return start_job(RAISED_ALERTS.name, sources, Output(spark, output_path), pace, raise_alerts)
 
 
 def start_counters(
     spark: SparkSession, alerts_path: str, actions_path: str, output_path: str, pace: Pace = CATCH_UP
 ) -> Running:
-    """Publish how many alerts there are, were opened and are unread, per status, after every batch."""
-    alerts, actions = stream_table(spark, ALERTS, alerts_path, pace), stream_table(spark, ACTIONS, actions_path, pace)
-    output = Output(spark, output_path)
+    """Merge arriving alerts with their read marks, and keep the inbox and the counts per status current."""
+
+    def merge(commit: Commit, alerts: DataFrame, marks: DataFrame) -> None:
+        merge_alerts(commit, alerts.select("*", own_id()), marks.select("*", own_id()))
+
+    sources = [Source(ALERTS, alerts_path), Source(ACTIONS, actions_path, read_marks)]
+    return start_job(ALERT_COUNTERS.name, sources, Output(spark, output_path), pace, merge)
 
-    def add_up(batch: DataFrame, commit: Commit) -> None:
-        if output.has(ALERT_COUNTERS):
-            batch = batch.unionByName(output.read(ALERT_COUNTERS))
-        totals = batch.groupBy("status_group").agg(*(F.sum(name).alias(name) for name in _COUNTERS))
-        commit.replace(ALERT_COUNTERS, totals)
 
-    return start_batches(ALERT_COUNTERS.name, counter_steps(alerts, actions), output, pace, add_up)
+def _earliest(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("subject").agg(F.min("read_at").alias("read_at"))
 
 
 @query

@@ -8,27 +8,20 @@ from pyspark.sql import functions as F
 from wattwarden.catalog import query
 from wattwarden.functions.energy import energy_kwh
 from wattwarden.functions.times import SECONDS_PER_DAY, utc_date
-from wattwarden.operators.duplicates import thinned
-from wattwarden.plans.feed.loads import daily_energy
-from wattwarden.plans.feed.readings import load_kw
+from wattwarden.plans.feed.loads import energy_per_day
+from wattwarden.plans.feed.readings import attributable_loads, load_kw
 from wattwarden.session import materialize, scratch_folder
 from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import READINGS
-from wattwarden.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    Running,
-    start_batches,
-    start_upserts,
-    stream_readings,
-    stream_table,
-)
+from wattwarden.streaming.jobs import distinct_readings, start_job
+from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_batches, stream_table
 from wattwarden.streaming.stragglers import BEHIND_WATERMARK, advance_clock, keeps_stragglers, previous_clock
+from wattwarden.streaming.totals import add_totals
 
 GRACE_DAYS = 1
 RECEIVED_LATE = "received_late"
 
-DAILY_LOAD = Table("daily_load", key=("meter_id", "reading_date"))
+DAILY_LOAD = Table("daily_load", key=("reading_date", "meter_id"))
 CLOSED_DAYS = Table("closed_days")
 LATE_READINGS = Table("late_readings")
 
@@ -38,7 +31,7 @@ def closed_days(readings: DataFrame) -> DataFrame:
 
     The watermark follows ``received_at`` alone, so a meter whose own clock runs years ahead closes
     nothing. The closing time then takes over as the event-time column, the way a window's end does:
-    when the watermark reaches it, Spark emits the day and forgets its sums and reading ids.
+    when the watermark reaches it, Spark emits the day and forgets its readings.
     """
     clocked = readings.withWatermark("received_at", "0 seconds")
     closes_at = _closing_time().alias("closes_at", metadata=clocked.schema["received_at"].metadata)
@@ -46,8 +39,9 @@ def closed_days(readings: DataFrame) -> DataFrame:
         "reading_id", "meter_id", utc_date("ts").alias("reading_date"), closes_at, load_kw()
     )
     return (
-        thinned(in_time, ["reading_id"])
-        .dropDuplicates(["reading_id", "closes_at"])
+        # Unlike a stream's own deduplication, an aggregate collapses copies before the shuffle.
+        in_time.groupBy(*in_time.columns)
+        .count()
         .groupBy("meter_id", "reading_date", "closes_at")
         .agg(F.count("*").alias("readings"), energy_kwh(F.sum("load_kw")).alias("kwh"))
         .drop("closes_at")
@@ -57,8 +51,12 @@ def closed_days(readings: DataFrame) -> DataFrame:
 @keeps_stragglers
 def start_daily_load(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Keep each meter's energy per UTC day, correcting a day whenever a late reading arrives."""
-    days = daily_energy(stream_readings(spark, readings_path, pace))
-    return start_upserts(days, Output(spark, output_path), DAILY_LOAD, pace)
+
+    def add_up(commit: Commit, loads: DataFrame) -> None:
+        add_totals(commit, DAILY_LOAD, energy_per_day(loads), maxima=["max_load"])
+
+    sources = [distinct_readings(readings_path, attributable_loads)]
+    return start_job(DAILY_LOAD.name, sources, Output(spark, output_path), pace, add_up)
 
 
 def start_closed_days(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:

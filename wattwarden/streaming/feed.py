@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from wattwarden.catalog import query
 from wattwarden.functions.energy import UNITS
 from wattwarden.functions.rules import THEFT
-from wattwarden.operators.duplicates import first_arrivals
+from wattwarden.operators.duplicates import first_arrivals, first_within_watermark
 from wattwarden.plans.desk.alert_updates import alarming, as_alerts
 from wattwarden.plans.feed.meter_state import METER_STATE, initial_state, mergeable, upsert_meters
 from wattwarden.plans.feed.readings import attributable, load_kw
 from wattwarden.session import scratch_folder
 from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import ALERTS, LOGS, METERS, READINGS
-from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_appends, start_batches, stream_readings
+from wattwarden.streaming.jobs import distinct_readings, start_job
+from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_batches, stream_readings
 from wattwarden.streaming.stragglers import keeps_stragglers
 
 STORED_READINGS = Table("readings")
@@ -29,8 +30,13 @@ READING_CONTENT = ["meter_id", "ts", "status", "current_load"]
 @keeps_stragglers
 def start_dedup_ingest(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Store the feed without redeliveries and retried writes, however far apart they arrive."""
-    unique = first_arrivals(attributable(stream_readings(spark, readings_path, pace)), READING_CONTENT, "*")
-    return start_appends({STORED_READINGS: unique}, Output(spark, output_path), pace)
+    first_of_each = first_within_watermark if pace.forget_after else first_arrivals
+    unique = first_of_each(attributable(stream_readings(spark, readings_path, pace)), READING_CONTENT)
+
+    def store(batch: DataFrame, commit: Commit) -> None:
+        commit.append(STORED_READINGS, batch)
+
+    return start_batches(STORED_READINGS.name, unique, Output(spark, output_path), pace, store, "update")
 
 
 def logs_of(readings: DataFrame) -> DataFrame:
@@ -52,7 +58,8 @@ def alerts_of(readings: DataFrame) -> DataFrame:
 @keeps_stragglers
 def start_recording(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Store and log each reading and raise its alert, in tables that every screen and stream can read."""
-    return start_batches("recording", _arrivals(spark, readings_path, pace), Output(spark, output_path), pace, _record)
+    sources = [distinct_readings(readings_path, attributable, kept_in=STORED_READINGS)]
+    return start_job("recording", sources, Output(spark, output_path), pace, _log_and_alert)
 
 
 @keeps_stragglers
@@ -60,14 +67,15 @@ def start_fanout(
     spark: SparkSession, readings_path: str, meters_path: str, output_path: str, pace: Pace = CATCH_UP
 ) -> Running:
     """Store and log each reading, raise its alert and update its meter, all in one commit per batch."""
-    readings = _arrivals(spark, readings_path, pace)
     output = Output(spark, output_path)
     output.start_with(METER_STATE, initial_state(METERS.read(spark, meters_path)))
 
-    def fan_out(batch: DataFrame, commit: Commit) -> None:
-        upsert_meters(commit, mergeable(_record(batch, commit)))
+    def fan_out(commit: Commit, readings: DataFrame) -> None:
+        _log_and_alert(commit, readings)
+        upsert_meters(commit, mergeable(readings))
 
-    return start_batches("fanout", readings, output, pace, fan_out)
+    sources = [distinct_readings(readings_path, attributable, kept_in=STORED_READINGS)]
+    return start_job("fanout", sources, output, pace, fan_out)
 
 
 def fanout_totals(output: Output) -> DataFrame:
@@ -86,15 +94,9 @@ def fanout_totals(output: Output) -> DataFrame:
     )
 
 
-def _arrivals(spark: SparkSession, readings_path: str, pace: Pace) -> DataFrame:
-    return first_arrivals(attributable(stream_readings(spark, readings_path, pace)), ["reading_id"], "*")
-
-
-def _record(batch: DataFrame, commit: Commit) -> DataFrame:
-    stored = commit.append(STORED_READINGS, batch)
-    commit.append(READING_LOGS, logs_of(stored))
-    commit.append(READING_ALERTS, alerts_of(stored))
-    return stored
+def _log_and_alert(commit: Commit, readings: DataFrame) -> None:
+    commit.append(READING_LOGS, logs_of(readings))
+    commit.append(READING_ALERTS, alerts_of(readings))
 
 
 def _wording() -> list[Column]:

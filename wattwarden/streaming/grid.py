@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
-from wattwarden.plans.feed.readings import each_once
-from wattwarden.plans.feed.scorecards import grid_figures, status_counts, with_city
+from wattwarden.plans.feed.scorecards import grid_sums, scored_columns, status_counts, with_city, with_grid_figures
 from wattwarden.reporting import without_problems
 from wattwarden.session import scratch_folder
 from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import READINGS, ZONES
-from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_batches, start_upserts, stream_readings
+from wattwarden.streaming.jobs import distinct_readings, start_job
+from wattwarden.streaming.runner import CATCH_UP, Pace, Running
 from wattwarden.streaming.stragglers import keeps_stragglers
+from wattwarden.streaming.totals import add_totals
 
 SCORECARD = Table("scorecard")
 CITY_HOURS = Table("city_hours", key=("city", "hour_start"))
@@ -22,12 +23,12 @@ CITY_HOURS = Table("city_hours", key=("city", "hour_start"))
 @keeps_stragglers
 def start_scorecard(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Publish the grid's status breakdown, efficiency and estimated loss after every batch."""
-    figures = grid_figures(stream_readings(spark, readings_path, pace))
 
-    def publish(batch: DataFrame, commit: Commit) -> None:
-        commit.replace(SCORECARD, batch)
+    def publish(commit: Commit, readings: DataFrame) -> None:
+        add_totals(commit, SCORECARD, grid_sums(readings), derive=with_grid_figures)
 
-    return start_batches(SCORECARD.name, figures, Output(spark, output_path), pace, publish, "complete")
+    sources = [distinct_readings(readings_path, lambda readings: readings.select("reading_id", *scored_columns()))]
+    return start_job(SCORECARD.name, sources, Output(spark, output_path), pace, publish)
 
 
 @keeps_stragglers
@@ -35,21 +36,24 @@ def start_city_hours(
     spark: SparkSession, readings_path: str, zones_path: str, output_path: str, pace: Pace = CATCH_UP
 ) -> Running:
     """Keep status counts per city and UTC hour; a late reading corrects its own hour."""
-    dated = stream_readings(spark, readings_path, pace).where(F.col("ts").isNotNull())
-    hours = (
-        each_once(with_city(dated, ZONES.read(spark, zones_path)), "city", "ts", "status")
-        .groupBy("city", F.window("ts", "1 hour").alias("hour_start"))
-        .agg(*status_counts())
-        .withColumn("hour_start", F.col("hour_start.start"))
-    )
-    return start_upserts(hours, Output(spark, output_path), CITY_HOURS, pace)
+    zones = ZONES.read(spark, zones_path)
+
+    def located(readings: DataFrame) -> DataFrame:
+        return with_city(readings.where(F.col("ts").isNotNull()), zones).select("reading_id", "city", "ts", "status")
+
+    def count(commit: Commit, readings: DataFrame) -> None:
+        hours = readings.groupBy("city", F.window("ts", "1 hour").alias("hour_start")).agg(*status_counts())
+        add_totals(commit, CITY_HOURS, hours.withColumn("hour_start", F.col("hour_start.start")))
+
+    sources = [distinct_readings(readings_path, located)]
+    return start_job(CITY_HOURS.name, sources, Output(spark, output_path), pace, count)
 
 
 @query
 def stream_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live scorecard once the whole feed has arrived."""
     job = start_scorecard(spark, READINGS.path_in(data_dir), scratch_folder(spark, "grid"))
-    return without_problems(job.wait().read(SCORECARD))
+    return without_problems(job.wait().read(SCORECARD)).drop("unmetered_kw")
 
 
 @query

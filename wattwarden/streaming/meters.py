@@ -9,14 +9,16 @@ from wattwarden.catalog import query
 from wattwarden.functions.display import pin_colour
 from wattwarden.functions.energy import OPENING_UNITS, UNITS, flat_estimate, reading_units, units_problem
 from wattwarden.functions.numbers import or_else, without_nan
-from wattwarden.plans.desk.logs import log_statistics
-from wattwarden.plans.feed.readings import attributable, load_kw, meter_loads
+from wattwarden.plans.desk.logs import log_statistics, usable_load
+from wattwarden.plans.feed.readings import attributable, attributable_loads, load_kw
 from wattwarden.reporting import without_problems
 from wattwarden.session import scratch_folder
-from wattwarden.sources.outputs import Output, Table
+from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import LOGS, READINGS
-from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_upserts, stream_readings, stream_table
+from wattwarden.streaming.jobs import Source, distinct_readings, start_job
+from wattwarden.streaming.runner import CATCH_UP, Pace, Running
 from wattwarden.streaming.stragglers import keeps_stragglers
+from wattwarden.streaming.totals import add_totals
 
 METER_UNITS = Table("meter_units", key=("meter_id",))
 LATEST_READINGS = Table("latest_readings", key=("meter_id",))
@@ -30,31 +32,53 @@ def start_units(spark: SparkSession, readings_path: str, output_path: str, pace:
     A load too large for the units' type adds nothing and counts in ``oversized_loads``; units too large are
     null. Either way the meter's ``problem`` says so.
     """
-    totals = (
-        meter_loads(stream_readings(spark, readings_path, pace))
-        .withColumn("added", reading_units(F.col("load_kw")))
-        .groupBy("meter_id")
-        .agg(
+
+    def add_up(commit: Commit, loads: DataFrame) -> None:
+        added = reading_units(F.col("load_kw"))
+        totals = loads.withColumn("added", added).groupBy("meter_id").agg(
             F.count("*").alias("readings"),
             F.max("ts").alias("last_ts"),
-            (or_else(F.sum("added"), 0) + OPENING_UNITS).try_cast(UNITS).alias("units"),
+            F.sum("added").alias("added_units"),
             F.count_if(F.isnull("added")).alias("oversized_loads"),
         )
-        .withColumn("bill_est", flat_estimate(F.col("units")))
-        .withColumn("problem", units_problem(F.col("units"), F.col("oversized_loads") > 0))
-    )
-    return start_upserts(totals, Output(spark, output_path), METER_UNITS, pace)
+        add_totals(commit, METER_UNITS, totals, maxima=["last_ts"], derive=_with_units)
+
+    sources = [distinct_readings(readings_path, attributable_loads)]
+    return start_job(METER_UNITS.name, sources, Output(spark, output_path), pace, add_up)
 
 
 def start_latest(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Keep every meter's latest reading by its own clock. A maximum ignores copies, so no ids are kept."""
-    latest = (
-        attributable(stream_readings(spark, readings_path, pace))
-        .groupBy("meter_id")
-        .agg(F.max(F.struct("ts", "reading_id", "status", "current_load", "lat", "lng")).alias("reading"))
-        .select("meter_id", "reading.*")
+
+    def keep_latest(commit: Commit, readings: DataFrame) -> None:
+        reading = F.struct("ts", "reading_id", "status", "current_load", "lat", "lng")
+        latest = readings.groupBy("meter_id").agg(F.max(reading).alias("reading"))
+        add_totals(commit, LATEST_READINGS, latest, maxima=["reading"], derive=_with_shown_reading)
+
+    sources = [Source(READINGS, readings_path, attributable)]
+    return start_job(LATEST_READINGS.name, sources, Output(spark, output_path), pace, keep_latest)
+
+
+def start_log_statistics(spark: SparkSession, logs_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
+    """Keep every meter's log statistics."""
+
+    def add_up(commit: Commit, logs: DataFrame) -> None:
+        totals = log_statistics(logs, F.sum(usable_load()).alias("summed_load"))
+        add_totals(commit, LOG_STATISTICS, totals, maxima=["last_ts"], derive=_with_average_load)
+
+    return start_job(LOG_STATISTICS.name, [Source(LOGS, logs_path)], Output(spark, output_path), pace, add_up)
+
+
+def _with_units(totals: DataFrame) -> DataFrame:
+    return (
+        totals.withColumn("units", (or_else("added_units", 0) + OPENING_UNITS).try_cast(UNITS))
+        .withColumn("bill_est", flat_estimate(F.col("units")))
+        .withColumn("problem", units_problem(F.col("units"), F.col("oversized_loads") > 0))
     )
-    shown = latest.select(
+
+
+def _with_shown_reading(latest: DataFrame) -> DataFrame:
+    return latest.select("*", "reading.*").select(
         "meter_id",
         "reading_id",
         "ts",
@@ -63,32 +87,30 @@ def start_latest(spark: SparkSession, readings_path: str, output_path: str, pace
         without_nan("lat").alias("lat"),
         without_nan("lng").alias("lng"),
         pin_colour(F.col("status")).alias("colour"),
+        "reading",
     )
-    return start_upserts(shown, Output(spark, output_path), LATEST_READINGS, pace)
 
 
-def start_log_statistics(spark: SparkSession, logs_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
-    """Keep every meter's log statistics."""
-    statistics = log_statistics(stream_table(spark, LOGS, logs_path, pace))
-    return start_upserts(statistics, Output(spark, output_path), LOG_STATISTICS, pace)
+def _with_average_load(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("avg_load", F.col("summed_load") / F.col("total_events"))
 
 
 @query
 def stream_meter_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter's live units and bill estimate once the whole feed has arrived."""
     job = start_units(spark, READINGS.path_in(data_dir), scratch_folder(spark, "units"))
-    return without_problems(job.wait().read(METER_UNITS)).drop("oversized_loads")
+    return without_problems(job.wait().read(METER_UNITS)).drop("added_units", "oversized_loads")
 
 
 @query
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest reading of every meter, for the live map and the portal."""
     job = start_latest(spark, READINGS.path_in(data_dir), scratch_folder(spark, "latest"))
-    return job.wait().read(LATEST_READINGS)
+    return job.wait().read(LATEST_READINGS).drop("reading")
 
 
 @query
 def stream_meter_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter's live log statistics once all logs have arrived."""
     job = start_log_statistics(spark, LOGS.path_in(data_dir), scratch_folder(spark, "logs"))
-    return job.wait().read(LOG_STATISTICS)
+    return job.wait().read(LOG_STATISTICS).drop("summed_load")

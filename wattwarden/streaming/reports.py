@@ -1,71 +1,162 @@
-"""Tracking fault reports live, from pending to resolved to acknowledged.
+"""Tracking faults live, from pending to resolved to acknowledged.
 
-A late action can change everything after it: it may even turn an accepted report into a refused one.
-So each batch rewinds the meters that it touches to just before its earliest action and replays them
-from there, as the batch desk does. No meter's history ever has to fit in one state entry, and reports
-that were finished by then are not touched again.
+Actions that come in order need only their meter's open faults, which are kept in a table of their own. A late
+action can change everything after it: it may even turn an accepted report into a refused one. Only then is the
+meter's history read. Its faults are put back as they were just before that action, and the actions from there
+on are applied again. Either way the batch desk's running counts do the work, so a meter with a third of all
+actions is spread over many tasks, and never has to fit in one entry of a state store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
-from wattwarden.functions.rules import REPORT, RESOLVE
+from wattwarden.functions.numbers import or_else
+from wattwarden.functions.rules import PENDING, RESOLVED, awaits_acknowledgement
 from wattwarden.operators.skew import lookup
-from wattwarden.plans.desk.lifecycle import desk_actions, report_states
+from wattwarden.plans.desk.lifecycle import NEW, OPERATOR, as_stored, fault_changes, reported_faults, typed_actions
+from wattwarden.plans.desk.portal import open_fault_counts
 from wattwarden.session import materialize, scratch_folder
-from wattwarden.sources.outputs import Commit, Output, Table
-from wattwarden.sources.tables import ACTIONS
-from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_batches, stream_table
+from wattwarden.sources.outputs import IS_DELETED, Commit, Output, Table
+from wattwarden.sources.tables import ACTIONS, FAULTS
+from wattwarden.streaming.jobs import Source, start_job
+from wattwarden.streaming.runner import CATCH_UP, Pace, Running
+
+ACTION_LOG = Table("actions", key=("action_id",), found_by=("meter_id",))
+LIVE_FAULTS = Table("faults", key=("origin", "fault_id"), found_by=("meter_id",))
+OPEN_FAULTS = Table("open_faults", LIVE_FAULTS.key, LIVE_FAULTS.found_by)
+DESKS = Table("desks", key=("meter_id",))
+
+_STEP_TIMES = ("closed_at", "acknowledged_at")
+
+
+def desk_source(actions_path: str) -> Source:
+    """The reports, resolves and acknowledges among the app's actions, each once."""
+    return Source(ACTIONS, actions_path, typed_actions, "action_id")
+
+
+def open_desk(output: Output, faults: DataFrame) -> None:
+    """Start the live fault tables as the stored ``faults``, unless they have been started before.
+
+    A repair always awaits its own acknowledgement, even if the fault was stored as pending and acknowledged.
+    """
+    if output.has(DESKS):
+        return
+    faults = _undoable(as_stored(faults)).withColumn(IS_DELETED, F.lit(False))
+    no_action = F.lit(None).cast("struct<ts timestamp, action_id bigint>").alias("last_action")
+    with output.commit() as commit:
+        commit.copy(LIVE_FAULTS, faults)
+        unfinished = commit.replace(OPEN_FAULTS, faults.where(F.col("meter_id").isNotNull() & _is_open()))
+        commit.upsert(DESKS, unfinished.groupBy("meter_id").agg(*open_fault_counts()).select("*", no_action))
+
+
+def apply_batch(commit: Commit, actions: DataFrame) -> None:
+    """Apply a stored batch of `desk_source` to the faults, and count its meters' open ones anew."""
+    output, place = commit.output, F.struct("ts", "action_id")
+    spans = actions.groupBy("meter_id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    meters = materialize(
+        spans.join(output.read_near(DESKS, actions), "meter_id", "left").select(
+            "meter_id",
+            F.when(F.col("first") < F.col("last_action"), F.col("first.ts")).alias("since"),
+            F.greatest("last", "last_action").alias("last_action"),
+        )
+    )
+    faults, replayed = _rows_of(output, OPEN_FAULTS, meters.where("since IS NULL")), actions
+    if not (late := meters.where("since IS NOT NULL")).isEmpty():
+        earlier = _rows_of(output, ACTION_LOG, late).where("ts >= since")
+        replayed = materialize(actions.unionByName(earlier.drop("since")))
+        faults = faults.unionByName(_rows_of(output, LIVE_FAULTS, late))
+    after = materialize(_advanced(materialize(_rewound(faults)), replayed))
+
+    commit.upsert(ACTION_LOG, actions)
+    changed = after.where("changed").drop("changed")
+    commit.upsert(LIVE_FAULTS, changed)
+    commit.upsert(OPEN_FAULTS, changed.withColumn(IS_DELETED, F.col(IS_DELETED) | ~_is_open()))
+    counts = after.where(~F.col(IS_DELETED)).groupBy("meter_id").agg(*open_fault_counts())
+    commit.upsert(DESKS, meters.join(counts, "meter_id", "left").fillna(0).select(*counts.columns, "last_action"))
+
+
+def start_lifecycle(
+    spark: SparkSession, actions_path: str, output_path: str, pace: Pace = CATCH_UP, *, faults_path: str = ""
+) -> Running:
+    """Keep the state of every fault, correcting it when an action arrives late.
+
+    The fault table starts empty, or as the stored faults at ``faults_path``.
+    """
+    output = Output(spark, output_path)
+    open_desk(output, FAULTS.read(spark, faults_path) if faults_path else FAULTS.empty(spark))
+    return start_job("reports", [desk_source(actions_path)], output, pace, apply_batch)
+
+
+def accepted_reports(output: Output) -> DataFrame:
+    """Where each report stands that was not refused."""
+    reports = output.read(LIVE_FAULTS).where(F.col("origin") == NEW)
+    return reports.select(
+        F.col("fault_id").alias("report_id"),
+        "meter_id",
+        F.col("ts").alias("reported_at"),
+        *("fault_type", "status", "resolved_at"),
+        or_else("consumer_ack", False).alias("consumer_ack"),
+    )
 
-ACTION_LOG = Table("actions")
-REPORTS = Table("reports", key=("report_id",))
 
+def _is_open() -> Column:
+    return or_else((F.col("status") == PENDING) | awaits_acknowledgement(), False)
 
-def start_lifecycle(spark: SparkSession, actions_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
-    """Keep the state of every fault report, correcting it when an action arrives late."""
-    output = Output(spark, output_path)
 
-    def replay(batch: DataFrame, commit: Commit) -> None:
-        actions = commit.append(ACTION_LOG, batch)
-        if output.has(ACTION_LOG):
-            actions = materialize(actions.unionByName(_rewound(output, actions)))
-        commit.upsert(REPORTS, report_states(actions))
+def _rows_of(output: Output, table: Table, meters: DataFrame) -> DataFrame:
+    rows = output.read_near(table, meters)
+    return lookup(rows, meters.select("meter_id", "since"), "meter_id", spread_by=table.key[-1], how="inner")
 
-    arriving = desk_actions(stream_table(spark, ACTIONS, actions_path, pace)).drop("report_text")
-    return start_batches(REPORTS.name, arriving, output, pace, replay)
 
+def _undoable(faults: DataFrame) -> DataFrame:
+    """Add what a fault was before any action, and room for the times of the actions that change it."""
+    as_found = F.struct("status", "resolved_at", "resolved_by", "consumer_ack")
+    return faults.withColumns({"as_found": as_found, **dict.fromkeys(_STEP_TIMES, F.lit(None).cast("timestamp"))})
 
-def accepted_reports(output: Output) -> DataFrame:
-    """The live fault table: the reports that were not refused."""
-    return output.read(REPORTS).where(F.col("status").isNotNull())
-
-
-def _rewound(output: Output, batch: DataFrame) -> DataFrame:
-    """The earlier actions of the batch's meters that matter again: those after the rewind, and open reports'."""
-    points = batch.groupBy("meter_id").agg(F.min("ts").alias("since"))
-    # As a constant, the earliest point of all lets Parquet skip the files that end before it.
-    earliest = F.timestamp_micros(F.lit(batch.agg(F.unix_micros(F.min("ts"))).first()[0]).cast("bigint"))
-    recent = output.read(ACTION_LOG).where(F.col("ts") >= earliest)
-
-    unfinished = accepted_reports(output).where(F.isnull("acknowledged_at") | (F.col("acknowledged_at") >= earliest))
-    steps = F.stack(F.lit(2), F.lit(REPORT), "report_id", "reported_at", F.lit(RESOLVE), "resolve_id", "resolved_at")
-    restored = unfinished.select("meter_id", "fault_type", "acknowledged_at", steps.alias("kind", "action_id", "ts"))
-
-    since = F.col("since")
-    candidates = recent.unionByName(restored.withColumn("restores", F.lit(True)), allowMissingColumns=True)
-    was_open = (F.col("ts") < since) & (F.coalesce("acknowledged_at", since) >= since)
-    return (
-        lookup(candidates, points, "meter_id", spread_by="action_id", how="inner")
-        .where(F.when(F.col("restores"), was_open).otherwise(F.col("ts") >= since))
-        .select(*batch.columns)
+
+def _with_steps(faults: DataFrame, times: dict[str, Column]) -> DataFrame:
+    """Set when each fault was closed and acknowledged, and the fields that follow from that."""
+    is_closed, is_marked = (F.col(name).isNotNull() for name in _STEP_TIMES)
+    found_ack = F.col("as_found.consumer_ack")
+    return faults.withColumns(times).withColumns(
+        {
+            "status": F.when(is_closed, RESOLVED).otherwise(F.col("as_found.status")),
+            "resolved_at": F.coalesce("closed_at", "as_found.resolved_at"),
+            "resolved_by": F.when(is_closed, OPERATOR).otherwise(F.col("as_found.resolved_by")),
+            "consumer_ack": F.when(is_marked, True).when(is_closed & found_ack, False).otherwise(found_ack),
+        }
     )
 
 
+def _rewound(faults: DataFrame) -> DataFrame:
+    """The faults that were open just before ``since``, as they were then; without it, those that are open now."""
+
+    def is_undone(time: Column) -> Column:
+        return or_else(time >= F.col("since"), False)
+
+    existing = faults.where(~((F.col("origin") == NEW) & is_undone(F.col("ts"))))
+    flagged = existing.withColumn("changed", is_undone(F.greatest(*_STEP_TIMES)))
+    earlier_times = {name: F.when(~is_undone(F.col(name)), F.col(name)) for name in _STEP_TIMES}
+    return _with_steps(flagged, earlier_times).where(_is_open()).drop("since")
+
+
+def _advanced(faults: DataFrame, actions: DataFrame) -> DataFrame:
+    """The faults and reports after the actions. A refused report is deleted, as it may have been accepted before."""
+    reports = _undoable(reported_faults(actions)).withColumns({"changed": F.lit(True), "is_report": F.lit(True)})
+    candidates = faults.withColumn("is_report", F.lit(False)).unionByName(reports)
+    changes = fault_changes(faults.withColumn("consumer_ack", F.lit(False)), actions)
+    changes = changes.select(*LIVE_FAULTS.key, F.struct(*_STEP_TIMES).alias("step"))
+    joined = candidates.join(changes, list(LIVE_FAULTS.key), "left")
+    stepped = _with_steps(joined, {name: F.coalesce(f"step.{name}", name) for name in _STEP_TIMES})
+    is_untouched = F.isnull("step")
+    flags = {"changed": F.col("changed") | ~is_untouched, IS_DELETED: F.col("is_report") & is_untouched}
+    return stepped.withColumns(flags).drop("step", "is_report")
+
+
 @query
 def stream_fault_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every accepted fault report stands once all actions have arrived."""
-    output = start_lifecycle(spark, ACTIONS.path_in(data_dir), scratch_folder(spark, "faults")).wait()
-    return accepted_reports(output).drop("resolve_id", "acknowledge_id", "acknowledged_at")
+    return accepted_reports(start_lifecycle(spark, ACTIONS.path_in(data_dir), scratch_folder(spark, "faults")).wait())

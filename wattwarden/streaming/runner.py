@@ -35,9 +35,9 @@ class Pace:
     that are there and ends. Batches are limited by files or else by bytes, which keeps a backlog, and
     a burst of copies of one row, from arriving all at once.
 
-    By default reading ids are remembered for good, so files may come in any order. ``forget_after``,
-    such as ``"7 days"``, bounds that state. It is a promise that no file lags further than that behind
-    the newest ``received_at``; readings that do are set aside (see `stragglers`).
+    By default reading ids are remembered for good, as bitmaps, so files may come in any order. Where ids are
+    too scattered for that, ``forget_after``, such as ``"7 days"``, bounds the state. It is a promise that no file
+    lags further than that behind the newest ``received_at``; readings that do are set aside (see `stragglers`).
     """
 
     every: str | None = None
@@ -79,7 +79,10 @@ class Running:
 
 
 def stream_table(spark: SparkSession, table: StoredTable, path: str, pace: Pace) -> DataFrame:
-    """The Parquet files of a stored table as a stream, or the ``<output>/<table>`` that another stream appends to."""
+    """The Parquet files of a stored table as a stream, or the ``<output>/<table>`` that another stream appends to.
+
+    Spark lists all files at every trigger. `jobs.start_job` avoids that where it can follow a table's commits.
+    """
     files.require(spark, path, f"{table.name} table")
     output, written = locate(spark, path)
     if files.exists(spark, batches := f"{path}/*{BATCH_SUFFIX}"):
@@ -90,7 +93,7 @@ def stream_table(spark: SparkSession, table: StoredTable, path: str, pace: Pace)
 
 
 def stream_readings(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
-    """The feed as a stream, with the watermark that lets `each_once` forget ids if the pace asks for it."""
+    """The feed as a stream, with the watermark behind which ids are forgotten if the pace asks for it."""
     readings = stream_table(spark, READINGS, path, pace)
     return readings.withWatermark("received_at", pace.forget_after) if pace.forget_after else readings
 
@@ -121,24 +124,32 @@ def start_batches(
 
     A commit notes its batch, so a batch that Spark replays after a stop writes nothing.
     """
-    last_batch = f"last batch of {name}"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= output.note(last_batch, -1):
-            # The batch must still run, for the sake of the state stores upstream.
-            batch.write.format("noop").mode("append").save()
-            return
+        if batch_id <= output.note(last_batch_note(name), -1):
+            return discard(batch)
         with short_lived_scratch(), output.commit(f"{name}-{batch_id}") as commit:
-            commit.notes[last_batch] = batch_id
+            commit.notes[last_batch_note(name)] = batch_id
             write(batch, commit)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(commit_batch)
-    return Running(output, (_start(writer, output, name, pace),))
+    return start_each_batch(name, stream, output, pace, commit_batch, mode)
+
+
+def start_each_batch(
+    name: str, stream: DataFrame, output: Output, pace: Pace, handle: Callable[[DataFrame, int], None], mode: str
+) -> Running:
+    """Call ``handle`` with each batch and its number, and keep the stream's checkpoint in the output."""
+    return Running(output, (_start(stream.writeStream.outputMode(mode).foreachBatch(handle), output, name, pace),))
+
+
+def last_batch_note(name: str) -> str:
+    """The note in which a job's commits keep the number of its last batch."""
+    return f"last batch of {name}"
 
 
-def start_upserts(stream: DataFrame, output: Output, table: Table, pace: Pace) -> Running:
-    """Keep a keyed table equal to a streaming aggregate by upserting the rows that each batch changed."""
-    return start_batches(table.name, stream, output, pace, lambda rows, commit: commit.upsert(table, rows), "update")
+def discard(batch: DataFrame) -> None:
+    """Run a batch that was written before, for the sake of the state stores upstream."""
+    batch.write.format("noop").mode("append").save()
 
 
 def start_appends(streams: dict[Table, DataFrame], output: Output, pace: Pace) -> Running:

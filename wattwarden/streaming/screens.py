@@ -1,57 +1,171 @@
-"""The operators' screens, served from the tables that the live feed writes."""
+"""The operators' screens, kept current batch by batch.
+
+A refresh takes in only the new rows: pins and log entries are added, the scorecard's sums grow, and alerts are
+merged with their read marks. One new row moves every other down a list, so lists are numbered when they are read.
+All screens change in one commit, and equal those that the batch analyses would build from the whole history.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
-from wattwarden.plans.desk.alerts import archive
+from wattwarden.functions.numbers import or_else
+from wattwarden.operators.ordered import greatest_first, newest_first, ordered_scan, position, running_count
+from wattwarden.plans.desk.alert_updates import marks_by_alert
+from wattwarden.plans.desk.alerts import archive, listed_unread
 from wattwarden.plans.desk.logs import log_statistics, timeline
 from wattwarden.plans.feed.maps import pins
-from wattwarden.plans.feed.scorecards import scorecard
-from wattwarden.session import scratch_folder
-from wattwarden.sources.outputs import Output, Table
-from wattwarden.sources.tables import GRID_METRICS, READINGS
-from wattwarden.streaming.feed import READING_ALERTS, READING_LOGS, STORED_READINGS, start_recording
+from wattwarden.plans.feed.readings import attributable
+from wattwarden.plans.feed.scorecards import grid_sums, theft_cases, with_entered_figures, with_grid_figures
+from wattwarden.session import materialize, scratch_folder
+from wattwarden.sources import files
+from wattwarden.sources.buckets import Selection
+from wattwarden.sources.outputs import Commit, Output, Table
+from wattwarden.sources.tables import ACTIONS, ALERTS, GRID_METRICS, LOGS, READINGS
+from wattwarden.streaming.alerts import ALERT_COUNTERS, LIVE_ALERTS, UNREAD_ALERTS, incident, merge_alerts, own_id
+from wattwarden.streaming.feed import READING_ALERTS, READING_LOGS, STORED_READINGS, alerts_of, logs_of, start_recording
+from wattwarden.streaming.jobs import Source, distinct_readings, start_job
 from wattwarden.streaming.meters import METER_UNITS, start_units
+from wattwarden.streaming.runner import CATCH_UP, Pace, Running
+from wattwarden.streaming.stragglers import keeps_stragglers
+from wattwarden.streaming.totals import add_totals
 
 MAP_PINS = Table("map_pins")
 SCORECARD = Table("scorecard")
-LOG_TIMELINE = Table("log_timeline")
-ALERT_ARCHIVE = Table("alert_archive")
+LOG_ENTRIES = Table("log_entries", key=("log_id",), found_by=("meter_id",))
+
+SCREEN_NAMES = ("pins", "scorecard", "timeline", "archive", "inbox", "badge")
+
+
+@dataclass(frozen=True)
+class Screens:
+    """What the operators see, as of the latest batch that a job has committed to ``output``."""
+
+    output: Output
+
+    def pins(self) -> DataFrame:
+        """A pin for every reading with a position."""
+        return self.output.read(MAP_PINS)
+
+    def scorecard(self) -> DataFrame:
+        """The analytics page in one row."""
+        return self.output.read(SCORECARD).drop("unmetered_kw")
+
+    def timeline(self, meter_id: str | None = None) -> DataFrame:
+        """Every meter's logs, newest first; or one meter's, for which only its bucket is read."""
+        if meter_id is None:
+            return timeline(self.output.read(LOG_ENTRIES))
+        wanted = self.output.spark.range(1).select(F.lit(meter_id).alias("meter_id"))
+        return timeline(self.output.read_near(LOG_ENTRIES, wanted).where(F.col("meter_id") == meter_id))
+
+    def archive(self) -> DataFrame:
+        """All alerts, newest first."""
+        return archive(self.output.read(LIVE_ALERTS))
+
+    def inbox(self) -> DataFrame:
+        """The alerts that nobody has opened, newest first."""
+        return listed_unread(self.output.read(UNREAD_ALERTS))
+
+    def badge(self) -> DataFrame:
+        """The number of unread alerts, and whether there are any."""
+        unread = or_else(F.sum("unread_count"), 0)
+        return self.output.read(ALERT_COUNTERS).agg(unread.alias("unread_alerts"), (unread > 0).alias("has_unread"))
+
+
+def start_screens(
+    spark: SparkSession,
+    feed_path: str,
+    output_path: str,
+    pace: Pace = CATCH_UP,
+    *,
+    actions_path: str = "",
+    metrics_path: str = "",
+) -> Running:
+    """Keep the screens current from the readings, logs and alerts that a live feed stores.
+
+    Read marks that arrive at ``actions_path`` name the feed's own alerts. Without ``metrics_path`` the
+    scorecard's hand-entered figures have their defaults.
+    """
 
+    def refresh(commit: Commit, readings: DataFrame, logs: DataFrame, alerts: DataFrame, *actions: DataFrame) -> None:
+        marks = marks_by_alert(*actions or [ACTIONS.empty(spark)]).select(own_id(), "read_at")
+        _refresh(commit, readings, logs, alerts.select("*", own_id()), marks, metrics_path)
 
-def run_screens(spark: SparkSession, feed_path: str, output_path: str, *, metrics_path: str = "") -> Output:
-    """Publish map pins, scorecard, log timeline and alert archive from the output of a live feed.
+    stored = {READINGS: STORED_READINGS, LOGS: READING_LOGS, ALERTS: READING_ALERTS}
+    sources = [Source(kind, f"{feed_path}/{table.name}") for kind, table in stored.items()]
+    if actions_path:
+        sources.append(Source(ACTIONS, actions_path))
+    return start_job("screens", sources, Output(spark, output_path), pace, refresh)
 
-    The feed may be running: all four show the same batch of it, and replace the last four together.
-    Without ``metrics_path`` the scorecard's hand-entered figures have their defaults.
+
+@keeps_stragglers
+def start_console(
+    spark: SparkSession,
+    readings_path: str,
+    actions_path: str,
+    alerts_path: str,
+    output_path: str,
+    pace: Pace = CATCH_UP,
+    *,
+    metrics_path: str = "",
+) -> Running:
+    """Keep the screens current straight from the feed, and from read marks that name the app's stored alerts.
+
+    The table at ``alerts_path`` only tells which incident an id stands for, when the mark arrives. The mark
+    then holds for every alert that the feed has raised, or will raise, about that incident.
     """
-    readings, logs, alerts = Output(spark, feed_path).read_together(STORED_READINGS, READING_LOGS, READING_ALERTS)
-    entered = GRID_METRICS.read(spark, metrics_path) if metrics_path else spark.range(0).to(GRID_METRICS.struct)
-    output = Output(spark, output_path)
-    with output.commit() as commit:
-        commit.replace(MAP_PINS, pins(readings))
-        commit.replace(SCORECARD, scorecard(readings, alerts, entered))
-        commit.replace(LOG_TIMELINE, timeline(logs))
-        commit.replace(ALERT_ARCHIVE, archive(alerts))
-    return output
-
-
-def meter_overview(feed: Output, screens: Output) -> DataFrame:
+    files.require(spark, alerts_path, f"{ALERTS.name} table")
+
+    def refresh(commit: Commit, readings: DataFrame, actions: DataFrame) -> None:
+        marks = materialize(marks_by_alert(actions))
+        named = ALERTS.read(spark, alerts_path).where(Selection.of(marks.select("alert_id")).condition)
+        marks = marks.join(named, "alert_id").select(incident(), "read_at")
+        _refresh(commit, readings, logs_of(readings), alerts_of(readings).select("*", incident()), marks, metrics_path)
+
+    sources = [distinct_readings(readings_path, attributable), Source(ACTIONS, actions_path)]
+    return start_job("console", sources, Output(spark, output_path), pace, refresh)
+
+
+def show_screen(spark: SparkSession, path: str, name: str, *, meter_id: str = "") -> DataFrame:
+    """Show the pins, scorecard, timeline, archive, inbox or badge that a job keeps current."""
+    if name not in SCREEN_NAMES:
+        raise ValueError(f"There is no screen named {name!r}, only {', '.join(SCREEN_NAMES)}")
+    if meter_id and name != "timeline":
+        raise ValueError("Only the timeline can be shown for one meter")
+    screens = Screens(Output(spark, path))
+    rows = screens.timeline(meter_id) if meter_id else getattr(screens, name)()
+    return rows.orderBy("list_position") if "list_position" in rows.columns else rows
+
+
+def alert_places(output: Output) -> DataFrame:
+    """Every live alert's read state, its place in the archive and, while it is unread, in the inbox."""
+    alerts = output.read(LIVE_ALERTS).withColumnRenamed("alert_id", "reading_id")
+    placed = ordered_scan(
+        alerts.select("reading_id", "meter_id", "status", "ts", "is_read", "first_read_at"),
+        [],
+        [newest_first("ts"), greatest_first("reading_id")],
+        {"archive_position": position(), "inbox_position": running_count(~F.col("is_read"))},
+    )
+    return placed.withColumn("inbox_position", F.when(~F.col("is_read"), F.col("inbox_position")))
+
+
+def meter_overview(feed: Output, screens: Screens) -> DataFrame:
     """Per meter, what the feed's tables and the screens published from them show of it."""
     readings, logs, alerts = feed.read_together(STORED_READINGS, READING_LOGS, READING_ALERTS)
     newest_load = F.max(F.struct("ts", "reading_id", "current_load")).current_load.alias("load_text")
-    newest_logs = screens.read(LOG_TIMELINE).where("list_position = 1")
-    listed_alerts = alerts.join(screens.read(ALERT_ARCHIVE).select("alert_id", "list_position"), "alert_id")
+    newest_logs = screens.timeline().where("list_position = 1")
+    listed_alerts = alerts.join(screens.archive().select("alert_id", "list_position"), "alert_id")
     alerted = listed_alerts.groupBy("meter_id").agg(
         F.count_if(~F.col("is_read")).alias("unread_alerts"), F.min("list_position").alias("archive_position")
     )
     return (
         readings.groupBy("meter_id")
         .agg(newest_load)
-        .withColumn("efficiency_pct", screens.read(SCORECARD).select("efficiency_pct").scalar())
+        .withColumn("efficiency_pct", screens.scorecard().select("efficiency_pct").scalar())
         .join(log_statistics(logs).select("meter_id", "total_events", "avg_load"), "meter_id")
         .join(newest_logs.select("meter_id", F.col("status").alias("newest_status")), "meter_id")
         .join(alerted, "meter_id", "left")
@@ -59,12 +173,31 @@ def meter_overview(feed: Output, screens: Output) -> DataFrame:
     )
 
 
+def _refresh(
+    commit: Commit, readings: DataFrame, logs: DataFrame, alerts: DataFrame, marks: DataFrame, metrics_path: str
+) -> None:
+    spark = commit.output.spark
+    entered = GRID_METRICS.read(spark, metrics_path) if metrics_path else GRID_METRICS.empty(spark)
+    commit.append(MAP_PINS, pins(readings))
+    commit.upsert(LOG_ENTRIES, logs)
+    sums = grid_sums(readings).withColumn("active_cases", theft_cases(alerts))
+    add_totals(commit, SCORECARD, sums, derive=lambda totals: with_entered_figures(with_grid_figures(totals), entered))
+    merge_alerts(commit, alerts, marks)
+
+
 @query
 def live_feed_screens(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the screens, and a second stream that follows the stored readings, show of each meter of the feed."""
     folder = scratch_folder(spark, "screens")
     feed = start_recording(spark, READINGS.path_in(data_dir), f"{folder}/feed").wait()
     with start_units(spark, f"{feed.path}/{STORED_READINGS.name}", f"{folder}/units") as follower:
-        overview = meter_overview(feed, run_screens(spark, feed.path, f"{folder}/screens"))
+        overview = meter_overview(feed, Screens(start_screens(spark, feed.path, f"{folder}/screens").wait()))
         streamed = follower.wait().read(METER_UNITS).select("meter_id", F.col("readings").alias("streamed_readings"))
     return overview.join(streamed, "meter_id").select(*overview.columns[:3], "streamed_readings", *overview.columns[3:])
+
+
+@query
+def live_operator_console(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert that the feed raised, with its read state and its places in the archive and the inbox."""
+    inputs = (table.path_in(data_dir) for table in (READINGS, ACTIONS, ALERTS))
+    return alert_places(start_console(spark, *inputs, scratch_folder(spark, "console")).wait())
