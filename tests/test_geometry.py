@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.tables import frame, rows_of
+from tests.work import measured
 from wattwarden.operators import cell_tree, neighbours, zones
 from wattwarden.operators.regions import with_region
 from wattwarden.session import materialize
@@ -47,6 +48,38 @@ def test_exact_search_with_copies_ties_outliers_and_split_cells(spark, monkeypat
     assert search(spark, vectors) == list(brute_force(vectors))
 
 
+def noisy_series(count):
+    """Series of very different levels whose differences are mostly noise, which projections can't see."""
+    draw = np.random.default_rng(count)
+    return draw.lognormal(sigma=0.5, size=(count, 1)) * draw.lognormal(sigma=0.25, size=(count, 182))
+
+
+def test_exact_search_of_long_noisy_series_with_spikes_and_absurd_values(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 100)
+    vectors = noisy_series(1200)
+    vectors[:40, 7] *= 1e4
+    vectors[40:50, 9] = 1e140
+    vectors[50:60, 0] = 1e300
+    with np.errstate(over="ignore"):
+        assert search(spark, vectors) == list(brute_force(vectors))
+
+
+def test_the_exact_search_s_shuffle_grows_far_slower_than_the_square(spark, tmp_path, monkeypatch):
+    # Cells as small for these few series as the usual ones are for sixteen times as many.
+    monkeypatch.setattr(neighbours, "MIN_CELL_SITES", 1)
+    monkeypatch.setattr(neighbours, "CELL_SITES_PER_ROOT", 4)
+    shuffled = []
+    for count in (1000, 16_000):
+        vectors = noisy_series(count)
+        points = materialize(spark.createDataFrame(pa.table({"id": [*map(str, range(count))], "vector": [*vectors]})))
+        with measured(spark, tmp_path) as work:
+            found = dict(rows_of(neighbours.nearest_neighbours(points, 5), "id", "neighbours.neighbour"))
+        shuffled.append(work.bytes_shuffled)
+        for number, nearest in zip(range(50), brute_force(vectors)):
+            assert found[str(number)] == [str(other) for _, other in nearest]
+    assert math.log(shuffled[1] / shuffled[0], 16) < 1.35
+
+
 @pytest.mark.parametrize("recall", [None, 0.95])
 @pytest.mark.parametrize("vectors", [[], [[1.0]], [[2.0]] * 8, [[0.0], [1.0], [5.0]], [[n**3.0] for n in range(9)]])
 def test_tiny_inputs_get_all_the_neighbours_there_are(spark, vectors, recall):

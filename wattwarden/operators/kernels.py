@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Relative allowance for the rounding error of distances that come from a matrix product.
-_SLACK = 1e-9
+SLACK = 1e-9
 _QUERY_ROWS = 256
 _PAIR_ROWS = 8192
 _K_MEANS_STEPS = 5
@@ -65,12 +65,12 @@ def nearest_pairs(queries, candidates, count):
     """
     count = min(count, len(candidates))
     found = []
-    for number, block in enumerate(_blocks(queries)):
+    for number, block in enumerate(in_blocks(queries)):
         screened = squared_distances(block, candidates)
         limit = np.partition(screened, count - 1, axis=1)[:, count - 1]
-        limit += _SLACK * (np.abs(limit) + _squared_norms(block))
+        limit += SLACK * (np.abs(limit) + _squared_norms(block))
         query, candidate = np.nonzero(~(screened > limit[:, None]))
-        pairs = zip(_blocks(query, _PAIR_ROWS), _blocks(candidate, _PAIR_ROWS))
+        pairs = zip(in_blocks(query, _PAIR_ROWS), in_blocks(candidate, _PAIR_ROWS))
         distance = np.sqrt(np.concatenate([_squared_norms(block[one] - candidates[other]) for one, other in pairs]))
         rank = np.arange(len(query)) - np.searchsorted(query, query)
         best = np.lexsort((candidate, distance, query))[rank < count]
@@ -98,35 +98,10 @@ def search_tile(count, queries, candidates):
     )
 
 
-def cells_within_reach(count, geometry, sites):
-    """Add to some sites of one cell a ``radius`` and the ``probes`` that an exact search must visit.
-
-    The radius is the distance to the ``count``-th nearest of these sites. A cell is ruled out if the
-    plane between its centre and the home centre, or its range of vector lengths, is farther than that.
-    """
-    vectors = as_matrix(sites["vector"])
-    radius = np.full(len(vectors), np.inf)
-    if len(vectors) >= count:
-        radius = nearest_pairs(vectors, vectors, count)[2][count - 1 :: count] * (1 + _SLACK)
-    home = sites["cell"][0].as_py()
-    visit = np.concatenate(
-        [~_ruled_out(block, reach, home, *geometry.value) for block, reach in zip(_blocks(vectors), _blocks(radius))]
-    )
-    offsets = np.concatenate([[0], np.cumsum(visit.sum(axis=1))]).astype(np.int32)
-    probes = pa.ListArray.from_arrays(offsets, np.nonzero(visit)[1].astype(np.int32))
-    return pa.table({"site": sites["site"], "vector": sites["vector"], "radius": radius, "probes": probes})
-
-
-def nearest_cell(centres, vectors):
-    """For each vector, the number of the cell with the nearest centre."""
-    nearest = [squared_distances(block, centres.value).argmin(axis=1) for block in _blocks(as_matrix(vectors))]
-    return pa.array(np.concatenate(nearest), pa.int32())
-
-
 def split_cell(sample):
     """The centres that a few steps of k-means find in a sample of one cell, at most its number of ``children``."""
     sample = sample.sort_by("site")
-    vectors = _tamed(sample["vector"])
+    vectors = tamed(sample["vector"])
     centres = vectors[: sample["children"][0].as_py()]
     for _ in range(_K_MEANS_STEPS):
         nearest = _to_centres(vectors, centres).argmin(axis=1)
@@ -141,14 +116,14 @@ def move_down(sites, children):
     moved = sites.select(["site", "vector", "ids"])
     if not sites.num_rows:
         return moved.append_column("cell", sites["cell"])
-    nearest = _to_centres(_tamed(sites["vector"]), _tamed(children["vector"])).argmin(axis=1)
+    nearest = _to_centres(tamed(sites["vector"]), tamed(children["vector"])).argmin(axis=1)
     return moved.append_column("cell", children["child"].take(nearest))
 
 
 def nearest_children(count, visitors, children):
     """For each visitor of one cell, the ``count`` children with the nearest centres and their squared distance."""
     children, shape = children.sort_by("child"), (visitors.num_rows, children.num_rows)
-    distances = _to_centres(_tamed(visitors["vector"]), _tamed(children["vector"])) if all(shape) else np.zeros(shape)
+    distances = _to_centres(tamed(visitors["vector"]), tamed(children["vector"])) if all(shape) else np.zeros(shape)
     nearest = np.argsort(distances, axis=1, kind="stable")[:, :count]
     visitor, child = np.repeat(np.arange(len(nearest)), nearest.shape[1]), nearest.ravel()
     steps = visitors.select(["site", "needed"]).take(visitor).append_column("cell", children["child"].take(child))
@@ -163,7 +138,7 @@ def nearest_to_trials(count, names, trials, batches):
         yield pa.record_batch(found)
 
 
-def _tamed(vectors):
+def tamed(vectors):
     """Vectors for choosing cells only: absurd values are clipped, so that their squares stay finite."""
     return as_matrix(vectors).clip(-_WILDEST, _WILDEST)
 
@@ -174,17 +149,8 @@ def _to_centres(vectors, centres):
     return squared_distances(vectors - origin, centres - origin)
 
 
-def _ruled_out(vectors, radius, home, centres, shortest, longest):
-    lengths = np.sqrt(_squared_norms(vectors))[:, None]
-    reach = radius[:, None] + _SLACK * lengths
-    to_centres = squared_distances(vectors, centres)
-    rounding = _SLACK * (lengths**2 + _squared_norms(centres) + _squared_norms(centres)[home])
-    apart = np.sqrt(_squared_norms(centres - centres[home]))
-    beyond_plane = to_centres - to_centres[:, [home]] - rounding > 2 * np.maximum(apart, _SLACK) * reach
-    return beyond_plane | (shortest - lengths > reach) | (lengths - longest > reach)
-
-
-def _blocks(values, rows=_QUERY_ROWS):
+def in_blocks(values, rows=_QUERY_ROWS):
+    """An array or table in slices, so that their distances to a whole tile stay small."""
     return (values[start : start + rows] for start in range(0, len(values), rows))
 
 
