@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import PAGES, prose, stored, table, with_extras
 from tests.tables import plan_of, rows_of
-from wattwarden.llm.main_text import extract_main_text, main_text
+from wattwarden.llm.main_text import extract_main_text, find_stretches, main_text
 from wattwarden.llm.queries import page_main_texts
 
 FIRST, SECOND, OTHER = (" ".join(prose(seed, 60).split()) for seed in range(3))
@@ -36,6 +36,11 @@ LAYOUTS = {
     "misnamed wrapper": f'<div class="with-sidebar"><article>{BODY}</article><div class="sidebar">{OTHER}</div></div>',
     "advert in the article": "<article>" + BODY.replace("<p>End", f'<div class="ad"><p>{OTHER}</div><p>End'),
     "hidden parts": f'<article>{BODY}<p hidden>x<p style="display: none">y</p><noscript><p>z</p></noscript></article>',
+    "teaser beside main": f"<main>{BODY}</main><article><p>Also today: a teaser of another story.</p></article>",
+    "teaser before a box": f"<article><h2>A teaser of another story</h2></article><div>{BODY}</div>",
+    "wrapper named for its sidebar": f'<div class="layout sidebar-right">{BODY}</div><footer>{OTHER}</footer>',
+    "wrapper named for its topic": f'<div class="post category-social">{BODY}</div><div class="social">Like us</div>',
+    "more comments than story": f'<div>{BODY}</div><div id="comment-list">{f"<p>{OTHER}</p>" * 30}</div>',
 }
 
 
@@ -55,6 +60,39 @@ def test_a_box_within_the_text_does_not_cut_off_its_short_end():
     assert main_text(page).split("\n") == [FIRST, "A quote", "End."]
 
 
+@pytest.mark.parametrize("box", ["article", "main", "div"])
+def test_lists_of_links_within_a_story_cut_off_neither_its_lead_nor_its_end(box):
+    page = f"<div>Hello</div><{box}><h1>Title</h1><p>Lead.</p>{LINKS}<p>{FIRST}</p>{LINKS}<p>End.</p></{box}>Bye"
+    lines = [line for line in main_text(page).split("\n") if line != "Another page of this site"]
+    assert lines == ["Title", "Lead.", FIRST, "End."]
+
+
+@pytest.mark.parametrize("name", ["related-work", "social-impact", "market-share"])
+def test_a_word_in_a_name_deletes_no_prose(name):
+    sections = f'<section id="{name}"><h2>Part</h2><p>Short.</p></section><div class="{name}"><p>{OTHER}</p></div>'
+    page = f'<article>{BODY}{sections}<div class="{name}">Like us</div></article>'
+    assert main_text(page) == f"{ARTICLE}\nPart\nShort.\n{OTHER}"
+
+
+@pytest.mark.parametrize("box", ["<main>", "<div>", '<div class="layout sidebar-right">'])
+def test_a_story_without_a_headline_outweighs_a_teaser(box):
+    assert main_text(f"<article>A teaser.</article>{box}<p>{FIRST}</p><p>{SECOND}</p>") == f"{FIRST}\n{SECOND}"
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(st.lists(st.sampled_from([0, 0, 0, 5, 90]), max_size=30), st.sets(st.integers(0, 30)), st.integers(1, 4))
+def test_stretches_equal_those_of_summing_every_window_anew(lengths, borders, window):
+    expected = []
+    for number in (number for number, length in enumerate(lengths) if length):
+        border = max([0, *(border for border in borders if border <= number)])
+        if not sum(lengths[max(border, number - window) : number]):
+            expected.append((number, 0, 0, 0))
+        start, _, peak, total = expected[-1]
+        height = sum(lengths[max(border, number + 1 - window) : number + 1])
+        expected[-1] = start, number + 1, max(peak, height), total + lengths[number]
+    assert find_stretches(lengths, borders, window) == expected
+
+
 def test_the_window_decides_what_is_a_dive():
     page = f'<p>{FIRST}</p><p><a href="/">Read on</a></p><p>Bye</p>'
     assert main_text(page, window=1) == FIRST
@@ -69,6 +107,7 @@ def test_the_window_decides_what_is_a_dive():
         ('<p title="a > b" data-x=\'>\'>1 < 2</p>', "1 < 2"),
         ("<article><header><h1><a href=/>Title</a></h1></header>Text<footer>Tags</footer>", "Title\nText"),
         ('<pre><span class="comment"># kept</span></pre>', "# kept"),
+        ('<p>Per <span class="share-price">share it was 12</span> today.</p>', "Per share it was 12 today."),
         ("<p>cut off <a href=", "cut off"),
         ("</div></p>stray<!-- open", "stray"),
         ("<nav>Menu</nav><div class=ad>Buy</div>", ""),

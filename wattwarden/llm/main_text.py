@@ -1,33 +1,39 @@
 """The main text of web pages, found by the distribution of text over their lines.
 
 The lengths of a page's lines (see `page_lines`), summed over a sliding window, surge where an article starts
-and dive to nothing where it ends. The text between those points is kept.
+and dive to nothing where it ends. The text between those points is kept. Markup only gives hints: it sets
+blank lines between boxes, adds weight to a declared or headlined story, and tells which dives lie within one.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate, groupby
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattwarden.llm.page_lines import page_lines
+from wattwarden.llm.page_lines import HEADINGS, Box, covered, page_lines
 from wattwarden.llm.tasks import batch_function, whole_text
 
+# Lines in an article count this many times, and so again do those in the box of a headline.
+HINT_WEIGHT = 2
+
 
 def extract_main_text(
     pages: DataFrame, *, html: str = "html", window: int = 3, surge: int = 80, min_share: float = 0.2
 ) -> DataFrame:
     """Add or replace ``text``: the blocks of each page's article in page order, one per line.
 
-    A stretch of lines ends in a dive, where ``window`` lines in a row have no length. It is a surge if one
-    of its windows holds ``surge`` characters (or is the page's fullest, so that short articles count) and it
-    has ``min_share`` of the largest stretch's text. All stretches from the first surge to the last are kept.
+    A stretch of lines ends in a dive, where ``window`` lines in a row have no length. The stretch with the most
+    text is a surge, and so is any that has ``min_share`` of that and ``surge`` characters in one window. All from
+    the first surge to the last is kept, and beyond them every stretch of the same story, however short. If the
+    largest surge lies in a declared or headlined story, others count only if they are declared articles too.
 
     Character references are decoded and white space is collapsed. A page that is null, empty or all
     furniture gives the empty text. Broken markup is read leniently, in time linear in the page's length.
-    Every row is handled by itself, so nothing is shuffled and repeated rows stay.
+    Every row is handled by itself, so nothing is shuffled, repeated rows stay and no rows give no rows.
     """
     if window < 1:
         raise ValueError("The window must span at least one line")
@@ -40,36 +46,76 @@ def extract_main_text(
 
 def main_text(html: str, window: int = 3, surge: int = 80, min_share: float = 0.2) -> str:
     """The main text of one page; see `extract_main_text`."""
-    lines = page_lines(html, gap=window)
-    stretches = _stretches([line.length for line in lines], window)
-    if not stretches:
+    lines, boxes = page_lines(html)
+    in_article = covered(len(lines), (box.lines for box in boxes if box.name == "article"))
+    in_headlined = covered(len(lines), _innermost(box for box in boxes if box.has_headline and len(box.lines) > 1))
+    lengths = [line.length * HINT_WEIGHT ** sum(hints) for line, *hints in zip(lines, in_article, in_headlined)]
+    borders = {end for box in boxes for end in (box.lines.start, box.lines.stop)}
+    # Only an article's end parts a heading from the text after it.
+    borders -= {number + 1 for number, line in enumerate(lines) if line.block in HEADINGS and line.length}
+    borders |= {box.lines.stop for box in boxes if box.name == "article"}
+    if not (stretches := find_stretches(lengths, borders, window)):
         return ""
+
     largest = max(stretches, key=lambda stretch: stretch.total)
     surges = [
-        number
-        for number, stretch in enumerate(stretches)
+        stretch
+        for stretch in stretches
         if stretch.peak >= min(surge, largest.peak) and stretch.total >= min_share * largest.total
     ]
-    kept = stretches[surges[0] : surges[-1] + 1]
-    return "\n".join(line.text for stretch in kept for line in lines[stretch.start : stretch.end])
+    if _is_story(_box_of(largest, boxes)):
+        surges = [one for one in surges if one is largest or in_article[one.start] and in_article[largest.start]]
+    start = min(surges[0].start, _box_of(surges[0], boxes).lines.start)
+    end = max(surges[-1].end, _box_of(surges[-1], boxes).lines.stop)
+    spans = [range(stretch.start, stretch.end) for stretch in stretches if stretch.end > start and stretch.start < end]
+    has_text = covered(len(lines), spans)
+    between = range(spans[0].start, spans[-1].stop)
+    return "\n".join(lines[number].text for number in between if has_text[number] or in_article[number])
+
 
+class Stretch(NamedTuple):
+    """The lines from ``start`` to before ``end``, their greatest sum over a window, and their total length."""
 
-class _Stretch(NamedTuple):
     start: int
     end: int
     peak: int
     total: int
 
 
-def _stretches(lengths: list[int], window: int) -> list[_Stretch]:
-    """The runs of lines between dives of the sum over each line and the ``window - 1`` lines before it."""
-    before = [0, *accumulate(lengths + [0] * window)]
+def find_stretches(lengths: list[int], borders: set[int], window: int) -> list[Stretch]:
+    """The runs of lines between dives of the sum over each line and the ``window - 1`` lines before it.
+
+    A window of blank lines is thought before each line whose number is among the ``borders``.
+    """
+    numbers = [spaced for number in range(len(lengths)) for spaced in [None] * window * (number in borders) + [number]]
+    before = [0, *accumulate(0 if number is None else lengths[number] for number in numbers + [None] * window)]
     sums = [before[end] - before[max(0, end - window)] for end in range(1, len(before))]
     found, start = [], 0
     for has_text, run in groupby(sums, key=bool):
         heights = list(run)
         if has_text:
             end = start + len(heights) - (window - 1)
-            found.append(_Stretch(start, end, max(heights), before[end] - before[start]))
+            found.append(Stretch(numbers[start], numbers[end - 1] + 1, max(heights), before[end] - before[start]))
         start += len(heights)
     return found
+
+
+def _is_story(box: Box) -> bool:
+    return box.has_headline or box.name in ("article", "main")
+
+
+def _box_of(stretch: Stretch, boxes: list[Box]) -> Box:
+    """The innermost story in which a stretch ends; or else its innermost box, or else the stretch alone."""
+    around = [box for box in boxes if stretch.end - 1 in box.lines]
+    articles = (box for box in around if box.name == "article")
+    wholes = (box for box in around if box.name != "section")
+    return next(chain(articles, filter(_is_story, around), wholes), Box("", range(stretch.start, stretch.end), False))
+
+
+def _innermost(boxes: Iterable[Box]) -> Iterator[range]:
+    """The lines of those boxes that hold none of the earlier ones."""
+    end = 0
+    for box in boxes:
+        if box.lines.start >= end:
+            yield box.lines
+            end = box.lines.stop

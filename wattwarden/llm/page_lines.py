@@ -1,14 +1,16 @@
-"""Stripping a page's markup, which leaves one line per block and blank lines where the layout changes.
+"""Stripping a page's markup, which leaves one line per block and a note of the boxes that the lines lay in.
 
-What the page itself calls a menu or an advert is stripped like its scripts. Lines of links, and lines outside
-the part that the page declares or headlines as its content, stay in place but count as having no length.
+What the page itself calls a menu or an advert is stripped like its scripts, but only once the whole page has been
+read: a name never outweighs the prose that a box turns out to hold. Lines of links count as having no length.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from enum import Enum
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -28,56 +30,101 @@ BLOCKS = LAYOUT.union(
 )
 UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 FURNITURE = frozenset("aside dialog footer form menu nav".split())
-DECLARED_CONTENT = {"main": 1, "article": 2}
 
 # Words in a class, id or role by which pages name what surrounds an article.
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright foot footer gdpr masthead menu modal nav navbar navigation "
+    "consent contentinfo cookie cookies copyright foot footer gdpr header masthead menu modal nav navbar navigation "
     "newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored "
     "subscribe topbar".split()
 )
+# Words that say nothing about a box's subject. A name with any further word, like "market-share", may be a topic.
+NEUTRAL_NAMES = frozenset(
+    "area article articles bar block body bottom box button buttons col container content entry form global inline "
+    "inner item items left links list main outer page panel post posts primary reader right section secondary site "
+    "slot stories text thread top unit user widget wrap wrapper".split()
+)
+STORY_NAMES = frozenset("article entry post story".split())
 MAX_LINK_SHARE = 0.6
-# The first box with a headline and this share of the page's text is taken for the content.
+MIN_PROSE_LENGTH = 80
+# A box with a headline and this share of the page's text wraps the content, whatever it is called.
 MIN_HEADLINED_SHARE = 0.3
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_MERE_MENTION = re.compile(r"\b(?:has|no|with|without)[-_]\w+")
+_MERE_MENTION = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\w+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Line(NamedTuple):
-    """The text of a block, and the length that it counts with."""
+    """The text of a block, the length that it counts with, and the name of the block."""
+
+    text: str
+    length: int
+    block: str
+
 
-    text: str = ""
-    length: int = 0
-    declared: int = 0
-    is_heading: bool = False
+class Box(NamedTuple):
+    """An element of the layout, the numbers of its lines, and whether a headline is among them."""
 
+    name: str
+    lines: range
+    has_headline: bool
 
-def page_lines(html: str, gap: int) -> list[Line]:
-    """A page's lines, with ``gap`` blank ones at each change of layout that doesn't part a heading from its text."""
+
+def page_lines(html: str) -> tuple[list[Line], list[Box]]:
+    """A page's lines without its furniture, and its boxes, each before those around it."""
     page = _Page(html)
-    declared = max((line.declared for line in page.lines if line.length), default=0)
-    boxes = (box for box in page.headlined if page.length_of(box) >= MIN_HEADLINED_SHARE * page.length_before[-1])
-    content = next(boxes, None) if not declared else None
-    bridges = accumulate(page.bridge_ends[number] for number in range(len(page.lines)))
-    spaced = [Line()]
-    for number, (line, is_bridged) in enumerate(zip(page.lines, bridges)):
-        if number in page.layout_changes and not is_bridged and not (spaced[-1].is_heading and spaced[-1].length):
-            spaced += [Line()] * gap
-        counts = line.declared >= declared and (content is None or number in content)
-        spaced.append(line if counts else line._replace(length=0))
-    return spaced
+    stays = _outside_furniture(page.lines, page.suspects)
+    lines = [line for line, kept in zip(page.lines, stays) if kept]
+    number, headlines = _Sums(stays).before, _Sums(line.block == "h1" and line.length > 0 for line in lines)
+    boxes = ((name, range(number[own.start], number[own.stop])) for name, own in page.boxes)
+    return lines, [Box(name, own, headlines.over(own) > 0) for name, own in boxes if own]
 
 
-@dataclass(slots=True)
-class _Box:
-    """The lines of a layout element that lie in no box within it: their range and their length."""
+def covered(count: int, spans: Iterable[range]) -> list[bool]:
+    """For each of ``count`` lines, whether one of the spans has it."""
+    steps = [0] * (count + 1)
+    for span in spans:
+        steps[span.start] += 1
+        steps[span.stop] -= 1
+    return [depth > 0 for depth in accumulate(steps[:-1])]
+
+
+class _Sums:
+    """Sums of a value per line over any span, in constant time."""
+
+    def __init__(self, values: Iterable[int]) -> None:
+        self.before = [0, *accumulate(values)]
+
+    def over(self, span: range) -> int:
+        return self.before[span.stop] - self.before[span.start]
 
-    first: int = 0
-    last: int = 0
-    length: int = 0
+
+class _Suspicion(Enum):
+    """Why a block may be furniture."""
+
+    ELEMENT = "it is an element that never holds the content"
+    NAME = "it is called furniture and nothing else"
+    WORD = "a word in one of its names is one for furniture"
+
+
+def _outside_furniture(lines: list[Line], suspects: list[tuple[range, _Suspicion]]) -> list[bool]:
+    surely = covered(len(lines), (span for span, why in suspects if why is _Suspicion.ELEMENT))
+    maybe = covered(len(lines), (span for span, _ in suspects))
+    lines = [Line("", 0, "") if is_furniture else line for line, is_furniture in zip(lines, surely)]
+    lengths, characters = _Sums(line.length for line in lines), _Sums(len(line.text) for line in lines)
+    prose = _Sums(line.length >= MIN_PROSE_LENGTH for line in lines)
+    headings, headlines = (_Sums(line.block in names for line in lines) for names in (HEADINGS, ["h1"]))
+    has_story = any(line.block == "h1" and not any(maybe[n : n + 2]) for n, line in enumerate(lines[:-1]))
+
+    def is_content(span: range, why: _Suspicion) -> bool:
+        share = lengths.over(span) / max(1, lengths.before[-1])
+        if headlines.over(span) and share >= MIN_HEADLINED_SHARE or prose.over(span) and share > 0.5 and not has_story:
+            return True
+        is_text = prose.over(span) or headings.over(span) and 2 * lengths.over(span) > characters.over(span)
+        return why is _Suspicion.WORD and bool(is_text)
+
+    return [not hit for hit in covered(len(lines), (span for span, why in suspects if not is_content(span, why)))]
 
 
 @dataclass(slots=True)
@@ -85,28 +132,28 @@ class _Element:
     """An open element, with what it inherits from those around it."""
 
     name: str = ""
+    role: str = ""
     block: str = ""
-    box: _Box | None = None
     first_line: int = 0
-    declared: int = 0
+    mains_before: int = 0
+    suspicion: _Suspicion | None = None
+    is_declared: bool = False
     is_unseen: bool = False
-    is_furniture: bool = False
     is_link: bool = False
+    is_in_box: bool = False
     has_blocks: bool = False
 
 
 class _Page:
-    """A page read once: its ``lines``, and by line number where the layout changes and which boxes hold a headline."""
+    """A page read once: its ``lines``, and by their numbers its ``boxes`` and the ``suspects`` of being furniture."""
 
     def __init__(self, html: str) -> None:
         self.lines: list[Line] = []
-        self.length_before = [0]
-        self.layout_changes: set[int] = set()
-        self.bridge_ends: Counter[int] = Counter()
-        self.headlined: list[range] = []
+        self.boxes: list[tuple[str, range]] = []
+        self.suspects: list[tuple[range, _Suspicion]] = []
         self._stack, self._open = [_Element()], Counter()
         self._parts: list[str] = []
-        self._link_chars, self._last_headline = 0, -1
+        self._link_chars = self._mains = 0
         for name, is_end, attribute_text, text in tags_and_texts(html):
             if name in BLOCKS or name == "br":
                 self._end_line()
@@ -114,16 +161,13 @@ class _Page:
                 self._close(name)
             elif name:
                 self._start(name, attribute_text)
-            if text and not (self._stack[-1].is_unseen or self._stack[-1].is_furniture):
+            if text and not self._stack[-1].is_unseen:
                 self._parts.append(text := decode_references(text))
                 self._link_chars += len(text.strip()) * self._stack[-1].is_link
         self._end_line()
         while len(self._stack) > 1:
             self._close(self._stack[-1].name)
 
-    def length_of(self, lines: range) -> int:
-        return self.length_before[lines.stop] - self.length_before[lines.start]
-
     def _start(self, name: str, attribute_text: str) -> None:
         if name in BLOCKS:
             self._close("p")
@@ -134,44 +178,41 @@ class _Page:
         if name in VOID or name != "a" and attribute_text.endswith("/"):
             return
         parent = self._stack[-1]
-        if name == "main" or name == "h1" and (parent.declared or self._open["form"]):
-            self._trust_wrappers()
         parent.has_blocks |= name in BLOCKS
         given = attributes(attribute_text) if attribute_text and name not in ("html", "body") else {}
+        role = given["role"] if given.get("role") in ("main", "article") and name in BLOCKS else name
         is_hidden = "hidden" in given or "style" in given and bool(_HIDING_STYLE.search(given["style"]))
         element = _Element(
             name,
+            role,
             block=name if name in BLOCKS else parent.block,
-            box=_Box() if name in LAYOUT or name == "td" else parent.box,
             first_line=len(self.lines),
-            declared=max(parent.declared, DECLARED_CONTENT.get(given.get("role", name), 0)),
+            mains_before=self._mains,
+            suspicion=self._suspicion(name, given) if name in BLOCKS else None,
+            is_declared=parent.is_declared or role in ("main", "article"),
             is_unseen=parent.is_unseen or name in UNSEEN or is_hidden,
-            is_furniture=parent.is_furniture or self._is_furniture(name, given),
             is_link=parent.is_link or name == "a" and "href" in given,
+            is_in_box=parent.is_in_box or name in LAYOUT or name == "table",
         )
+        self._mains += role == "main"
         self._stack.append(element)
         self._open[name] += 1
 
-    def _is_furniture(self, name: str, given: dict[str, str]) -> bool:
-        if name in FURNITURE:
-            return True
+    def _suspicion(self, name: str, given: dict[str, str]) -> _Suspicion | None:
+        # By convention an article within another is a comment. Some sites put a form around the whole page.
+        if name in FURNITURE or name == "article" and self._open["article"]:
+            return _Suspicion.NAME if name in ("form", "article") else _Suspicion.ELEMENT
         # A heading's id is made from its words, and highlighted code has a class for its comments.
-        if name == "main" or name in HEADINGS or self._open["pre"] or self._open["code"]:
-            return False
-        labels = " ".join(given[key] for key in ("class", "id", "role") if key in given)
-        words = {name, *map(str.lower, _NAME_WORDS.findall(_MERE_MENTION.sub("", labels)))}
-        if name == "article":
-            # Articles carry their topics as classes, and by convention one within another is a comment.
-            return "comment" in words or self._open["article"] > 0
-        return not words.isdisjoint(FURNITURE_NAMES) or "header" in words and not self._stack[-1].declared
-
-    def _trust_wrappers(self) -> None:
-        """Elements around the main content or its headline are wrappers, whatever they are called."""
-        if not self._open["aside"] and not any(line.declared for line in self.lines[-1:]):
-            for element in reversed(self._stack):
-                if not element.is_furniture:
-                    break
-                element.is_furniture = False
+        if name in HEADINGS or self._open["pre"] or self._open["code"]:
+            return None
+        labels = _MERE_MENTION.sub("", " ".join(given[key] for key in ("class", "id", "role") if key in given))
+        names = [{name}, *({*map(str.lower, _NAME_WORDS.findall(label))} for label in labels.split())]
+        if self._stack[-1].is_declared or any(words & STORY_NAMES for words in names):
+            names = [words - {"header"} for words in names]
+        further_words = [words - FURNITURE_NAMES - NEUTRAL_NAMES for words in names if words & FURNITURE_NAMES]
+        if not further_words:
+            return None
+        return _Suspicion.WORD if all(further_words) else _Suspicion.NAME
 
     def _close(self, name: str) -> None:
         """End the innermost open element of that name, if there is one, and all within it."""
@@ -181,30 +222,18 @@ class _Page:
                 self._end_line()
             element, parent = self._stack.pop(), self._stack[-1]
             self._open[element.name] -= 1
-            if element.box is not parent.box and element.first_line < len(self.lines) and not parent.declared:
-                self._end_box(element, is_outermost=parent.box is None)
-
-    def _end_box(self, element: _Element, is_outermost: bool) -> None:
-        lines, own = range(element.first_line, len(self.lines)), element.box
-        # A nested box or a table cell of bare text is just a paragraph.
-        if element.has_blocks or element.declared or len(lines) > 1 or is_outermost and element.name != "td":
-            self.layout_changes.update((lines.start, lines.stop))
-        # A box whose text is mostly its own is one flow, which the boxes within it don't interrupt.
-        if 2 * own.length > self.length_of(lines):
-            self.bridge_ends[own.first + 1] += 1
-            self.bridge_ends[own.last + 1] -= 1
-        if self._last_headline >= lines.start and len(lines) > 1:
-            self.headlined.append(lines)
+            lines = range(element.first_line, len(self.lines))
+            if element.suspicion and element.mains_before == self._mains:
+                self.suspects.append((lines, element.suspicion))
+            # A nested box or a table cell of bare text is just a paragraph.
+            stands_apart = element.has_blocks or len(lines) > 1 or not parent.is_in_box or element.role == "article"
+            if (element.role in LAYOUT or element.name == "td") and stands_apart:
+                self.boxes.append((element.role, lines))
 
     def _end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            within, number = self._stack[-1], len(self.lines)
-            is_prose = within.declared and (within.block == "p" or within.block in HEADINGS)
+            within = self._stack[-1]
+            is_prose = within.is_declared and (within.block == "p" or within.block in HEADINGS)
             length = len(text) if is_prose or self._link_chars <= MAX_LINK_SHARE * len(text) else 0
-            self.lines.append(Line(text, length, within.declared, within.block in HEADINGS))
-            self.length_before.append(self.length_before[-1] + length)
-            if length and within.block == "h1":
-                self._last_headline = number
-            if length and (box := within.box):
-                box.first, box.last, box.length = box.first if box.length else number, number, box.length + length
+            self.lines.append(Line(text, length, within.block))
         self._parts, self._link_chars = [], 0
