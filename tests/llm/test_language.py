@@ -9,6 +9,7 @@ import regex
 
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, data_folder, documents, prose, stored, table
 from tests.tables import plan_of, rows_of
+from wattwarden.llm import language
 from wattwarden.llm.language import UNSEEN_FREQUENCY, identify_languages, learn_languages
 from wattwarden.llm.queries import document_languages
 
@@ -46,18 +47,22 @@ def plain_prediction(text):
     return best, recognised / len(words) / rivals
 
 
-def test_scores_follow_the_backoff(spark, model):
+@pytest.mark.parametrize("broadcast_entries", [language.MAX_BROADCAST_ENTRIES, 0], ids=["broadcast", "joined"])
+def test_scores_follow_the_backoff(spark, model, monkeypatch, broadcast_entries):
+    monkeypatch.setattr(language, "MAX_BROADCAST_ENTRIES", broadcast_entries)
     texts = ["er", "ER, er!", "qqungq", "xöx", "qжq er", "xxxx", "漢字 the", *(prose(99, 3, lang) for lang in SYLLABLES)]
     result = identify_languages(documents(spark, enumerate(texts)), model)
     for text, lang, score in rows_of(result, "text", "lang_pred", "score"):
         assert (lang, pytest.approx(score)) == plain_prediction(text), text
 
 
-def test_odd_rows(spark, model):
+@pytest.mark.parametrize("broadcast_entries", [language.MAX_BROADCAST_ENTRIES, 0], ids=["broadcast", "joined"])
+def test_odd_rows(spark, model, monkeypatch, broadcast_entries):
+    monkeypatch.setattr(language, "MAX_BROADCAST_ENTRIES", broadcast_entries)
     long = prose(1, 2_000, "en") + " " + prose(2, 200_000, "de")
     rows = [(1, None), (2, ""), (3, "12 ?! \u0301"), (4, "漢字"), (5, long, "en"), (None, prose(7, 9, "ru"))]
     result = identify_languages(documents(spark, rows + rows[-1:], "score", "lang_pred"), model)
-    assert "Exchange" not in plan_of(result)
+    assert ("Exchange" not in plan_of(result)) == bool(broadcast_entries)
     found = [(doc_id, lang, round(score, 2)) for doc_id, lang, score in rows_of(result, "doc_id", "lang_pred", "score")]
     assert found == [*[(None, "ru", 1)] * 2, (1, "und", 0), (2, "und", 0), (3, "und", 0), (4, "de", 0), (5, "de", 1)]
     assert not identify_languages(documents(spark, []), model).collect()
@@ -69,11 +74,17 @@ def test_learning_from_nothing(spark, rows, expected):
     assert rows_of(result, "lang_pred", "score") == [(expected, 0)]
 
 
-def test_the_model_keeps_within_its_bounds(spark):
+def test_the_model_keeps_every_word_and_n_gram(model):
+    words = {(lang, word) for _, text, lang in TRAINING for word in regex.findall(r"\p{L}+", text.lower())}
+    entries = {(lang, width, one) for lang, word in words for width in range(5) for one in features(word, width)}
+    assert model.entries.count() == len(entries)
+
+
+def test_the_sample_bounds_the_model(spark):
     rows = [(seed, prose(seed, 30, lang), lang) for lang in SYLLABLES for seed in range(100)]
     rows += [(0, "ξένη γλώσσα", "el")] * 5_000
-    small = learn_languages(documents(spark, rows), texts_per_language=20, max_entries=300)
-    assert len(small.features) <= 300
+    small = learn_languages(documents(spark, rows), texts_per_language=20)
+    assert small.entries.count() < learn_languages(documents(spark, rows)).entries.count() / 2
     assert not identify_languages(documents(spark, rows), small).where("lang != lang_pred").collect()
 
 

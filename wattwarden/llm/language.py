@@ -10,37 +10,42 @@ from __future__ import annotations
 import math
 import sys
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattwarden.llm.tasks import batch_function, bound_batches, per_worker, whole_text, with_fields
+from wattwarden.functions.numbers import or_else
+from wattwarden.llm.tasks import batch_function, bound_batches, digest, per_worker, whole_text, with_fields
 from wattwarden.llm.words import Words, code_points, ranges, salted
+from wattwarden.operators.skew import lookup
+from wattwarden.session import materialize
 
 UNDETERMINED = "und"
 UNSEEN_FREQUENCY = 1e-7
 MAX_LANGUAGES = 2_000
+# A larger model is joined instead, with the same results. An entry takes 20 bytes.
+MAX_BROADCAST_ENTRIES = 2_000_000
 
 _WHOLE_WORD = 0
 _HASH_RANGE = 1 << 52
 
 
 class LanguageModel(NamedTuple):
-    """One entry per feature (the hash of a word or an n-gram) and language that has it, sorted by feature.
+    """A stored table of ``entries``: each ``feature`` (a word's or n-gram's hash) and ``language`` that has it.
 
-    An entry's gain is the log of its frequency over `UNSEEN_FREQUENCY`, so other languages gain nothing.
+    An entry's ``gain`` is the log of its frequency over `UNSEEN_FREQUENCY`, so other languages gain nothing.
     """
 
     languages: list[str]
     longest_gram: int
-    features: np.ndarray
-    language_numbers: np.ndarray
-    gains: np.ndarray
+    entries: DataFrame
 
 
 def learn_languages(
@@ -50,13 +55,11 @@ def learn_languages(
     label: str = "lang",
     texts_per_language: int = 2_000,
     longest_gram: int = 4,
-    max_entries: int = 1_000_000,
 ) -> LanguageModel:
     """Learn from labelled texts. Rows without a label or a text are ignored, and copies count once.
 
     Of a language with more than ``texts_per_language`` different texts, about that many are drawn by their
-    hash. Each language and kind of feature has an equal share of ``max_entries`` for its most frequent
-    ones, which bounds what is collected and broadcast. No labelled rows give a model without languages.
+    hash. The model keeps every word and n-gram of those. No labelled rows give a model without languages.
     """
     spark = docs.sparkSession
     labelled = docs.where(F.col(label).isNotNull())
@@ -65,7 +68,7 @@ def learn_languages(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label} has more than {MAX_LANGUAGES} values, so it is no language label")
     if not sizes:
-        return LanguageModel([], longest_gram, np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0))
+        return LanguageModel([], longest_gram, spark.range(0).selectExpr("id feature", "0 language", "0D gain"))
 
     languages = [language for language, _ in sizes]
     cutoffs = F.lit([min(1.0, texts_per_language / texts) * _HASH_RANGE for _, texts in sizes])
@@ -80,35 +83,75 @@ def learn_languages(
             yield from _feature_counts(batch, alphabet(), longest_gram)
 
     bound_batches(spark)
-    counts = (
+    counts = materialize(
         drawn.sortWithinPartitions("language")
         .mapInArrow(count, "language int, width int, feature long, seen long")
         .groupBy("language", "width", "feature")
         .agg(F.sum("seen").alias("seen"))
     )
-    by_frequency = Window.partitionBy("language", "width").orderBy(F.desc("seen"), "feature")
-    total = F.sum("seen").over(by_frequency.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    gain = F.greatest(F.log(F.col("seen") / total) - math.log(UNSEEN_FREQUENCY), F.lit(0.0))
-    ranked = counts.select("feature", "language", gain.alias("gain"), F.row_number().over(by_frequency).alias("place"))
-    entries = ranked.where(F.col("place") <= max_entries // (len(languages) * (longest_gram + 1))).drop("place")
-    features, numbers, gains = (column.to_numpy() for column in entries.toArrow().columns)
-    order = np.lexsort((numbers, features.view(np.uint64)))
-    return LanguageModel(languages, longest_gram, features.view(np.uint64)[order], numbers[order], gains[order])
+    totals = counts.groupBy("language", "width").agg(F.sum("seen").alias("total"))
+    gain = F.greatest(F.log(F.col("seen") / F.col("total")) - math.log(UNSEEN_FREQUENCY), F.lit(0.0))
+    entries = counts.join(F.broadcast(totals), ["language", "width"]).select("feature", "language", gain.alias("gain"))
+    return LanguageModel(languages, longest_gram, materialize(entries))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
-    """Add or replace ``lang_pred`` and ``score``, from each row's whole text alone and without a shuffle.
+    """Add or replace ``lang_pred`` and ``score``, from each row's whole text alone.
 
     The score, from 0 to 1, is the best language's share of the likelihood, times the share of words of
     which the model knows anything. So it is low for close calls and for scripts that were never learned.
     Ties go to the language that sorts first. A text that is null or has no letter, and any text under a
-    model without languages, is ``und`` with score 0.
+    model without languages, is ``und`` with score 0. Nothing is shuffled if the model can be broadcast.
     """
-    scorer = per_worker(docs.sparkSession, _Scorer, *model)
+    if model.entries.count() > MAX_BROADCAST_ENTRIES:
+        return _identify_by_joins(docs, model, whole_text(text))
+    scorer = per_worker(docs.sparkSession, _Scorer, model.languages, model.longest_gram, model.entries.toArrow())
     predict = batch_function(docs.sparkSession, lambda texts: scorer().predict(texts), "lang_pred string, score double")
     return with_fields(docs, predict(whole_text(text)), ["lang_pred", "score"])
 
 
+def _identify_by_joins(docs: DataFrame, model: LanguageModel, text: Column) -> DataFrame:
+    """What `_Scorer` computes, for a model of any size. Each distinct word is scored once, and each distinct text."""
+    spark, alphabet = docs.sparkSession, per_worker(docs.sparkSession, _Alphabet)
+    split = batch_function(spark, lambda texts: alphabet().tally(texts), "array<struct<word binary, uses long>>")
+    uses = docs.select(digest(text).alias("key"), split(text).alias("words")).select("key", F.inline("words"))
+    uses = materialize(uses.distinct())
+    gains = materialize(_word_gains(uses.select("word").distinct(), model))
+    scored = materialize(lookup(uses, gains, "word", spread_by="key").drop("word"))
+
+    counts = scored.groupBy("key").agg(F.expr("sum(uses) AS words"), F.expr("sum(nvl2(gains, uses, 0)) AS known"))
+    sums = scored.select("key", "uses", F.inline("gains")).groupBy("key", "language")
+    sums = sums.agg(F.expr("sum(uses * gain) AS gain")).where("gain > 0")
+    best = F.expr("min_by(language, struct(-gain, language))")
+    ranked = sums.groupBy("key").agg(F.collect_list("gain").alias("gains"), best.alias("best"))
+    gains, top = F.coalesce("gains", F.array()), F.zeroifnull(F.array_max("gains"))
+    without_gain = (len(model.languages) - F.size(gains)) * F.exp(-top / F.sqrt("words"))
+    rivals = F.aggregate(gains, without_gain, lambda total, gain: total + F.exp((gain - top) / F.sqrt("words")))
+    verdicts = counts.join(ranked, "key", "left").select(
+        "key",
+        F.lit(model.languages)[F.zeroifnull("best")].alias("lang_pred"),
+        (F.col("known") / F.col("words") / rivals).alias("score"),
+    )
+    rows = docs.select(F.struct("*").alias("row"), digest(text).alias("key"))
+    row = F.col("row").withField("lang_pred", or_else("lang_pred", UNDETERMINED))
+    row = row.withField("score", or_else("score", 0.0))
+    return lookup(rows, materialize(verdicts), "key", spread_by="row").select(row.alias("row")).select("row.*")
+
+
+def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each word's ``gains`` by language: the mean over its known features of the first kind of which it has any."""
+    listed = partial(_features_by_preference, model.longest_gram)
+    listed = batch_function(words.sparkSession, listed, "array<struct<preference int, feature long>>")
+    features = materialize(words.withColumn("listed", listed("word")).select("word", F.inline("listed")))
+    entries = model.entries.groupBy("feature").agg(F.collect_list(F.struct("language", "gain")).alias("gains"))
+    known = lookup(features, entries, "feature", spread_by="word", how="inner")
+    by_preference = Window.partitionBy("word").orderBy("preference")
+    ranked = known.withColumns({"rank": F.rank().over(by_preference), "peers": F.count("*").over(by_preference)})
+    chosen = ranked.where("rank = 1").select("word", "peers", F.inline("gains"))
+    means = chosen.groupBy("word", "language").agg(F.expr("sum(gain / peers) AS gain"))
+    return means.groupBy("word").agg(F.collect_list(F.struct("language", "gain")).alias("gains"))
+
+
 class _Alphabet:
     """Turns letters and marks into their lower case, and all other characters into spaces."""
 
@@ -119,7 +162,16 @@ class _Alphabet:
         self._folded[kept] = [ord(chr(point).lower()[0]) for point in kept.tolist()]
 
     def words(self, texts: list[str]) -> Words:
-        return Words([self._folded.take(code_points(text)).tobytes().decode("utf-32-le").encode() for text in texts])
+        return Words(list(map(self._fold, texts)))
+
+    def tally(self, texts: pa.Array) -> pa.Array:
+        """Each text's distinct words with their uses; none if it has no letter."""
+        lettered = (self._fold(text) if any(map(str.isalpha, text)) else b"" for text in texts.to_pylist())
+        kind = pa.list_(pa.struct({"word": pa.binary(), "uses": pa.int64()}))
+        return pa.array([list(Counter(text.split()).items()) for text in lettered], kind)
+
+    def _fold(self, text: str) -> bytes:
+        return self._folded.take(code_points(text)).tobytes().decode("utf-32-le").encode()
 
 
 def _grams(words: Words, chosen: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,6 +188,17 @@ def _grams(words: Words, chosen: np.ndarray, width: int) -> tuple[np.ndarray, np
     return salted(words.span_hashes(borders[firsts], borders[firsts + width]), width), owners[firsts]
 
 
+def _features_by_preference(longest_gram: int, batch: pa.Array) -> pa.Array:
+    """Each word's own hash with preference 0, and those of its ever shorter n-grams with 1, 2 and so on."""
+    words, everyone = Words(batch.to_pylist()), np.arange(len(batch))
+    kinds = [(words.hashes(), everyone), *(_grams(words, everyone, width) for width in range(longest_gram, 0, -1))]
+    hashes, owners = map(np.concatenate, zip(*kinds))
+    preferences = np.repeat(np.arange(len(kinds), dtype=np.int32), [len(own) for _, own in kinds])
+    order = np.argsort(owners, kind="stable")
+    listed = pa.StructArray.from_arrays([preferences[order], hashes.view(np.int64)[order]], ["preference", "feature"])
+    return pa.ListArray.from_arrays(np.searchsorted(owners[order], np.arange(len(batch) + 1)), listed)
+
+
 def _feature_counts(batch: pa.RecordBatch, alphabet: _Alphabet, longest_gram: int) -> Iterator[pa.RecordBatch]:
     languages = batch["language"].to_numpy()
     for language in np.unique(languages):
@@ -157,21 +220,24 @@ def _feature_counts(batch: pa.RecordBatch, alphabet: _Alphabet, longest_gram: in
 class _Scorer:
     """A model with a hash index of its features."""
 
-    def __init__(self, *model: object) -> None:
-        self._model, self._alphabet = LanguageModel(*model), _Alphabet()
-        features, self._firsts, self._entries = np.unique(self._model.features, return_index=True, return_counts=True)
+    def __init__(self, languages: list[str], longest_gram: int, entries: pa.Table) -> None:
+        self._languages, self._longest_gram, self._alphabet = languages, longest_gram, _Alphabet()
+        features, numbers, gains = (column.to_numpy() for column in entries.columns)
+        order = np.lexsort((numbers, features := features.view(np.uint64)))
+        self._language_numbers, self._gains = numbers[order], gains[order]
+        features, self._firsts, self._entries = np.unique(features[order], return_index=True, return_counts=True)
         self._index = pd.Index(features)
 
     def predict(self, batch: pa.Array) -> pa.Array:
         texts = batch.to_pylist()
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         lettered = [number for number, text in enumerate(texts) if any(map(str.isalpha, text))]
-        if lettered and self._model.languages:
+        if lettered and self._languages:
             words = self._alphabet.words([texts[number] for number in lettered])
             gains, unknown_words = self._back_off(words)
             # The words of one text are far from independent, so evidence grows only with the root of their number.
             lead = (gains - gains.max(axis=1, keepdims=True)) / np.sqrt(words.counts)[:, None]
-            names[lettered] = np.array(self._model.languages, object)[gains.argmax(axis=1)]
+            names[lettered] = np.array(self._languages, object)[gains.argmax(axis=1)]
             scores[lettered] = (1 - unknown_words / words.counts) / np.exp(lead).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
@@ -180,7 +246,7 @@ class _Scorer:
         found = self._index.get_indexer(words.hashes())
         known, unseen = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
         gains = self._sum_gains(words, known, found[known], np.ones(len(known)))
-        for width in range(self._model.longest_gram, 0, -1):
+        for width in range(self._longest_gram, 0, -1):
             hashes, owners = _grams(words, unseen, width)
             found = self._index.get_indexer(hashes)
             found, owners = found[found >= 0], owners[found >= 0]
@@ -190,9 +256,9 @@ class _Scorer:
         return gains, np.bincount(words.text_numbers[unseen], minlength=len(words.counts))
 
     def _sum_gains(self, words: Words, owners: np.ndarray, found: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        shape = len(words.counts), len(self._model.languages)
+        shape = len(words.counts), len(self._languages)
         repeats = self._entries[found]
         entries = ranges(self._firsts[found], repeats)
-        cells = np.repeat(words.text_numbers[owners] * shape[1], repeats) + self._model.language_numbers[entries]
-        gains = self._model.gains[entries] * np.repeat(weights, repeats)
+        cells = np.repeat(words.text_numbers[owners] * shape[1], repeats) + self._language_numbers[entries]
+        gains = self._gains[entries] * np.repeat(weights, repeats)
         return np.bincount(cells, gains, minlength=shape[0] * shape[1]).reshape(shape)
