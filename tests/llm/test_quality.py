@@ -1,5 +1,7 @@
 """Text statistics against SQL, the MCD against exhaustive search, and verdicts on deliberately spoilt texts."""
 
+import random
+import re
 from importlib.resources import files
 from itertools import combinations
 
@@ -11,7 +13,7 @@ from tests.comparison import assert_matches_sql
 from tests.llm.corpus import DOCUMENTS, data_folder, documents, prose, stored, table
 from tests.tables import plan_of, rows_of
 from wattwarden.llm.covariance import fit_mcd, tightest_half
-from wattwarden.llm.quality import judge_quality, learn_norms, measure_texts
+from wattwarden.llm.quality import COUNTS, judge_quality, learn_norms, measure_texts
 from wattwarden.llm.queries import document_quality
 
 # Ways to spoil a clean text, made up for these tests.
@@ -40,6 +42,21 @@ def test_statistics_match_their_sql(spark, small_dir, tmp_path):
     assert_matches_sql(document_quality(spark, data_dir).drop("kept", "distance"), statement, data_dir)
 
 
+def test_base_counts_equal_a_plain_count(spark):
+    def plain_counts(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        repeated = {start + n for start, window in enumerate(windows) if windows.count(window) > 1 for n in range(5)}
+        symbols = len(re.findall(r"[#*$%&|<>]", text))
+        return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(["a ", "a ", "a\n", "é#\t", "\xa0", "\r\n", " "], k=size)) for size in range(200)]
+    counts = rows_of(measure_texts(documents(spark, enumerate(texts))), "doc_id", *COUNTS[:5])
+    assert counts == [(number, *plain_counts(text)) for number, text in enumerate(texts)]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_concentration_finds_the_least_determinant(seed):
     draw = np.random.default_rng(seed)
@@ -55,7 +72,7 @@ def test_blocks_pool_to_the_clean_scatter_despite_a_third_of_outliers(spark):
     draw, scatter = np.random.default_rng(0), np.array([[900.0, 800.0], [800.0, 900.0]])
     points = np.vstack([draw.multivariate_normal([5, -5], scatter, 4_000), draw.normal([60, -60], 10, (2_000, 2))])
     rows = spark.createDataFrame(pa.table({"cohort": ["large"] * 5_990 + ["small"] * 10, "point": list(points)}))
-    [(cohort, (centre, whitening))] = fit_mcd(rows, 2, min_points=50, block_points=1_000).collect()
+    (cohort, (centre, whitening), _), _ = sorted(fit_mcd(rows, 2, block_points=1_000).collect())
     whitening = np.reshape(whitening, (2, 2))
     assert cohort == "large" and centre == pytest.approx([5, -5], abs=2)
     assert whitening @ scatter @ whitening.T == pytest.approx(np.eye(2), abs=0.15)
@@ -74,9 +91,18 @@ def test_junk_goes_and_norms_are_those_of_the_own_cohort(spark):
     assert rows_of(result, "doc_id", "kept", "row") == [(number, case[3], "extra") for number, case in enumerate(cases)]
 
 
+def test_one_more_text_moves_a_source_s_norms_only_a_little(spark):
+    rows = [(0, prose(seed, 20 + seed), "en", "web") for seed in range(900)]
+    for size in (1, 19, 20, 49, 50):
+        rows += [(size, SPOILERS["table"](prose(seed)), "en", f"{size}") for seed in range(size)]
+    distances = [distance for _, distance in rows_of(judged(spark, rows).groupBy("doc_id").avg("distance"))[1:]]
+    assert distances == sorted(distances, reverse=True) and distances[0] > 7 > distances[3]
+    assert distances[1] < 1.1 * distances[2] and distances[3] < 1.1 * distances[4]
+
+
 def test_too_few_texts_leave_it_to_the_base_rules(spark):
     result = judged(spark, [(1, prose(1).upper()), (2, None)])
-    assert rows_of(result, "doc_id", "distance", "kept") == [(1, None, True), (2, None, False)]
+    assert rows_of(result, "doc_id", "distance", "kept") == [(1, 0, True), (2, None, False)]
     assert not judged(spark, []).collect()
 
 

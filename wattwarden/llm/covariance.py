@@ -29,14 +29,13 @@ FINALISTS = 2
 REFINING_COVERAGE = 0.975
 
 
-def fit_mcd(points: DataFrame, dimensions: int, *, min_points: int, block_points: int = BLOCK_POINTS) -> DataFrame:
-    """``cohort`` and ``estimate`` for each cohort with at least ``min_points`` rows ``(cohort, point)``.
+def fit_mcd(points: DataFrame, dimensions: int, *, block_points: int = BLOCK_POINTS) -> DataFrame:
+    """For rows ``(cohort, point)``: each ``cohort``, its ``estimate`` and the number of ``points`` near that.
 
     ``points`` is read three times. An estimate is a struct of the ``centre`` and the ``whitening``, a lower
     triangular matrix, row by row, that turns differences from the centre into independent standard units.
     """
-    sizes = points.groupBy("cohort").count().where(F.col("count") >= min_points)
-    blocks = materialize(sizes.select("cohort", F.ceil(F.col("count") / block_points).alias("blocks")))
+    blocks = materialize(points.groupBy("cohort").agg(F.ceil(F.count("*") / block_points).alias("blocks")))
     dealt = attach(points, blocks, "cohort", spread_by="point", how="inner")
     halves = (
         dealt.select("cohort", "point", F.pmod(F.xxhash64("point"), "blocks").alias("block"))
@@ -130,4 +129,4 @@ def _estimates(rows: DataFrame, moments: list[str], dimensions: int, coverage: f
 
     pooled = rows.groupBy("cohort").agg(F.expr(f"array({', '.join(f'sum({one})' for one in moments)})").alias("sums"))
     solve = batch_function(rows.sparkSession, estimate, "centre array<double>, whitening array<double>")
-    return materialize(pooled.select("cohort", solve("sums").alias("estimate")))
+    return materialize(pooled.select("cohort", solve("sums").alias("estimate"), F.col("sums")[0].alias("points")))

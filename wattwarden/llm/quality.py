@@ -66,25 +66,38 @@ def learn_norms(
     measured: DataFrame,
     by: Sequence[str] = ("lang", "source"),
     *,
-    min_texts: int = 50,
+    half_trust_texts: int = 20,
     block_points: int = BLOCK_POINTS,
 ) -> DataFrame:
-    """For each ``group`` of ``by`` in the result of `measure_texts`, its ``cohort`` and that one's ``estimate``.
+    """For each ``group`` of ``by`` in the result of `measure_texts`, the ``estimate`` of what is normal in it.
 
     All texts that pass the base rules take part. Those with equal points count once, so that a flood of
-    copies can't define what is normal. Null is a value like any other. A group with fewer than ``min_texts``
-    belongs to a wider cohort: its language, or else the corpus. If even that is too small it gets no row.
+    copies can't define what is normal. Null is a value like any other, and no texts give no groups.
+
+    Every group has its own MCD, which is shrunk toward that of its language, and that toward the corpus's. One
+    rule holds at every size: *n* texts get the weight ``n² / (n² + half_trust_texts²)``. The corpus is shrunk
+    toward knowing nothing, so a handful of texts find no outliers among themselves.
     """
     points = materialize(measured.select(_labels(by).alias("labels"), _point().alias("point")).dropna().distinct())
-    # Keeping each shorter list of labels as a cohort of its own makes the fallbacks.
+    # Each shorter list of labels is a wider cohort.
     cohorts = F.array(*(F.to_json(F.slice("labels", 1, length)) for length in range(len(by) + 1)))
     members = points.select(F.explode(cohorts).alias("cohort"), "point")
-    estimates = fit_mcd(members, len(COORDINATES), min_points=min_texts, block_points=block_points)
+    estimates = fit_mcd(members, len(COORDINATES), block_points=block_points)
+
+    def shrunk(wider: Column, own: Column) -> Column:
+        def mixed(name: str) -> Column:
+            return F.zip_with(wider[name], own.estimate[name], lambda old, new: old + own.trust * (new - old))
+
+        return F.struct(*(mixed(name).alias(name) for name in ("centre", "whitening")))
 
     choices = points.select("labels").distinct().select("labels", F.posexplode(cohorts).alias("detail", "cohort"))
     fitted = attach(choices, estimates, "cohort", spread_by="labels", how="inner")
-    finest = F.max_by(F.struct("cohort", "estimate"), "detail").alias("finest")
-    return materialize(fitted.groupBy(F.to_json("labels").alias("group")).agg(finest).select("group", "finest.*"))
+    trust = (1 / (1 + (half_trust_texts / F.col("points")) ** 2)).alias("trust")
+    widest_first = F.sort_array(F.collect_list(F.struct("detail", trust, "estimate")))
+    corpus = widest_first[0].estimate
+    ignorance = corpus.withField("whitening", F.transform(corpus.whitening, lambda value: value * 0))
+    estimate = F.aggregate(widest_first, ignorance, shrunk).alias("estimate")
+    return materialize(fitted.groupBy(F.to_json("labels").alias("group")).agg(estimate))
 
 
 def judge_quality(
