@@ -27,7 +27,6 @@ from wattwarden.session import materialize
 MAX_SOURCES = 200_000
 SHARD_WORDS = 4_000_000
 MIN_SHARDS = 16
-FILLER_CHOICES = 32
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
@@ -43,13 +42,18 @@ class Mix:
     shards: int
 
     def accounts(self) -> DataFrame:
-        """Per input row: ``doc_id, size, source_size, target``, the words ``taken`` with repeats, and ``source``."""
+        """Per input row: ``doc_id, size, source_size, target``, the words ``taken`` with repeats, and ``source``.
+
+        ``shards`` lists the leaves of the splitting tree that drew its copies.
+        """
         place = ["source_no", "end", "size"]
-        taken = self.placements.groupBy(place).agg(F.sum("size").alias("taken"))
+        drawn = self.placements.groupBy(place).agg(F.sort_array(F.collect_list("shard")).alias("shards"))
         # Documents without words all lie at the same few places, and are never taken.
-        counted = self.stream.where("size > 0").join(taken, place, "left")
+        counted = self.stream.where("size > 0").join(drawn, place, "left")
         counted = counted.unionByName(self.stream.where("size = 0"), allowMissingColumns=True)
-        return counted.select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source")
+        shards = F.coalesce("shards", F.array()).alias("shards")
+        taken = (F.col("size") * F.size(shards)).alias("taken")
+        return counted.select("doc_id", "size", "source_size", "target", taken, "source", shards)
 
     def rows(self) -> DataFrame:
         """The input rows, once per copy taken, with ``shard`` and ``position`` added or replaced.
@@ -167,13 +171,13 @@ def _copies(stream: DataFrame, block_words: int) -> DataFrame:
 def _gap_fillers(stream: DataFrame) -> DataFrame:
     """Per source, the documents that close the gap between its target and the last document that fits.
 
-    They are the single one nearest to the gap in size, or several smaller ones if those come nearer.
+    They are the single one nearest to the gap in size, or several smaller ones of different sizes if those come
+    nearer. Every size is considered. The gap is less than one document, so that document's words bound the list.
     """
     left_over = stream.where("end > remainder")
     gaps = left_over.groupBy("source_no").agg(F.expr("max(remainder - end + size)").alias("gap"))
     helpful = left_over.join(F.broadcast(gaps), "source_no").withColumn("miss", F.expr("abs(size - gap)"))
-    nearness = F.row_number().over(Window.partitionBy("source_no").orderBy("miss", "end"))
-    nearest = helpful.where("miss < gap").withColumn("nearness", nearness).where(F.col("nearness") <= FILLER_CHOICES)
+    nearest = helpful.where("miss < gap").groupBy("source_no", "gap", "size", "miss").agg(F.min("end").alias("end"))
     choices = nearest.groupBy("source_no", "gap").agg(
         F.sort_array(F.collect_list(F.struct("size", "end")), asc=False).alias("largest_first"),
         F.min(F.struct("miss", "end")).alias("single"),
