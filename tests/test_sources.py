@@ -180,6 +180,18 @@ def test_a_block_removes_its_own_scratch_folders_only(spark):
     assert files.exists(spark, before) and not files.exists(spark, within)
 
 
+def test_steps_in_turn_leave_only_their_last_result(spark):
+    paths = []
+
+    def double(rows):
+        stored = session.materialize(rows)
+        paths.extend([rows.inputFiles()[0], stored.inputFiles()[0]])
+        return stored.union(stored)
+
+    assert session.materialize_in_turn(session.materialize(spark.range(3)), [double] * 2).count() == 12
+    assert [files.exists(spark, path) for path in paths] == [True, False, False, False]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -35,9 +35,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir``; it is removed when the application ends."""
-    folder = files.TemporaryFolder(spark, _shared_root(spark), f"wattwarden-{purpose}")
-    _folders_of_block.get([]).append(folder)
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 @contextmanager
@@ -59,10 +57,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor. Later passes read only
     the columns they need, and Spark plans joins from the table's true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.option("parquet.block.size", SCRATCH_ROW_GROUP_BYTES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def materialize_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """`materialize` each step's result for the next, and then remove all scratch tables that led to it."""
+    earlier = None
+    for step in steps:
+        folder = _new_folder(rows.sparkSession, "stage")
+        with short_lived_scratch():
+            rows = _store(step(rows), folder.path)
+        if earlier:
+            earlier.remove()
+        earlier = folder
+    return rows
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -75,6 +83,17 @@ def is_broadcast_in_joins(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolder:
+    folder = files.TemporaryFolder(spark, _shared_root(spark), f"wattwarden-{purpose}")
+    _folders_of_block.get([]).append(folder)
+    return folder
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.option("parquet.block.size", SCRATCH_ROW_GROUP_BYTES).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
