@@ -1,10 +1,14 @@
 """From raw documents to token ids: identify, filter, deduplicate, mix and encode.
 
 Each stage works on all that the one before it kept, and all but the last return the columns of ``documents``.
+In every stage an empty table gives an empty one, further columns are dropped whatever their names, texts count
+whole, and null or repeated ids are passed on.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from wattwarden.llm.language import identify_languages, learn_languages
 from wattwarden.llm.mixing import plan_mix
 from wattwarden.llm.quality import judge_quality, learn_norms, measure_texts
 from wattwarden.llm.queries import encode_with_digests, read_table, rotating_weights
-from wattwarden.session import materialize
+from wattwarden.session import materialize_in_turn
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
@@ -22,17 +26,20 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those that are in none of the corpus's languages with some certainty.
 
-    A corpus without any label teaches no language, and is left as it is.
+    That includes null and empty texts. A null ``lang`` becomes the predicted one, so that the next stage judges
+    the document among its like. A corpus without any label teaches no language, and is left as it is.
     """
     model = learn_languages(docs)
     if model.languages:
         docs = identify_languages(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+        docs = docs.withColumn("lang", F.coalesce("lang", "lang_pred"))
     return docs.select(DOCUMENT_COLUMNS)
 
 
 def keep_normal_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or are outliers for their language and source.
 
+    A null or empty text fails the base rules. Null is a language and a source, and repeated rows share their verdict.
     The texts are measured twice, once to learn and once to judge, which spares shuffling or rewriting them.
     """
     measured = measure_texts(docs.select(DOCUMENT_COLUMNS))
@@ -40,17 +47,23 @@ def keep_normal_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id, null last.
+
+    Of repeated rows one stays. Texts that are null or have no words are copies of nothing.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's weight asks, up to three times, in shuffled shards."""
+    """Take each document as often as its source's weight asks, up to three times, in shuffled shards.
+
+    Null is the last source, each repeated row is a document, and one without words is never taken.
+    """
     return plan_mix(docs.select(DOCUMENT_COLUMNS), rotating_weights).rows().select(DOCUMENT_COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document, with digests of the ids and of their decoding for an audit."""
+    """Encode every document, with digests of the ids and of their decoding for an audit. A null text has no ids."""
     return encode_with_digests(docs)
 
 
@@ -65,7 +78,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's ``documents``, writing each result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return materialize_in_turn(read_table(spark, sf_dir, "documents"), steps)

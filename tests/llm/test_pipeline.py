@@ -45,7 +45,8 @@ def test_each_stage_takes_effect(spark):
 
     assert all(result.columns == DOCUMENT_COLUMNS for result in results[:-1])
     for result, expected in zip(results, [clean + junk + copies, clean + copies, clean]):
-        assert Counter(rows_of(result.drop("n_chars"))) == Counter(expected)
+        labelled = [(doc_id, text, lang or "en", source) for doc_id, text, lang, source in expected]
+        assert Counter(rows_of(result.drop("n_chars"))) == Counter(labelled)
     mixed = rows_of(results[3], "doc_id", "text", "source")
     assert Counter(source for *_, source in mixed if source != "a") == {"b": 3 * 45, None: 3}
     digests = [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text, _ in mixed]
