@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.tables import at, frame, matrix_of, rows_of
@@ -91,6 +93,19 @@ def test_evaluation_explains_missing_files_and_other_days(spark, sample_dir, awk
         theft.run_evaluation(spark, export_path_in(awkward_dir), model, scaler)
 
 
+def test_a_forest_is_saved_with_its_scaler_and_refuses_any_other(spark, sample_dir, trained, tmp_path):
+    export, (scores, (model_path, _)) = load_export(spark, sample_dir), trained
+    with Output(spark, str(tmp_path)).commit() as commit:
+        StandardScaler.fit(export.series(fill=0.0), export.days).save(commit)
+    with pytest.raises(ValueError, match="from another run"):
+        theft.TheftModel.load(spark, model_path, str(tmp_path))
+
+    # Spark ML alone loads both stages, and scores raw series with them.
+    scored = PipelineModel.load(forests.saved_folder(spark, model_path)).transform(export.series(fill=0.0))
+    probabilities = scored.select("cons_no", vector_to_array("probability")[1])
+    assert rows_of(probabilities) == rows_of(scores, "cons_no", "theft_probability")
+
+
 @pytest.mark.parametrize("suffix", ["parquet", "csv"])
 def test_stream_scores_equal_batch_scores_across_a_restart(spark, sample_dir, trained, tmp_path, suffix):
     wide = pq.read_table(export_path_in(sample_dir))
