@@ -84,7 +84,7 @@ def run_read_merge(spark: SparkSession, alerts_path: str, actions_path: str, out
     """Apply operators' read marks to the alert table, and set aside those that match no alert."""
     marks = marks_by_alert(ACTIONS.read(spark, actions_path))
     output = _alert_output(spark, alerts_path, output_path)
-    alerts = output.read(ALERT_TABLE)
+    alerts = output.read_near(ALERT_TABLE, marks)
     with output.commit() as commit:
         commit.upsert(ALERT_TABLE, apply_marks(alerts, marks))
         unmatched = commit.replace(UNMATCHED_MARKS, marks.join(alerts, "alert_id", "left_anti"))

@@ -52,7 +52,7 @@ from wattwarden.sources.tables import ACTIONS, FAULTS
 STORED, NEW = "stored", "new"
 OPERATOR = "Admin"
 
-FAULT_TABLE = Table("faults", key=("origin", "fault_id"))
+FAULT_TABLE = Table("faults", key=("origin", "fault_id"), found_by=("meter_id",))
 APPLIED_ACTIONS = Table("applied_actions")
 REFUSED_REPORTS = Table("refused_reports")
 
@@ -160,7 +160,7 @@ def run_desk_merge(spark: SparkSession, faults_path: str, actions_path: str, out
     output.start_with(FAULT_TABLE, as_stored(FAULTS.read(spark, faults_path)))
     with output.commit() as commit:
         fresh = commit.append_unseen(APPLIED_ACTIONS, actions, "action_id")
-        updated, refused = apply_actions(output.read(FAULT_TABLE), fresh)
+        updated, refused = apply_actions(output.read_near(FAULT_TABLE, fresh), fresh)
         commit.upsert(FAULT_TABLE, updated)
         commit.append(REFUSED_REPORTS, refused)
     return output
