@@ -75,11 +75,11 @@ def test_segments_give_the_path_of_the_whole(segments):
     assert "".join(path.audit for path in paths) == whole.audit
 
 
-@pytest.mark.parametrize("rows", ["u", "s", "uoa", "Uso"])
+@pytest.mark.parametrize("rows", ["ua", "u", "s", "uoa", "Uso"])
 def test_the_worst_segments_take_no_exponential_time(rows):
     started = time.process_time()
     assert crossings((rows * 256)[:256])
-    assert time.process_time() - started < 5
+    assert time.process_time() - started < 2
 
 
 def test_a_worked_example(spark):

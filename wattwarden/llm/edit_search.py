@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
 DOOMED = "x"
@@ -43,6 +44,10 @@ def cheapest_path(shape: str, entry: str = START, goal: str = END) -> Path | Non
     remembered with the least that it is now known to need, and is not searched again with less.
     """
     at_least, failed, taken = _lower_bounds(shape), {}, []
+    if goal in (START, "s"):
+        # Nothing leads back to the opening states, so every row but a system turn has to go.
+        at_least = [DELETE_COST * max(0, len(shape) - row - (goal == "s")) for row in range(len(shape) + 1)]
+        failed = dict.fromkeys(product(range(len(shape) + 1), STATES.partition(goal)[2]), math.inf)
 
     def search(row: int, state: str, budget: float) -> float:
         """What the rest costs if that is within the budget, and otherwise a greater lower bound of it."""
