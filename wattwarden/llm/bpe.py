@@ -43,7 +43,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, *, text: str = "text", patter
 
     A null or empty text has no ids. Every row, repeated or not, is encoded where it lies, so nothing is
     shuffled; an ``ids`` column is replaced. Another ``pattern`` must match every character and keep within
-    the reach that this module's proof assumes.
+    the reach that this module's proof assumes. An empty table stays empty.
     """
     encoder = _encoder_per_worker(docs.sparkSession, ranks_path, pattern)
 

@@ -64,6 +64,7 @@ def nearest_neighbours(
     product in double precision, and ties go to the smaller id. A query never finds its own id, nor vectors
     of another length. Rows take no part if their id is null or their vector is null, all zero or has a null
     or non-finite component. Rows that share an id count once, with the vector that sorts first.
+    If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
