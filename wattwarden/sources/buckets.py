@@ -1,20 +1,22 @@
 """Laying Parquet out by key, so that reading a few keys costs the same however large the table is.
 
-Rows are partitioned by a hash of the key, which Spark prunes by, and sorted by the key into small row groups,
-which Parquet skips by their statistics and dictionaries.
+Rows are partitioned by a hash of the key, so a read opens few partitions, and sorted by the key into small row
+groups, which Parquet skips by their statistics and dictionaries.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattwarden.session import estimated_bytes
+from wattwarden.sources import files
 
 BUCKET = "key_bucket"
 BUCKET_BYTES = 16 << 20
@@ -59,7 +61,8 @@ class Selection:
         few = [name for name, extent in zip(values, extents) if extent[2] <= MAX_LISTED_VALUES]
         listed = keys.agg(*(F.collect_set(values[name]).alias(name) for name in few)).first() if few else None
 
-        conditions = [_is_among(_finest_bucket(keys.columns), buckets)]
+        # Folders differ in their numbers of buckets. This makes them all agree on which other keys come along.
+        conditions = [F.expr(f"{_finest_bucket(keys.columns)} IN ({', '.join(map(str, buckets)) or 'NULL'})")]
         for (name, (_, decode)), (least, greatest, _) in zip(codecs.items(), extents):
             if name in few:
                 conditions.append(_equals_one_of(name, [decode(F.lit(value)) for value in listed[name]]))
@@ -67,11 +70,21 @@ class Selection:
                 conditions.append(F.col(name).between(decode(F.lit(least)), decode(F.lit(greatest))))
         return cls(frozenset(buckets), reduce(operator.and_, conditions))
 
-    def narrow(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """Those ``rows`` of a folder of so many buckets that meet the condition."""
-        if buckets > 1:
-            rows = rows.where(_is_among(BUCKET, {bucket % buckets for bucket in self.buckets}))
-        return rows.where(self.condition)
+    def read(self, spark: SparkSession, schema: StructType, folder: str, buckets: int) -> DataFrame:
+        """The rows that meet the condition in a folder of so many buckets. Other buckets aren't even listed."""
+        if buckets == 1:
+            return spark.read.schema(schema).parquet(folder).where(self.condition)
+        wanted = ",".join(map(str, sorted({bucket % buckets for bucket in self.buckets})))
+        if not files.exists(spark, partitions := f"{folder}/{BUCKET}={{{wanted}}}"):
+            return spark.range(0).select().to(schema.toNullable())
+        return spark.read.schema(schema).option("basePath", folder).parquet(partitions).where(self.condition)
+
+
+def stored_schema(spark: SparkSession, folder: str, buckets: int) -> StructType:
+    """The columns of a folder, from its first bucket alone if that has any rows."""
+    if buckets > 1 and files.exists(spark, first := f"{folder}/{BUCKET}=0"):
+        folder = first
+    return spark.read.parquet(folder).drop(BUCKET).schema
 
 
 def _finest_bucket(found_by: Sequence[str]) -> str:
@@ -81,8 +94,3 @@ def _finest_bucket(found_by: Sequence[str]) -> str:
 def _equals_one_of(name: str, values: list[Column]) -> Column:
     lists = (values[first : first + _VALUES_PER_LIST] for first in range(0, len(values), _VALUES_PER_LIST))
     return reduce(operator.or_, map(F.col(name).isin, lists), F.lit(False))
-
-
-def _is_among(expression: str, numbers: Iterable[int]) -> Column:
-    """As SQL text, thousands of numbers reach Spark in one call."""
-    return F.expr(f"{expression} IN ({', '.join(map(str, sorted(numbers))) or 'NULL'})")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from wattwarden.reporting import log
 from wattwarden.session import estimated_bytes
 from wattwarden.sources import files
-from wattwarden.sources.buckets import BUCKET, Selection, bucket_count, write_buckets
+from wattwarden.sources.buckets import BUCKET, Selection, bucket_count, stored_schema, write_buckets
 
 # Quoting as in RFC 4180, with values written exactly as they are.
 CSV_OPTIONS = {
@@ -335,7 +335,7 @@ def locate(spark: SparkSession, path: str) -> tuple[Output, Table]:
 def _read(spark: SparkSession, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
     """The latest rows of some folders. A table too small for buckets isn't worth narrowing to the ``keys``."""
     oldest, *later = folders
-    schema = spark.read.parquet(oldest).drop(BUCKET).schema
+    schema = stored_schema(spark, oldest, _buckets_of(oldest))
     key, in_buckets = max(map(_key_of, later), default=None), max(map(_buckets_of, folders)) > 1
     if not key and not in_buckets:
         return spark.read.schema(schema).parquet(*folders)
@@ -344,10 +344,9 @@ def _read(spark: SparkSession, folders: list[str], keys: DataFrame | None = None
         selection = Selection.of(keys.select(*(F.col(name).cast(schema[name].dataType) for name in keys.columns)))
 
     def scan(folder: str) -> DataFrame:
-        rows = spark.read.schema(schema).parquet(folder)
         if selection:
-            rows = selection.narrow(rows, _buckets_of(folder) if BUCKET in rows.columns else 1)
-        return rows.drop(BUCKET)
+            return selection.read(spark, schema, folder, _buckets_of(folder)).drop(BUCKET)
+        return spark.read.schema(schema).parquet(folder).drop(BUCKET)
 
     if not later:
         return scan(oldest)
