@@ -50,9 +50,10 @@ def pack_documents(
     ``offset`` in its sequence. Every id is in exactly one piece. Sequence ids rise with ``doc_id``, with gaps
     between shards, and don't depend on how the input is partitioned.
 
-    A null or empty text is just the end id. A long one spans many sequences and needs memory of about ten times
-    its size. Null ids come first; rows that share an id are all packed, ordered by a hash of their text. Other
-    columns are ignored, and an empty table gives no pieces. ``docs`` is read twice, so it should be stored.
+    A null or empty text is just the end id. A long one spans many sequences and needs memory of under ten times
+    its size, and of a hundred times its longest run without white space. Null ids come first; rows that share an
+    id are all packed, ordered by a hash of their text. Other columns are ignored, and an empty table gives no
+    pieces. ``docs`` is read twice, so it should be stored.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
