@@ -227,11 +227,12 @@ def test_the_feed_serves_the_screens_and_a_following_stream(spark, tmp_path, mon
 
 def test_a_follower_sees_a_retried_batch_once_and_no_replaced_table(spark, tmp_path):
     output, logs = Output(spark, str(tmp_path / "live")), frame(spark, LOGS, [{"log_id": 1, "meter_id": "m"}])
+    output.start_with(METER_STATE, frame(spark, METERS, []))
     with pytest.raises(ZeroDivisionError), output.commit("job-0") as commit:
         commit.append(feed.READING_LOGS, logs)
         raise ZeroDivisionError
     follow = partial(meters.start_log_statistics, spark, f"{output.path}/logs", str(tmp_path / "out"))
-    assert not follow().wait().has(meters.LOG_STATISTICS), "a batch that was never committed stays unseen"
+    assert follow().wait().read(meters.LOG_STATISTICS).isEmpty(), "a batch that was never committed stays unseen"
     with output.commit("job-0") as commit:
         commit.append(feed.READING_LOGS, logs)
         commit.replace(feed.STORED_READINGS, frame(spark, READINGS, [reading(1)]))

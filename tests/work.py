@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Totals over all tasks, and the names of all nodes of the plans that ran."""
+    """Totals over all tasks, and the nodes, scanned paths and scanned columns of all plans that ran."""
 
     rows_read: int = 0
     rows_written: int = 0
@@ -22,6 +22,7 @@ class Work:
     bytes_shuffled: int = 0
     nodes: set[str] = field(default_factory=set)
     scanned: set[str] = field(default_factory=set)
+    read_schemas: set[str] = field(default_factory=set)
 
     @property
     def python_nodes(self) -> set[str]:
@@ -37,6 +38,7 @@ class Work:
         for plan in plans:
             self.nodes.add(plan["nodeName"])
             self.scanned.add(plan["metadata"].get("Location", ""))
+            self.read_schemas.add(plan["metadata"].get("ReadSchema", ""))
             plans += plan["children"]
 
     def has_scanned(self, folder: str) -> bool:

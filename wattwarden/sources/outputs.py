@@ -123,8 +123,8 @@ class Output:
         """
         return _visible(_read(self.spark, self.require(table), keys.select(*table.found_by or table.key)))
 
-    def read_appended(self, table: Table, commits: range) -> DataFrame:
-        """The rows that some finished commits appended. This costs one small read per commit, and lists no history."""
+    def read_appended(self, table: Table, commits: range) -> DataFrame | None:
+        """What some finished commits appended, if anything. This takes one small read per commit, and no listing."""
         names = []
         for number in commits:
             written = self._read_manifest(number).written
@@ -132,7 +132,7 @@ class Output:
                 raise ValueError(f"{self.path}/{table.name} can't be followed: commit {number} did more than append")
             names += written.get(table.name, [])
         folders = [f"{self.path}/{table.name}/{name}" for name in names]
-        return _read(self.spark, folders) if folders else self.read(table).limit(0)
+        return _read(self.spark, folders) if folders else None
 
     def only_grows(self, table: Table) -> bool:
         """Whether the table is made by appends alone, or awaits its first, so that `read_appended` can follow it."""

@@ -88,10 +88,8 @@ class _Job:
             with short_lived_scratch(), self.output.commit("" if steps else f"{self.name}-{batch_id}") as commit:
                 commit.notes[last_batch_note(self.name)] = batch_id
                 commit.notes.update({self._offset_note(source): step.stop for source, step in steps.items()})
-                arrived = {source: self._read_step(source, step) for source, step in steps.items()}
-                for source in self.folders:
-                    own = batch.where(F.col(source.table.name).isNotNull() & F.lit(has_files))
-                    arrived[source] = own.select(f"{source.table.name}.*")
+                arrived = self._split(batch if has_files else batch.limit(0))
+                arrived |= {source: self._read_step(source, step) for source, step in steps.items()}
                 self.write(commit, *(self._fresh(commit, source, arrived[source]) for source in self.sources))
             has_files = False
 
@@ -99,9 +97,18 @@ class _Job:
         return bool(self.pace.forget_after and source.row_id) and source.table == READINGS
 
     def _files(self, source: Source) -> DataFrame:
+        """Rows are prepared within the stream: what is done to a batch no longer reaches its scan."""
+        spark = self.output.spark
         if self._forgets(source):
-            return first_within_watermark(stream_readings(self.output.spark, source.path, self.pace), [source.row_id])
-        return stream_table(self.output.spark, source.table, source.path, self.pace)
+            readings = stream_readings(spark, source.path, self.pace)
+            return source.prepare(first_within_watermark(readings, [source.row_id]))
+        return source.prepare(stream_table(spark, source.table, source.path, self.pace))
+
+    def _split(self, batch: DataFrame) -> dict[Source, DataFrame]:
+        """Each folder's rows. Every use of a batch reads all its files, so one of several folders is stored first."""
+        rows = materialize(batch) if len(self.folders) > 1 else batch
+        names = {source: source.table.name for source in self.folders}
+        return {source: rows.where(F.col(name).isNotNull()).select(f"{name}.*") for source, name in names.items()}
 
     def _offset_note(self, source: Source) -> str:
         return f"next commit of {source.table.name} for {self.name}"
@@ -117,10 +124,10 @@ class _Job:
 
     def _read_step(self, source: Source, commits: range) -> DataFrame:
         upstream, table = self.followed[source]
-        return source.table.conform(upstream.read_appended(table, commits), source.path)
+        rows = upstream.read_appended(table, commits) or source.table.empty(upstream.spark)
+        return source.prepare(source.table.conform(rows, source.path))
 
     def _fresh(self, commit: Commit, source: Source, rows: DataFrame) -> DataFrame:
-        rows = source.prepare(rows)
         if not source.row_id:
             return rows
         store = partial(commit.append, source.kept_in) if source.kept_in else materialize
