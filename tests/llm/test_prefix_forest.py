@@ -8,7 +8,9 @@ import pytest
 
 from tests.llm.corpus import stored, table, with_extras
 from tests.tables import rows_of
-from wattwarden.llm.prefix_forest import Forest, ForestSettings, nearest_neighbours
+from tests.work import measured
+from wattwarden.llm.prefix_forest import Forest, ForestSettings, build_index, nearest_neighbours
+from wattwarden.llm.prefix_routes import ROUTE_BITS, Cells, route_of
 from wattwarden.llm.queries import embedding_neighbours
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
@@ -59,6 +61,43 @@ def test_clustered_vectors_need_few_candidates():
     assert set(rows) <= set(range(25)) and (~unseen).sum() <= 50
 
 
+def test_a_query_among_clusters_visits_few_cells_of_a_stored_index(spark, tmp_path):
+    draw = np.random.default_rng(4)
+    matrix = np.repeat(draw.standard_normal((300, 32)), 20, axis=0) + 0.1 * draw.standard_normal((6_000, 32))
+    matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+    vectors = vectors_of(spark, enumerate(matrix.tolist()))
+    index = build_index(vectors, 5, ForestSettings(shard_rows=200))
+    result = index.search(vectors.where("vec_id % 100 = 0")).cache()
+    assert result.count() == 60 * 5 and recall_of(result, range(6_000), matrix.astype(float), 5) >= 0.95
+
+    asking = result.where("rank = 5").selectExpr("query_id AS vec_id", "score AS floor").join(vectors, "vec_id")
+    visits = index.visits(asking.selectExpr("embedding AS vector", "floor"), 1, index.cell_count)
+    assert index.cell_count > 30 and np.mean([len(cells) for (cells,) in rows_of(visits, "cells")]) < 4
+    with measured(spark, tmp_path) as work:
+        assert index.search(vectors.where("vec_id = 0")).count() == 5
+    assert work.rows_shuffled < len(matrix) / 4
+
+
+@pytest.mark.parametrize("cosine", [0.3, 0.9, 0.99])
+def test_the_likely_cells_miss_no_more_than_allowed(cosine):
+    draw = np.random.default_rng(5)
+    cells, hits = Cells(sorted(draw.integers(1 << ROUTE_BITS, size=999))), []
+    for margins in draw.standard_normal((50, ROUTE_BITS)):
+        others = cosine * margins + math.sqrt(1 - cosine**2) * draw.standard_normal((400, ROUTE_BITS))
+        hits.append(np.isin(cells.holding(route_of(others)), cells.likely(margins, cosine, 0.05)).mean())
+    assert 0.945 <= np.mean(hits) < 0.99
+
+
+def test_stored_trees_answer_as_fresh_ones():
+    matrix = np.random.default_rng(6).standard_normal((500, 8))
+    fresh = Forest(matrix, ForestSettings())
+    answers = [
+        forest.search(matrix[0], forest.paths(matrix[:1])[0], 10, np.ones(500, bool))[0].tolist()
+        for forest in (fresh, Forest(matrix, ForestSettings(), fresh.entries))
+    ]
+    assert answers[0] == answers[1] and len(answers[0]) == 10
+
+
 def test_a_floor_spares_a_shard_that_holds_no_near_vector():
     matrix = np.random.default_rng(3).standard_normal((5_001, 32))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -6,30 +6,39 @@ that come into range (LSH Forest; Bawa, Condie and Ganesan, 2005). The number of
 the ascent stops when a vector better than the k-th found would have been met with the wanted probability.
 Vectors are lifted onto a sphere by one more coordinate, which turns inner products into angles.
 
-The vectors are dealt into shards by id and the queries into blocks. A task holds the forest of one shard
-and answers one block, so its memory is bounded however the vectors cluster. Shards are searched in growing
-waves. A query carries its k-th best score so far into the next wave as a floor, which ends its ascents sooner
-and lets only a few times k of its candidates leave the whole wave.
+`prefix_routes` cuts the vectors into cells by hash prefix. A cell is one shard, or several if it is crowded, and
+each shard's trees are sorted once and stored. A task holds one shard and answers one block of queries, so its
+memory is bounded however the vectors cluster. A query starts in its own cell and ascends through ever wider
+ranges of cells, a wave at a time. Its k-th best score so far is a floor: it visits only the cells that are likely
+to hold something better, ends its ascents there sooner, and returns only what reaches the floor.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattwarden.llm.prefix_routes import Cells, as_matrix, locate, norms_of, route_of
+from wattwarden.llm.ranges import choose_splitters
+from wattwarden.llm.tasks import batch_function, per_worker, with_fields
 from wattwarden.llm.words import ranges
 from wattwarden.session import materialize
 
 HASH_BITS = 48
-WAVE_GROWTH = 4
+ROW_BITS = 16
+MAX_CELLS = 1 << 18
+WAVE_GROWTH = 16
+# The part of the allowed misses that is spent on leaving out cells; the trees of a shard get the rest.
+ROUTING_MISSES = 0.4
 
 _HASHED_AT_ONCE = 512
+_SHARD = ("cell", "part", "length")
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 _FOUND_COLUMNS = "query_id long, vec_id long, score double"
 
@@ -47,6 +56,8 @@ class ForestSettings:
     def __post_init__(self) -> None:
         if not (0 < self.recall <= 1 and 0 < self.trees < 1 << 15 and min(self.shard_rows, self.block_rows) > 0):
             raise ValueError(f"{self} is out of range")
+        if 2 * self.shard_rows > 1 << ROW_BITS:
+            raise ValueError(f"Shards vary in size, and their rows are numbered in {ROW_BITS} bits")
 
 
 def nearest_neighbours(
@@ -66,50 +77,144 @@ def nearest_neighbours(
     or non-finite component. Rows that share an id count once, with the vector that sorts first.
     If either table is empty, so is the result.
     """
+    index = build_index(vectors, k, settings, vec_id=vec_id, vector=vector)
+    return index.search(queries, vec_id=vec_id, vector=vector)
+
+
+def build_index(
+    vectors: DataFrame,
+    k: int,
+    settings: ForestSettings = ForestSettings(),
+    *,
+    vec_id: str = "vec_id",
+    vector: str = "embedding",
+) -> ForestIndex:
+    """Sort and store the trees once, for any number of searches for ``k`` neighbours. See `nearest_neighbours`."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
-    least_blocks = queries.count() / settings.block_rows
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    indexed = _usable(vectors, vec_id, vector).withColumn("shard", _one_of(shards))
-    asked = _usable(queries, vec_id, vector)
+    spark = vectors.sparkSession
+
+    def place(some: pa.Array) -> pa.Array:
+        norms, margins = locate(some, settings.seed)
+        return pa.StructArray.from_arrays([norms, route_of(margins)], ["norm", "route"])
+
+    def grow(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("id")
+        entries = Forest(as_matrix(shard["vector"].combine_chunks()), settings).entries
+        return shard.append_column("entries", pa.array([level.tobytes() for level in entries.T]))
+
+    # Ties go to the smaller id, so of equal vectors only the first k besides the query itself can be returned.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    contenders = _usable(vectors, vec_id, vector).withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    placed = batch_function(spark, place, "norm double, route long")("vector")
+    routed = materialize(with_fields(contenders, placed, ["norm", "route"])).withColumn("weight", F.lit(1))
+
+    splitters = choose_splitters(routed, "route", "weight", math.ceil(settings.shard_rows / 2), MAX_CELLS)
+    cells = per_worker(spark, Cells, splitters)
+    cell = batch_function(spark, lambda routes: pa.array(cells().holding(routes.to_numpy())), "long")("route")
+    in_cells = routed.withColumn("cell", cell)
+    sizes = materialize(in_cells.groupBy("cell").agg(F.ceil(F.count("*") / settings.shard_rows).alias("parts")))
+    dealt = in_cells.join(F.broadcast(sizes), "cell").withColumn("part", _one_of("parts"))
+    dealt = dealt.select(*_SHARD, "id", "vector")
+    grown = dealt.groupBy(*_SHARD).applyInArrow(grow, dealt.withColumn("entries", F.lit(None).cast("binary")).schema)
+    radius = routed.agg(F.max("norm")).first()[0] or 1.0
+    return ForestIndex(materialize(grown), sizes, cells, len(splitters) + 1, radius, k, settings)
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, k, settings)
 
-    def search(wave: range, asking: DataFrame) -> DataFrame:
-        tiles = _tiles(indexed, asking, wave, math.ceil(max(least_blocks, cores / len(wave))))
-        return tiles.groupBy("shard", "block", "length").applyInArrow(search_tile, _FOUND_COLUMNS)
+@dataclass(frozen=True)
+class ForestIndex:
+    """A stored forest. In the order of their ids, a shard's n-th row holds the n-th of the ``entries`` of each tree.
+
+    ``sizes`` has the number of shards of each cell, and ``radius`` is the greatest norm of a vector.
+    """
 
-    wave = range(min(shards, WAVE_GROWTH))
-    best = _ranked(search(wave, asked.withColumn("floor", F.lit(-math.inf))), k)
-    while wave.stop < shards:
-        wave, best = range(wave.stop, min(shards, WAVE_GROWTH * wave.stop)), materialize(best)
-        floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("id", "floor")
-        best = _ranked(search(wave, asked.join(floors, "id", "left")).unionByName(best.drop("rank")), k)
-    return best
+    shards: DataFrame
+    sizes: DataFrame
+    cells: Callable[[], Cells]
+    cell_count: int
+    radius: float
+    k: int
+    settings: ForestSettings
+
+    def search(self, queries: DataFrame, *, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
+        """The result of `nearest_neighbours` for these queries."""
+        asked = _usable(queries, vec_id, vector)
+        best = _ranked(self._answers(self.visits(asked.withColumn("floor", F.lit(-math.inf)), 0, 1)), self.k)
+        width = 1
+        while width < self.cell_count:
+            best = materialize(best)
+            floors = best.where(F.col("rank") == self.k).select("query_id", "score").toDF("id", "floor")
+            found = self._answers(self.visits(asked.join(floors, "id", "left"), width, width * WAVE_GROWTH))
+            best, width = _ranked(found.unionByName(best.drop("rank")), self.k), width * WAVE_GROWTH
+        return best
+
+    def visits(self, asking: DataFrame, searched: int, width: int) -> DataFrame:
+        """Add to each ``vector`` and ``floor`` the ``cells`` that are worth a visit.
+
+        They lie in the range of ``width`` cells that has the query's own, but not in that of ``searched`` cells.
+        """
+        cells, radius, seed = self.cells, self.radius, self.settings.seed
+        miss = ROUTING_MISSES * (1 - self.settings.recall)
+
+        def worth_visiting(norm: float, margins: np.ndarray, floor: float) -> list[int]:
+            own = cells().holding(route_of(margins))
+            if not searched:
+                return [int(own)]
+            likely = cells().likely(margins, floor / norm / radius, miss)
+            return likely[(likely // width == own // width) & (likely // searched != own // searched)].tolist()
+
+        def route(queries: pa.Array) -> pa.Array:
+            floors = queries.field("floor").fill_null(-math.inf).to_numpy()
+            return pa.array(map(worth_visiting, *locate(queries.field("vector"), seed), floors), pa.list_(pa.int64()))
+
+        routes = batch_function(asking.sparkSession, route, "array<long>")
+        return asking.withColumn("cells", routes(F.struct("vector", "floor")))
+
+    def _answers(self, visits: DataFrame) -> DataFrame:
+        """Bring each visited shard together with its queries, in blocks, and search it. No other shard moves."""
+        k, settings = self.k, self.settings
+
+        def search_tile(tile: pa.Table) -> pa.Table:
+            return _search_tile(tile, k, settings)
+
+        asking = materialize(visits).withColumn("cell", F.explode("cells")).drop("cells")
+        to_fill_cores = F.lit(visits.sparkSession.sparkContext.defaultParallelism / self.cell_count)
+        blocks = F.ceil(F.greatest(F.count("*") / settings.block_rows, to_fill_cores)).alias("blocks")
+        demand = F.broadcast(materialize(asking.groupBy("cell").agg(blocks).join(self.sizes, "cell")))
+        tiles = demand.agg(F.expr("sum(parts * blocks)")).first()[0] or 1
+
+        held = self.shards.join(demand, "cell").withColumn("block", _each_of("blocks"))
+        asking = asking.join(demand, "cell").withColumn("part", _each_of("parts")).withColumn("block", _one_of("blocks"))
+        tiled = held.unionByName(asking, allowMissingColumns=True).repartition(3 * tiles, "cell", "part", "block")
+        return tiled.groupBy(*_SHARD, "block").applyInArrow(search_tile, _FOUND_COLUMNS)
 
 
 class Forest:
-    """The trees of one shard as a single sorted array; a key is the tree's number followed by the hash string."""
+    """The trees of one shard as a single sorted array; a key is the tree's number followed by the hash string.
 
-    def __init__(self, vectors: np.ndarray, settings: ForestSettings) -> None:
+    ``entries`` are the trees as they are stored: for each, its sorted hash strings, each followed by its row number.
+    """
+
+    def __init__(self, vectors: np.ndarray, settings: ForestSettings, entries: np.ndarray | None = None) -> None:
         self._vectors, self._settings = vectors, settings
         shape = vectors.shape[1] + 1, settings.trees * HASH_BITS
         self._planes = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
-        norms = np.hypot.reduce(vectors, axis=1, initial=0)
+        self._trees = np.arange(1, settings.trees + 1, dtype=np.uint64) << np.uint64(HASH_BITS)
+        norms = norms_of(vectors)
         self._radius = norms.max()
-        keys = self._hash(np.column_stack([vectors / self._radius, np.sqrt(1 - (norms / self._radius) ** 2)])).T
-        order = np.argsort(keys, axis=1)
+        if entries is None:
+            hashes = self._hash(np.column_stack([vectors / self._radius, np.sqrt(1 - (norms / self._radius) ** 2)])).T
+            entries = np.sort(hashes << np.uint64(ROW_BITS) | np.arange(len(vectors), dtype=np.uint64), axis=1)
+        self.entries = entries
         # The key at either end belongs to no tree, so every range has a neighbour on both sides.
         ends = np.uint64(0), np.uint64(1 << 63)
-        self._keys = np.pad(np.take_along_axis(keys, order, axis=1).ravel(), 1, constant_values=ends)
-        self._rows = np.pad(order.astype(np.int32).ravel(), 1)
+        self._keys = np.pad((self._trees[:, None] | entries >> np.uint64(ROW_BITS)).ravel(), 1, constant_values=ends)
+        self._rows = np.pad(entries.astype(np.uint16).ravel(), 1)
 
     def paths(self, queries: np.ndarray) -> np.ndarray:
         """Each query's key in each tree."""
-        directions = queries / np.hypot.reduce(queries, axis=1, initial=0, keepdims=True)
-        return self._hash(np.column_stack([directions, np.zeros(len(queries))]))
+        directions = queries / norms_of(queries)[:, None]
+        return self._trees | self._hash(np.column_stack([directions, np.zeros(len(queries))]))
 
     def search(
         self, query: np.ndarray, path: np.ndarray, k: int, unseen: np.ndarray, floor: float = -math.inf
@@ -141,7 +246,7 @@ class Forest:
     def _is_sure(self, cosine: float, depth: int) -> bool:
         """Whether a vector at that angle very likely shares ``depth`` bits with the query in some tree."""
         same_bit = 1 - math.acos(max(-1.0, min(1.0, cosine))) / math.pi
-        return (1 - same_bit**depth) ** self._settings.trees <= 1 - self._settings.recall
+        return (1 - same_bit**depth) ** self._settings.trees <= (1 - ROUTING_MISSES) * (1 - self._settings.recall)
 
     def _hash(self, points: np.ndarray) -> np.ndarray:
         trees = self._settings.trees
@@ -150,7 +255,7 @@ class Forest:
             part = slice(start, start + _HASHED_AT_ONCE)
             signs = points[part].astype(np.float32) @ self._planes > 0
             packed[part, :, : HASH_BITS // 8] = np.packbits(signs).reshape(-1, trees, HASH_BITS // 8)
-        return packed.view("<u8")[:, :, 0] | np.arange(1, trees + 1, dtype=np.uint64) << np.uint64(HASH_BITS)
+        return packed.view("<u8")[:, :, 0]
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -160,20 +265,12 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return usable.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("length", F.size("vector"))
 
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(parts))
-
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("id"), count)
 
-def _each_of(parts: range) -> Column:
-    return F.explode(F.sequence(F.lit(parts[0]).cast("long"), F.lit(parts[-1])))
 
-
-def _tiles(indexed: DataFrame, asked: DataFrame, shards: range, blocks: int) -> DataFrame:
-    """The vectors of each of these shards together with each block of queries, told apart by ``asks``."""
-    held = indexed.where(F.col("shard").between(shards[0], shards[-1]))
-    held = held.select("*", _each_of(range(blocks)).alias("block"), F.lit(False).alias("asks"))
-    asking = asked.withColumn("shard", _each_of(shards)).withColumns({"block": _one_of(blocks), "asks": F.lit(True)})
-    return held.unionByName(asking, allowMissingColumns=True).repartition(2 * len(shards) * blocks, "shard", "block")
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -182,15 +279,13 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 
 
 def _search_tile(tile: pa.Table, k: int, settings: ForestSettings) -> pa.Table:
-    asks = tile["asks"].to_numpy()
+    asks = tile["entries"].is_null().to_numpy()
     if asks.all() or not asks.any():
         return _FOUND.empty_table()
     held, asking = tile.filter(~asks).sort_by("id"), tile.filter(asks)
     (ids, vectors), (query_ids, queries) = _as_arrays(held), _as_arrays(asking)
-    # Ties go to the smaller id, so of equal vectors only the first k besides the query itself can be returned.
-    copies = pd.Series([row.tobytes() for row in vectors])
-    contenders = copies.groupby(copies, sort=False).cumcount().to_numpy() <= k
-    ids, forest = ids[contenders], Forest(vectors[contenders], settings)
+    entries = np.frombuffer(b"".join(held["entries"].to_pylist()), np.uint64).reshape(len(held), -1).T
+    forest = Forest(vectors, settings, entries)
     asked = zip(query_ids, queries, forest.paths(queries), asking["floor"].fill_null(-math.inf).to_numpy())
     rows, scores = zip(*(forest.search(query, path, k, ids != own, floor) for own, query, path, floor in asked))
     columns = np.repeat(query_ids, list(map(len, rows))), ids[np.concatenate(rows)], np.concatenate(scores)
@@ -198,8 +293,7 @@ def _search_tile(tile: pa.Table, k: int, settings: ForestSettings) -> pa.Table:
 
 
 def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    return rows["id"].to_numpy(), vectors.reshape(len(rows), -1)
+    return rows["id"].to_numpy(), as_matrix(rows["vector"].combine_chunks())
 
 
 def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
