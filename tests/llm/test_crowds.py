@@ -48,6 +48,14 @@ def test_members_outside_the_largest_class_meet_everyone(spark):
     assert meetings(tiles) == Counter(pair for pair in combinations(range(100), 2) if max(pair) >= 70)
 
 
+@pytest.mark.parametrize(("members", "in_clique"), [(20, 12), (100, 70), (100, 100)])
+def test_members_of_different_cliques_meet_once(spark, members, in_clique):
+    tiles = crowd(spark, members).tiles_between(one_class(spark, in_clique))
+    cliques = dict(rows_of(tiles, "key", "clique"))
+    met = {(one, other): times for (one, other), times in meetings(tiles).items() if cliques[one] != cliques[other]}
+    assert met == {pair: 1 for pair in combinations(range(members), 2) if max(pair) >= in_clique}
+
+
 def test_a_connected_crowd_takes_a_few_rows_per_member(spark):
     large = crowd(spark, 20_000)
     assert large.spanning_tiles().count() <= 4 * 20_000

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, stored
 from tests.tables import rows_of
+from tests.work import measured
 from wattwarden.llm.jaccard import drop_near_duplicates, jaccard_join
 from wattwarden.llm.minhash_forest import BRANCH_LEVELS, Similarity, shorten, signature
 from wattwarden.llm.queries import similar_document_classes
@@ -77,6 +78,17 @@ def test_memberships_find_texts_that_hang_on_a_crowd_by_one_link(spark, no_broad
     assert rows_of(found, "doc_id", "class_id") == [row[:2] for row in expected]
 
 
+def test_counting_the_links_of_templated_texts_takes_a_linear_shuffle(spark, tmp_path):
+    shuffled = []
+    for size in (200, 800, 3_200):
+        docs = documents(spark, [(seed, edited(prose(1, 150), seed, 1)) for seed in range(size)])
+        with measured(spark, tmp_path) as work:
+            found = rows_of(jaccard_join(docs, block_texts=20).classes(), "doc_id", "class_id", "n_links")
+        assert found == [(doc_id, 0, size - 1) for doc_id in range(size)]
+        shuffled.append(work.bytes_shuffled / size)
+    assert max(shuffled) < 1.5 * shuffled[0]
+
+
 def test_odd_rows(spark):
     long = prose(3, 120_000)
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "two words"), (6, "two\twords "), (7, "two words more")]

@@ -1,7 +1,8 @@
 """Laying out groups of any size in tiles of bounded size, in which their members can be compared.
 
 A *crowd* is all texts that follow one leader. It is dealt into blocks by hash, and a tile holds the rows of two
-blocks, ``low`` and ``high``, which may be the same. Finding every link takes a tile for each pair of blocks.
+blocks, ``low`` and ``high``, which may be the same. Finding every link takes a tile for each pair of blocks,
+except among the texts of a clique, whose links are known.
 Finding what is connected takes far fewer: a crowd of near copies is joined up by a tree of its blocks, and
 after that only the texts outside its largest class have anything to learn from the others.
 """
@@ -15,6 +16,8 @@ from wattwarden.llm.joins import attach
 from wattwarden.session import materialize
 
 TILE = ("leader", "low", "high")
+# The tree of this many blocks has all their tiles, so no layout is cheaper than comparing all texts.
+FEW_BLOCKS = 2
 
 
 class Crowds:
@@ -27,6 +30,7 @@ class Crowds:
         self._followers, self._loads = followers, loads
         sizes = loads.groupBy("leader").agg(F.ceil(F.sum("load")).alias("blocks"))
         self._sizes = materialize(sizes.where("blocks > 1"))
+        self._large = self._sizes.where(F.col("blocks") > FEW_BLOCKS)
 
     def all_tiles(self) -> DataFrame:
         """Tiles in which any two texts of a crowd meet once."""
@@ -47,11 +51,9 @@ class Crowds:
             chosen = attach(rows, per_leader, "leader", spread_by="key", how="inner")
             return chosen.join(roots, "key", "left").withColumn("root", F.nvl("root", "key"))
 
-        # The tree of one or two blocks has all their tiles.
-        unfinished = self._sizes.where("blocks > 2")
-        if unfinished.isEmpty():
+        if self._large.isEmpty():
             return None
-        classes = rooted(self._loads, unfinished).groupBy("leader", "root").agg(F.sum("load").alias("load"))
+        classes = rooted(self._loads, self._large).groupBy("leader", "root").agg(F.sum("load").alias("load"))
         layouts = classes.groupBy("leader").agg(
             F.max_by("root", "load").alias("largest"),
             F.ceil(F.max("load")).alias("inner"),
@@ -65,6 +67,24 @@ class Crowds:
         partners = _below(F.when(is_inner, outer).otherwise(outer + inner))
         return _tiles(rooted(self._followers, layouts).withColumn("block", block), partners)
 
+    def large_blocks(self) -> DataFrame | None:
+        """The followers in crowds of over `FEW_BLOCKS` ``blocks``, each with its ``block``; None if there are none."""
+        if self._large.isEmpty():
+            return None
+        sized = attach(self._followers, self._large, "leader", spread_by="key", how="inner")
+        return sized.withColumn("block", _one_of(F.col("blocks")))
+
+    def tiles_between(self, cliques: DataFrame) -> DataFrame:
+        """Tiles in which any two texts of a crowd meet once if they differ in ``clique``, which is added.
+
+        ``cliques`` has the ``root`` that names the clique of a ``key``. Any other text is a clique of its own.
+        """
+        small = self._in_blocks().where(F.col("blocks") <= FEW_BLOCKS).join(cliques, "key", "left")
+        tiles = _tiles(small, _below(F.col("blocks")))
+        if (large := self.remaining_tiles(cliques)) is not None:
+            tiles = tiles.unionByName(large, allowMissingColumns=True)
+        return tiles.withColumn("clique", F.nvl("root", "key"))
+
     def _in_blocks(self) -> DataFrame:
         sized = attach(self._followers, self._sizes, "leader", spread_by="key").fillna(1, ["blocks"])
         return sized.withColumn("block", _one_of(F.col("blocks")))

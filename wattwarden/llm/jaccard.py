@@ -3,7 +3,8 @@
 Exact copies are reduced to one text first. `minhash_forest` then names the candidates, and every candidate
 pair is verified on its whole shingle sets. Candidate pairs never become rows. A node of the forest is led by
 its least text; a text travels once to each leader that it follows, and a pair is verified under the leader of
-the first tree in which it meets. `crowds` spreads the followers of a leader over tasks.
+the first tree in which it meets. `crowds` spreads the followers of a leader over tasks, and `cliques` settles
+the pairs of a large crowd that are provably similar.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattwarden.llm.cliques import find_cliques
 from wattwarden.llm.components import connected_components, least_connected
 from wattwarden.llm.crowds import TILE, Crowds
 from wattwarden.llm.joins import one_row_per_key
 from wattwarden.llm.minhash_forest import Similarity, matched_nodes, signature
 from wattwarden.llm.tasks import digest, whole_text
-from wattwarden.llm.words import Words, ranges, utf8
+from wattwarden.llm.words import ranges, shingle_sets
 from wattwarden.operators.skew import lookup
 from wattwarden.session import materialize
 
@@ -47,8 +49,13 @@ class JaccardJoin:
         A class is connected by links, and named by the id and the text of its first row: the one with the least
         id, null last, then the least digest. ``n_links`` counts the other rows that are similar, copies
         included, and ``n_similar_texts`` the different texts among those that are no copies.
+        Links within a clique are counted from its size, so a crowd of close copies takes linear work.
         """
-        linked = self._linked(self.crowds.all_tiles())
+        if (large := self.crowds.large_blocks()) is None:
+            linked = self._linked(self.crowds.all_tiles())
+        else:
+            cliques = find_cliques(large, self.similarity)
+            linked = self._linked(self.crowds.tiles_between(cliques.select("key", "root"))).unionByName(cliques)
         return self._classes(linked, _roots(linked))
 
     def memberships(self) -> DataFrame:
@@ -97,7 +104,7 @@ class JaccardJoin:
         def verify(tile: pa.Table) -> pa.Table:
             return report(tile, *_links(tile, similarity))
 
-        needed = tiles.select(*TILE, "block", "key", "text", "copies", "seats")
+        needed = tiles.select(*TILE, "block", "key", "text", "copies", "seats", *{"clique"} & {*tiles.columns})
         return needed.groupBy(*TILE).applyInArrow(verify, schema)
 
 
@@ -166,12 +173,15 @@ def _links(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarr
     leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     is_due = _first_meetings(tile["seats"].combine_chunks(), left, right, leader, similarity.trees)
+    if "clique" in tile.column_names:
+        cliques = tile["clique"].combine_chunks().dictionary_encode().indices.to_numpy()
+        is_due &= cliques[left, None] != cliques[None, right]
     ones, others = np.nonzero(np.triu(is_due, 1) if low == high else is_due)
     if not len(ones):
         return ones, others, np.zeros(0)
 
     (left, ones), (right, others) = (np.unique(rows, return_inverse=True) for rows in (left[ones], right[others]))
-    sets = [_shingle_sets(tile["text"].take(rows), similarity.shingle_words) for rows in (left, right)]
+    sets = [shingle_sets(tile["text"].take(rows), similarity.shingle_words) for rows in (left, right)]
     left_sizes, right_sizes = (np.bincount(owners) for _, owners in sets)
     shared = _overlaps(*sets[0], *sets[1], (len(left), len(right)))[ones, others]
     jaccard = shared / (left_sizes[ones] + right_sizes[others] - shared)
@@ -190,15 +200,6 @@ def _first_meetings(seats: pa.ListArray, left: np.ndarray, right: np.ndarray, le
     return meets.any(axis=2) & (follows[left[:, None], meets.argmax(axis=2)] == names.searchsorted(leader))
 
 
-def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of shingle and text number, sorted by shingle."""
-    shingles, owners = Words(utf8(texts)).shingles(width)
-    order = np.argsort(shingles, kind="stable")
-    shingles, owners = shingles[order], owners[order]
-    is_new = np.append(True, (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1]))
-    return shingles[is_new], owners[is_new]
-
-
 def _overlaps(
     left: np.ndarray, left_owners: np.ndarray, right: np.ndarray, right_owners: np.ndarray, shape: tuple[int, int]
 ) -> np.ndarray:

@@ -80,3 +80,12 @@ class Words:
         per_text = np.maximum(self.counts - padding, np.minimum(self.counts, 1))
         firsts = np.cumsum(self.counts + padding) - (self.counts + padding)
         return scramble(windows[ranges(firsts, per_text)]), np.repeat(np.arange(len(per_text)), per_text)
+
+
+def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of shingle and text number, sorted by shingle."""
+    shingles, owners = Words(utf8(texts)).shingles(width)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owners = shingles[order], owners[order]
+    is_new = np.append(True, (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1]))
+    return shingles[is_new], owners[is_new]
