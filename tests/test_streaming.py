@@ -20,7 +20,8 @@ from wattwarden.sources.outputs import Output
 from wattwarden.sources.tables import ACTIONS, ALERTS, FAULTS, LOGS, METERS, READINGS, ZONES
 from wattwarden.streaming import alerts, days, feed, grid, meters, portal, reports, screens
 from wattwarden.streaming.runner import Pace
-from wattwarden.streaming.stragglers import STRAGGLER_FOLDER, STRAGGLERS
+from wattwarden.streaming.seen_ids import seen_table
+from wattwarden.streaming.stragglers import STRAGGLERS
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -176,13 +177,13 @@ def test_ids_can_be_forgotten(spark, tmp_path, start):
         rows = [reading(day, ts=at(days=day), received_at=at(days=day)), reading(0)]
         job = start(spark, write_table(tmp_path, READINGS, rows), str(tmp_path / "out"), Pace(forget_after="3 days"))
         output = job.wait()
-    assert max(state_rows(job)) == 1
     if start is meters.start_units:
+        assert output.read(seen_table("meter_units_reading_ids")).count() == 1
         assert rows_of(output.read(meters.METER_UNITS), "readings", "units") == [(4, 78)]
     else:
+        assert max(state_rows(job)) == 1
         assert rows_of(output.read(feed.STORED_READINGS), "reading_id") == [(0,), (1,), (10,), (20,)]
-    stragglers = Output(spark, f"{output.path}/{STRAGGLER_FOLDER}").read(STRAGGLERS)
-    assert rows_of(stragglers, "reading_id", "reason") == [(0, "behind_watermark")]
+    assert rows_of(output.read(STRAGGLERS), "reading_id", "reason") == [(0, "behind_watermark")]
 
 
 def test_a_running_feed_takes_new_files_survives_absurd_loads_and_stops(spark, tmp_path):

@@ -20,7 +20,6 @@ from wattwarden.sources.outputs import IS_DELETED, Commit, Output, Table
 from wattwarden.sources.tables import ACTIONS, ALERTS, READINGS, ZONES
 from wattwarden.streaming.jobs import Source, distinct_readings, start_job
 from wattwarden.streaming.runner import CATCH_UP, Pace, Running
-from wattwarden.streaming.stragglers import keeps_stragglers
 from wattwarden.streaming.totals import add_totals
 
 RAISED_ALERTS = Table("alerts")
@@ -73,7 +72,6 @@ def merge_alerts(commit: Commit, alerts: DataFrame, marks: DataFrame) -> None:
     add_totals(commit, ALERT_COUNTERS, steps)
 
 
-@keeps_stragglers
 def start_alerts(
     spark: SparkSession, readings_path: str, zones_path: str, output_path: str, pace: Pace = CATCH_UP
 ) -> Running:

@@ -15,7 +15,7 @@ from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import READINGS
 from wattwarden.streaming.jobs import distinct_readings, start_job
 from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_batches, stream_table
-from wattwarden.streaming.stragglers import BEHIND_WATERMARK, advance_clock, keeps_stragglers, previous_clock
+from wattwarden.streaming.stragglers import BEHIND_WATERMARK, advance_clock, dropping_watermark
 from wattwarden.streaming.totals import add_totals
 
 GRACE_DAYS = 1
@@ -48,7 +48,6 @@ def closed_days(readings: DataFrame) -> DataFrame:
     )
 
 
-@keeps_stragglers
 def start_daily_load(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Keep each meter's energy per UTC day, correcting a day whenever a late reading arrives."""
 
@@ -71,7 +70,7 @@ def start_closed_days(spark: SparkSession, readings_path: str, output_path: str,
 
     def publish(batch: DataFrame, commit: Commit) -> None:
         reason = F.when(F.col("received_at") >= _closing_time(), RECEIVED_LATE)
-        reason = reason.when(_closing_time() <= previous_clock(commit), BEHIND_WATERMARK)
+        reason = reason.when(_closing_time() <= dropping_watermark(commit), BEHIND_WATERMARK)
         late = F.when(reason.isNotNull(), F.struct(*readings.columns, reason.alias("reason")))
         batch = materialize(batch.select("day", late.alias("late"), "received_at"))
         advance_clock(commit, batch)

@@ -12,12 +12,12 @@ from wattwarden.operators.duplicates import first_arrivals, first_within_waterma
 from wattwarden.plans.desk.alert_updates import alarming, as_alerts
 from wattwarden.plans.feed.meter_state import METER_STATE, initial_state, mergeable, upsert_meters
 from wattwarden.plans.feed.readings import attributable, load_kw
-from wattwarden.session import scratch_folder
+from wattwarden.session import materialize, scratch_folder
 from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import ALERTS, LOGS, METERS, READINGS
 from wattwarden.streaming.jobs import distinct_readings, start_job
-from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_batches, stream_readings
-from wattwarden.streaming.stragglers import keeps_stragglers
+from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_batches, stream_table
+from wattwarden.streaming.stragglers import BEHIND_WATERMARK, STRAGGLERS, advance_clock, dropping_watermark
 
 STORED_READINGS = Table("readings")
 READING_LOGS = Table("logs")
@@ -27,16 +27,28 @@ READING_ALERTS = Table("alerts")
 READING_CONTENT = ["meter_id", "ts", "status", "current_load"]
 
 
-@keeps_stragglers
 def start_dedup_ingest(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Store the feed without redeliveries and retried writes, however far apart they arrive."""
-    first_of_each = first_within_watermark if pace.forget_after else first_arrivals
-    unique = first_of_each(attributable(stream_readings(spark, readings_path, pace)), READING_CONTENT)
+    readings, output = attributable(stream_table(spark, READINGS, readings_path, pace)), Output(spark, output_path)
 
     def store(batch: DataFrame, commit: Commit) -> None:
         commit.append(STORED_READINGS, batch)
 
-    return start_batches(STORED_READINGS.name, unique, Output(spark, output_path), pace, store, "update")
+    def store_or_set_aside(batch: DataFrame, commit: Commit) -> None:
+        is_dropped = F.col("received_at") <= dropping_watermark(commit, pace.forget_after)
+        dropped = F.when(is_dropped, F.struct(*readings.columns, F.lit(BEHIND_WATERMARK).alias("reason")))
+        batch = materialize(batch.select("kept", dropped.alias("dropped"), "received_at"))
+        advance_clock(commit, batch)
+        store(batch.where("kept IS NOT NULL").select("kept.*"), commit)
+        commit.set_aside(STRAGGLERS, batch.where("dropped IS NOT NULL").select("dropped.*"))
+
+    name = STORED_READINGS.name
+    if not pace.forget_after:
+        return start_batches(name, first_arrivals(readings, READING_CONTENT), output, pace, store, "update")
+    unique = first_within_watermark(readings.withWatermark("received_at", pace.forget_after), READING_CONTENT)
+    # As one stream, the kept and the delivered rows share their batches, so those that Spark drops are known.
+    both = unique.select(F.struct("*").alias("kept")).unionByName(readings, allowMissingColumns=True)
+    return start_batches(name, both, output, pace, store_or_set_aside)
 
 
 def logs_of(readings: DataFrame) -> DataFrame:
@@ -55,14 +67,12 @@ def alerts_of(readings: DataFrame) -> DataFrame:
     return raised.to(ALERTS.struct)
 
 
-@keeps_stragglers
 def start_recording(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Store and log each reading and raise its alert, in tables that every screen and stream can read."""
     sources = [distinct_readings(readings_path, attributable, kept_in=STORED_READINGS)]
     return start_job("recording", sources, Output(spark, output_path), pace, _log_and_alert)
 
 
-@keeps_stragglers
 def start_fanout(
     spark: SparkSession, readings_path: str, meters_path: str, output_path: str, pace: Pace = CATCH_UP
 ) -> Running:

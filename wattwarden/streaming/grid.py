@@ -13,14 +13,12 @@ from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import READINGS, ZONES
 from wattwarden.streaming.jobs import distinct_readings, start_job
 from wattwarden.streaming.runner import CATCH_UP, Pace, Running
-from wattwarden.streaming.stragglers import keeps_stragglers
 from wattwarden.streaming.totals import add_totals
 
 SCORECARD = Table("scorecard")
 CITY_HOURS = Table("city_hours", key=("city", "hour_start"))
 
 
-@keeps_stragglers
 def start_scorecard(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Publish the grid's status breakdown, efficiency and estimated loss after every batch."""
 
@@ -31,7 +29,6 @@ def start_scorecard(spark: SparkSession, readings_path: str, output_path: str, p
     return start_job(SCORECARD.name, sources, Output(spark, output_path), pace, publish)
 
 
-@keeps_stragglers
 def start_city_hours(
     spark: SparkSession, readings_path: str, zones_path: str, output_path: str, pace: Pace = CATCH_UP
 ) -> Running:

@@ -14,20 +14,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattwarden.operators.duplicates import first_within_watermark
 from wattwarden.session import materialize, short_lived_scratch
 from wattwarden.sources.outputs import Commit, Output, Table, locate
 from wattwarden.sources.tables import READINGS, StoredTable
-from wattwarden.streaming.runner import (
-    Pace,
-    Running,
-    discard,
-    last_batch_note,
-    start_each_batch,
-    stream_readings,
-    stream_table,
-)
+from wattwarden.streaming.runner import Pace, Running, last_batch_note, start_each_batch, stream_table
 from wattwarden.streaming.seen_ids import seen_table, store_unseen
+from wattwarden.streaming.stragglers import recent_unseen
 
 # A follower that is behind catches up in steps of this many commits, or of the pace's files per batch.
 COMMITS_PER_STEP = 256
@@ -61,7 +53,10 @@ def start_job(name: str, sources: Sequence[Source], output: Output, pace: Pace,
 class _Job:
     def __init__(self, name: str, sources: Sequence[Source], output: Output, pace: Pace, write: Callable) -> None:
         self.name, self.sources, self.output, self.pace, self.write = name, sources, output, pace, write
-        located = {source: locate(output.spark, source.path) for source in sources if not self._forgets(source)}
+        self.forgetting_note, self.forgets = f"{name} forgets ids", any(map(self._forgets, sources))
+        if output.note(self.forgetting_note, self.forgets) != self.forgets:
+            raise ValueError(f"forget_after lays out the ids of {output.path}, so it can't be turned on or off later")
+        located = {source: locate(output.spark, source.path) for source in sources}
         self.followed = {source: found for source, found in located.items() if found[0].only_grows(found[1])}
         self.folders = [source for source in sources if source not in self.followed]
 
@@ -79,14 +74,12 @@ class _Job:
         has_files = bool(self.folders) and batch_id > self.output.note(last_batch_note(self.name), -1)
         if has_files and self.followed:
             has_files = batch.where(F.isnull("tick")).count() > 0
-        elif not has_files and any(map(self._forgets, self.folders)):
-            discard(batch)
         # Tables of one output are followed up to one and the same commit.
         heads = {upstream.path: upstream.last_commit() for upstream, _ in self.followed.values()}
         while any((steps := self._next_steps(heads)).values()) or has_files:
             # A follower's batch may have more rows when it is tried again, so it gets no lasting name.
             with short_lived_scratch(), self.output.commit("" if steps else f"{self.name}-{batch_id}") as commit:
-                commit.notes[last_batch_note(self.name)] = batch_id
+                commit.notes.update({last_batch_note(self.name): batch_id, self.forgetting_note: self.forgets})
                 commit.notes.update({self._offset_note(source): step.stop for source, step in steps.items()})
                 arrived = self._split(batch if has_files else batch.limit(0))
                 arrived |= {source: self._read_step(source, step) for source, step in steps.items()}
@@ -98,11 +91,11 @@ class _Job:
 
     def _files(self, source: Source) -> DataFrame:
         """Rows are prepared within the stream: what is done to a batch no longer reaches its scan."""
-        spark = self.output.spark
-        if self._forgets(source):
-            readings = stream_readings(spark, source.path, self.pace)
-            return source.prepare(first_within_watermark(readings, [source.row_id]))
-        return source.prepare(stream_table(spark, source.table, source.path, self.pace))
+        return self._prepared(source, stream_table(self.output.spark, source.table, source.path, self.pace))
+
+    def _prepared(self, source: Source, rows: DataFrame) -> DataFrame:
+        """Where ids are forgotten, rows are prepared later: all move the clock, and stragglers are kept whole."""
+        return rows if self._forgets(source) else source.prepare(rows)
 
     def _split(self, batch: DataFrame) -> dict[Source, DataFrame]:
         """Each folder's rows. Every use of a batch reads all its files, so one of several folders is stored first."""
@@ -125,12 +118,13 @@ class _Job:
     def _read_step(self, source: Source, commits: range) -> DataFrame:
         upstream, table = self.followed[source]
         rows = upstream.read_appended(table, commits) or source.table.empty(upstream.spark)
-        return source.prepare(source.table.conform(rows, source.path))
+        return self._prepared(source, source.table.conform(rows, source.path))
 
     def _fresh(self, commit: Commit, source: Source, rows: DataFrame) -> DataFrame:
         if not source.row_id:
             return rows
         store = partial(commit.append, source.kept_in) if source.kept_in else materialize
+        seen = seen_table(f"{self.name}_{source.row_id}s")
         if self._forgets(source):
-            return store(rows)
-        return store_unseen(commit, seen_table(f"{self.name}_{source.row_id}s"), rows, source.row_id, store)
+            return store(source.prepare(recent_unseen(commit, seen, rows, source.row_id, self.pace.forget_after)))
+        return store_unseen(commit, seen, rows, source.row_id, store)

@@ -17,7 +17,6 @@ from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import LOGS, READINGS
 from wattwarden.streaming.jobs import Source, distinct_readings, start_job
 from wattwarden.streaming.runner import CATCH_UP, Pace, Running
-from wattwarden.streaming.stragglers import keeps_stragglers
 from wattwarden.streaming.totals import add_totals
 
 METER_UNITS = Table("meter_units", key=("meter_id",))
@@ -25,7 +24,6 @@ LATEST_READINGS = Table("latest_readings", key=("meter_id",))
 LOG_STATISTICS = Table("log_statistics", key=("meter_id",))
 
 
-@keeps_stragglers
 def start_units(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Keep every meter's cumulative units and bill estimate, starting from the opening balance.
 

@@ -15,12 +15,10 @@ from wattwarden.sources.tables import ACTIONS, FAULTS, METERS, READINGS
 from wattwarden.streaming.jobs import distinct_readings, start_job
 from wattwarden.streaming.reports import DESKS, apply_batch, desk_source, open_desk
 from wattwarden.streaming.runner import CATCH_UP, Pace, Running
-from wattwarden.streaming.stragglers import keeps_stragglers
 
 PORTAL_PAGES = Table("portal_pages", key=("meter_id",))
 
 
-@keeps_stragglers
 def start_portal(
     spark: SparkSession,
     readings_path: str,

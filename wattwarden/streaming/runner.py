@@ -92,12 +92,6 @@ def stream_table(spark: SparkSession, table: StoredTable, path: str, pace: Pace)
     return stream_files(spark, path, table.schema, pace, "parquet")
 
 
-def stream_readings(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
-    """The feed as a stream, with the watermark behind which ids are forgotten if the pace asks for it."""
-    readings = stream_table(spark, READINGS, path, pace)
-    return readings.withWatermark("received_at", pace.forget_after) if pace.forget_after else readings
-
-
 def stream_files(
     spark: SparkSession, path: str, schema: StructType | str, pace: Pace, file_format: str, **options: object
 ) -> DataFrame:

@@ -31,7 +31,6 @@ from wattwarden.streaming.feed import READING_ALERTS, READING_LOGS, STORED_READI
 from wattwarden.streaming.jobs import Source, distinct_readings, start_job
 from wattwarden.streaming.meters import METER_UNITS, start_units
 from wattwarden.streaming.runner import CATCH_UP, Pace, Running
-from wattwarden.streaming.stragglers import keeps_stragglers
 from wattwarden.streaming.totals import add_totals
 
 MAP_PINS = Table("map_pins")
@@ -102,7 +101,6 @@ def start_screens(
     return start_job("screens", sources, Output(spark, output_path), pace, refresh)
 
 
-@keeps_stragglers
 def start_console(
     spark: SparkSession,
     readings_path: str,

@@ -20,28 +20,34 @@ _WORD_BITS, _BLOCK_BITS = 6, 20
 
 def seen_table(name: str) -> Table:
     """The table of the ids that the stream of that name has delivered."""
-    return Table(f"seen_{name}", key=("id_word",), found_by=("id_block",))
+    return Table(f"seen_{name}", key=("id_word", "id_block"), found_by=("id_block",))
 
 
 def store_unseen(
-    commit: Commit, seen: Table, rows: DataFrame, row_id: str, store: Callable[[DataFrame], DataFrame]
+    commit: Commit,
+    seen: Table,
+    rows: DataFrame,
+    row_id: str,
+    store: Callable[[DataFrame], DataFrame],
+    block: Column | None = None,
 ) -> DataFrame:
     """``store`` once each of the rows whose id no earlier commit has seen, and remember those ids.
 
-    Ids are whole numbers of any sign and never null, and rows that share one are exact copies.
+    Ids are whole numbers of any sign and never null, and rows that share one are exact copies. ``block`` may
+    lay the state out by another whole number than the id's range, if that is never null either.
     """
     word, bit = F.shiftright(row_id, _WORD_BITS), F.expr(f"shiftleft(1L, int({row_id} & 63))")
+    place = {"id_word": word, "id_block": F.shiftright(row_id, _BLOCK_BITS) if block is None else block}
     fresh, known = rows.distinct(), None
     if commit.output.has(seen):
-        blocks = rows.select(F.shiftright(row_id, _BLOCK_BITS).alias("id_block"))
-        known = commit.output.read_near(seen, blocks).select("id_word", F.col("id_bits").alias("known_bits"))
-        fresh = fresh.withColumn("id_word", word).join(known, "id_word", "left")
+        known = commit.output.read_near(seen, rows.withColumns(place)).withColumnRenamed("id_bits", "known_bits")
+        fresh = fresh.withColumns(place).join(known, [*place], "left")
         fresh = fresh.where(or_else("known_bits", 0).bitwiseAND(bit) == 0).select(*rows.columns)
     stored = store(fresh)
 
-    words = stored.groupBy(word.alias("id_word")).agg(F.bit_or(bit).alias("id_bits"))
+    words = stored.withColumns(place).groupBy(*place).agg(F.bit_or(bit).alias("id_bits"))
     if known is not None:
         all_bits = F.col("id_bits").bitwiseOR(or_else("known_bits", 0))
-        words = words.join(known, "id_word", "left").select("id_word", all_bits.alias("id_bits"))
-    commit.upsert(seen, words.withColumn("id_block", F.shiftright("id_word", _BLOCK_BITS - _WORD_BITS)))
+        words = words.join(known, [*place], "left").select(*place, all_bits.alias("id_bits"))
+    commit.upsert(seen, words)
     return stored

@@ -1,66 +1,61 @@
-"""Keeping the rows that come behind a watermark, which Spark itself would drop."""
+"""Bounding a job's state by the store's clock, ``received_at``, and keeping the rows that come behind it."""
 
 from __future__ import annotations
 
-import inspect
-from collections.abc import Callable
-from functools import wraps
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattwarden.sources.outputs import Commit, Output, Table
-from wattwarden.sources.tables import READINGS
-from wattwarden.streaming.runner import Running, start_batches, stream_table
+from wattwarden.session import materialize
+from wattwarden.sources.outputs import Commit, Table
+from wattwarden.streaming.seen_ids import store_unseen
 
 BEHIND_WATERMARK = "behind_watermark"
 
-STRAGGLER_FOLDER = "stragglers"
-STRAGGLERS = Table("readings")
+STRAGGLERS = Table("stragglers")
+
+_HOUR_MICROS = 3_600_000_000
+_NEVER = -(1 << 63)
 
 
-def advance_clock(commit: Commit, batch: DataFrame) -> Column:
-    """Note the batch's newest ``received_at``, and return the newest of all batches before it.
+def recent_unseen(commit: Commit, seen: Table, rows: DataFrame, row_id: str, forget_after: str) -> DataFrame:
+    """Each new row once, as a scratch table, remembering ids only for ``forget_after`` past their receipt.
+
+    A row that lags that far behind the newest of all earlier batches can't be told from a redelivery. It goes
+    to `STRAGGLERS` in the same commit instead, so every delivery is counted, known as a copy or set aside.
+
+    Copies share their ``received_at``, so the ids are laid out by its hour, and a batch reads only its own hours
+    however scattered the ids are. Old hours are swept out each time the clock has moved by half the delay.
+    """
+    horizon_note, sweep_note = f"horizon of {seen.name}", f"last sweep of {seen.name}"
+    horizon, received = commit.notes.get(horizon_note, _NEVER), F.unix_micros("received_at")
+    is_behind = received <= horizon
+    newest, delay, behind = rows.agg(F.max(received), _micros(forget_after), F.count_if(is_behind)).first()
+    if behind:
+        commit.set_aside(STRAGGLERS, rows.where(is_behind).withColumn("reason", F.lit(BEHIND_WATERMARK)))
+    if newest is not None:
+        commit.notes[horizon_note] = horizon = max(horizon, newest - delay)
+    if commit.output.has(seen) and horizon - commit.notes.get(sweep_note, _NEVER) >= max(delay // 2, _HOUR_MICROS):
+        commit.notes[sweep_note] = horizon
+        commit.replace(seen, commit.output.read(seen).where(F.col("id_block") >= horizon // _HOUR_MICROS))
+    hour = F.call_function("div", received - F.pmod(received, F.lit(_HOUR_MICROS)), F.lit(_HOUR_MICROS))
+    return store_unseen(commit, seen, rows.where(~is_behind), row_id, materialize, block=hour)
+
+
+def advance_clock(commit: Commit, batch: DataFrame) -> None:
+    """Note the batch's newest ``received_at``.
 
     Spark moves its watermark the same way: between batches, and in whole milliseconds.
     """
     before = commit.notes.get("clock", 0)
     commit.notes["clock"] = max(before, batch.agg(F.unix_millis(F.max("received_at"))).first()[0] or 0)
     commit.notes["previous clock"] = before
-    return _instant(before)
-
-
-def previous_clock(commit: Commit) -> Column:
-    """What `advance_clock` returned in the last batch. That is the watermark behind which Spark drops rows."""
-    return _instant(commit.notes.get("previous clock", 0))
-
-
-def keeps_stragglers(start: Callable[..., Running]) -> Callable[..., Running]:
-    """Have a job that may forget ids copy the readings that lag too far to ``<output>/stragglers/readings``.
-
-    Once ids are forgotten a new reading can't be told from a redelivery, and Spark still accepts rows for one
-    batch after the watermark has passed them. So stragglers may have been counted, and must be merged by id.
-    """
-
-    @wraps(start)
-    def start_both(*arguments: object, **options: object) -> Running:
-        job, given = start(*arguments, **options), inspect.signature(start).bind(*arguments, **options).arguments
-        if "pace" not in given or not (pace := given["pace"]).forget_after:
-            return job
-
-        def set_aside(batch: DataFrame, commit: Commit) -> None:
-            delay = F.timestamp_millis(F.lit(0)) + F.lit(pace.forget_after).cast("interval")
-            limit = F.timestamp_millis(F.unix_millis(advance_clock(commit, batch)) - F.unix_millis(delay))
-            behind = batch.where(F.col("received_at") <= limit)
-            commit.set_aside(STRAGGLERS, behind.withColumn("reason", F.lit(BEHIND_WATERMARK)))
 
-        output = Output(job.output.spark, f"{job.output.path}/{STRAGGLER_FOLDER}")
-        readings = stream_table(output.spark, READINGS, given["readings_path"], pace)
-        watch = start_batches(STRAGGLER_FOLDER, readings, output, pace, set_aside)
-        return Running(job.output, job.queries + watch.queries)
 
-    return start_both
+def dropping_watermark(commit: Commit, delay: str = "0 seconds") -> Column:
+    """The instant up to which Spark drops this batch's rows. It lags a batch, so ask before `advance_clock`."""
+    clock = F.lit(1000 * commit.notes.get("previous clock", 0))
+    return F.timestamp_micros(F.greatest(clock - _micros(delay), F.lit(0)))
 
 
-def _instant(millis: int) -> Column:
-    return F.timestamp_millis(F.lit(millis))
+def _micros(interval: str) -> Column:
+    return F.unix_micros(F.timestamp_micros(F.lit(0)) + F.lit(interval).cast("interval"))
