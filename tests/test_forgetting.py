@@ -75,10 +75,31 @@ def test_a_restart_can_t_bring_back_what_was_forgotten(spark, tmp_path):
         deliver(Pace(), reading(1))
 
 
-def test_the_ingest_either_stores_an_overtaken_reading_or_sets_it_aside(spark, tmp_path):
+def test_the_ingest_either_stores_an_overtaken_reading_or_sets_it_aside(spark, tmp_path, caplog):
     for number, day in enumerate((0, 9, 1, 2, 8)):
         inbox = write_table(tmp_path, READINGS, [reading(number, days=day)])
         time.sleep(0.02)
     output = feed.start_dedup_ingest(spark, inbox, str(tmp_path / "out"), TWO_DAYS).wait()
     assert rows_of(output.read(feed.STORED_READINGS), "reading_id") == [(0,), (1,), (2,), (4,)]
     assert rows_of(output.read(STRAGGLERS), "reading_id") == [(3,)]
+    assert caplog.text.count("ignored 1 rows that came too far out of order") == 1
+
+
+def test_a_forgetting_ingest_stores_no_late_retry_and_stays_in_the_jvm(spark, tmp_path):
+    def retry(number, of, **since):
+        return {**of, "reading_id": number, "received_at": at(**since)}
+
+    first, years_ahead = reading(1), {**reading(2), "ts": at(days=900)}
+    for rows in (
+        [*[first] * 30_000, years_ahead],
+        [retry(3, first, days=1), reading(4, days=9)],
+        [reading(5, days=10)],
+        [retry(6, first, days=10), retry(7, years_ahead, days=10)],
+    ):
+        inbox = write_table(tmp_path, READINGS, rows)
+        time.sleep(0.02)
+    with measured(spark, tmp_path) as work:
+        output = feed.start_dedup_ingest(spark, inbox, str(tmp_path / "out"), TWO_DAYS).wait()
+    assert rows_of(output.read(feed.STORED_READINGS), "reading_id") == [(1,), (2,), (4,), (5,)]
+    assert rows_of(output.read(STRAGGLERS), "reading_id") == [(6,)]
+    assert not work.python_nodes and work.rows_shuffled < 100

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattwarden.operators import kernels
-
 
 def without_redeliveries(rows: DataFrame, row_id: str, *columns: Column | str) -> DataFrame:
     """``row_id`` and the given columns of a table, once per id, where rows that share an id are exact copies.
@@ -32,10 +29,14 @@ def first_arrivals(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     return seen.where("_is_new").select(*identity, "_rest.*").select(*stream.columns)
 
 
-def first_within_watermark(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The first row of each identity in a stream with a watermark, behind which identities are forgotten.
+def recent_first_arrivals(
+    stream: DataFrame, identity: Sequence[str], *, time: str, clock: str, delay: str
+) -> DataFrame:
+    """`first_arrivals` that forgets an identity once its own ``time`` lags ``delay`` behind the newest ``clock``.
 
-    This can't be had from an aggregate, so the copies within each Arrow batch are dropped in Python first.
+    ``time`` is part of the identity, so all copies expire together: a repeat is known, or else Spark drops it as
+    late, but it is never taken for new. The watermark follows ``clock`` alone, and ``time`` then takes over as the
+    event-time column, the way a window's end does. So a row dated years ahead makes nothing expire.
     """
-    thinned = stream.mapInArrow(partial(kernels.first_of_each, list(identity)), stream.schema)
-    return thinned.dropDuplicatesWithinWatermark(list(identity))
+    clocked = stream.withWatermark(clock, delay)
+    return first_arrivals(clocked.withMetadata(time, clocked.schema[clock].metadata), identity)

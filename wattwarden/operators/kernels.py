@@ -20,14 +20,6 @@ _K_MEANS_STEPS = 5
 _WILDEST = 1e100
 
 
-def first_of_each(identity, batches):
-    """Keep, within each batch, the first row of each identity."""
-    for batch in batches:
-        numbered = pa.Table.from_batches([batch.select(identity)]).append_column("_row", [np.arange(len(batch))])
-        firsts = numbered.group_by(identity, use_threads=False).aggregate([("_row", "min")])
-        yield batch.take(firsts["_row_min"].combine_chunks())
-
-
 def merge_touching_cells(stride, tile):
     """Give each grid cell of a tile the least ``part`` among all cells that it is connected to."""
     tile = tile.sort_by("cell")

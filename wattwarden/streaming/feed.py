@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattwarden.catalog import query
 from wattwarden.functions.energy import UNITS
 from wattwarden.functions.rules import THEFT
-from wattwarden.operators.duplicates import first_arrivals, first_within_watermark
+from wattwarden.operators.duplicates import first_arrivals, recent_first_arrivals
 from wattwarden.plans.desk.alert_updates import alarming, as_alerts
 from wattwarden.plans.feed.meter_state import METER_STATE, initial_state, mergeable, upsert_meters
 from wattwarden.plans.feed.readings import attributable, load_kw
@@ -28,14 +28,18 @@ READING_CONTENT = ["meter_id", "ts", "status", "current_load"]
 
 
 def start_dedup_ingest(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
-    """Store the feed without redeliveries and retried writes, however far apart they arrive."""
+    """Store the feed without redeliveries and retried writes, however far apart they arrive.
+
+    With the pace's ``forget_after``, a reading whose ``ts`` lags that far behind the store's clock is set aside,
+    since it may be the retry of a forgotten one. So nothing is stored twice, however late a retry is received.
+    """
     readings, output = attributable(stream_table(spark, READINGS, readings_path, pace)), Output(spark, output_path)
 
     def store(batch: DataFrame, commit: Commit) -> None:
         commit.append(STORED_READINGS, batch)
 
     def store_or_set_aside(batch: DataFrame, commit: Commit) -> None:
-        is_dropped = F.col("received_at") <= dropping_watermark(commit, pace.forget_after)
+        is_dropped = F.col("ts") <= dropping_watermark(commit, pace.forget_after)
         dropped = F.when(is_dropped, F.struct(*readings.columns, F.lit(BEHIND_WATERMARK).alias("reason")))
         batch = materialize(batch.select("kept", dropped.alias("dropped"), "received_at"))
         advance_clock(commit, batch)
@@ -45,10 +49,10 @@ def start_dedup_ingest(spark: SparkSession, readings_path: str, output_path: str
     name = STORED_READINGS.name
     if not pace.forget_after:
         return start_batches(name, first_arrivals(readings, READING_CONTENT), output, pace, store, "update")
-    unique = first_within_watermark(readings.withWatermark("received_at", pace.forget_after), READING_CONTENT)
+    unique = recent_first_arrivals(readings, READING_CONTENT, time="ts", clock="received_at", delay=pace.forget_after)
     # As one stream, the kept and the delivered rows share their batches, so those that Spark drops are known.
     both = unique.select(F.struct("*").alias("kept")).unionByName(readings, allowMissingColumns=True)
-    return start_batches(name, both, output, pace, store_or_set_aside)
+    return start_batches(name, both, output, pace, store_or_set_aside, "update")
 
 
 def logs_of(readings: DataFrame) -> DataFrame:
