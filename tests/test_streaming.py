@@ -142,7 +142,8 @@ def test_closed_days_in_order_of_receipt(spark, awkward_dir, tmp_path):
 def test_only_the_stores_clock_closes_a_day_and_its_state_goes_with_it(spark, tmp_path, caplog):
     def deliver(*rows):
         job = days.start_closed_days(spark, write_table(tmp_path, READINGS, list(rows)), str(tmp_path / "out"))
-        return rows_of(job.wait().read(days.CLOSED_DAYS)), state_rows(job)
+        closed, totals, ids = job.wait().read_together(days.CLOSED_DAYS, days.OPEN_DAYS, days.OPEN_DAY_IDS)
+        return rows_of(closed), rows_of(totals, "reading_date", "readings") + rows_of(ids, "id_word", "id_bits")
 
     last_moment = at(days=2, microseconds=-1)
     early = reading(1, received_at=at(minutes=-3))
@@ -153,11 +154,11 @@ def test_only_the_stores_clock_closes_a_day_and_its_state_goes_with_it(spark, tm
     closed, remembered = deliver(reading(5, meter_id=None, ts=None, received_at=at(days=2)))
     assert closed == [("m", at().date(), 4, 28.0)]
     # All that is left is the reading that lies years ahead.
-    assert remembered == [0, 1]
+    assert remembered == [(at(days=900).date(), 1), (0, 1 << 2)]
     assert deliver(reading(6, received_at=at(days=2)))[0] == closed
-    assert "ignored" not in caplog.text
+    assert "behind_watermark" not in caplog.text
     assert deliver(reading(8))[0] == closed
-    assert caplog.text.count("ignored 1 rows that came too far out of order") == 1
+    assert caplog.text.count("{'behind_watermark': 1}") == 1
     set_aside = Output(spark, str(tmp_path / "out")).read(days.LATE_READINGS)
     assert rows_of(set_aside, "reading_id", "reason") == [(6, "received_late"), (8, "behind_watermark")]
 
@@ -167,8 +168,9 @@ def test_an_overtaken_reading_is_either_counted_or_set_aside(spark, tmp_path):
         path = write_table(tmp_path, READINGS, rows)
         time.sleep(0.02)
     output = days.start_closed_days(spark, path, str(tmp_path / "out"), FILE_BY_FILE).wait()
-    assert rows_of(output.read(days.CLOSED_DAYS), "readings") == [(2,)]
-    assert rows_of(output.read(days.LATE_READINGS), "reading_id", "reason") == [(4, "behind_watermark")]
+    assert rows_of(output.read(days.CLOSED_DAYS), "readings") == [(1,)]
+    set_aside = rows_of(output.read(days.LATE_READINGS), "reading_id", "reason")
+    assert set_aside == [(3, "behind_watermark"), (4, "behind_watermark")]
 
 
 @pytest.mark.parametrize("start", [meters.start_units, feed.start_dedup_ingest])

@@ -273,6 +273,10 @@ class Commit:
         self._write_keyed(table, merged, _MERGED + (by_key if keeping else _FULL), keeping)
         return written
 
+    def read(self, table: Table) -> DataFrame:
+        """Like `Output.read`, but with what this commit has written so far."""
+        return _visible(_read(self.output.spark, self._folders(table)))
+
     def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
         """Like `Output.read_near`, but with what this commit has written so far."""
         return _visible(_read(self.output.spark, self._folders(table), keys.select(*table.found_by or table.key)))

@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
-from wattwarden.functions.energy import energy_kwh
-from wattwarden.functions.times import SECONDS_PER_DAY, utc_date
+from wattwarden.functions.times import utc_date
 from wattwarden.plans.feed.loads import energy_per_day
-from wattwarden.plans.feed.readings import attributable_loads, load_kw
+from wattwarden.plans.feed.readings import attributable, attributable_loads
 from wattwarden.session import materialize, scratch_folder
 from wattwarden.sources.outputs import Commit, Output, Table
 from wattwarden.sources.tables import READINGS
-from wattwarden.streaming.jobs import distinct_readings, start_job
-from wattwarden.streaming.runner import CATCH_UP, Pace, Running, start_batches, stream_table
-from wattwarden.streaming.stragglers import BEHIND_WATERMARK, advance_clock, dropping_watermark
+from wattwarden.streaming.jobs import Source, distinct_readings, start_job
+from wattwarden.streaming.runner import CATCH_UP, Pace, Running
+from wattwarden.streaming.seen_ids import block_within, forget_periods, seen_table, store_unseen
+from wattwarden.streaming.stragglers import BEHIND_WATERMARK
 from wattwarden.streaming.totals import add_totals
 
 GRACE_DAYS = 1
@@ -24,28 +24,11 @@ RECEIVED_LATE = "received_late"
 DAILY_LOAD = Table("daily_load", key=("reading_date", "meter_id"))
 CLOSED_DAYS = Table("closed_days")
 LATE_READINGS = Table("late_readings")
+OPEN_DAYS = Table("open_days", key=("reading_date", "meter_id"))
+OPEN_DAY_IDS = seen_table("open_day_reading_ids")
 
-
-def closed_days(readings: DataFrame) -> DataFrame:
-    """Each meter's day, emitted once when the store's clock, ``received_at``, reaches its closing time.
-
-    The watermark follows ``received_at`` alone, so a meter whose own clock runs years ahead closes
-    nothing. The closing time then takes over as the event-time column, the way a window's end does:
-    when the watermark reaches it, Spark emits the day and forgets its readings.
-    """
-    clocked = readings.withWatermark("received_at", "0 seconds")
-    closes_at = _closing_time().alias("closes_at", metadata=clocked.schema["received_at"].metadata)
-    in_time = clocked.where(F.col("received_at") < _closing_time()).select(
-        "reading_id", "meter_id", utc_date("ts").alias("reading_date"), closes_at, load_kw()
-    )
-    return (
-        # Unlike a stream's own deduplication, an aggregate collapses copies before the shuffle.
-        in_time.groupBy(*in_time.columns)
-        .count()
-        .groupBy("meter_id", "reading_date", "closes_at")
-        .agg(F.count("*").alias("readings"), energy_kwh(F.sum("load_kw")).alias("kwh"))
-        .drop("closes_at")
-    )
+_FIRST_OPEN_NOTE = "first open day"
+_BEFORE_ALL_DAYS = -(1 << 30)
 
 
 def start_daily_load(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
@@ -61,32 +44,37 @@ def start_daily_load(spark: SparkSession, readings_path: str, output_path: str,
 def start_closed_days(spark: SparkSession, readings_path: str, output_path: str, pace: Pace = CATCH_UP) -> Running:
     """Publish each meter's day for good after a day's grace, and set aside readings that come later.
 
-    State covers the open days only. A reading is set aside, as it was delivered and with the ``reason``, if it
-    was received after its day closed, or if it was in time but its file came after the day was published.
+    Days are closed by the store's clock, ``received_at``, so a meter whose own clock runs years ahead closes
+    nothing. State covers the open days only: a row per meter and day, and a bit per reading. A reading is set
+    aside, as it was delivered and with the ``reason``, if it was received after its day closed, or if it was in
+    time but its file came after the day was published.
     """
-    readings = stream_table(spark, READINGS, readings_path, pace)
-    # As one stream, the days and the rows share their batches, so each row is either counted or set aside.
-    both = closed_days(readings).select(F.struct("*").alias("day")).unionByName(readings, allowMissingColumns=True)
+    return start_job(CLOSED_DAYS.name, [Source(READINGS, readings_path)], Output(spark, output_path), pace, _close_days)
 
-    def publish(batch: DataFrame, commit: Commit) -> None:
-        reason = F.when(F.col("received_at") >= _closing_time(), RECEIVED_LATE)
-        reason = reason.when(_closing_time() <= dropping_watermark(commit), BEHIND_WATERMARK)
-        late = F.when(reason.isNotNull(), F.struct(*readings.columns, reason.alias("reason")))
-        batch = materialize(batch.select("day", late.alias("late"), "received_at"))
-        advance_clock(commit, batch)
-        for table, part in ((CLOSED_DAYS, "day"), (LATE_READINGS, "late")):
-            commit.append(table, batch.where(F.col(part).isNotNull()).select(f"{part}.*"))
 
-    return start_batches(CLOSED_DAYS.name, both, Output(spark, output_path), pace, publish)
+def _close_days(commit: Commit, readings: DataFrame) -> None:
+    """Count a batch towards the open days, and publish those that it closes. Any row moves the clock."""
+    was_open = commit.notes.get(_FIRST_OPEN_NOTE, _BEFORE_ALL_DAYS)
+    day, open_at_receipt = _day_number("ts"), _day_number("received_at") - GRACE_DAYS
+    reason = F.when(day < open_at_receipt, RECEIVED_LATE).when(day < was_open, BEHIND_WATERMARK)
+    judged = attributable(readings).withColumn("reason", reason)
+    commit.set_aside(LATE_READINGS, judged.where("reason IS NOT NULL"))
 
+    in_time = attributable_loads(judged.where("reason IS NULL"))
+    fresh = store_unseen(commit, OPEN_DAY_IDS, in_time, "reading_id", materialize, block_within(day, "reading_id"))
+    add_totals(commit, OPEN_DAYS, energy_per_day(fresh).drop("max_load"))
 
-def _closing_time() -> Column:
-    """When a reading's day closes; null for a reading without meter or time.
+    first_open = readings.agg(F.greatest(F.max(open_at_receipt), F.lit(was_open))).first()[0]
+    if first_open > was_open or not commit.output.has(CLOSED_DAYS):
+        commit.notes[_FIRST_OPEN_NOTE] = first_open
+        totals, is_open = commit.read(OPEN_DAYS), F.unix_date("reading_date") >= first_open
+        commit.append(CLOSED_DAYS, totals.where(~is_open))
+        commit.replace(OPEN_DAYS, totals.where(is_open))
+        forget_periods(commit, OPEN_DAY_IDS, before=first_open)
 
-    Spark would apply a separate filter on those before the watermark, which they too must advance.
-    """
-    closing_day = F.unix_date(utc_date("ts")).cast("bigint") + 1 + GRACE_DAYS
-    return F.when(F.col("meter_id").isNotNull(), F.timestamp_seconds(closing_day * SECONDS_PER_DAY))
+
+def _day_number(instant: str) -> Column:
+    return F.unix_date(utc_date(instant))
 
 
 @query

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattwarden.functions.numbers import or_else
 from wattwarden.sources.outputs import Commit, Table
 
 _WORD_BITS, _BLOCK_BITS = 6, 20
+_BLOCKS_PER_PERIOD = 1 << 32
 
 
 def seen_table(name: str) -> Table:
@@ -23,6 +24,16 @@ def seen_table(name: str) -> Table:
     return Table(f"seen_{name}", key=("id_word", "id_block"), found_by=("id_block",))
 
 
+def block_within(period: Column, row_id: str) -> Column:
+    """A ``block`` by numbered period, such as a day, and within it by the id's range; see `forget_periods`."""
+    return period.cast("long") * _BLOCKS_PER_PERIOD + F.pmod(F.shiftright(row_id, _BLOCK_BITS), _BLOCKS_PER_PERIOD)
+
+
+def forget_periods(commit: Commit, seen: Table, before: int) -> None:
+    """Forget the ids of all periods before that one, in a state that is laid out by `block_within`."""
+    commit.replace(seen, commit.read(seen).where(F.col("id_block") >= before * _BLOCKS_PER_PERIOD))
+
+
 def store_unseen(
     commit: Commit,
     seen: Table,

@@ -51,7 +51,7 @@ def advance_clock(commit: Commit, batch: DataFrame) -> None:
     commit.notes["previous clock"] = before
 
 
-def dropping_watermark(commit: Commit, delay: str = "0 seconds") -> Column:
+def dropping_watermark(commit: Commit, delay: str) -> Column:
     """The instant up to which Spark drops this batch's rows. It lags a batch, so ask before `advance_clock`."""
     clock = F.lit(1000 * commit.notes.get("previous clock", 0))
     return F.timestamp_micros(F.greatest(clock - _micros(delay), F.lit(0)))
