@@ -60,8 +60,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
-def materialize_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
-    """`materialize` each step's result for the next, and then remove all scratch tables that led to it."""
+def materialize_in_turn(
+    rows: DataFrame,
+    steps: Iterable[Callable[[DataFrame], DataFrame]],
+    until: Callable[[DataFrame], bool] = lambda result: False,
+) -> DataFrame:
+    """`materialize` each step's result for the next, and then remove all scratch tables that led to it.
+
+    The steps end early with the first result for which ``until`` holds.
+    """
     earlier = None
     for step in steps:
         folder = _new_folder(rows.sparkSession, "stage")
@@ -70,6 +77,8 @@ def materialize_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], D
         if earlier:
             earlier.remove()
         earlier = folder
+        if until(rows):
+            break
     return rows
 
 
