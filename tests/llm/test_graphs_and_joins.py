@@ -10,7 +10,9 @@ from wattwarden.llm import joins
 from wattwarden.llm.components import connected_components
 
 
-def test_a_long_chain_and_a_hub_in_small_chunks(spark, no_broadcasts):
+def test_a_long_chain_and_a_hub_in_small_chunks(spark, no_broadcasts, tmp_path, monkeypatch):
+    made = []
+    monkeypatch.setattr("wattwarden.session._shared_root", lambda session: made.append(session) or str(tmp_path))
     chain = random.Random(0).sample(range(600), 600)
     edges = [*zip(chain, chain[1:]), *((2_000, spoke) for spoke in range(1_000, 1_300))]
     edges += [(7, 7), (None, 5), (3_000, 3_001)]
@@ -22,6 +24,7 @@ def test_a_long_chain_and_a_hub_in_small_chunks(spark, no_broadcasts):
         spark.conf.unset(setting)
     hub = [(node, 1_000) for node in (*range(1_001, 1_300), 2_000)]
     assert found == [*((node, 0) for node in range(1, 600)), *hub, (3_001, 3_000)]
+    assert len(made) > len(list(tmp_path.iterdir())) == 1, "only the last turn's scratch table stays"
 
 
 def test_a_graph_without_edges(spark):

@@ -9,6 +9,7 @@ edges, and even a chain needs only logarithmically many turns.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattwarden.operators.skew import lookup
-from wattwarden.session import materialize
+from wattwarden.session import materialize_in_turn
 
 CHUNK_EDGES = 500_000
 
@@ -26,23 +27,24 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     """``node`` and ``root``, the least node of its component, for all nodes but the roots themselves.
 
     ``edges`` has two columns of numbers, strings or bytes. Loops, repeats and edges with a null are ignored.
+    A turn's scratch table is removed as soon as the next is written.
     """
 
     def contract(stars: DataFrame) -> DataFrame:
         return stars.mapInArrow(lambda batches: _contract_chunks(batches, chunk_edges), stars.schema)
 
     def gather(stars: DataFrame) -> DataFrame:
-        return materialize(contract(stars.repartition("node").sortWithinPartitions("node")))
+        return contract(stars.repartition("node").sortWithinPartitions("node"))
+
+    def lift(stars: DataFrame) -> DataFrame:
+        above = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
+        lifted = lookup(stars, above, "root", spread_by="node")
+        return gather(lifted.select("node", F.coalesce("above", "root").alias("root")))
 
     links = edges.toDF("one", "other").where("one != other")
     links = links.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
     # After a first contraction in place, a hub is the greater end of at most one edge per chunk.
-    stars = gather(contract(links))
-    while not _are_stars(stars):
-        above = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        lifted = lookup(stars, above, "root", spread_by="node")
-        stars = gather(lifted.select("node", F.coalesce("above", "root").alias("root")))
-    return stars
+    return materialize_in_turn(contract(links), chain([gather], repeat(lift)), until=_are_stars)
 
 
 def least_connected(nodes: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
