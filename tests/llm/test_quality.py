@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from importlib.resources import files
 from itertools import combinations
 
@@ -12,6 +13,7 @@ import pytest
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import DOCUMENTS, data_folder, documents, prose, stored, table
 from tests.tables import plan_of, rows_of
+from wattwarden.llm import quality
 from wattwarden.llm.covariance import fit_mcd, tightest_half
 from wattwarden.llm.quality import COUNTS, judge_quality, learn_norms, measure_texts
 from wattwarden.llm.queries import document_quality
@@ -57,6 +59,30 @@ def test_base_counts_equal_a_plain_count(spark):
     assert counts == [(number, *plain_counts(text)) for number, text in enumerate(texts)]
 
 
+@pytest.mark.parametrize("piece", [1, 7, 100])
+def test_counts_are_the_same_wherever_texts_are_cut(monkeypatch, piece):
+    draw, kinds = random.Random(1), quality._character_kinds()
+    parts = ["a ", "a ", "B1\n", "é#\t", "字" * 9, "\r\n", " "]
+    texts = pa.array(["".join(draw.choices(parts, k=size)) for size in range(120) for _ in range(2)] + ["a a a"] * 9)
+    whole = quality._count(texts, kinds)
+    monkeypatch.setattr("wattwarden.llm.words.PIECE_BYTES", piece)
+    monkeypatch.setattr(quality, "_CHARACTERS_AT_ONCE", piece)
+    assert quality._count(texts, kinds) == whole and not any(whole.field("n_repeat_words").to_pylist()[-9:])
+
+
+def test_a_very_long_text_is_counted_whole_in_a_few_times_its_size():
+    lines = (" ".join(f"{number:06x}" for number in range(first, first + 20)) for first in range(0, 3_000_000, 20))
+    texts, kinds = pa.array(["\n".join(["a b c d e", *lines, "a b c d e"])]), quality._character_kinds()
+    tracemalloc.start()
+    try:
+        (counts,) = quality._count(texts, kinds).to_pylist()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (counts["n_words"], counts["n_dup_lines"], counts["n_repeat_words"]) == (3_000_010, 1, 10)
+    assert peak < 6 * texts.nbytes
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_concentration_finds_the_least_determinant(seed):
     draw = np.random.default_rng(seed)

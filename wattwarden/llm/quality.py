@@ -7,7 +7,9 @@ junk can't hide by being common, and a source of code or tables is not held to t
 
 from __future__ import annotations
 
+import io
 import sys
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from wattwarden.llm.covariance import BLOCK_POINTS, chi_squared_quantile, fit_mcd, squared_distance
 from wattwarden.llm.joins import attach
 from wattwarden.llm.tasks import batch_function, per_worker, whole_text, with_fields
-from wattwarden.llm.words import Words, code_points, salted, utf8
+from wattwarden.llm.words import code_points, salted, utf8, window_hashes, words_in_pieces
 from wattwarden.session import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -44,6 +46,8 @@ COORDINATES = {
     "asin(sqrt(n_echoes / n_words))": 0.08,
 }
 
+_CHARACTERS_AT_ONCE = 1 << 18
+
 
 def measure_texts(docs: DataFrame, *, text: str = "text") -> DataFrame:
     """Add or replace the `COUNTS` of each whole text, all 0 for a null or empty one, and ``base_failed``.
@@ -54,6 +58,9 @@ def measure_texts(docs: DataFrame, *, text: str = "text") -> DataFrame:
     * ``n_repeat_words``: words in five-word windows that occur more than once, compared by 64-bit hash.
     * ``n_echoes``: words that equal one of the four before them.
     * ``base_failed``: the text has fewer than ten words, or over a fifth of them are in repeated windows.
+
+    A long text is read in pieces. Only its distinct lines and a hash per word are carried from one to the next,
+    so it takes about 30 bytes a word. An empty table stays empty.
     """
     kinds = per_worker(docs.sparkSession, _character_kinds)
     schema = ", ".join(f"{name} long" for name in COUNTS)
@@ -137,36 +144,63 @@ def _character_kinds() -> np.ndarray:
 
 def _count(batch: pa.Array, kinds: np.ndarray) -> pa.Array:
     texts = utf8(batch)
-    words = Words(texts)
-    characters = np.array([np.bincount(kinds.take(code_points(text.decode())), minlength=5) for text in texts])
-    lines = [[line for line in text.split(b"\n") if line.strip()] for text in texts]
+    characters = np.array([_count_characters(text.decode(), kinds) for text in texts])
+    lines, distinct_lines = np.array([_count_lines(text) for text in texts]).T
+    hashes, words = _hash_words(texts)
+
+    def per_text(is_flagged: np.ndarray) -> list[int]:
+        return [np.count_nonzero(is_flagged[end - count : end]) for count, end in zip(words, np.cumsum(words))]
+
     counts = {
-        "n_words": words.counts,
+        "n_words": words,
         "word_chars": characters[:, 1:].sum(axis=1),
         "n_symbols": characters[:, 1],
-        "n_dup_lines": [len(own) - len(set(own)) for own in lines],
-        "n_repeat_words": _repeat_words(words),
-        "n_lines": [len(own) for own in lines],
+        "n_dup_lines": lines - distinct_lines,
+        "n_repeat_words": per_text(_is_in_repeated_window(hashes)),
+        "n_lines": lines,
         "n_capitals": characters[:, 2],
         "n_digits": characters[:, 3],
-        "n_echoes": _echoes(words),
+        "n_echoes": per_text(_is_echo(hashes)),
     }
     return pa.StructArray.from_arrays([pa.array(counts[name], pa.int64()) for name in COUNTS], COUNTS)
 
 
-def _repeat_words(words: Words) -> np.ndarray:
-    windows, owners = words.shingles(REPEAT_WINDOW)
-    _, numbers, uses = np.unique(salted(windows, owners), return_inverse=True, return_counts=True)
-    repeated = np.flatnonzero(uses[numbers] > 1)
-    # A repeated window adds the words that the repeated window before it, in the same text, doesn't cover.
-    places = repeated + owners[repeated] * REPEAT_WINDOW
-    added = np.minimum(np.diff(places, prepend=-REPEAT_WINDOW), REPEAT_WINDOW)
-    return np.bincount(owners[repeated], added, minlength=len(words.counts)).astype(np.int64)
+def _count_characters(text: str, kinds: np.ndarray) -> np.ndarray:
+    pieces = (text[first : first + _CHARACTERS_AT_ONCE] for first in range(0, len(text) + 1, _CHARACTERS_AT_ONCE))
+    return sum(np.bincount(kinds.take(code_points(piece)), minlength=5) for piece in pieces)
+
+
+def _count_lines(text: bytes) -> tuple[int, int]:
+    """The number of lines with a word, and how many of them are distinct."""
+    lines = Counter(line.removesuffix(b"\n") for line in io.BytesIO(text) if not line.isspace())
+    return lines.total(), len(lines)
+
+
+def _hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word together with its text's number, so that none matches across texts; and words per text."""
+    hashes, counts = [], np.zeros(len(texts), np.int64)
+    for owners, words in words_in_pieces(texts):
+        hashes.append(salted(words.hashes(), owners[words.text_numbers]))
+        np.add.at(counts, owners, words.counts)
+    return np.concatenate(hashes), counts
+
+
+def _is_in_repeated_window(hashes: np.ndarray) -> np.ndarray:
+    windows = window_hashes(hashes, REPEAT_WINDOW)
+    order = windows.argsort()
+    windows.sort()
+    has_twin, is_repeated = np.zeros((2, len(windows)), bool)
+    has_twin[1:] = windows[1:] == windows[:-1]
+    has_twin[:-1] |= has_twin[1:]
+    is_repeated[order] = has_twin
+    is_covered = np.zeros(len(hashes), bool)
+    for step in range(REPEAT_WINDOW):
+        is_covered[step : step + len(windows)] |= is_repeated
+    return is_covered
 
 
-def _echoes(words: Words) -> np.ndarray:
-    hashes = salted(words.hashes(), words.text_numbers)
+def _is_echo(hashes: np.ndarray) -> np.ndarray:
     is_echo = np.zeros(len(hashes), bool)
     for gap in range(1, ECHO_REACH + 1):
         is_echo[gap:] |= hashes[gap:] == hashes[:-gap]
-    return np.bincount(words.text_numbers[is_echo], minlength=len(words.counts))
+    return is_echo

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+PIECE_BYTES = 1 << 20
+
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -28,6 +32,15 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every ``width`` consecutive ones."""
+    windows = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
+    for step in range(width):
+        windows *= _ODD
+        windows += hashes[step : step + len(windows)]
+    return windows
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of texts that are not null."""
     return texts.cast(pa.large_binary()).to_pylist()
@@ -73,15 +86,37 @@ class Words:
         padding = width - 1
         spaced = np.zeros(len(self.starts) + padding * (len(self.counts) + 1), np.uint64)
         spaced[np.arange(len(self.starts)) + padding * self.text_numbers] = self.hashes()
-        windows = np.zeros(len(spaced) - padding, np.uint64)
-        for step in range(width):
-            windows *= _ODD
-            windows += spaced[step : step + len(windows)]
+        windows = window_hashes(spaced, width)
         per_text = np.maximum(self.counts - padding, np.minimum(self.counts, 1))
         firsts = np.cumsum(self.counts + padding) - (self.counts + padding)
         return scramble(windows[ranges(firsts, per_text)]), np.repeat(np.arange(len(per_text)), per_text)
 
 
+def words_in_pieces(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, Words]]:
+    """The `Words` of about `PIECE_BYTES` at a time, in order, with the number of the text that each piece is from.
+
+    Long texts are cut between words, so the arrays stay small however long a text is.
+    """
+    owners, held, size = [], [], 0
+    for number, text in enumerate(texts):
+        for piece in _pieces(text):
+            if size >= PIECE_BYTES:
+                yield np.array(owners), Words(held)
+                owners, held, size = [], [], 0
+            owners.append(number)
+            held.append(piece)
+            size += len(piece)
+    yield np.array(owners, np.int64), Words(held)
+
+
+def _pieces(text: bytes) -> Iterator[bytes]:
+    start = 0
+    while cut := _BLANK.search(text, start + PIECE_BYTES):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of shingle and text number, sorted by shingle."""
     shingles, owners = Words(utf8(texts)).shingles(width)
