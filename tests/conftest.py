@@ -6,10 +6,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import SparkSession
 
 from tests import awkward
 from tests.tables import write_table
+from wattwarden.plans.models import forests
 from wattwarden.sources import buckets
 
 SETTINGS = {
@@ -82,3 +84,10 @@ def small_buckets(monkeypatch):
     """Lay small tables out as large ones are."""
     monkeypatch.setattr(buckets, "BUCKET_BYTES", 48 << 10)
     monkeypatch.setattr(buckets, "ROW_GROUP_BYTES", 4 << 10)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Train on small tables as on large ones, which must not reach Spark ML's learner."""
+    monkeypatch.setattr(forests, "VALUES_PER_PARTITION", 1000)
+    monkeypatch.setattr(RandomForestClassifier, "fit", None)
