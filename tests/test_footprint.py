@@ -2,10 +2,16 @@
 
 import gzip
 
-from tests.tables import rows_of
+from tests.tables import plan_of, rows_of
+from tests.work import measured
 from wattwarden.plans.consumption import variants
+from wattwarden.plans.desk.logs import timeline
+from wattwarden.plans.feed.maps import pins
+from wattwarden.session import materialize
 from wattwarden.sources import outputs
 from wattwarden.sources.exports import export_path_in, read_export
+from wattwarden.sources.tables import LOGS, READINGS
+from wattwarden.streaming import screens
 
 
 def unzipped(folder):
@@ -22,3 +28,23 @@ def test_variants_are_written_unrounded_to_small_compressed_files(spark, small_d
     assert share < 0.5 and all(lines[0].startswith(b"cons_no,flag,") and len(lines) <= 151 for lines in files)
     read_back = read_export(spark, str(tmp_path / variants.AUGMENTED_EXPORT.name)).series()
     assert rows_of(read_back) == rows_of(rows.selectExpr("concat(cons_no, '/', theft_type)", "label", "kwh"))
+
+
+def test_distinct_readings_become_pins_without_a_shuffle(spark, awkward_dir):
+    readings = READINGS.load(spark, awkward_dir)
+    direct = pins(materialize(readings.distinct()), are_distinct=True)
+    assert "Exchange" not in plan_of(direct) and rows_of(direct) == rows_of(pins(readings))
+
+
+def test_the_top_of_a_timeline_is_taken_before_the_shuffle(spark, awkward_dir):
+    logs = LOGS.load(spark, awkward_dir)
+    assert "row_number(), 2, Partial" in plan_of(timeline(logs, 2))
+    assert rows_of(timeline(logs, 2)) == rows_of(timeline(logs).where("list_position <= 2"))
+
+
+def test_many_stored_logs_are_upserted_in_one_write(spark, sample_dir, tmp_path, small_buckets):
+    logs, output = LOGS.load(spark, sample_dir), outputs.Output(spark, str(tmp_path / "out"))
+    with measured(spark, tmp_path) as work, output.commit() as commit:
+        commit.upsert(screens.LOG_ENTRIES, logs, from_files=True)
+    assert work.rows_written == logs.count() == output.read(screens.LOG_ENTRIES).count()
+    assert list(tmp_path.rglob("key_bucket=1/*.zstd.parquet"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattwarden.catalog import query
@@ -47,10 +47,19 @@ def history_statistics(meters: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
-def timeline(logs: DataFrame) -> DataFrame:
-    """Each meter's logs, numbered newest first, with the defaults and time text of the screen."""
+def timeline(logs: DataFrame, length: int | None = None) -> DataFrame:
+    """Each meter's logs, numbered newest first, with the defaults and time text of the screen.
+
+    With a ``length`` only the top of each list is returned, and Spark leaves the rest out before the shuffle.
+    """
     shown = logs.where(F.col("meter_id").isNotNull()).drop("load_value")
-    return with_list_position(shown, ["meter_id"], "ts", "log_id").select(
+    if length is None:
+        listed = with_list_position(shown, ["meter_id"], "ts", "log_id")
+    else:
+        place = F.row_number().over(Window.partitionBy("meter_id").orderBy(F.desc_nulls_last("ts"), F.desc("log_id")))
+        top = shown.withColumn("place", place).where(F.col("place") <= length)
+        listed = top.withColumn("list_position", F.col("place").cast("bigint"))
+    return listed.select(
         "log_id",
         "meter_id",
         "list_position",

@@ -19,10 +19,15 @@ from wattwarden.sources.tables import READINGS, ZONES
 CELLS_PER_DEGREE = 1000
 
 
-def pins(readings: DataFrame) -> DataFrame:
-    """A coloured, captioned pin for each reading with a position. The load is shown as it was sent."""
+def pins(readings: DataFrame, *, are_distinct: bool = False) -> DataFrame:
+    """A coloured, captioned pin for each reading with a position. The load is shown as it was sent.
+
+    Readings that ``are_distinct`` already need no shuffle.
+    """
     placed = readings.where(has_position())
-    return each_once(placed, "lat", "lng", "status", "meter_id", "current_load").select(
+    if not are_distinct:
+        placed = each_once(placed, "lat", "lng", "status", "meter_id", "current_load")
+    return placed.select(
         "reading_id",
         "lat",
         "lng",

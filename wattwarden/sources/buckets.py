@@ -23,6 +23,8 @@ BUCKET_BYTES = 16 << 20
 # A power of two. In a larger table the buckets grow, and row groups do more of the skipping.
 MAX_BUCKETS = 4096
 ROW_GROUP_BYTES = 1 << 20
+# Of all Parquet tables that jobs keep. Ids, times and short texts take much less room than under Snappy.
+COMPRESSION = "zstd"
 MAX_LISTED_VALUES = 256
 # Of a longer IN list, Parquet compares only the least and greatest value with its statistics.
 _VALUES_PER_LIST = 10
@@ -41,7 +43,7 @@ def write_buckets(stored: DataFrame, folder: str, buckets: int, found_by: Sequen
     order = list(dict.fromkeys([BUCKET, *found_by, *key]))
     laid_out = stored.withColumn(BUCKET, F.expr(_finest_bucket(found_by)) % buckets).repartitionByRange(*order)
     writer = laid_out.sortWithinPartitions(*order).write.partitionBy(BUCKET)
-    writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
+    writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder, compression=COMPRESSION)
 
 
 @dataclass(frozen=True)

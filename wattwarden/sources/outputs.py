@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from wattwarden.reporting import log
 from wattwarden.session import estimated_bytes
 from wattwarden.sources import files
-from wattwarden.sources.buckets import BUCKET, Selection, bucket_count, stored_schema, write_buckets
+from wattwarden.sources.buckets import BUCKET, COMPRESSION, Selection, bucket_count, stored_schema, write_buckets
 
 # Quoting as in RFC 4180, with values written exactly as they are.
 CSV_OPTIONS = {
@@ -262,14 +262,18 @@ class Commit:
             rows = rows.join(known, row_id, "left_anti").select(*rows.columns)
         return self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame, *, from_files: bool = False) -> DataFrame:
         """Insert or replace ``rows``, at most one per key.
 
         A folder is rewritten only once the changes after it have grown to half its size, so the cost of an
-        upsert follows the rows that change rather than the table.
+        upsert follows the rows that change rather than the table. Rows straight ``from_files`` need no draft
+        to learn their size.
         """
         spark, by_key = self.output.spark, _BY + ".".join(table.key)
-        written = self._write_keyed(table, rows, by_key)
+        if from_files and (buckets := bucket_count(rows)) > 1 and not rows.isEmpty():
+            written = self._write_buckets(table, rows, buckets, by_key, keeping=None)
+        else:
+            written = self._write_keyed(table, rows, by_key)
         if len(folders := self._folders(table)) <= MAX_UPSERTS:
             return written
         sizes = [estimated_bytes(spark.read.schema(rows.schema).parquet(folder)) for folder in folders]
@@ -302,7 +306,7 @@ class Commit:
         return self._folders(table)[-1]
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=COMPRESSION)
         return self.output.spark.read.schema(rows.schema).parquet(folder)
 
     def _write_once(self, rows: DataFrame, folder: str) -> DataFrame:

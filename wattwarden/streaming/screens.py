@@ -54,12 +54,12 @@ class Screens:
         """The analytics page in one row."""
         return self.output.read(SCORECARD).drop("unmetered_kw")
 
-    def timeline(self, meter_id: str | None = None) -> DataFrame:
-        """Every meter's logs, newest first; or one meter's, for which only its bucket is read."""
+    def timeline(self, meter_id: str | None = None, *, length: int | None = None) -> DataFrame:
+        """Every meter's logs, newest first and up to a ``length``; or one meter's, from its bucket alone."""
         if meter_id is None:
-            return timeline(self.output.read(LOG_ENTRIES))
+            return timeline(self.output.read(LOG_ENTRIES), length)
         wanted = self.output.spark.range(1).select(F.lit(meter_id).alias("meter_id"))
-        return timeline(self.output.read_near(LOG_ENTRIES, wanted).where(F.col("meter_id") == meter_id))
+        return timeline(self.output.read_near(LOG_ENTRIES, wanted).where(F.col("meter_id") == meter_id), length)
 
     def archive(self) -> DataFrame:
         """All alerts, newest first."""
@@ -155,7 +155,7 @@ def meter_overview(feed: Output, screens: Screens) -> DataFrame:
     """Per meter, what the feed's tables and the screens published from them show of it."""
     readings, logs, alerts = feed.read_together(STORED_READINGS, READING_LOGS, READING_ALERTS)
     newest_load = F.max(F.struct("ts", "reading_id", "current_load")).current_load.alias("load_text")
-    newest_logs = screens.timeline().where("list_position = 1")
+    newest_logs = screens.timeline(length=1)
     listed_alerts = alerts.join(screens.archive().select("alert_id", "list_position"), "alert_id")
     alerted = listed_alerts.groupBy("meter_id").agg(
         F.count_if(~F.col("is_read")).alias("unread_alerts"), F.min("list_position").alias("archive_position")
@@ -176,8 +176,8 @@ def _refresh(
 ) -> None:
     spark = commit.output.spark
     entered = GRID_METRICS.read(spark, metrics_path) if metrics_path else GRID_METRICS.empty(spark)
-    commit.append(MAP_PINS, pins(readings))
-    commit.upsert(LOG_ENTRIES, logs)
+    commit.append(MAP_PINS, pins(readings, are_distinct=True))
+    commit.upsert(LOG_ENTRIES, logs, from_files=True)
     sums = grid_sums(readings).withColumn("active_cases", theft_cases(alerts))
     add_totals(commit, SCORECARD, sums, derive=lambda totals: with_entered_figures(with_grid_figures(totals), entered))
     merge_alerts(commit, alerts, marks)
