@@ -11,7 +11,7 @@ from wattwarden.session import materialize
 from wattwarden.sources import outputs
 from wattwarden.sources.exports import export_path_in, read_export
 from wattwarden.sources.tables import LOGS, READINGS
-from wattwarden.streaming import screens
+from wattwarden.streaming import alerts, feed, screens
 
 
 def unzipped(folder):
@@ -48,3 +48,13 @@ def test_many_stored_logs_are_upserted_in_one_write(spark, sample_dir, tmp_path,
         commit.upsert(screens.LOG_ENTRIES, logs, from_files=True)
     assert work.rows_written == logs.count() == output.read(screens.LOG_ENTRIES).count()
     assert list(tmp_path.rglob("key_bucket=1/*.zstd.parquet"))
+
+
+def test_many_alerts_are_merged_without_a_draft_of_them(spark, sample_dir, tmp_path, small_buckets):
+    raised = feed.alerts_of(READINGS.load(spark, sample_dir).distinct()).select("*", alerts.own_id())
+    raised = materialize(raised.withColumn("is_read", raised.alert_id.isNotNull()))
+    output = outputs.Output(spark, str(tmp_path / "out"))
+    with measured(spark, tmp_path) as work, output.commit() as commit:
+        alerts.merge_alerts(commit, raised, raised.selectExpr("subject", "ts AS read_at").limit(0))
+    assert list(tmp_path.glob("out/live_alerts/*/key_bucket=1"))
+    assert output.read(alerts.LIVE_ALERTS).count() == raised.count() and work.rows_written < 2.1 * raised.count()

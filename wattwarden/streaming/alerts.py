@@ -16,6 +16,7 @@ from wattwarden.operators.skew import lookup
 from wattwarden.plans.desk.alert_updates import alarming, as_alerts, with_address
 from wattwarden.plans.desk.alerts import read_marks
 from wattwarden.session import materialize, scratch_folder
+from wattwarden.sources.buckets import COMPRESSION
 from wattwarden.sources.outputs import IS_DELETED, Commit, Output, Table
 from wattwarden.sources.tables import ACTIONS, ALERTS, READINGS, ZONES
 from wattwarden.streaming.jobs import Source, distinct_readings, start_job
@@ -58,9 +59,10 @@ def merge_alerts(commit: Commit, alerts: DataFrame, marks: DataFrame) -> None:
     is_marked, was_unread = F.col("read_at").isNotNull(), F.col("is_read").eqNullSafe(False)
     joined = lookup(candidates, marks, "subject", spread_by="alert_id")
     is_news = is_marked & ~F.col("read_at").eqNullSafe(F.col("first_read_at"))
-    changed = materialize(joined.where(F.col("is_new") | is_news))
+    changed = materialize(joined.where(F.col("is_new") | is_news), COMPRESSION)
     read_state = {"is_read": F.when(is_marked, True).otherwise(F.col("is_read")), "first_read_at": F.col("read_at")}
-    commit.upsert(LIVE_ALERTS, changed.withColumns(read_state).select(*alerts.columns, "first_read_at"))
+    current = changed.withColumns(read_state).select(*alerts.columns, "first_read_at")
+    commit.upsert(LIVE_ALERTS, current, from_files=True)
     commit.upsert(UNREAD_ALERTS, changed.where(was_unread).select(*alerts.columns, is_marked.alias(IS_DELETED)))
 
     status_group = F.when(F.col("status").isin(THEFT, FAULT), F.col("status")).otherwise("Other")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattwarden.session import materialize, short_lived_scratch
+from wattwarden.sources.buckets import COMPRESSION
 from wattwarden.sources.outputs import Commit, Output, Table, locate
 from wattwarden.sources.tables import READINGS, StoredTable
 from wattwarden.streaming.runner import Pace, Running, last_batch_note, start_each_batch, stream_table
@@ -99,7 +100,7 @@ class _Job:
 
     def _split(self, batch: DataFrame) -> dict[Source, DataFrame]:
         """Each folder's rows. Every use of a batch reads all its files, so one of several folders is stored first."""
-        rows = materialize(batch) if len(self.folders) > 1 else batch
+        rows = materialize(batch, COMPRESSION) if len(self.folders) > 1 else batch
         names = {source: source.table.name for source in self.folders}
         return {source: rows.where(F.col(name).isNotNull()).select(f"{name}.*") for source, name in names.items()}
 
@@ -123,7 +124,8 @@ class _Job:
     def _fresh(self, commit: Commit, source: Source, rows: DataFrame) -> DataFrame:
         if not source.row_id:
             return rows
-        store = partial(commit.append, source.kept_in) if source.kept_in else materialize
+        in_scratch = partial(materialize, compression=COMPRESSION)
+        store = partial(commit.append, source.kept_in) if source.kept_in else in_scratch
         seen = seen_table(f"{self.name}_{source.row_id}s")
         if self._forgets(source):
             return store(source.prepare(recent_unseen(commit, seen, rows, source.row_id, self.pace.forget_after)))
