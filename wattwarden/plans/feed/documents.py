@@ -9,6 +9,7 @@ from wattwarden.functions.numbers import or_else, without_nan
 from wattwarden.plans.feed.readings import load_kw
 from wattwarden.session import materialize
 from wattwarden.sources import files
+from wattwarden.sources.buckets import COMPRESSION
 from wattwarden.sources.outputs import Output, Table
 
 DOCUMENT_SCHEMA = (
@@ -59,7 +60,7 @@ def parse_documents(lines: DataFrame) -> DataFrame:
 def run_document_ingest(spark: SparkSession, input_path: str, output_path: str) -> Output:
     """Append JSON reading documents to a table, quarantining bad ones; known documents add nothing."""
     files.require(spark, input_path, "reading documents")
-    documents = materialize(parse_documents(spark.read.text(input_path)).distinct())
+    documents = materialize(parse_documents(spark.read.text(input_path)).distinct(), COMPRESSION)
     accepted = documents.where(F.isnull("reject_reason")).drop("reject_reason", "raw_line")
     identity = F.coalesce(F.col("reading_id").cast("string"), F.sha2("raw_line", 256))
     rejected = documents.where(F.col("reject_reason").isNotNull()).withColumn("document_key", identity)
