@@ -2,8 +2,9 @@
 
 import gzip
 
-from tests.tables import plan_of, rows_of
+from tests.tables import largest_task_share, plan_of, rows_of
 from tests.work import measured
+from wattwarden.operators import duplicates
 from wattwarden.plans.consumption import variants
 from wattwarden.plans.desk.logs import timeline
 from wattwarden.plans.feed.maps import pins
@@ -58,3 +59,13 @@ def test_many_alerts_are_merged_without_a_draft_of_them(spark, sample_dir, tmp_p
         alerts.merge_alerts(commit, raised, raised.selectExpr("subject", "ts AS read_at").limit(0))
     assert list(tmp_path.glob("out/live_alerts/*/key_bucket=1"))
     assert output.read(alerts.LIVE_ALERTS).count() == raised.count() and work.rows_written < 2.1 * raised.count()
+
+
+def test_copies_are_counted_in_bounded_tasks_and_floods_before_the_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(duplicates, "ROWS_PER_TASK", 1000)
+    rows = spark.range(0, 30_000, numPartitions=2).selectExpr("if(id % 3 = 0, 7, xxhash64(id div 2)) AS row_id")
+    counted = duplicates.count_copies(rows, "row_id")
+    with measured(spark, tmp_path) as work:
+        found = rows_of(counted)
+    assert found == rows_of(rows.groupBy("row_id").count())
+    assert work.rows_shuffled < 20_010 and largest_task_share(counted) * len(found) < 1000

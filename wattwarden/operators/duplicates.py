@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattwarden.operators.skew import SAMPLES_PER_SLICE, has_key_among, key_hash, sample_slices
+
+ROWS_PER_TASK = 500_000
+# Ids that differ only in these last bits travel together, so rows that were neighbours still compress well.
+_RUN_BITS = 6
+
 
 def without_redeliveries(rows: DataFrame, row_id: str, *columns: Column | str) -> DataFrame:
     """``row_id`` and the given columns of a table, once per id, where rows that share an id are exact copies.
@@ -16,6 +23,20 @@ def without_redeliveries(rows: DataFrame, row_id: str, *columns: Column | str) -
     return rows.select(row_id, *columns).distinct()
 
 
+def count_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """Each row of a stored table once, with its ``count``, where rows that share a whole-number id are exact copies.
+
+    An aggregate holds all rows of its task if nearly all are distinct. So the rows are first dealt out to tasks of
+    about `ROWS_PER_TASK`, and only floods of copies, which a sample shows, are aggregated before the shuffle.
+    """
+    runs = rows.withColumn("_run", F.shiftright(row_id, _RUN_BITS))
+    sample = Counter(run for (run,) in sample_slices(runs.select("_run"), key_hash(["_run"])))
+    is_flooded = has_key_among(["_run"], [run for run, seen in sample.items() if seen > SAMPLES_PER_SLICE])
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK + 1)
+    parts = runs.where(~is_flooded).repartition(tasks, "_run"), runs.where(is_flooded)
+    return DataFrame.union(*(part.groupBy(*runs.columns).count().drop("_run") for part in parts))
+
+
 def first_arrivals(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One row of each identity, in the batch that first has it, for a stream that is run in update mode.
 

@@ -9,6 +9,7 @@ from wattwarden.catalog import query
 from wattwarden.functions.numbers import or_else
 from wattwarden.functions.rules import PENDING, STATUSES, THEFT
 from wattwarden.functions.times import MICROS_PER_HOUR, micros_between, utc_date
+from wattwarden.operators.duplicates import count_copies
 from wattwarden.plans.feed.readings import attributable, has_position, load_kw
 from wattwarden.session import materialize
 from wattwarden.sources.tables import FAULTS, METERS, READINGS
@@ -30,7 +31,7 @@ def audit(readings: DataFrame, meters: DataFrame) -> DataFrame:
         "late_readings": micros_between("ts", "received_at") > LATE_AFTER_HOURS * MICROS_PER_HOUR,
     }
     flagged = readings.withColumns({"received_date": utc_date("received_at"), **defects})
-    distinct = flagged.groupBy("reading_id", "meter_id", "received_date", *defects).count()
+    distinct = count_copies(flagged.select("reading_id", "meter_id", "received_date", *defects), "reading_id")
     # A meter has one row per day by the time it meets the registry, however much it reports.
     per_meter = distinct.groupBy("meter_id", "received_date").agg(
         F.sum("count").alias("delivered_rows"),
