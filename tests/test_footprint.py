@@ -5,7 +5,7 @@ import gzip
 from tests.tables import largest_task_share, plan_of, rows_of
 from tests.work import measured
 from wattwarden.operators import duplicates
-from wattwarden.plans.consumption import variants
+from wattwarden.plans.consumption import balancing, variants
 from wattwarden.plans.desk.logs import timeline
 from wattwarden.plans.feed.maps import pins
 from wattwarden.session import materialize
@@ -69,3 +69,9 @@ def test_copies_are_counted_in_bounded_tasks_and_floods_before_the_shuffle(spark
         found = rows_of(counted)
     assert found == rows_of(rows.groupBy("row_id").count())
     assert work.rows_shuffled < 20_010 and largest_task_share(counted) * len(found) < 1000
+
+
+def test_the_balanced_export_takes_under_half_the_room_of_its_text(spark, small_dir, tmp_path):
+    rows = balancing.run_balancing(spark, export_path_in(small_dir), str(tmp_path), recall=0.95)
+    files, share = unzipped(tmp_path)
+    assert share < 0.5 and sum(len(lines) - 1 for lines in files) == rows.count()
