@@ -48,7 +48,10 @@ def test_many_stored_logs_are_upserted_in_one_write(spark, sample_dir, tmp_path,
     with measured(spark, tmp_path) as work, output.commit() as commit:
         commit.upsert(screens.LOG_ENTRIES, logs, from_files=True)
     assert work.rows_written == logs.count() == output.read(screens.LOG_ENTRIES).count()
-    assert list(tmp_path.rglob("key_bucket=1/*.zstd.parquet"))
+    assert list(tmp_path.rglob("key_bucket=1/*.snappy.parquet"))
+    with output.commit() as commit:
+        commit.append(feed.READING_LOGS, logs)
+    assert list(tmp_path.glob("out/logs/*/*.zstd.parquet"))
 
 
 def test_many_alerts_are_merged_without_a_draft_of_them(spark, sample_dir, tmp_path, small_buckets):

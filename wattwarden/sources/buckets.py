@@ -23,7 +23,7 @@ BUCKET_BYTES = 16 << 20
 # A power of two. In a larger table the buckets grow, and row groups do more of the skipping.
 MAX_BUCKETS = 4096
 ROW_GROUP_BYTES = 1 << 20
-# Of all Parquet tables that jobs keep. Ids, times and short texts take much less room than under Snappy.
+# Of tables that are read whole. Keyed ones do without: more rows per bucket would make reads by key dearer.
 COMPRESSION = "zstd"
 MAX_LISTED_VALUES = 256
 # Of a longer IN list, Parquet compares only the least and greatest value with its statistics.
@@ -33,9 +33,9 @@ _VALUES_PER_LIST = 10
 _AS_NUMBER = {"date": (F.unix_date, F.date_from_unix_date), "timestamp": (F.unix_micros, F.timestamp_micros)}
 
 
-def bucket_count(stored: DataFrame) -> int:
-    """The power of two that gives a stored table buckets of at most `BUCKET_BYTES`."""
-    return min(MAX_BUCKETS, 1 << (estimated_bytes(stored) // BUCKET_BYTES).bit_length())
+def bucket_count(stored: DataFrame, growth: int = 1) -> int:
+    """The power of two that gives a stored table, at ``growth`` times its size, buckets of at most `BUCKET_BYTES`."""
+    return min(MAX_BUCKETS, 1 << (growth * estimated_bytes(stored) // BUCKET_BYTES).bit_length())
 
 
 def write_buckets(stored: DataFrame, folder: str, buckets: int, found_by: Sequence[str], key: Sequence[str]) -> None:
@@ -43,7 +43,7 @@ def write_buckets(stored: DataFrame, folder: str, buckets: int, found_by: Sequen
     order = list(dict.fromkeys([BUCKET, *found_by, *key]))
     laid_out = stored.withColumn(BUCKET, F.expr(_finest_bucket(found_by)) % buckets).repartitionByRange(*order)
     writer = laid_out.sortWithinPartitions(*order).write.partitionBy(BUCKET)
-    writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder, compression=COMPRESSION)
+    writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
 
 
 @dataclass(frozen=True)

@@ -216,7 +216,7 @@ class Commit:
         """`replace` a keyed table by rows straight from files. Their size is known, so they are written only once."""
         if (buckets := bucket_count(stored)) > 1:
             return self._write_buckets(table, stored, buckets, _FULL, keeping=0)
-        return self._write(stored, self.folder(table))
+        return self._write(stored, self.folder(table), compression=None)
 
     def replace_csv(self, table: Table, rows: DataFrame, *, compressed: bool = False) -> None:
         """Make ``rows`` the whole table, as CSV files with a header; ``compressed`` ones end in ``.csv.gz``."""
@@ -270,7 +270,8 @@ class Commit:
         to learn their size.
         """
         spark, by_key = self.output.spark, _BY + ".".join(table.key)
-        if from_files and (buckets := bucket_count(rows)) > 1 and not rows.isEmpty():
+        # The files may be more tightly compressed than the buckets will be.
+        if from_files and (buckets := bucket_count(rows, growth=2)) > 1 and not rows.isEmpty():
             written = self._write_buckets(table, rows, buckets, by_key, keeping=None)
         else:
             written = self._write_keyed(table, rows, by_key)
@@ -305,8 +306,8 @@ class Commit:
             self._manifest.appends.pop(table.name, None)
         return self._folders(table)[-1]
 
-    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
-        rows.write.parquet(folder, compression=COMPRESSION)
+    def _write(self, rows: DataFrame, folder: str, compression: str | None = COMPRESSION) -> DataFrame:
+        rows.write.parquet(folder, compression=compression)
         return self.output.spark.read.schema(rows.schema).parquet(folder)
 
     def _write_once(self, rows: DataFrame, folder: str) -> DataFrame:
@@ -321,7 +322,7 @@ class Commit:
     def _write_keyed(self, table: Table, rows: DataFrame, kind: str, keeping: int | None = None) -> DataFrame:
         """Write rows as they come and, only if they turn out to be many, again in buckets."""
         with self._draft() as draft:
-            stored = self._write(rows, draft)
+            stored = self._write(rows, draft, compression=None)
             if (buckets := bucket_count(stored)) > 1:
                 return self._write_buckets(table, stored, buckets, kind, keeping)
             folder = self._enter(table, self.name + kind, keeping)
