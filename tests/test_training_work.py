@@ -2,7 +2,9 @@
 
 import pytest
 
-from wattwarden.plans.models import theft
+from tests.tables import rows_of
+from wattwarden.plans.models import preprocessing, theft
+from wattwarden.streaming import scoring
 
 
 @pytest.fixture
@@ -21,3 +23,9 @@ def stored_for_fitting(spark, monkeypatch):
 def test_only_train_consumers_are_stored_for_a_model_that_is_judged_on_all(spark, small_dir, stored_for_fitting):
     assert sum(row.support for row in theft.evaluate_saved_model(spark, small_dir).collect()) == 100
     assert stored_for_fitting == [80]
+
+
+def test_only_train_consumers_are_stored_for_a_model_that_scores_a_stream(spark, small_dir, stored_for_fitting):
+    scored = scoring.stream_theft_scoring(spark, small_dir).select("cons_no", "label", "split_name")
+    assert rows_of(scored) == rows_of(preprocessing.stratified_split(spark, small_dir))
+    assert stored_for_fitting == [80]

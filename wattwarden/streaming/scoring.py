@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattwarden.catalog import query
-from wattwarden.plans.models.preprocessing import split_series, train_rows
+from wattwarden.plans.models.preprocessing import split_name, train_series
 from wattwarden.plans.models.theft import TheftModel
 from wattwarden.session import scratch_folder
 from wattwarden.sources.exports import Export, csv_read_options, export_path_in, is_parquet, load_export, read_export
@@ -36,12 +36,12 @@ def start_scoring(
 def stream_theft_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every consumer's theft probability, scored on a stream by a classifier that was saved before."""
     export, folder = load_export(spark, data_dir), scratch_folder(spark, "scoring")
-    series, model_path = split_series(export), f"{folder}/model"
-    TheftModel.fit(train_rows(series), export.days).save(spark, model_path, model_path)
+    split, model_path = split_name(export.labels()), f"{folder}/model"
+    TheftModel.fit(train_series(export, split), export.days).save(spark, model_path, model_path)
     job = start_scoring(spark, export_path_in(data_dir), model_path, model_path, f"{folder}/scores")
     return (
         job.wait()
         .read(THEFT_SCORES)
-        .join(series.select("cons_no", "split_name"), "cons_no")
+        .join(export.labels().select("cons_no", split), "cons_no")
         .select("cons_no", "label", "split_name", "theft_probability", "prediction")
     )
