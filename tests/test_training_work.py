@@ -1,5 +1,7 @@
 """Training and scoring parse and store no more than they need, with the same results."""
 
+from threading import Barrier
+
 import pytest
 
 from tests.tables import rows_of
@@ -29,3 +31,18 @@ def test_only_train_consumers_are_stored_for_a_model_that_scores_a_stream(spark,
     scored = scoring.stream_theft_scoring(spark, small_dir).select("cons_no", "label", "split_name")
     assert rows_of(scored) == rows_of(preprocessing.stratified_split(spark, small_dir))
     assert stored_for_fitting == [80]
+
+
+def test_both_detection_stages_run_side_by_side(spark, small_dir, monkeypatch):
+    both_begun = Barrier(2, timeout=30)
+
+    def meeting(stage, **tiny):
+        def run(*arguments, **settings):
+            both_begun.wait()
+            return stage(*arguments, **settings, **tiny)
+
+        return run
+
+    monkeypatch.setattr(theft, "scan", meeting(theft.scan))
+    monkeypatch.setattr(theft.TheftModel, "fit", meeting(theft.TheftModel.fit, trees=2, max_depth=2))
+    assert theft.two_stage_detection(spark, small_dir).count() == 100
