@@ -5,7 +5,10 @@ from threading import Barrier
 import pytest
 
 from tests.tables import rows_of
+from tests.work import measured
+from wattwarden.plans.consumption.features import with_features
 from wattwarden.plans.models import preprocessing, theft
+from wattwarden.sources.exports import load_export
 from wattwarden.streaming import scoring
 
 
@@ -46,3 +49,15 @@ def test_both_detection_stages_run_side_by_side(spark, small_dir, monkeypatch):
     monkeypatch.setattr(theft, "scan", meeting(theft.scan))
     monkeypatch.setattr(theft.TheftModel, "fit", meeting(theft.TheftModel.fit, trees=2, max_depth=2))
     assert theft.two_stage_detection(spark, small_dir).count() == 100
+
+
+def test_training_on_all_consumers_ranks_none(spark, small_dir, tmp_path):
+    labels = load_export(spark, small_dir).labels()
+    with measured(spark, tmp_path) as work:
+        split = preprocessing.split_name(labels, test_share=0.0)
+    assert work.rows_read == 0 and rows_of(labels.select(split).distinct()) == [("train",)]
+
+
+def test_zeros_of_either_sign_are_counted(spark):
+    series = spark.createDataFrame([([0.0, -0.0, None, 2.0],), ([None],)], "kwh array<double>")
+    assert rows_of(with_features(series), "zero_day_count", "missing_day_count") == [(0, 1), (2, 1)]

@@ -21,6 +21,8 @@ def split_rule(
     ends is kept. The rule compares a row with that place, so applying it moves no wide rows, works on
     a stream too, and gives the same split under any order or layout of the input.
     """
+    if not test_share:
+        return F.lit(TRAIN)
     by = [label] if label else []
     draw = F.xxhash64(F.lit(seed), row_id)
     ranked = ordered_scan(

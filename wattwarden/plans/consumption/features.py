@@ -35,7 +35,7 @@ def with_features(series: DataFrame) -> DataFrame:
             {
                 "std_consumption": array_deviation(values, F.col("mean_consumption")),
                 "usage_range": F.col("peak_usage") - F.col("min_usage"),
-                "zero_day_count": F.size(F.filter(values, lambda value: value == 0)).cast("bigint"),
+                "zero_day_count": (F.size(values) - F.size(F.array_remove(values, 0.0))).cast("bigint"),
                 "missing_day_count": (F.size("kwh") - F.size(values)).cast("bigint"),
             }
         )
